@@ -1,0 +1,46 @@
+"""Latest, first and numbered rows, without sending a whole group or table to one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sortroom.functions.expressions import constant
+from sortroom.sources.scratch import materialize
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Column) -> DataFrame:
+    """The row with the highest `version` for each key, reduced before the shuffle."""
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(F.max_by(others, version).alias("row")).select(*key, "row.*")
+
+
+def first_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, place: str = "place"
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1.
+
+    Spark applies the limit in every task before the shuffle, so a huge group sends few rows.
+    """
+    number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= limit)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """All rows, numbered from 1 without gaps in the given order.
+
+    The rows are sorted in ranges and written, which fixes the ranges. A row's number is its
+    position in its range plus the sizes of the ranges before it.
+    """
+    ordered = materialize(
+        rows.orderBy(*order).withColumns(
+            {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+        )
+    )
+    ranges = sorted(ordered.groupBy("range_no").agg(F.min(name), F.count("*")).collect())
+    shifts, next_number = [0] * (ranges[-1].range_no + 1 if ranges else 0), 1
+    for range_no, first_id, n_rows in ranges:
+        shifts[range_no] = next_number - first_id
+        next_number += n_rows
+    shift = F.get(constant(shifts, "array<long>"), "range_no")
+    return ordered.withColumn(name, F.col(name) + shift).drop("range_no")

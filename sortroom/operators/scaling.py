@@ -1,0 +1,66 @@
+"""Size checks and skew handling that the other operators share."""
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+MAX_SETTINGS_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
+N_SALTS = 1024
+
+_MIN_BYTES_PER_TASK = 64 << 10
+_FULL_SPLIT_BYTES = 32 << 20
+
+
+class TooManyRowsError(ValueError):
+    """A table that has to be small, such as a rule list, is not."""
+
+
+def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
+    """All rows of a table that does not grow with the mail. Fails rather than cut it short."""
+    taken = rows.take(limit + 1)
+    if len(taken) > limit:
+        raise TooManyRowsError(f"Expected at most {limit} {what}")
+    return taken
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly work on each row.
+
+    A large input already has a split for every core and is returned as it is.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
+    if n_tasks < 2 or n_bytes >= n_cores * _FULL_SPLIT_BYTES:
+        return rows
+    return rows.repartition(n_tasks)
+
+
+def salt(row_id: str) -> Column:
+    """One of `N_SALTS` values, always the same for a row, that splits a large group evenly."""
+    return F.pmod(F.xxhash64(row_id), F.lit(N_SALTS))
+
+
+def attach_per_key(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "left",
+) -> DataFrame:
+    """Join narrow `facts`, one row per key, onto `rows`, where one key may hold most rows.
+
+    Few facts are broadcast. Otherwise the rows are salted by `row_id` and each fact is copied
+    to just the salts that its key occupies, so a hot key is spread over many tasks while an
+    ordinary key costs no extra copies.
+    """
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key, how)
+    salted = rows.withColumn("salt", salt(row_id))
+    copies = (
+        salted.groupBy(key)
+        .agg(F.collect_set("salt").alias("salt"))
+        .join(facts, key)
+        .withColumn("salt", F.explode("salt"))
+    )
+    return salted.join(copies, [key, "salt"], how).drop("salt")

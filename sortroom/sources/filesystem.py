@@ -1,0 +1,68 @@
+"""The few file operations that the DataFrame API lacks, on any file system Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below `folder` that match the glob pattern."""
+    literal_folder = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in folder)
+    filesystem, target = _resolve(spark, f"{literal_folder}/{pattern}")
+    found = filesystem.globStatus(target) or []
+    return sorted(found[index].getPath().toString() for index in range(len(found)))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would use for it."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at the path is written again."""
+    filesystem, target = _resolve(spark, path)
+    if not filesystem.exists(target):
+        return path
+    modified = filesystem.getFileStatus(target).getModificationTime()
+    return f"{path}:{modified}:{filesystem.getContentSummary(target).getLength()}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it is already there."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.create(target, False).close()
+
+
+class OwnFolder:
+    """A folder that did not exist before. It is the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._target = _resolve(spark, path)
+        if self._filesystem.exists(self._target):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._filesystem.delete(self._target, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._filesystem.mkdirs(self._target)
+        self._filesystem.deleteOnExit(self._target)

@@ -1,0 +1,63 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage and outlives any executor, and later steps read only the columns
+they need from it.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sortroom.sources.filesystem import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own scratch folder, which is removed when the application ends."""
+    shared = _shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, f"{shared}/sortroom-{uuid.uuid4().hex}")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the application's scratch folder."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them until the application ends."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows now and keep them for the length of a `with` block."""
+    folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "stage"))
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
