@@ -26,6 +26,11 @@ def pinned(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def pinned_fields(struct: Column) -> Column:
+    """Like `pinned`, but with one top-level column for each field of a struct."""
+    return F.inline(F.array(struct))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or dict as one literal, without building an expression for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

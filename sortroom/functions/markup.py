@@ -1,25 +1,34 @@
 """HTML reduced to one line of text. The content of style and script elements stays."""
 
 import html
+import html.entities
+import sys
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from sortroom.functions.expressions import ship_with_tasks
-from sortroom.functions.text import collapse_white_space
-
-ship_with_tasks(__name__)
+from sortroom.functions.expressions import bind, constant
+from sortroom.functions.text import REPLACEMENT_CHARACTER, collapse_white_space
 
 # What counts as a tag in thread documents and in archives.
 THREAD_TAG = "<[^<]+?>"
 ARCHIVE_TAG = "<[^>]+>"
 
+# The oldest entities also work without their semicolon. They are the common ones as well, so
+# they lead the lookup table, which is searched in order.
+_BARE_NAMES = [name for name in html.entities.html5 if not name.endswith(";")]
+_NAMED = {
+    f"&{name}": html.entities.html5[name]
+    for name in [*(f"{bare};" for bare in _BARE_NAMES), *html.entities.html5]
+}
+# HTML drops or remaps the control characters, which all lie below U+00A0.
+_LOW_CODE_POINTS = [html.unescape(f"&#{number};") for number in range(0xA0)]
+
 
 def thread_text(markup: Column | str) -> Column:
     """Text as thread ingest cleans it: tags go, then character entities are decoded once."""
-    return collapse_white_space(_unescape(F.regexp_replace(markup, THREAD_TAG, " ")))
+    return collapse_white_space(decode_entities(F.regexp_replace(markup, THREAD_TAG, " ")))
 
 
 def archive_text(markup: Column | str) -> Column:
@@ -27,8 +36,50 @@ def archive_text(markup: Column | str) -> Column:
     return collapse_white_space(F.regexp_replace(markup, ARCHIVE_TAG, " "))
 
 
-def _unescape(text: Column) -> Column:
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([each and html.unescape(each) for each in texts.to_pylist()], pa.string())
+def decode_entities(text: Column | str) -> Column:
+    """The text with its named and numeric HTML5 entities decoded. Unknown ones stay."""
+    named = constant(_NAMED, "map<string, string>")
+    longest_first = "|".join(sorted(_BARE_NAMES, key=len, reverse=True))
+
+    def by_name(entity: Column) -> Column:
+        return F.try_element_at(named, entity)
+
+    def decode_start(piece: Column) -> Column:
+        return F.coalesce(
+            _replace_start(piece, "&[A-Za-z0-9]+;", by_name),
+            _replace_start(piece, "&#(?:[0-9]+|[xX][0-9a-fA-F]+);?", _by_number),
+            _replace_start(piece, f"&(?:{longest_first})", by_name),
+            piece,
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
+
+
+def _replace_start(piece: Column, pattern: str, decode: Callable[[Column], Column]) -> Column:
+    """The piece with the entity that it starts with decoded, or null if there is none."""
+    return bind(
+        F.regexp_extract(piece, rf"\A{pattern}", 0),
+        lambda entity: F.when(
+            entity != "", F.concat(decode(entity), F.substr(piece, F.length(entity) + 1))
+        ),
+    )
+
+
+def _by_number(entity: Column) -> Column:
+    # Eight significant digits are enough to tell that a number is out of range.
+    digits = F.regexp_extract(entity, "#[xX]?0*([0-9a-fA-F]{1,8})", 1)
+    number = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    return bind(number.cast("long"), _character)
+
 
-    return F.arrow_udf(unescape, StringType())(text)
+def _character(number: Column) -> Column:
+    is_impossible = (number > sys.maxunicode) | number.between(0xD800, 0xDFFF)
+    is_noncharacter = number.between(0xFDD0, 0xFDEF) | (number % 0x10000 >= 0xFFFE)
+    low = constant(_LOW_CODE_POINTS, "array<string>")
+    after_byte_order_mark = F.unhex(F.format_string("0000FEFF%08X", number))
+    return (
+        F.when(number < len(_LOW_CODE_POINTS), F.get(low, number.cast("int")))
+        .when(is_impossible, REPLACEMENT_CHARACTER)
+        .when(is_noncharacter, "")
+        .otherwise(F.decode(after_byte_order_mark, "UTF-32"))
+    )

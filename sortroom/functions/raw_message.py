@@ -41,7 +41,7 @@ def first_header(block: Column | str, name: str) -> Column:
     return F.get(F.regexp_extract_all(block, F.lit(pattern), 1), 0)
 
 
-def decode_encoded_words(value: Column) -> Column:
+def decode_encoded_words(value: Column | str) -> Column:
     """A header value with its RFC 2047 words decoded, or as it is if any of them is faulty."""
 
     def decode(values: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Search a text for many literal substrings at once."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import ahocorasick
 import pyarrow as pa
@@ -9,20 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from sortroom.functions.expressions import bind, constant, ship_with_tasks
-
-ship_with_tasks(__name__)
+from sortroom.functions.expressions import bind, constant
+from sortroom.functions.text import lowered
 
 # `contains` reads the text once per pattern. From about this many patterns on, one pass of
 # an Aho-Corasick automaton is cheaper, the trip to Python included.
-MAX_PATTERNS_FOR_CONTAINS = 32
+MAX_PATTERNS_FOR_CONTAINS = 12
 
 
-def occurring_patterns(text: Column, patterns: Mapping[int, str]) -> Column:
-    """The numbers of the patterns that occur in the text, each once, in no fixed order."""
+def occurring_patterns(text: Column | str, patterns: Mapping[int, str]) -> Column:
+    """The numbers of the patterns that occur in the lower-cased text, in no fixed order."""
     if len(patterns) <= MAX_PATTERNS_FOR_CONTAINS or not any(patterns.values()):
-        return _by_contains(text, patterns)
-    return _by_automaton(text, patterns)
+        return _by_contains(lowered(text), patterns)
+    return _by_automaton(lowered(text), patterns)
 
 
 def _by_contains(text: Column, patterns: Mapping[int, str]) -> Column:
@@ -39,19 +38,19 @@ def _by_automaton(text: Column, patterns: Mapping[int, str]) -> Column:
     numbers_by_pattern = defaultdict(list)
     for number, pattern in patterns.items():
         numbers_by_pattern[pattern].append(number)
-    in_every_text = frozenset(numbers_by_pattern.pop("", []))
-
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for pattern, numbers in numbers_by_pattern.items():
-            automaton.add_word(pattern, numbers)
-        automaton.make_automaton()
-
-        def found_in(whole: str) -> list[int]:
-            return list(in_every_text.union(*(numbers for _, numbers in automaton.iter(whole))))
-
-        for texts in batches:
-            found = [[] if each is None else found_in(each) for each in texts.to_pylist()]
-            yield pa.array(found, pa.list_(pa.int32()))
+    in_every_text = numbers_by_pattern.pop("", [])
+    automaton = ahocorasick.Automaton()
+    for pattern, numbers in numbers_by_pattern.items():
+        automaton.add_word(pattern, numbers)
+    automaton.make_automaton()
+
+    def found_in(whole: str) -> list[int]:
+        found = set(in_every_text)
+        for _, numbers in automaton.iter(whole):
+            found.update(numbers)
+        return list(found)
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([found_in(each) for each in texts.to_pylist()], pa.list_(pa.int32()))
 
     return F.arrow_udf(search, ArrayType(IntegerType()))(text)

@@ -4,11 +4,11 @@ The input is a table of entries: `entry_id` (the order within an archive), `arch
 `raw_message`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions.dates import wall_clock
-from sortroom.functions.expressions import bind, pinned
+from sortroom.functions.expressions import bind, pinned_fields
 from sortroom.functions.markup import archive_text, thread_text
 from sortroom.functions.raw_message import (
     decode_encoded_words,
@@ -30,12 +30,12 @@ _HEADERS = {"message_id": "Message-ID", "date_text": "Date", "subject": "Subject
 
 def with_headers(entries: DataFrame) -> DataFrame:
     """The entries with `message_id`, `date_text`, and `subject` and `sender` decoded."""
-    return _decoded(_with_raw_headers(spread(entries)))
+    return _with_raw_headers(spread(entries)).withColumns(_decoded_headers())
 
 
 def with_bodies(entries: DataFrame) -> DataFrame:
     """The entries with their `text_body` and `html_body`, '' where there is none."""
-    return _with_bodies(spread(entries))
+    return spread(entries).select("*", pinned_fields(message_bodies("raw_message")))
 
 
 def html_texts(entries: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def parse_entries(entries: DataFrame) -> DataFrame:
         .withColumn("sent_at", wall_clock("date_text"))
         .withColumn("reject_reason", reject_reason)
     )
-    return with_text_fields(_with_bodies(_decoded(judged))).select(
+    # In one projection, all three columns share one trip to Python.
+    decoded = judged.withColumns({**_decoded_headers(), "bodies": message_bodies("raw_message")})
+    return with_text_fields(decoded.select("*", "bodies.*")).select(
         "entry_id",
         "archive_name",
         F.col("message_id").alias("thread_id"),
@@ -149,15 +151,8 @@ def _with_raw_headers(entries: DataFrame) -> DataFrame:
             *(first_header(block, header).alias(name) for name, header in _HEADERS.items())
         ),
     )
-    return entries.withColumn("headers", pinned(headers)).select(*entries.columns, "headers.*")
+    return entries.select("*", pinned_fields(headers))
 
 
-def _decoded(entries: DataFrame) -> DataFrame:
-    return entries.withColumns(
-        {name: decode_encoded_words(F.col(name)) for name in ("subject", "sender")}
-    )
-
-
-def _with_bodies(entries: DataFrame) -> DataFrame:
-    bodies = pinned(message_bodies("raw_message"))
-    return entries.withColumn("bodies", bodies).select(*entries.columns, "bodies.*")
+def _decoded_headers() -> dict[str, Column]:
+    return {name: decode_encoded_words(name) for name in ("subject", "sender")}

@@ -35,13 +35,13 @@ class NotEnoughLabelsError(ValueError):
 class ForestSettings:
     """The size of the model. Each level of depth costs one pass over the training rows.
 
-    `min_leaf_share` is the least share of the training weight in a leaf, which keeps the model
-    from growing with the store.
+    Unless `min_leaf_emails` is given, a leaf holds at least a quarter of the square root of the
+    number of training emails. Smaller leaves double the cost without helping on unseen mail.
     """
 
     n_trees: int = 300
     max_depth: int = 8
-    min_leaf_share: float = 0.0005
+    min_leaf_emails: int | None = None
     vocabulary_size: int = VOCABULARY_SIZE
     seed: int = 20240101
 
@@ -100,7 +100,7 @@ class TextClassifier:
         features = TextFeatures.fit(training, stop_words, settings.vocabulary_size)
         examples = _examples(training, features, classes).persist()
         try:
-            return cls(features, classes, _forest(settings).fit(examples))
+            return cls(features, classes, _forest(settings, n_emails).fit(examples))
         finally:
             examples.unpersist()
 
@@ -190,11 +190,11 @@ def _examples(
     )
 
 
-def _forest(settings: ForestSettings) -> RandomForestClassifier:
+def _forest(settings: ForestSettings, n_emails: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minInstancesPerNode=settings.min_leaf_emails or math.ceil(math.sqrt(n_emails) / 4),
         seed=settings.seed,
         impurity="gini",
         bootstrap=True,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.expressions import constant
 from sortroom.functions.substrings import occurring_patterns
-from sortroom.functions.text import lowered
 from sortroom.operators.scaling import collect_bounded, spread
 from sortroom.schemas import TRIAGE_RULES
 
@@ -41,8 +40,8 @@ class RuleList:
     def matches(self, sender: Column | str, body: Column | str) -> Column:
         """The positions in this list, from 0, of all rules that match."""
         return F.concat(
-            occurring_patterns(lowered(sender), self._patterns(SENDER)),
-            occurring_patterns(lowered(body), self._patterns(BODY)),
+            occurring_patterns(sender, self._patterns(SENDER)),
+            occurring_patterns(body, self._patterns(BODY)),
         )
 
     def first_match(self, sender: Column | str, body: Column | str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.expressions import constant
 from sortroom.functions.substrings import occurring_patterns
-from sortroom.functions.text import lowered
 from sortroom.operators.ranking import first_per_group
 from sortroom.operators.rule_matching import BODY, SENDER
 from sortroom.operators.scaling import collect_bounded, spread
@@ -63,7 +62,7 @@ def count_keywords(emails: DataFrame, candidates: DataFrame) -> DataFrame:
     `candidates` has a `term` and its `term_rank`. Each text is searched once for all of them.
     """
     ranked = collect_bounded(candidates.select("term", "term_rank"), "candidate terms")
-    found = occurring_patterns(lowered("full_text"), dict(enumerate(row.term for row in ranked)))
+    found = occurring_patterns("full_text", dict(enumerate(row.term for row in ranked)))
     candidate = F.get(
         constant([row.asDict() for row in ranked], "array<struct<term: string, term_rank: long>>"),
         "term_no",

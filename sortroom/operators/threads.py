@@ -4,12 +4,14 @@ Only a thread's first message counts. Parsing works row by row and shuffles noth
 a fetch and older fetches of a thread are dropped afterwards, by aggregation.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions.dates import wall_clock
 from sortroom.functions.encoding import base64url_text
-from sortroom.functions.expressions import bind, pinned
+from sortroom.functions.expressions import bind, pinned_fields
 from sortroom.functions.json_text import whole_json_object
 from sortroom.functions.markup import thread_text
 from sortroom.functions.part_tree import PLAIN, all_parts, text_parts
@@ -52,7 +54,7 @@ def header_fields(fetches: DataFrame) -> DataFrame:
 
 def normalize_dates(rows: DataFrame, run: Run) -> DataFrame:
     """The rows with the `sent_at` in their `date_text`, or the run's time if not `readable`."""
-    return rows.withColumn("sent_at", wall_clock("date_text")).withColumns(
+    return rows.withColumn("sent_at", _sent_at()).withColumns(
         {"sent_at": F.coalesce("sent_at", run.wall_clock), "readable": F.col("sent_at").isNotNull()}
     )
 
@@ -153,27 +155,42 @@ def _as_emails(accepted: DataFrame) -> DataFrame:
 
 
 def _with_document(fetches: DataFrame) -> DataFrame:
-    document = F.col("document")
-    messages = document["messages"]
-    message = F.get(messages, 0)
-    fault = (
-        F.when(document.isNull(), "bad_json")
-        .when(messages.isNull() | (F.size(messages) == 0), "no_messages")
-        .when(message["payload"].isNull(), "no_payload")
-    )
-    return (
-        spread(fetches)
-        .withColumn("document", pinned(whole_json_object(F.col("thread_json"), THREAD_DOCUMENT)))
-        .select(
-            *fetches.columns,
+    return spread(fetches).select("*", pinned_fields(_first_message()))
+
+
+def _with_headers(documents: DataFrame) -> DataFrame:
+    return documents.withColumns(_header_columns())
+
+
+def _with_body(documents: DataFrame) -> DataFrame:
+    return documents.select("*", pinned_fields(_body()))
+
+
+# These expressions take hundreds of calls into the JVM to build, and a service needs them
+# in every cycle, so they are built once.
+
+
+@cache
+def _first_message() -> Column:
+    def fields(document: Column) -> Column:
+        messages = document["messages"]
+        message = F.get(messages, 0)
+        fault = (
+            F.when(document.isNull(), "bad_json")
+            .when(messages.isNull() | (F.size(messages) == 0), "no_messages")
+            .when(message["payload"].isNull(), "no_payload")
+        )
+        return F.struct(
             fault.alias("document_fault"),
             or_empty(message["snippet"]).alias("snippet"),
             message["payload"].alias("payload"),
         )
-    )
 
+    return bind(whole_json_object(F.col("thread_json"), THREAD_DOCUMENT), fields)
 
-def _with_headers(documents: DataFrame) -> DataFrame:
+
+@cache
+def _header_columns() -> dict[str, Column]:
     headers = F.col("payload.headers")
 
     def last_value(name: str, default: str) -> Column:
@@ -181,17 +198,21 @@ def _with_headers(documents: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at(named, F.lit(-1))["value"], F.lit(default))
 
     is_sound = F.forall(headers, lambda each: each["name"].isNotNull() & each["value"].isNotNull())
-    return documents.withColumns(
-        {
-            "has_sound_headers": F.coalesce(is_sound, F.lit(False)),
-            "subject": last_value("subject", DEFAULT_SUBJECT),
-            "sender": last_value("from", DEFAULT_SENDER),
-            "date_text": last_value("date", ""),
-        }
-    )
+    return {
+        "has_sound_headers": F.coalesce(is_sound, F.lit(False)),
+        "subject": last_value("subject", DEFAULT_SUBJECT),
+        "sender": last_value("from", DEFAULT_SENDER),
+        "date_text": last_value("date", ""),
+    }
 
 
-def _with_body(documents: DataFrame) -> DataFrame:
+@cache
+def _sent_at() -> Column:
+    return wall_clock("date_text")
+
+
+@cache
+def _body() -> Column:
     decoded_parts = F.transform(
         text_parts(F.col("payload")),
         lambda part: F.struct(
@@ -199,24 +220,17 @@ def _with_body(documents: DataFrame) -> DataFrame:
             base64url_text(part["body"]["data"]).alias("text"),
         ),
     )
-    source, text = F.col("content.source"), F.col("content.text")
-    # A Python function runs for every row even inside `when`, so it is handed only the HTML.
-    cleaned = thread_text(F.when(source == "html", text))
-    return (
-        documents.withColumn("content", pinned(bind(decoded_parts, _preferred_content)))
-        .withColumns({"body_source": source, "body": F.coalesce(cleaned, text)})
-        .drop("content")
-    )
+    return bind(decoded_parts, _preferred_body)
 
 
-def _preferred_content(parts: Column) -> Column:
-    def content(source: str, text: Column) -> Column:
-        return F.struct(F.lit(source).alias("source"), text.alias("text"))
+def _preferred_body(parts: Column) -> Column:
+    def body(source: str, text: Column) -> Column:
+        return F.struct(F.lit(source).alias("body_source"), text.alias("body"))
 
     plain = F.filter(parts, lambda part: part["is_plain"])
     return (
-        F.when(F.exists(parts, lambda part: part["text"].isNull()), content("bad_data", F.lit(None)))
-        .when(F.size(plain) > 0, content("plain", F.array_join(plain["text"], "\n")))
-        .when(F.size(parts) > 0, content("html", F.array_join(parts["text"], "\n")))
-        .otherwise(content("none", F.when(F.col("payload").isNotNull(), "")))
+        F.when(F.exists(parts, lambda part: part["text"].isNull()), body("bad_data", F.lit(None)))
+        .when(F.size(plain) > 0, body("plain", F.array_join(plain["text"], "\n")))
+        .when(F.size(parts) > 0, body("html", thread_text(F.array_join(parts["text"], "\n"))))
+        .otherwise(body("none", F.when(F.col("payload").isNotNull(), "")))
     )

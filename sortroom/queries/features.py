@@ -10,25 +10,25 @@ from sortroom.sources.tables import read_emails, read_table
 
 def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, word pairs and word triples of every email, with their counts."""
-    return features.term_counts(read_emails(spark, data_dir), read_stop_words(spark, data_dir))
+    return features.term_counts(read_emails(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent terms of the labeled mail, with document frequencies and IDF."""
     labeled = labeled_emails(read_emails(spark, data_dir))
-    return features.fit_vocabulary(labeled, read_stop_words(spark, data_dir))
+    return features.fit_vocabulary(labeled, _stop_words(spark, data_dir))
 
 
 def vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 5,000 terms but for ties at the cut, found without counting every word triple."""
     labeled = labeled_emails(read_emails(spark, data_dir))
-    return features.frequent_terms(labeled, read_stop_words(spark, data_dir))
+    return features.frequent_terms(labeled, _stop_words(spark, data_dir))
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email's unit-length TF-IDF weights under the vocabulary of the labeled mail."""
     emails = read_emails(spark, data_dir)
-    fitted = features.TextFeatures.fit(labeled_emails(emails), read_stop_words(spark, data_dir))
+    fitted = features.TextFeatures.fit(labeled_emails(emails), _stop_words(spark, data_dir))
     return fitted.term_weights(emails)
 
 
@@ -42,6 +42,5 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_weights(spark, data_dir).select("class_index", "category")
 
 
-def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop words of a data folder."""
+def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return features.stop_word_list(read_table(spark, data_dir, "stop_words"))

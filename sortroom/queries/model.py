@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from sortroom.operators import scoring, threads
 from sortroom.operators.classifier import NotEnoughLabelsError
+from sortroom.operators.features import stop_word_list
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.rule_matching import RuleList
 from sortroom.operators.selection import is_manual
 from sortroom.plans import rules, sync, training
-from sortroom.queries.features import read_stop_words
 from sortroom.queries.trial import (
     HOLDOUT_START,
     shared_models,
@@ -51,9 +51,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the newer labeled mail by a model that saw only the older mail."""
-    emails, stop_words = read_emails(spark, data_dir), read_stop_words(spark, data_dir)
+    stop_words = stop_word_list(read_table(spark, data_dir, "stop_words"))
     try:
-        return scoring.holdout_predictions(emails, stop_words, HOLDOUT_START)
+        return scoring.holdout_predictions(read_emails(spark, data_dir), stop_words, HOLDOUT_START)
     except NotEnoughLabelsError:
         return local_table(spark, [], scoring.HOLDOUT_SCHEMA)
 

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def literal(path: str) -> str:
+    """The path with its glob signs escaped, so that a reader takes it as it is."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match the glob pattern."""
-    literal_folder = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in folder)
-    filesystem, target = _resolve(spark, f"{literal_folder}/{pattern}")
+    filesystem, target = _resolve(spark, f"{literal(folder)}/{pattern}")
     found = filesystem.globStatus(target) or []
     return sorted(found[index].getPath().toString() for index in range(len(found)))
 

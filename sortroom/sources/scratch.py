@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortroom.sources.filesystem import OwnFolder
+from sortroom.sources.filesystem import OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,4 +60,4 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

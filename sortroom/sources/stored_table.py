@@ -75,7 +75,7 @@ class StoredTable:
     def rows_written_by(self, run: Run) -> DataFrame | None:
         """The rows that this run committed, with all their columns, or None if it has not."""
         version = self.versions.written_by(run)
-        return self.spark.read.parquet(version.path) if version else None
+        return self.spark.read.parquet(filesystem.literal(version.path)) if version else None
 
     def _commit(self, rows: DataFrame, run: Run, kind: str) -> DataFrame:
         types = dict(rows.dtypes)
@@ -83,7 +83,7 @@ class StoredTable:
         if unfit:
             raise ValueError(f"Missing or mistyped columns for {self.versions.path}: {unfit}")
         version = self.versions.commit(rows.write.parquet, run, kind)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+        return self.spark.read.schema(rows.schema).parquet(filesystem.literal(version.path))
 
     def _seed(self) -> DataFrame:
         if self._seed_path and filesystem.exists(self.spark, self._seed_path):
@@ -91,4 +91,4 @@ class StoredTable:
         return local_table(self.spark, [], self.schema)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, paths))

@@ -16,7 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. Declared columns that its files lack read as null."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path = filesystem.literal(table_path(data_dir, name))
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
 
 
 def read_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from sortroom import schemas
 from sortroom.functions.dates import utc_day
 from sortroom.operators import rule_mining, threads
 from sortroom.run import Run
+from sortroom.sources.stored_table import StoredTable
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
@@ -24,7 +25,7 @@ def start_sender_rules(
     counts = rule_mining.count_senders(seen_once.dropDuplicates(["thread_id"]))
 
     def cycle(all_counts: DataFrame, run: Run) -> None:
-        workspace.sender_rules.replace(rule_mining.top_senders(all_counts), run)
+        _publish(workspace.sender_rules, rule_mining.top_senders(all_counts), run)
 
     return start_cycles(workspace, "sender-rules", counts, cycle, schedule, "complete")
 
@@ -41,13 +42,21 @@ def start_sync_counters(
         increments = _count_by_day(threads.parse_fetches(first_seen, run), workspace.emails.read())
         totals = [F.sum(name).alias(name) for name in schemas.SYNC_COUNTERS.names[1:]]
         counters = workspace.sync_counters.read().unionByName(increments)
-        workspace.sync_counters.replace(counters.groupBy("fetch_day").agg(*totals), run)
+        _publish(workspace.sync_counters, counters.groupBy("fetch_day").agg(*totals), run)
 
     return start_cycles(
         workspace, "sync-counters", threads.distinct_fetches(fetches), cycle, schedule
     )
 
 
+def _publish(table: StoredTable, rows: DataFrame, run: Run) -> None:
+    if table.is_written_by(run):
+        # Spark saves a micro-batch's state only if the batch is computed, in a replay too.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.replace(rows, run)
+
+
 def _count_by_day(parsed: DataFrame, emails: DataFrame) -> DataFrame:
     """Counts per day and thread. Reducing to those first keeps a hot thread out of the join."""
     is_parsed = F.col("reject_reason").isNull()

@@ -2,25 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from sortroom.plans.training import train
+from sortroom.session import build_session
 from sortroom.workspace import Workspace
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import OVERRIDES, SMALL_FOREST, new_run, seed, topical_emails
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("sortroom-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
-        # Far from UTC, so that any dependence on the session's zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            # Far from UTC, so that any dependence on the session's zone shows.
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -43,3 +42,20 @@ def small_data_dir():
 def workspace(spark, tmp_path):
     """An empty workspace. Tables that `helpers.seed` writes to `tmp_path` become its start."""
     return Workspace(spark, str(tmp_path / "workspace"), str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def topic_models(spark, tmp_path_factory):
+    """A model folder with a small model that tells the texts of `helpers.TOPICS` apart."""
+    folder = tmp_path_factory.mktemp("training")
+    seed(folder, emails=topical_emails())
+    trained = Workspace(spark, str(folder / "workspace"), str(folder))
+    train(trained, new_run(), SMALL_FOREST)
+    return trained.models
+
+
+@pytest.fixture
+def scoring_workspace(spark, tmp_path, topic_models):
+    """Like `workspace`, but with that model and with sender overrides."""
+    seed(tmp_path, sender_overrides=OVERRIDES)
+    return Workspace(spark, str(tmp_path / "workspace"), str(tmp_path), topic_models)

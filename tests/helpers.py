@@ -3,26 +3,85 @@
 import base64
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sortroom import schemas
+from sortroom.operators.classifier import ForestSettings
+from sortroom.operators.mailbox import with_label_names
 from sortroom.run import Run
 
+STOP = "stopped by the test"
 STORED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 NOW = datetime(2026, 1, 1, tzinfo=UTC)
+OVERRIDES = [
+    {"priority": 4, "pattern": "auctions", "category": "Shopping", "reserved": False},
+    {"priority": 1, "pattern": "owner@example.com", "category": "Me", "reserved": True},
+    {"priority": 2, "pattern": "partner@example.com", "category": "Partner", "reserved": True},
+    {"priority": 3, "pattern": "codehost", "category": "Work", "reserved": False},
+]
+TOPICS = {"Bank": "loan interest balance", "Trips": "flight hotel luggage", "Me": "diary memo idea"}
+SMALL_FOREST = ForestSettings(n_trees=20, max_depth=4)
 
 
 def new_run(run_id=None):
     return Run(run_id, NOW) if run_id else Run(time=NOW)
 
 
+@contextmanager
+def settings(spark, changed):
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(stored_table, after_writes=0):
+    """Expect the job in the block to be stopped as it is about to write to this table."""
+    commit, allowed = stored_table.versions.commit, iter(range(after_writes))
+
+    def commit_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError(STOP)
+        return commit(*arguments)
+
+    with _interrupted(stored_table, commit_or_stop):
+        yield
+
+
+@contextmanager
+def stopping_after(stored_table):
+    """Expect the job in the block to be stopped right after it has written to this table."""
+    commit = stored_table.versions.commit
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise InterruptedError(STOP)
+
+    with _interrupted(stored_table, commit_and_stop):
+        yield
+
+
+@contextmanager
+def _interrupted(stored_table, commit):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
+        patch.setattr(stored_table.versions, "commit", commit)
+        yield
+
+
 def arrow_table(name, rows):
     """Dicts as an input table. Columns that are left out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(schemas.INPUT_TABLES[name]))
@@ -45,6 +104,15 @@ def email(thread_id, **columns):
     return {"thread_id": thread_id, "created_at": STORED_AT, "updated_at": STORED_AT, **columns}
 
 
+def topical_emails():
+    """Labeled emails whose texts give their category away."""
+    return [
+        email(f"{category}{n}", full_text=text, ai_category=category)
+        for category, text in TOPICS.items()
+        for n in range(8)
+    ]
+
+
 def message(message_id, thread_id, label_ids):
     return {
         "message_id": message_id,
@@ -77,6 +145,12 @@ def fetch(fetch_id, thread_id, thread_json, fetched_at=STORED_AT):
     }
 
 
+def archive(path, *messages):
+    """Write an mbox file from pairs of Message-ID and body."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"From x\nMessage-ID: {key}\n\n{body}\n\n" for key, body in messages))
+
+
 def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
@@ -90,6 +164,11 @@ def by_key(result, key, *columns):
     return {row[key]: tuple(row[name] for name in columns) if columns else row for row in rows}
 
 
+def label_names(workspace):
+    named = with_label_names(workspace.mailbox.read(), workspace.label_catalog.read())
+    return by_key(named, "message_id", "label_names")
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
