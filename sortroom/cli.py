@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sortroom import schemas
 from sortroom.operators.classifier import ForestSettings, NotEnoughLabelsError
 from sortroom.operators.teacher_requests import DEFAULT_TARGET
-from sortroom.plans import ingest, labeling, rules, sync, teaching, training
+from sortroom.plans import ingest, labeling, rules, sync, teaching, training, upkeep
 from sortroom.plans.report import JobReport
 from sortroom.queries.listing import all_queries
 from sortroom.run import Run
@@ -35,7 +35,7 @@ OPTIONS = {
     "--format": {"choices": ("json", "parquet"), "default": "json", "help": "of thread documents"},
     "--archives": {"required": True, "help": "path of mbox files"},
     "--feed": {"required": True, "help": "path of predictions, as Parquet"},
-    "--calls": {"required": True, "help": "path of logged teacher calls, as Parquet"},
+    "--calls": {"help": "path of teacher calls, as Parquet; by default the workspace's own log"},
     "--emails": {"required": True, "help": "folder in which emails arrive, as Parquet"},
     "--teacher": {"required": True, "help": "module:function that turns a prompt into a reply"},
     "--target": {"type": int, "default": DEFAULT_TARGET, "help": "machine labels to aim for"},
@@ -47,6 +47,7 @@ OPTIONS = {
     "--mined": {"action": "store_true", "help": "use the last mined rules, not the hand-kept ones"},
     "--interval": {"help": "such as '5 minutes'; without it, stop once the input is drained"},
     "--files-per-cycle": {"type": int, "help": "take at most this many files at once"},
+    "--into": {"required": True, "help": "new folder for a NAME.parquet of each table"},
     "--data": {"required": True, "help": "folder with a NAME.parquet for each table"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
 }
@@ -158,7 +159,8 @@ def _predict(call: Invocation) -> JobReport:
 def _learn(call: Invocation) -> JobReport:
     """Store logged teacher answers, train and score, or do one of the three."""
     stages = [call.options.stage] if call.options.stage else training.LEARNING_STAGES
-    calls = call.table("teacher_calls", call.options.calls)
+    path = call.options.calls
+    calls = call.table("teacher_calls", path) if path else call.workspace.teacher_log.read()
     return training.learn(call.workspace, calls, call.run, stages, call.forest)
 
 
@@ -224,6 +226,24 @@ def _relabel(call: Invocation) -> JobReport:
     return labeling.relabel(call.workspace, call.run)
 
 
+@_command(JOBS, "compact")
+def _compact(call: Invocation) -> None:
+    """Fold the change sets that services wrote into whole tables."""
+    print(*upkeep.compact_tables(call.workspace, call.run), sep="\n")
+
+
+@_command(JOBS, "list-superseded")
+def _list_superseded(call: Invocation) -> None:
+    """List the old versions of tables and models that are safe to delete."""
+    print(*upkeep.superseded_folders(call.workspace), sep="\n")
+
+
+@_command(JOBS, "export-tables", "--into")
+def _export_tables(call: Invocation) -> None:
+    """Write the current tables into a new data folder, for queries and other tools."""
+    upkeep.export_tables(call.workspace, call.options.into)
+
+
 @_command(SERVICES, "sync", *THREADS)
 def _watch_sync(call: Invocation) -> StreamingQuery:
     """Store, score and label arriving unread inbox threads."""

@@ -25,7 +25,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match the glob pattern."""
     filesystem, target = _resolve(spark, f"{literal(folder)}/{pattern}")
     found = filesystem.globStatus(target) or []
-    return sorted(found[index].getPath().toString() for index in range(len(found)))
+    return sorted(status.getPath().toString() for status in found)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

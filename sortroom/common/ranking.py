@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import constant
-from sortroom.sources.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Column) -> DataFrame:
@@ -15,6 +15,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Column) -> Data
     return rows.groupBy(*key).agg(F.max_by(others, version).alias("row")).select(*key, "row.*")
 
 
+def reversed_order(number: Column | str) -> Column:
+    """An integer that sorts in the opposite order. Unlike negation, this cannot overflow."""
+    return F.bitwise_not(number)
+
+
 def first_per_group(
     rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, place: str = "place"
 ) -> DataFrame:

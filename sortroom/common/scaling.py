@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 MAX_SETTINGS_ROWS = 100_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_PUSHED_KEYS = 500
 N_SALTS = 1024
 
+# Inputs this small are broadcast without counting their rows first.
+SURELY_SMALL_BYTES = 2 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
 _FULL_SPLIT_BYTES = 32 << 20
 
@@ -16,7 +19,7 @@ class TooManyRowsError(ValueError):
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
-    """All rows of a table that does not grow with the mail. Fails rather than cut it short."""
+    """All rows of a table that does not grow with the data. Fails rather than cut it short."""
     taken = rows.take(limit + 1)
     if len(taken) > limit:
         raise TooManyRowsError(f"Expected at most {limit} {what}")
@@ -29,13 +32,30 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has a split for every core and is returned as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_bytes = _estimated_bytes(rows)
     n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
     if n_tasks < 2 or n_bytes >= n_cores * _FULL_SPLIT_BYTES:
         return rows
     return rows.repartition(n_tasks)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table with narrow rows has few enough of them to go to every executor."""
+    return _estimated_bytes(rows) <= SURELY_SMALL_BYTES or rows.count() <= MAX_BROADCAST_ROWS
+
+
+def may_have_key(rows: DataFrame, key: str) -> Column:
+    """A filter for other tables that keeps at least the rows whose `key` occurs in `rows`.
+
+    For few rows it lists their keys, and Parquet skips the row groups that hold none of them,
+    so a small batch does not read a whole table. For many it keeps everything.
+    """
+    few = rows.select(key).take(MAX_PUSHED_KEYS + 1)
+    if len(few) > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    return F.col(key).isin(sorted({row[key] for row in few} - {None}))
+
+
 def salt(row_id: str) -> Column:
     """One of `N_SALTS` values, always the same for a row, that splits a large group evenly."""
     return F.pmod(F.xxhash64(row_id), F.lit(N_SALTS))
@@ -54,7 +74,7 @@ def attach_per_key(
     to just the salts that its key occupies, so a hot key is spread over many tasks while an
     ordinary key costs no extra copies.
     """
-    if facts.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
     salted = rows.withColumn("salt", salt(row_id))
     copies = (
@@ -64,3 +84,8 @@ def attach_per_key(
         .withColumn("salt", F.explode("salt"))
     )
     return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which comes from file sizes and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortroom.sources.filesystem import OwnFolder, literal
+from sortroom.common.filesystem import OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -23,14 +23,17 @@ ship_with_tasks(__name__)
 
 # A line break that is followed by neither a header name nor a continuation.
 _END_OF_HEADERS = r"\n(?![!-9;-~]*:|[ \t])"
-_ENCODED_WORD = r"=\?[^?\s]*\?[bBqQ]\?[^?\r\n]*\?="
+_ENCODED_WORD = r"=\?[^?\s]*\?[bBqQ]\?[^\r\n]*?\?="
 _ADJACENT_ENCODED_WORDS = rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*"
 _BODIES = StructType().add("text_body", StringType()).add("html_body", StringType())
 
 
-def header_block(raw_message: Column | str) -> Column:
+def header_block(raw_message: Column) -> Column:
     """The top-level headers, each after a line feed. A byte outside ASCII becomes U+FFFD."""
-    one_character_per_byte = F.concat(F.lit("\n"), F.decode(raw_message, "ISO-8859-1"))
+    head = raw_message.cast("string")
+    for blank_line in ("\n\n", "\n\r\n"):
+        head = F.substring_index(head, blank_line, 1)
+    one_character_per_byte = F.concat(F.lit("\n"), F.decode(head.cast("binary"), "ISO-8859-1"))
     block = F.regexp_extract(one_character_per_byte, rf"(?s)\A(.*?)(?:{_END_OF_HEADERS}|\z)", 1)
     return F.regexp_replace(block, r"[^\x00-\x7f]", REPLACEMENT_CHARACTER)
 
@@ -55,7 +58,7 @@ def _decode_value(value: str) -> str:
         return value
     try:
         return re.sub(_ADJACENT_ENCODED_WORDS, _decode_adjacent_words, value)
-    except (LookupError, ValueError, email.errors.MessageError):
+    except (LookupError, TypeError, ValueError, email.errors.MessageError):
         return value
 
 
@@ -85,8 +88,9 @@ def message_bodies(raw_message: Column | str) -> Column:
 def _bodies(raw_message: bytes) -> tuple[str, str]:
     try:
         contents = _inline_contents(email.message_from_bytes(raw_message))
-    except (RecursionError, LookupError, TypeError, ValueError):
-        # Absurd nesting or malformed parameters: the message counts as having no body.
+    except Exception:
+        # The parser raises all sorts of errors on absurd nesting or parameters. Such a message
+        # has no body, and must not cost the job.
         return "", ""
     plain = "".join(text for kind, text in contents if kind == "text/plain")
     other = "".join(text for kind, text in contents if kind != "text/plain")

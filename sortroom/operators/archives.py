@@ -7,6 +7,8 @@ The input is a table of entries: `entry_id` (the order within an archive), `arch
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.ranking import reversed_order
+from sortroom.common.scaling import spread
 from sortroom.functions.dates import wall_clock
 from sortroom.functions.expressions import bind, pinned_fields
 from sortroom.functions.markup import archive_text, thread_text
@@ -17,7 +19,6 @@ from sortroom.functions.raw_message import (
     message_bodies,
 )
 from sortroom.functions.text import or_empty
-from sortroom.operators.scaling import spread
 from sortroom.schemas import CONTENT_COLUMNS
 
 # How many characters of archive mail the store keeps.
@@ -114,7 +115,7 @@ def new_messages(parsed: DataFrame, emails: DataFrame) -> DataFrame:
     with a key provides it, and within that archive the last message does.
     """
     message = F.struct("entry_id", "archive_name", *CONTENT_COLUMNS)
-    precedence = F.struct("archive_name", F.bitwise_not("entry_id"))
+    precedence = F.struct("archive_name", reversed_order("entry_id"))
     return (
         accepted_entries(parsed)
         .groupBy("thread_id")
@@ -146,7 +147,7 @@ def import_ledger(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
 
 def _with_raw_headers(entries: DataFrame) -> DataFrame:
     headers = bind(
-        header_block("raw_message"),
+        header_block(F.col("raw_message")),
         lambda block: F.struct(
             *(first_header(block, header).alias(name) for name, header in _HEADERS.items())
         ),

@@ -67,7 +67,8 @@ def sender_reach(emails: DataFrame) -> DataFrame:
     return (
         per_category.withColumn("scope", F.lit("category"))
         .unionByName(overall.withColumns({"scope": F.lit("all"), "category": F.lit("")}))
-        .select("scope", "category", "n_emails", F.hll_sketch_estimate("sketch").alias("est_senders"))
+        .withColumn("est_senders", F.hll_sketch_estimate("sketch"))
+        .select("scope", "category", "n_emails", "est_senders")
     )
 
 

@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
+from sortroom.common.scaling import collect_bounded
 from sortroom.functions.expressions import constant, pinned
 from sortroom.operators.features import VOCABULARY_SIZE, TextFeatures
-from sortroom.operators.scaling import collect_bounded
 from sortroom.operators.selection import labeled_emails
-from sortroom.sources.tables import local_table
 
 MIN_TRAINING_EMAILS = 5
 MAX_CLASSES = 10_000
@@ -88,7 +88,7 @@ class TextClassifier:
         stop_words: Sequence[str],
         settings: ForestSettings = ForestSettings(),
     ) -> TextClassifier:
-        """Train on all labeled emails. The same rows give the same model, however they are split."""
+        """Train on all labeled emails. The same rows give the same model in any order."""
         weighed = collect_bounded(weigh_classes(emails), "categories", MAX_CLASSES)
         classes = sorted((TrainedClass(*row) for row in weighed), key=lambda each: each.class_index)
         n_emails = sum(each.n_emails for each in classes)
@@ -124,8 +124,9 @@ class TextClassifier:
         probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(self.classes))
         best = F.array_max("probabilities")
         best_index = F.array_position("probabilities", best).cast("int") - 1
-        return predicted.select(*rows.columns, pinned(probabilities).alias("probabilities")).select(
-            "*", self._category_at(best_index).alias("model_category"), best.alias("model_confidence")
+        scored = predicted.select(*rows.columns, pinned(probabilities).alias("probabilities"))
+        return scored.withColumns(
+            {"model_category": self._category_at(best_index), "model_confidence": best}
         )
 
     def likeliest_classes(self, rows: DataFrame, n_classes: int = 3) -> DataFrame:

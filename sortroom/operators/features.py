@@ -12,10 +12,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import collect_bounded, spread
+from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import bind, constant
 from sortroom.functions.terms import counted, terms, tokens, word_count, word_runs
-from sortroom.operators.scaling import collect_bounded, spread
-from sortroom.sources.scratch import materialize
 
 VOCABULARY_SIZE = 5000
 

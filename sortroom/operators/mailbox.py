@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import attach_per_key, salt
 from sortroom.functions.expressions import constant
 from sortroom.operators.catalog import user_labels
-from sortroom.operators.scaling import attach_per_key, salt
 
 INBOX = "INBOX"
 UNREAD = "UNREAD"
@@ -22,7 +22,7 @@ MAX_INLINE_LABELS = 1000
 
 def label_set() -> Column:
     """A message's label ids, distinct and sorted. A null list is empty and null ids are dropped."""
-    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce("label_ids", F.array()))))
+    return F.sort_array(F.array_except(F.coalesce("label_ids", F.array()), F.array(F.lit(None))))
 
 
 def carries(label_id: Column | str) -> Column:

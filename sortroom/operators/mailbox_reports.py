@@ -49,9 +49,8 @@ def compare_label_reach(before: DataFrame, after: DataFrame) -> DataFrame:
 def label_drift(mailbox: DataFrame, catalog: DataFrame, emails: DataFrame) -> DataFrame:
     """The threads that lack the label of their machine category or still carry another's."""
     wanted = machine_labels(emails)
-    category_labels = user_labels(catalog).join(
-        emails.select(F.col("ai_category").alias("label_name")).distinct(), "label_name", "left_semi"
-    )
+    categories = emails.select(F.col("ai_category").alias("label_name")).distinct()
+    category_labels = user_labels(catalog).join(categories, "label_name", "left_semi")
     on_thread = (
         with_carried_labels(mailbox, category_labels)
         .select("thread_id", F.explode_outer("carried.label_name").alias("name"))

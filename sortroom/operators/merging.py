@@ -7,7 +7,7 @@ with the keys in question. No function here ever changes a manual category.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.ranking import latest_per_key
+from sortroom.common.ranking import latest_per_key
 from sortroom.operators.selection import is_refetchable, is_thin
 from sortroom.operators.threads import full_text
 from sortroom.run import Run
@@ -73,14 +73,35 @@ def upsert_threads(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame
     `threads` has one row per key. It never replaces content from the same or a later fetch.
     Adds `is_fetched` for the keys of `threads`, and `action`: inserted, updated or unchanged.
     """
-    incoming = threads.select("thread_id", F.struct("fetch_id", *CONTENT_COLUMNS).alias("incoming"))
-    is_new = F.col("was_stored").isNull()
+    # Unlike a full outer join, these two leave the stored text in place when the batch is small.
+    incoming = _incoming(threads)
+    known = _marked(stored).join(incoming, "thread_id", "left")
+    new = incoming.join(stored.select("thread_id"), "thread_id", "left_anti")
+    return _take_content(known.unionByName(new, allowMissingColumns=True), run)
+
+
+def upserted_rows(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
+    """Just the rows of `upsert_threads` that have the keys of `threads`."""
+    affected = stored.join(threads.select("thread_id"), "thread_id", "left_semi")
+    return _take_content(_incoming(threads).join(_marked(affected), "thread_id", "left"), run)
+
+
+def _incoming(threads: DataFrame) -> DataFrame:
+    return threads.select("thread_id", F.struct("fetch_id", *CONTENT_COLUMNS).alias("incoming"))
+
+
+def _marked(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("was_stored", F.lit(True))
+
+
+def _take_content(paired: DataFrame, run: Run) -> DataFrame:
+    incoming, is_new = F.col("incoming"), F.isnull("was_stored")
     merged = assign(
-        stored.withColumn("was_stored", F.lit(True)).join(incoming, "thread_id", "full"),
-        where=_supersedes(F.col("incoming.fetch_id"), F.col("fetch_id")),
-        values={name: F.col("incoming")[name] for name in CONTENT_COLUMNS},
+        paired,
+        where=_supersedes(incoming["fetch_id"], F.col("fetch_id")),
+        values={name: incoming[name] for name in CONTENT_COLUMNS},
         provenance={
-            "fetch_id": F.col("incoming.fetch_id"),
+            "fetch_id": incoming["fetch_id"],
             "content_by": F.lit(run.id),
             "inserted_by": F.when(is_new, run.id).otherwise(F.col("inserted_by")),
             "created_at": F.when(is_new, run.instant).otherwise(F.col("created_at")),
@@ -88,7 +109,7 @@ def upsert_threads(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame
         run=run,
     )
     action = F.when(is_new, "inserted").when(F.col("is_changed"), "updated").otherwise("unchanged")
-    flags = {"is_fetched": F.col("incoming").isNotNull(), "action": action}
+    flags = {"is_fetched": incoming.isNotNull(), "action": action}
     return merged.withColumns(flags).drop("incoming", "was_stored")
 
 

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import attach_per_key, collect_bounded
 from sortroom.functions.expressions import bind
 from sortroom.operators.rule_matching import SENDER, Rule, RuleList
-from sortroom.operators.scaling import attach_per_key, collect_bounded
 
 REVIEW_CATEGORY = "Other/Review"
 

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import collect_bounded, spread
 from sortroom.functions.expressions import constant
 from sortroom.functions.substrings import occurring_patterns
-from sortroom.operators.scaling import collect_bounded, spread
 from sortroom.schemas import TRIAGE_RULES
 
 SENDER = "sender"

@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.ranking import first_per_group
+from sortroom.common.scaling import collect_bounded, spread
 from sortroom.functions.expressions import constant
 from sortroom.functions.substrings import occurring_patterns
-from sortroom.operators.ranking import first_per_group
 from sortroom.operators.rule_matching import BODY, SENDER
-from sortroom.operators.scaling import collect_bounded, spread
 from sortroom.operators.selection import labeled_emails
 
 # When a sender or a keyword is reliable enough for a rule, and how many a category gets.

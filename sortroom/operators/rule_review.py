@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import spread
 from sortroom.functions.expressions import pinned
 from sortroom.operators.rule_matching import RuleList, stored_body
 from sortroom.operators.rule_mining import mine_rules
-from sortroom.operators.scaling import spread
 from sortroom.operators.selection import effective_category, labeled_emails
 
 

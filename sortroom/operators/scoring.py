@@ -6,15 +6,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
+from sortroom.common.scaling import spread
 from sortroom.functions.expressions import pinned
 from sortroom.operators.classifier import CLASS_SCHEMA, ForestSettings, TextClassifier
 from sortroom.operators.merging import set_machine_label
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.rule_matching import SENDER, RuleList, apply_rules
-from sortroom.operators.scaling import spread
 from sortroom.operators.selection import is_manual, labeled_emails, scorable_emails
 from sortroom.run import Run
-from sortroom.sources.tables import local_table
 
 PROBABILITY_TOLERANCE = 1e-12
 FIT_REPORT_SCHEMA = f"{CLASS_SCHEMA}, n_terms int, n_trees int, n_correct long"

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
+from sortroom.common.ranking import first_per_group
 from sortroom.functions.expressions import bind, constant
-from sortroom.operators.ranking import first_per_group
-from sortroom.sources.tables import local_table
 
 QUEUE_LENGTH = 200
 SAMPLE_SIZE = 20
@@ -66,11 +66,13 @@ def thin_emails(emails: DataFrame, min_bytes: int = MIN_TEXT_BYTES) -> DataFrame
 def queue_head(emails: DataFrame, reclassify: bool = False, limit: int = QUEUE_LENGTH) -> DataFrame:
     """The next `limit` emails for the teacher, lowest key first, each with its `place`.
 
-    When reclassifying, emails with only a machine label queue up as well.
+    When reclassifying, emails with only a machine label queue up as well. Only keys are ranked,
+    and the other columns are joined to the few that remain.
     """
     waiting = scorable_emails(emails) if reclassify else emails.where(is_unlabeled())
-    head = waiting.orderBy("thread_id").limit(limit)
-    return head.withColumn("place", F.row_number().over(Window.orderBy("thread_id")))
+    keys = waiting.select("thread_id").orderBy("thread_id").limit(limit)
+    places = keys.withColumn("place", F.row_number().over(Window.orderBy("thread_id")))
+    return waiting.join(places, "thread_id")
 
 
 def manual_label_sample(emails: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -92,15 +94,18 @@ def search_senders(emails: DataFrame, needles: Sequence[str]) -> DataFrame:
         F.lower("sender"),
         lambda sender: F.filter(entries, lambda entry: sender.contains(entry["lowered"])),
     )
-    one_row_per_needle = (
+    per_needle = (
         emails.select("thread_id", F.explode(found["needle"]).alias("needle"))
         .groupBy("needle")
-        .agg(F.count("*").alias("n_matches"), F.min("thread_id").alias("thread_id"))
+        .agg(F.count("*"), F.min("thread_id"))
     )
-    shown = emails.join(F.broadcast(one_row_per_needle), "thread_id")
-    return (
-        local_table(emails.sparkSession, [(needle,) for needle in needles], "needle string")
-        .join(shown, "needle", "left")
-        .fillna({"n_matches": 0})
-        .select("needle", "n_matches", "thread_id", "sender", "subject", "full_text")
+    hits = {needle: (n_matches, key) for needle, n_matches, key in per_needle.collect()}
+    summary = local_table(
+        emails.sparkSession,
+        [(needle, *hits.get(needle, (0, None))) for needle in needles],
+        "needle string, n_matches long, thread_id string",
+    )
+    shown = emails.where(F.col("thread_id").isin([key for _, key in hits.values()]))
+    return summary.join(shown, "thread_id", "left").select(
+        *summary.columns, "sender", "subject", "full_text"
     )

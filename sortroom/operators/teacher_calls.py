@@ -7,10 +7,13 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from sortroom.common.ranking import first_per_group
+from sortroom.common.scaling import spread
 from sortroom.functions.expressions import constant, ship_with_tasks
-from sortroom.operators.ranking import first_per_group
 from sortroom.operators.teacher_replies import is_answered
+from sortroom.schemas import TEACHER_CALLS
 
 ship_with_tasks(__name__)
 
@@ -21,11 +24,6 @@ MAX_ATTEMPTS = 4
 BUSY = "503"
 BUSY_WAITS_SECONDS = (5, 10, 15)
 
-_CALL = (
-    "call_id long, batch_id long, asked_ids array<string>, "
-    "called_at timestamp, error_text string, reply string"
-)
-
 
 def is_busy() -> Column:
     """Whether a logged call failed in a way that is worth waiting for."""
@@ -40,41 +38,53 @@ def is_fatal() -> Column:
 def call_teacher(requests: DataFrame, teacher: Teacher, concurrency: int) -> DataFrame:
     """Send each request's `prompt` once and log the reply or the error.
 
-    `requests` also has `call_id`, `batch_id` and `asked_ids`. At most `concurrency` calls are
-    in flight. Spark calls again whenever it recomputes the result, so write it before use.
+    `requests` also has `call_id`, `batch_id`, `asked_ids` and `due_at`, in seconds since 1970.
+    At most `concurrency` calls are in flight, and those that are due go first. Spark calls
+    again whenever it recomputes the result, so write it before use.
     """
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calls = [_call(teacher, prompt) for prompt in batch["prompt"].to_pylist()]
-            times, errors, replies = zip(*calls, strict=True) if calls else ((), (), ())
-            yield (
-                batch.drop_columns("prompt")
-                .append_column("called_at", pa.array(times, pa.timestamp("us", "UTC")))
-                .append_column("error_text", pa.array(errors, pa.string()))
-                .append_column("reply", pa.array(replies, pa.string()))
-            )
+            calls = [request | _call(teacher, request) for request in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(calls, to_arrow_schema(TEACHER_CALLS))
 
     return (
-        requests.select("call_id", "batch_id", "asked_ids", "prompt")
+        requests.select("call_id", "batch_id", "asked_ids", "prompt", "due_at")
         .repartition(concurrency, "batch_id")
-        .mapInArrow(call_all, _CALL)
+        .sortWithinPartitions("due_at")
+        .mapInArrow(call_all, TEACHER_CALLS)
     )
 
 
-def _call(teacher: Teacher, prompt: str) -> tuple[datetime, str | None, str | None]:
-    called_at = datetime.now(UTC)
+def _call(teacher: Teacher, request: dict) -> dict:
+    time.sleep(max(request["due_at"] - time.time(), 0))
+    call = {"called_at": datetime.now(UTC)}
     try:
-        return called_at, None, teacher(prompt)
+        reply = teacher(request["prompt"])
+        return call | {"reply": None if reply is None else _storable(reply)}
     except Exception as error:
         # The teacher is the caller's code. Whatever it raises must cost only this batch.
-        return called_at, str(error) or type(error).__name__, None
+        return call | {"error_text": _storable(str(error) or type(error).__name__)}
+
+
+def _storable(text: str) -> str:
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def next_attempts(calls: DataFrame, busy_wait: float) -> DataFrame:
+    """The `batch_id`, next `call_id` and `due_at` of the batches that these calls left open."""
+    wait = F.when(is_busy(), busy_wait).otherwise(0)
+    return calls.where(~is_fatal() & ~is_answered()).select(
+        "batch_id", (F.col("call_id") + 1).alias("call_id"), (time.time() + wait).alias("due_at")
+    )
 
 
 def batch_outcomes(calls: DataFrame) -> DataFrame:
     """Per batch: answered, failed, exhausted or still open, and the waiting the policy asks for."""
     verdict = F.when(is_fatal(), "failed").when(is_answered(), "answered")
-    judged = calls.select("batch_id", "call_id", is_busy().alias("busy"), verdict.alias("verdict"))
+    judged = spread(calls).select(
+        "batch_id", "call_id", is_busy().alias("busy"), verdict.alias("verdict")
+    )
     first_attempts = (
         first_per_group(judged, "batch_id", ["call_id"], MAX_ATTEMPTS, place="number")
         .groupBy("batch_id")

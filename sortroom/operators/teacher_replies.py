@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.functions.expressions import bind, pinned
+from sortroom.common.ranking import latest_per_key
+from sortroom.common.scaling import spread
+from sortroom.functions.expressions import bind, pinned, pinned_fields
 from sortroom.functions.json_text import number_field, string_field, whole_json_value
 from sortroom.functions.text import replace_each
-from sortroom.operators.ranking import latest_per_key
 
 ACCEPTED = "accepted"
 
@@ -38,26 +39,32 @@ def is_answered() -> Column:
 
 def parse_replies(calls: DataFrame) -> DataFrame:
     """One row per result in a usable reply. A missing or mistyped field is null."""
-    return _as_results(
-        _succeeded(calls).select(
-            "call_id", "asked_ids", F.posexplode(reply_results("reply")).alias("index", "result")
-        )
-    )
+    return _parse(calls).where(F.col("result_no").isNotNull())
+
 
+def judge_replies(calls: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each result with its `verdict`: accepted, or the first check that it fails.
 
-def judge_results(results: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Parsed results with a `verdict` each: accepted, or the first check that they fail."""
+    An unusable reply gives one row as well, with no `result_no`.
+    """
 
     def fails(check: Column) -> Column:
         return ~F.coalesce(check, F.lit(False))
 
     verdict = (
-        F.when(fails(F.array_contains("asked_ids", F.col("thread_id"))), "not_asked")
+        F.when(F.col("result_no").isNull(), "unusable_reply")
+        .when(fails(F.array_contains("asked_ids", F.col("thread_id"))), "not_asked")
         .when(fails(F.col("category").isin(list(categories))), "not_offered")
         .when(fails(F.col("confidence").between(0, 1)), "bad_confidence")
         .otherwise(ACCEPTED)
     )
-    return results.withColumn("verdict", verdict)
+    raw_content = F.when(F.col("verdict") != ACCEPTED, F.coalesce(F.to_json("result"), "reply"))
+    return (
+        _parse(calls)
+        .withColumn("verdict", pinned(verdict))
+        .withColumn("raw_content", raw_content)
+        .drop("asked_ids", "reply", "result")
+    )
 
 
 def accepted_answers(judged: DataFrame) -> DataFrame:
@@ -68,47 +75,31 @@ def accepted_answers(judged: DataFrame) -> DataFrame:
     return latest_per_key(accepted, ["thread_id"], F.struct("call_id", "result_no"))
 
 
-def rejected_answers(calls: DataFrame, judged: DataFrame) -> DataFrame:
+def rejected_answers(judged: DataFrame) -> DataFrame:
     """One quarantine row per unusable reply and per rejected result."""
-    replies = (
-        _succeeded(calls)
-        .withColumn("is_usable", pinned(reply_results("reply").isNotNull()))
-        .where(~F.col("is_usable"))
-        .select(
-            "call_id",
-            F.lit("reply").alias("origin"),
-            F.lit("unusable_reply").alias("verdict"),
-            F.col("reply").alias("raw_content"),
-        )
-    )
-    results = judged.where(F.col("verdict") != ACCEPTED).select(
-        "call_id",
-        F.format_string("result %d", "result_no").alias("origin"),
-        "verdict",
-        "raw_content",
-    )
-    return replies.unionByName(results).select(
+    result = F.concat(F.lit("result "), F.col("result_no").cast("string"))
+    return judged.where(F.col("verdict") != ACCEPTED).select(
         F.lit("teacher").alias("source"),
         F.col("call_id").alias("record_id"),
-        "origin",
+        F.coalesce(result, F.lit("reply")).alias("origin"),
         F.col("verdict").alias("reason"),
         F.col("raw_content").cast("binary"),
     )
 
 
-def _succeeded(calls: DataFrame) -> DataFrame:
-    return calls.where(F.col("error_text").isNull())
-
-
-def _as_results(elements: DataFrame) -> DataFrame:
+def _parse(calls: DataFrame) -> DataFrame:
     result = F.col("result")
-    return elements.select(
-        "call_id",
-        (F.col("index") + 1).alias("result_no"),
+    fields = F.struct(
         string_field(result, "threadId").alias("thread_id"),
         string_field(result, "category").alias("category"),
         number_field(result, "confidence").alias("confidence"),
         string_field(result, "reason").alias("reason"),
-        "asked_ids",
-        F.to_json(result).alias("raw_content"),
+    )
+    return (
+        spread(calls.where(F.col("error_text").isNull()))
+        .select("call_id", "asked_ids", "reply", pinned(reply_results("reply")).alias("results"))
+        .select("*", F.posexplode_outer("results").alias("index", "result"))
+        .where(F.col("index").isNotNull() | F.col("results").isNull())
+        .select("*", (F.col("index") + 1).alias("result_no"), pinned_fields(fields))
+        .drop("results", "index")
     )

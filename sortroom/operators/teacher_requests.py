@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.ranking import number_rows
+from sortroom.common.scaling import MAX_BROADCAST_ROWS, collect_bounded
 from sortroom.functions.expressions import constant
 from sortroom.functions.text import or_empty
-from sortroom.operators.ranking import number_rows
-from sortroom.operators.scaling import MAX_BROADCAST_ROWS, collect_bounded
 from sortroom.operators.selection import is_manual, is_unlabeled
 
 # The machine labels to aim for, the emails per request and the characters shown of each.

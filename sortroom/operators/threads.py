@@ -9,6 +9,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.ranking import latest_per_key
+from sortroom.common.scaling import spread
 from sortroom.functions.dates import wall_clock
 from sortroom.functions.encoding import base64url_text
 from sortroom.functions.expressions import bind, pinned_fields
@@ -16,8 +18,6 @@ from sortroom.functions.json_text import whole_json_object
 from sortroom.functions.markup import thread_text
 from sortroom.functions.part_tree import PLAIN, all_parts, text_parts
 from sortroom.functions.text import or_empty
-from sortroom.operators.ranking import latest_per_key
-from sortroom.operators.scaling import spread
 from sortroom.run import Run
 from sortroom.schemas import THREAD_DOCUMENT
 

@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import may_have_key
+from sortroom.common.scratch import materialize, staged
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.mailbox import in_unread_inbox
 from sortroom.operators.selection import is_thin
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
 from sortroom.sources import mbox
-from sortroom.sources.scratch import materialize, staged
 from sortroom.workspace import Workspace
 
 
@@ -32,10 +33,12 @@ def parsed_archives(workspace: Workspace, records: DataFrame, run: Run) -> Itera
         yield parsed
 
 
-def merged_threads(workspace: Workspace, latest: DataFrame, run: Run) -> DataFrame:
-    """The rows that the keys of `latest` have after an upsert. The rest of the store stays put."""
-    affected = workspace.emails.read().join(latest.select("thread_id"), "thread_id", "left_semi")
-    return merging.upsert_threads(affected, latest, run)
+def upserted_inbox(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
+    """The rows that upserting the unread inbox threads among `parsed` would write."""
+    is_relevant = may_have_key(parsed, "thread_id")
+    messages, stored = (t.read().where(is_relevant) for t in (workspace.mailbox, workspace.emails))
+    due = in_unread_inbox(threads.latest_threads(parsed), messages)
+    return merging.upserted_rows(stored, due, run).where("is_written")
 
 
 def insert_new_messages(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
@@ -132,8 +135,7 @@ def refresh_store(
             insert_new_messages(workspace, parsed, importing)
     if not emails.is_written_by(backfilling):
         with parsed_fetches(workspace, fetches, run) as parsed:
-            batch = in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.read())
-            emails.upsert(merged_threads(workspace, batch, upserting), upserting)
+            emails.upsert(upserted_inbox(workspace, parsed, upserting), upserting)
             bodies = threads.latest_bodies(parsed)
             rebuilt = merging.rebuild_thin_text(emails.read(), bodies, backfilling)
             emails.upsert(rebuilt.where("is_written"), backfilling)

@@ -7,13 +7,14 @@ from sortroom.operators.rule_matching import BODY, SENDER
 from sortroom.operators.rule_mining import mine_rules
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
+from sortroom.schemas import TRIAGE_RULES
 from sortroom.workspace import Workspace
 
 
 def export_rules(workspace: Workspace, run: Run) -> JobReport:
     """Mine rules, with the hand-kept candidate terms as keywords, in place of the last list."""
     rules = mine_rules(workspace.emails.read(), workspace.candidate_terms.read())
-    return _publish(workspace, rules, run.step("export-rules"))
+    return _publish(workspace, rules.select(TRIAGE_RULES.names), run.step("export-rules"))
 
 
 def distill_rules(workspace: Workspace, run: Run) -> JobReport:

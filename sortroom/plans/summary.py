@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scratch import materialize
 from sortroom.operators import archives, catalog, mailbox, merging, teacher_replies, threads
 from sortroom.operators.teacher_requests import category_list
 from sortroom.run import Run
-from sortroom.sources.scratch import materialize
 from sortroom.workspace import Workspace
 
 
@@ -19,7 +19,7 @@ def summarize_jobs(
     emails, messages = workspace.emails.read(), workspace.mailbox.read()
     categories = category_list(workspace.offered_categories.read())
     parts = [
-        *_import_totals(entries, emails),
+        _import_totals(entries, emails),
         *_thread_totals(fetches, emails, run),
         _teaching_totals(calls, categories, emails),
         *_mailbox_totals(messages, workspace.label_catalog.read(), emails),
@@ -30,12 +30,11 @@ def summarize_jobs(
 def _totals(job: str, rows: DataFrame, **metrics: Column) -> DataFrame:
     """Aggregates as rows. A generator keeps all of them in one pass over `rows`."""
     pairs = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("total")) for name in metrics]
-    return rows.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in metrics.items())).select(
-        F.lit(job).alias("job"), F.inline(F.array(*pairs))
-    )
+    totals = [F.coalesce(total, F.lit(0)).alias(name) for name, total in metrics.items()]
+    return rows.agg(*totals).select(F.lit(job).alias("job"), F.inline(F.array(*pairs)))
 
 
-def _import_totals(entries: DataFrame, emails: DataFrame) -> list[DataFrame]:
+def _import_totals(entries: DataFrame, emails: DataFrame) -> DataFrame:
     per_key = (
         archives.parse_entries(entries)
         .groupBy("thread_id")
@@ -45,16 +44,14 @@ def _import_totals(entries: DataFrame, emails: DataFrame) -> list[DataFrame]:
         )
     )
     stored = emails.select("thread_id", F.lit(True).alias("is_stored"))
-    return [
-        _totals(
-            "mbox_import",
-            per_key.join(stored, "thread_id", "full"),
-            entries=F.sum("n_entries"),
-            parsed=F.sum("n_parsed"),
-            stored=F.count("is_stored"),
-            inserted=F.count_if((F.col("n_parsed") > 0) & F.col("is_stored").isNull()),
-        )
-    ]
+    return _totals(
+        "mbox_import",
+        per_key.join(stored, "thread_id", "full"),
+        entries=F.sum("n_entries"),
+        parsed=F.sum("n_parsed"),
+        stored=F.count("is_stored"),
+        inserted=F.count_if((F.col("n_parsed") > 0) & F.col("is_stored").isNull()),
+    )
 
 
 def _thread_totals(fetches: DataFrame, emails: DataFrame, run: Run) -> list[DataFrame]:
@@ -87,7 +84,7 @@ def _thread_totals(fetches: DataFrame, emails: DataFrame, run: Run) -> list[Data
 
 
 def _teaching_totals(calls: DataFrame, categories: list[str], emails: DataFrame) -> DataFrame:
-    judged = teacher_replies.judge_results(teacher_replies.parse_replies(calls), categories)
+    judged = teacher_replies.judge_replies(calls, categories)
     taught = teacher_replies.accepted_answers(judged).join(emails, "thread_id", "left_semi")
     return _totals("teacher_replies_merge", taught, taught=F.count("*"))
 

@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom import schemas
+from sortroom.common.frames import local_table
+from sortroom.common.scaling import spread
 from sortroom.functions.text import is_blank
 from sortroom.operators import catalog, mailbox, merging, scoring, threads
 from sortroom.operators.classifier import TextClassifier
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import is_manual
-from sortroom.plans.ingest import merged_threads, parsed_fetches
+from sortroom.plans.ingest import parsed_fetches
 from sortroom.plans.labeling import apply_labels, label_threads
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
-from sortroom.sources.tables import local_table
 from sortroom.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -35,10 +36,16 @@ def rescore_if_trained(workspace: Workspace, emails: DataFrame, run: Run) -> Dat
     return scoring.rescore(emails, workspace.models.load(), overrides, run)
 
 
-def sync_decision(workspace: Workspace) -> Column:
-    """What decided a synced email's machine label: rule or model, or kept if it was not scored."""
+def with_sync_outcome(workspace: Workspace, synced: DataFrame, is_new: Column) -> DataFrame:
+    """Synced emails with `is_new`, their `label_name`, and `decided_by`: rule, model or kept."""
     is_kept = is_manual() | F.lit(not workspace.models.exists())
-    return F.when(is_kept, "kept").otherwise(scoring.rule_or_model())
+    return synced.withColumns(
+        {
+            "is_new": is_new,
+            "decided_by": F.when(is_kept, "kept").otherwise(scoring.rule_or_model()),
+            "label_name": catalog.machine_label_name(),
+        }
+    )
 
 
 def sync_once(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
@@ -49,15 +56,10 @@ def sync_once(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
     run = run.step("sync")
     with parsed_fetches(workspace, fetches, run) as parsed:
         batch = mailbox.in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.read())
-        merged = merging.upsert_threads(workspace.emails.read(), batch, run)
+        merged = merging.upsert_threads(spread(workspace.emails.read()), batch, run)
         written = workspace.emails.replace(rescore_if_trained(workspace, merged, run), run)
-    synced = written.where("is_fetched").withColumns(
-        {
-            "is_new": F.col("action") == "inserted",
-            "decided_by": sync_decision(workspace),
-            "label_name": catalog.machine_label_name(),
-        }
-    )
+    is_new = F.col("action") == "inserted"
+    synced = with_sync_outcome(workspace, written.where("is_fetched"), is_new)
     counters = apply_labels(workspace, run, synced).counters
     return report(run, synced, **count_where(synced, synced="is_fetched", new="is_new"), **counters)
 
@@ -115,7 +117,7 @@ def _drain_batch(
     overrides: SenderOverrides,
     run: Run,
 ) -> JobReport:
-    merged = merged_threads(workspace, batch, run)
+    merged = merging.upserted_rows(workspace.emails.read(), batch, run)
     scored = scoring.rescore(merged, model, overrides, run, include_manual=True)
     written = workspace.emails.upsert(scored, run)
     label_threads(workspace, written, run)

@@ -1,18 +1,16 @@
 """Jobs that bootstrap labels from a language model that the caller supplies."""
 
 import math
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.scratch import staged
 from sortroom.operators import merging, teacher_calls, teacher_replies, teacher_requests
 from sortroom.operators.teacher_calls import BUSY_WAITS_SECONDS, MAX_ATTEMPTS, Teacher
-from sortroom.plans.report import JobReport, count_where, report
+from sortroom.plans.report import JobReport, report
 from sortroom.run import Run
-from sortroom.sources.scratch import staged
 from sortroom.workspace import Workspace
 
 
@@ -26,7 +24,7 @@ class CallSettings:
 
     concurrency: int = 8
     batches_per_wave: int = 20_000
-    sleep: Callable[[float], None] = time.sleep
+    busy_waits: tuple[float, float, float] = BUSY_WAITS_SECONDS
 
 
 def teach(
@@ -65,13 +63,14 @@ def merge_replies(workspace: Workspace, calls: DataFrame, run: Run) -> JobReport
 
 
 def _unanswered(batches: DataFrame, log: DataFrame) -> DataFrame:
-    """The batches that still need an answer, with ids that continue the log's."""
-    last_call_id, last_batch_id = (n or 0 for n in log.agg(F.max("call_id"), F.max("batch_id")).first())
+    """The first attempts for the batches without an answer, with ids that continue the log's."""
+    last_call_id, last_batch_id = log.agg(F.max("call_id"), F.max("batch_id")).fillna(0).first()
     answered = log.where(teacher_replies.is_answered()).select("asked_ids")
     return batches.join(answered, "asked_ids", "left_anti").withColumns(
         {
             "batch_id": F.col("batch_no") + last_batch_id,
             "call_id": (F.col("batch_no") - 1) * MAX_ATTEMPTS + last_call_id + 1,
+            "due_at": F.lit(0.0),
         }
     )
 
@@ -79,31 +78,28 @@ def _unanswered(batches: DataFrame, log: DataFrame) -> DataFrame:
 def _ask_with_retries(
     workspace: Workspace, requests: DataFrame, teacher: Teacher, settings: CallSettings
 ) -> None:
-    """Make up to four passes, each over the batches that the one before left undecided.
+    """Make up to four passes, each over the batches that the one before left open."""
 
-    Waiting happens between passes, so no executor sits idle on a busy teacher's account.
-    """
-    for wait in (*BUSY_WAITS_SECONDS, None):
-        made = teacher_calls.call_teacher(requests, teacher, settings.concurrency)
-        calls = workspace.teacher_log.upsert(made, Run())
-        undecided = calls.where(~teacher_calls.is_fatal() & ~teacher_replies.is_answered())
-        counts = count_where(undecided, all=F.lit(True), busy=teacher_calls.is_busy())
-        if wait is None or not counts["all"]:
+    def ask(attempts: DataFrame) -> DataFrame:
+        calls = teacher_calls.call_teacher(attempts, teacher, settings.concurrency)
+        return workspace.teacher_log.upsert(calls, Run())
+
+    logged = ask(requests)
+    for busy_wait in settings.busy_waits:
+        retries = teacher_calls.next_attempts(logged, busy_wait)
+        if retries.isEmpty():
             return
-        if counts["busy"]:
-            settings.sleep(wait)
-        retries = undecided.select("batch_id", (F.col("call_id") + 1).alias("call_id"))
-        requests = requests.drop("call_id").join(retries, "batch_id")
+        logged = ask(requests.drop("call_id", "due_at").join(retries, "batch_id"))
 
 
 def _store_replies(
     workspace: Workspace, calls: DataFrame, categories: list[str], run: Run
 ) -> JobReport:
-    judged = teacher_replies.judge_results(teacher_replies.parse_replies(calls), categories)
-    workspace.quarantine.upsert(teacher_replies.rejected_answers(calls, judged), run)
-    answers = teacher_replies.accepted_answers(judged)
-    merged = merging.store_answers(workspace.emails.read(), answers, run)
-    return _taught(workspace.emails.replace(merged, run), run)
+    with staged(teacher_replies.judge_replies(calls, categories)) as judged:
+        workspace.quarantine.upsert(teacher_replies.rejected_answers(judged), run)
+        answers = teacher_replies.accepted_answers(judged)
+        merged = merging.store_answers(workspace.emails.read(), answers, run)
+        return _taught(workspace.emails.replace(merged, run), run)
 
 
 def _taught(written: DataFrame, run: Run) -> JobReport:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortroom import schemas
+from sortroom.common.frames import local_table
+from sortroom.common.scaling import spread
 from sortroom.operators import merging, scoring
 from sortroom.operators.classifier import ForestSettings, TextClassifier
 from sortroom.operators.features import stop_word_list
 from sortroom.operators.overrides import SenderOverrides
-from sortroom.operators.scaling import spread
 from sortroom.operators.selection import effective_category, is_manual
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.plans.teaching import merge_replies
 from sortroom.run import Run
-from sortroom.sources.tables import local_table
 from sortroom.workspace import Workspace
 
 LEARNING_STAGES = ("teach", "train", "predict")

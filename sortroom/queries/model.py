@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
 from sortroom.operators import scoring, threads
 from sortroom.operators.classifier import NotEnoughLabelsError
 from sortroom.operators.features import stop_word_list
@@ -18,7 +19,7 @@ from sortroom.queries.trial import (
     trial_workspace,
 )
 from sortroom.sources.models import ModelStore
-from sortroom.sources.tables import local_table, read_emails, read_table
+from sortroom.sources.tables import read_emails, read_table
 
 SYNC_COLUMNS = (
     "is_new",

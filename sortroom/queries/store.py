@@ -20,12 +20,11 @@ def emails_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlabeled_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heads of the teacher's two queues: only new emails, and those to reclassify as well."""
     emails = read_emails(spark, data_dir)
-
-    def head(name: str, reclassify: bool) -> DataFrame:
-        queue = selection.queue_head(emails, reclassify).withColumn("queue", F.lit(name))
-        return queue.select("queue", "thread_id", "place", "sender", "subject", "snippet", "full_text")
-
-    return head("new", reclassify=False).unionByName(head("reclassify", reclassify=True))
+    new = selection.queue_head(emails).withColumn("queue", F.lit("new"))
+    again = selection.queue_head(emails, reclassify=True).withColumn("queue", F.lit("reclassify"))
+    return new.unionByName(again).select(
+        "queue", "thread_id", "place", "sender", "subject", "snippet", "full_text"
+    )
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,12 @@ def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "prediction_feed")
     job = training.merge_predictions(trial_workspace(spark, data_dir), feed, trial_run())
     return job.rows.select(
-        "thread_id", "prediction_id", "ai_category", "ai_confidence", "manual_category", "updated_at"
+        "thread_id",
+        "prediction_id",
+        "ai_category",
+        "ai_confidence",
+        "manual_category",
+        "updated_at",
     )
 
 

@@ -35,9 +35,9 @@ def teacher_replies_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teacher_results_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with its verdict against the request and the offered categories."""
-    results = teacher_replies.parse_replies(read_table(spark, data_dir, "teacher_calls"))
-    judged = teacher_replies.judge_results(results, _offered(spark, data_dir))
-    return judged.select(*_RESULT, "verdict")
+    calls = read_table(spark, data_dir, "teacher_calls")
+    judged = teacher_replies.judge_replies(calls, _offered(spark, data_dir))
+    return judged.dropna(subset="result_no").select(*_RESULT, "verdict")
 
 
 def teacher_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+from sortroom.common import filesystem
+from sortroom.common.scratch import application_folder, scratch_path
 from sortroom.operators.classifier import NotEnoughLabelsError
 from sortroom.plans.training import train
 from sortroom.run import Run
-from sortroom.sources import filesystem
 from sortroom.sources.models import ModelStore
-from sortroom.sources.scratch import application_folder, scratch_path
 from sortroom.sources.tables import table_path
 from sortroom.workspace import Workspace
 
@@ -35,8 +35,9 @@ def trial_workspace(
 
 def shared_models(spark: SparkSession, data_dir: str) -> ModelStore:
     """Where this application saves the model of a data folder. Changed data gets a new place."""
-    inputs = [filesystem.fingerprint(spark, table_path(data_dir, t)) for t in ("emails", "stop_words")]
-    digest = hashlib.sha256("\n".join(inputs).encode()).hexdigest()
+    paths = [table_path(data_dir, name) for name in ("emails", "stop_words")]
+    inputs = "\n".join(filesystem.fingerprint(spark, path) for path in paths)
+    digest = hashlib.sha256(inputs.encode()).hexdigest()
     return _model_store(spark, f"{application_folder(spark)}/model-{digest}")
 
 

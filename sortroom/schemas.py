@@ -122,6 +122,13 @@ TRAINING_HISTORY = _struct(
 BACKLOG = _struct(thread_id=TEXT, fetch_id=LONG, batch_no=LONG)
 BACKLOG_LEDGER = _struct(run_id=TEXT, batch_no=LONG, n_fetched=LONG, n_labeled=LONG)
 SENDER_RULES = _struct(category=TEXT, sender=TEXT, place=IntegerType(), n_emails=LONG, n_total=LONG)
+FETCH_LEDGER = _struct(
+    fetch_id=LONG,
+    thread_id=TEXT,
+    fetch_day=DateType(),
+    is_parsed=BooleanType(),
+    has_bad_date=BooleanType(),
+)
 SYNC_COUNTERS = _struct(
     fetch_day=DateType(),
     n_fetched=LONG,

@@ -3,11 +3,11 @@
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
+from sortroom.common import filesystem
+from sortroom.common.frames import local_table
 from sortroom.operators.classifier import CLASS_SCHEMA, TextClassifier, TrainedClass
 from sortroom.operators.features import TextFeatures
 from sortroom.run import Run
-from sortroom.sources import filesystem
-from sortroom.sources.tables import local_table
 from sortroom.sources.versions import VersionedFolder
 
 _DESCRIPTION = (

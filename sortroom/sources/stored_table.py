@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortroom.operators.ranking import latest_per_key
+from sortroom.common import filesystem
+from sortroom.common.frames import local_table
+from sortroom.common.ranking import latest_per_key
 from sortroom.run import Run
-from sortroom.sources import filesystem
-from sortroom.sources.tables import local_table
 from sortroom.sources.versions import CHANGES, WHOLE, VersionedFolder
 
 MAX_CHANGE_SETS = 64
 
+_WRITE_OPTIONS = {
+    # Lets a lookup of a few threads skip nearly all row groups.
+    "parquet.bloom.filter.enabled#thread_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    # A version has a marker of its own.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class StoredTable:
     """One row per key: the latest whole version overlaid with the change sets after it.
@@ -82,7 +90,7 @@ class StoredTable:
         unfit = [f.name for f in self.schema if types.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"Missing or mistyped columns for {self.versions.path}: {unfit}")
-        version = self.versions.commit(rows.write.parquet, run, kind)
+        version = self.versions.commit(rows.write.options(**_WRITE_OPTIONS).parquet, run, kind)
         return self.spark.read.schema(rows.schema).parquet(filesystem.literal(version.path))
 
     def _seed(self) -> DataFrame:

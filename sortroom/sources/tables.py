@@ -1,12 +1,10 @@
 """Input tables: one `NAME.parquet` per table in a data folder, read under a declared schema."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sortroom import schemas
-from sortroom.sources import filesystem
+from sortroom.common import filesystem
+from sortroom.common.frames import local_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,11 +23,3 @@ def read_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     if not filesystem.exists(spark, table_path(data_dir, "emails")):
         return local_table(spark, [], schemas.EMAILS)
     return read_table(spark, data_dir, "emails")
-
-
-def local_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows as a table whose size the planner knows."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

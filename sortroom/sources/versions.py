@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from sortroom.common import filesystem
 from sortroom.run import Run
-from sortroom.sources import filesystem
 
 WHOLE = "whole"
 CHANGES = "changes"
@@ -39,12 +39,7 @@ class VersionedFolder:
 
     def committed(self) -> list[Version]:
         """All finished versions, oldest first."""
-        versions = []
-        for marker in filesystem.find(self.spark, self.path, f"{_FOLDERS}/{_MARKER}.*"):
-            folder, _, name = marker.rpartition("/")
-            _, kind, run_id = name.split(".", 2)
-            versions.append(Version(folder, kind, run_id))
-        return versions
+        return self._marked("*")
 
     def current(self) -> list[Version]:
         """The latest whole version, if there is one, and the changes after it."""
@@ -52,9 +47,15 @@ class VersionedFolder:
         wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
         return versions[max(wholes, default=0) :]
 
+    def superseded(self) -> list[str]:
+        """The folders older than the latest whole version, unfinished ones included."""
+        current = self.current()
+        folders = filesystem.find(self.spark, self.path, _FOLDERS)
+        return [folder for folder in folders if current and folder < current[0].path]
+
     def written_by(self, run: Run) -> Version | None:
         """The version that this run finished, if any."""
-        return next((each for each in self.committed() if each.run_id == run.id), None)
+        return next(iter(self._marked(f"{{{WHOLE},{CHANGES}}}.{run.id}")), None)
 
     def commit(self, write: Callable[[str], None], run: Run, kind: str = WHOLE) -> Version:
         """Have `write` fill a new version, unless this run has already finished one."""
@@ -66,3 +67,11 @@ class VersionedFolder:
         write(folder)
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}.{kind}.{run.id}")
         return Version(folder, kind, run.id)
+
+    def _marked(self, pattern: str) -> list[Version]:
+        versions = []
+        for marker in filesystem.find(self.spark, self.path, f"{_FOLDERS}/{_MARKER}.{pattern}"):
+            folder, _, name = marker.rpartition("/")
+            _, kind, run_id = name.split(".", 2)
+            versions.append(Version(folder, kind, run_id))
+        return versions

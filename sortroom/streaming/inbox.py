@@ -4,19 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.functions.expressions import pinned
-from sortroom.operators import catalog, mailbox, threads
-from sortroom.operators.ranking import latest_per_key
+from sortroom.common.scaling import may_have_key
+from sortroom.operators import mailbox, triage
 from sortroom.operators.rule_matching import RuleList
-from sortroom.plans.ingest import merged_threads, parsed_fetches
+from sortroom.plans.ingest import parsed_fetches, upserted_inbox
 from sortroom.plans.labeling import create_missing_labels, label_threads
-from sortroom.plans.sync import rescore_if_trained, sync_decision
+from sortroom.plans.sync import rescore_if_trained, with_sync_outcome
 from sortroom.run import Run
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
-TRIAGE_LABEL_PREFIX = "AI/"
-
 _SYNC = "sync"
 
 
@@ -30,8 +27,7 @@ def start_sync(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            due = mailbox.in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.read())
-            changed = merged_threads(workspace, due, run).where("is_written")
+            changed = upserted_inbox(workspace, parsed, run)
             written = workspace.emails.upsert(rescore_if_trained(workspace, changed, run), run)
         label_threads(workspace, written, run)
 
@@ -44,17 +40,8 @@ def synced_emails(workspace: Workspace) -> DataFrame:
     def is_by_sync(run_id: str) -> Column:
         return F.col(run_id).startswith(f"{_SYNC}-").eqNullSafe(True)
 
-    return (
-        workspace.emails.read()
-        .where(is_by_sync("content_by"))
-        .withColumns(
-            {
-                "is_new": is_by_sync("inserted_by"),
-                "decided_by": sync_decision(workspace),
-                "label_name": catalog.machine_label_name(),
-            }
-        )
-    )
+    synced = workspace.emails.read().where(is_by_sync("content_by"))
+    return with_sync_outcome(workspace, synced, is_new=is_by_sync("inserted_by"))
 
 
 def start_triage(
@@ -68,44 +55,14 @@ def start_triage(
     rule_list = RuleList.from_table(rules)
 
     def cycle(batch: DataFrame, run: Run) -> None:
-        messages = workspace.mailbox.read()
         with parsed_fetches(workspace, batch, run) as parsed:
-            fresh = _first_matches(parsed, rule_list).join(
-                workspace.triage_ledger.read(), "thread_id", "left_anti"
-            )
-            decisions = workspace.triage_ledger.upsert(_decide(fresh, messages), run)
+            is_relevant = may_have_key(parsed, "thread_id")
+            messages = workspace.mailbox.read().where(is_relevant)
+            done = workspace.triage_ledger.read().where(is_relevant)
+            fresh = triage.first_matches(parsed, rule_list).join(done, "thread_id", "left_anti")
+            decisions = workspace.triage_ledger.upsert(triage.decide(fresh, messages), run)
         labels = create_missing_labels(workspace, decisions, run)
         triaged = mailbox.add_labels(messages, decisions, labels).where("is_assigned")
         workspace.mailbox.upsert(mailbox.mark_read(triaged), run)
 
     return start_cycles(workspace, "triage", fetches, cycle, schedule)
-
-
-def _first_matches(parsed: DataFrame, rules: RuleList) -> DataFrame:
-    matches = (
-        parsed.where(F.col("reject_reason").isNull())
-        .select("thread_id", "fetch_id", pinned(rules.first_match("sender", "body")).alias("rule"))
-        .where(F.col("rule").isNotNull())
-    )
-    return latest_per_key(matches, ["thread_id"], F.bitwise_not("fetch_id"))
-
-
-def _decide(matches: DataFrame, messages: DataFrame) -> DataFrame:
-    is_unread = mailbox.carries(mailbox.UNREAD)
-    waiting = (
-        messages.groupBy("thread_id")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(is_unread).alias("n_marked_read"),
-            F.bool_or(is_unread & mailbox.carries(mailbox.INBOX)).alias("is_waiting"),
-        )
-        .where("is_waiting")
-    )
-    return matches.join(waiting, "thread_id").select(
-        "thread_id",
-        "fetch_id",
-        "rule.priority",
-        F.concat(F.lit(TRIAGE_LABEL_PREFIX), "rule.category").alias("label_name"),
-        "n_messages",
-        "n_marked_read",
-    )

@@ -1,32 +1,38 @@
-"""Services that keep small summaries of a stream current, using Spark's state store."""
+"""Services that keep small summaries of a stream current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom import schemas
-from sortroom.functions.dates import utc_day
-from sortroom.operators import rule_mining, threads
+from sortroom.operators import fetch_counters, rule_mining, threads
 from sortroom.run import Run
-from sortroom.sources.stored_table import StoredTable
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
 
 def start_sender_rules(
-    workspace: Workspace, emails: DataFrame, schedule: Schedule = Schedule()
+    workspace: Workspace,
+    emails: DataFrame,
+    schedule: Schedule = Schedule(),
+    may_repeat: bool = False,
 ) -> StreamingQuery:
     """After each cycle, publish the sender rules of all the emails seen so far.
 
-    The state holds the keys seen and one count per sender and category. Rules are derived from
-    the counts, so old mail is never read again.
+    Spark's state store holds one count per sender and category, so old mail is never read
+    again. If an email `may_repeat` in the arriving files, the state holds every key as well.
     """
-    seen_once = emails.select("thread_id", "sender", "ai_category", "manual_category")
-    counts = rule_mining.count_senders(seen_once.dropDuplicates(["thread_id"]))
+    if may_repeat:
+        needed = emails.select("thread_id", "sender", "ai_category", "manual_category")
+        emails = needed.dropDuplicates(["thread_id"])
 
     def cycle(all_counts: DataFrame, run: Run) -> None:
-        _publish(workspace.sender_rules, rule_mining.top_senders(all_counts), run)
+        if workspace.sender_rules.is_written_by(run):
+            # Spark saves a micro-batch's state only if the batch is computed, in a replay too.
+            all_counts.write.format("noop").mode("append").save()
+        else:
+            workspace.sender_rules.replace(rule_mining.top_senders(all_counts), run)
 
+    counts = rule_mining.count_senders(emails)
     return start_cycles(workspace, "sender-rules", counts, cycle, schedule, "complete")
 
 
@@ -35,41 +41,17 @@ def start_sync_counters(
 ) -> StreamingQuery:
     """Count arriving fetches by UTC day: all, parsed, rejected, badly dated and not yet stored.
 
-    The state holds the fetch ids seen, so a repeat counts once however late it comes.
+    A cycle enters its new fetches in the fetch ledger and adds just those to the counters, so
+    a repeat counts once however late it comes. Unlike deduplication in the state store, this
+    merges a flood of copies before they are shuffled.
     """
 
-    def cycle(first_seen: DataFrame, run: Run) -> None:
-        increments = _count_by_day(threads.parse_fetches(first_seen, run), workspace.emails.read())
-        totals = [F.sum(name).alias(name) for name in schemas.SYNC_COUNTERS.names[1:]]
-        counters = workspace.sync_counters.read().unionByName(increments)
-        _publish(workspace.sync_counters, counters.groupBy("fetch_day").agg(*totals), run)
+    def cycle(batch: DataFrame, run: Run) -> None:
+        lowest, highest = batch.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        counted = workspace.fetch_ledger.read().where(F.col("fetch_id").between(lowest, highest))
+        outcomes = fetch_counters.fetch_outcomes(threads.parse_fetches(batch, run))
+        fresh = workspace.fetch_ledger.upsert(outcomes.join(counted, "fetch_id", "left_anti"), run)
+        so_far, emails = workspace.sync_counters.read(), workspace.emails.read()
+        workspace.sync_counters.replace(fetch_counters.add_up(so_far, fresh, emails), run)
 
-    return start_cycles(
-        workspace, "sync-counters", threads.distinct_fetches(fetches), cycle, schedule
-    )
-
-
-def _publish(table: StoredTable, rows: DataFrame, run: Run) -> None:
-    if table.is_written_by(run):
-        # Spark saves a micro-batch's state only if the batch is computed, in a replay too.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.replace(rows, run)
-
-
-def _count_by_day(parsed: DataFrame, emails: DataFrame) -> DataFrame:
-    """Counts per day and thread. Reducing to those first keeps a hot thread out of the join."""
-    is_parsed = F.col("reject_reason").isNull()
-    stored = emails.select("thread_id", F.lit(True).alias("is_stored"))
-    return (
-        parsed.groupBy(utc_day("fetched_at").alias("fetch_day"), "thread_id")
-        .agg(
-            F.count("*").alias("n_fetched"),
-            F.count_if(is_parsed).alias("n_parsed"),
-            F.count("reject_reason").alias("n_rejected"),
-            F.count_if(is_parsed & ~F.col("readable")).alias("n_bad_dates"),
-        )
-        .join(stored, "thread_id", "left")
-        .withColumn("n_unstored", F.when(F.col("is_stored"), 0).otherwise(F.col("n_parsed")))
-        .select(schemas.SYNC_COUNTERS.names)
-    )
+    return start_cycles(workspace, "sync-counters", fetches, cycle, schedule)

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.common.scaling import may_have_key
 from sortroom.functions.expressions import pinned
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.overrides import SenderOverrides
-from sortroom.plans.ingest import (
-    insert_new_messages,
-    merged_threads,
-    parsed_archives,
-    parsed_fetches,
-)
+from sortroom.plans.ingest import insert_new_messages, parsed_archives, parsed_fetches
 from sortroom.run import Run
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
@@ -25,7 +21,8 @@ def start_thread_upserts(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            merged = merged_threads(workspace, threads.latest_threads(parsed), run)
+            stored = workspace.emails.read().where(may_have_key(parsed, "thread_id"))
+            merged = merging.upserted_rows(stored, threads.latest_threads(parsed), run)
             workspace.emails.upsert(merged.where("is_written"), run)
 
     return start_cycles(workspace, "thread-upserts", fetches, cycle, schedule)
@@ -43,8 +40,9 @@ def start_prediction_merges(
             F.col("prediction.category"),
             F.col("prediction.confidence"),
         )
+        stored = workspace.emails.read().where(may_have_key(batch, "thread_id"))
         predicted = (
-            merging.attach_predictions(workspace.emails.read(), merging.latest_predictions(batch))
+            merging.attach_predictions(stored, merging.latest_predictions(batch))
             .where(F.col("prediction").isNotNull())
             .withColumn("label", pinned(label))
         )

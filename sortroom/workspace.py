@@ -48,12 +48,20 @@ class Workspace:
         self.backlog_ledger = self._table(
             "backlog_ledger", schemas.BACKLOG_LEDGER, "run_id", "batch_no"
         )
-        self.training_history = self._table("training_history", schemas.TRAINING_HISTORY, "round_no")
+        self.training_history = self._table(
+            "training_history", schemas.TRAINING_HISTORY, "round_no"
+        )
+        self.fetch_ledger = self._table("fetch_ledger", schemas.FETCH_LEDGER, "fetch_id")
         self.sync_counters = self._table("sync_counters", schemas.SYNC_COUNTERS, "fetch_day")
         self.quarantine = self._table(
             "quarantine", schemas.QUARANTINE, "source", "origin", "record_id"
         )
 
+    @property
+    def tables(self) -> dict[str, StoredTable]:
+        """All tables by name."""
+        return {name: each for name, each in vars(self).items() if isinstance(each, StoredTable)}
+
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables that it has written."""
         return f"{self.root}/checkpoints/{stream_name}"

@@ -201,4 +201,5 @@ class Store:
 
 
 def unread_inbox(mailbox):
-    return {row["thread_id"] for row in mailbox if {"INBOX", "UNREAD"} <= set(row["label_ids"] or [])}
+    required = {"INBOX", "UNREAD"}
+    return {row["thread_id"] for row in mailbox if required.issubset(row["label_ids"] or [])}

@@ -194,7 +194,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, data_dir, statement):
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -42,7 +42,7 @@ def test_five_emails_without_text_in_one_class_are_enough(spark, workspace, tmp_
     seed(tmp_path, emails=[email(str(n), ai_category="") for n in range(5)])
     training.train(workspace, new_run(), SMALL_FOREST)
     scored = training.predict(workspace, new_run()).rows
-    assert set(by_key(scored, "thread_id", "model_category", "ai_confidence").values()) == {("", 1.0)}
+    assert scored.select("model_category", "ai_confidence").collect() == [("", 1.0)] * 5
     assert rules.distill_rules(workspace, new_run()).rows.count() == 0
 
 

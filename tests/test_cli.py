@@ -42,5 +42,6 @@ def test_from_import_to_triage(spark, small_data_dir, tmp_path, capsys):
 
 def test_a_query_writes_its_result(spark, small_data_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "sender_rules", "--data", small_data_dir, "--output", output], spark) == 0
+    words = ["query", "sender_rules", "--data", small_data_dir, "--output", output]
+    assert cli.main(words, spark) == 0
     assert_matches_sql(spark.read.parquet(output), small_data_dir, rules_sql.TOP_SENDERS)

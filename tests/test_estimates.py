@@ -37,7 +37,8 @@ def test_sender_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_sender_reach_at_the_extremes(spark):
-    few = table(spark, "emails", [email("1", ai_category="null"), email("2", ai_category="empty", sender="")])
+    rows = [email("1", ai_category="null"), email("2", ai_category="empty", sender="")]
+    few = table(spark, "emails", rows)
     many = spark.range(200_000).select(
         F.col("id").cast("string").alias("sender"), F.lit("many").alias("ai_category")
     )
@@ -59,7 +60,7 @@ def test_confidence_quantiles_are_within_one_percent_in_rank(spark, data_dir):
         name: len(values) for name, values in groups.items()
     }
     for name, values in groups.items():
-        n = len(values)
+        n, ranked = len(values), list(enumerate(sorted(values), 1))
         for column, share in category_reports.QUANTILES.items():
-            near = [v for at, v in enumerate(sorted(values), 1) if abs(at - share * n) <= n / 100 + 1]
+            near = [value for at, value in ranked if abs(at - share * n) <= n / 100 + 1]
             assert estimated[name][column] in near

@@ -11,10 +11,10 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
 from sortroom.functions import dates, encoding, markup, raw_message, substrings, terms, text
 from sortroom.functions.json_text import whole_json_object, whole_json_value
 from sortroom.schemas import THREAD_DOCUMENT
-from sortroom.sources.tables import local_table
 
 
 @pytest.fixture
@@ -96,7 +96,7 @@ def test_entities_are_decoded_as_the_standard_library_does(check):
     named = [f"x&{name}y" for name in html.entities.html5]
     points = [*range(300), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x1FFFF, 0x110000, 10**30]
     numbered = [form.format(n) for n in points for form in ("&#{};", "&#x{:x}z", "&#X00{:X};")]
-    pieces = ["&", "#", "x", ";", "amp", "not", "in", "lt", "0", "65", " ", "é", "\n", "madeup", "$"]
+    pieces = [*"&#x;0 é\n$", "amp", "not", "in", "lt", "65", "madeup"]
     texts = [*named, *numbered, *random_joins(pieces)]
     check(markup.decode_entities, {each: html.unescape(each) for each in texts})
 

@@ -1,10 +1,12 @@
 """Ingest on small, odd inputs. All documents and messages are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
-from sortroom.operators import threads
+from sortroom.operators import archives, threads
 from sortroom.plans import ingest
+from tests import brute_force
 from tests.helpers import (
     NOW,
     STORED_AT,
@@ -14,6 +16,7 @@ from tests.helpers import (
     document,
     email,
     fetch,
+    load,
     message,
     new_run,
     seed,
@@ -57,6 +60,46 @@ def test_bodies_come_from_any_depth_in_order(spark):
     }
 
 
+def test_random_part_trees_agree_with_recursion(spark):
+    chance = random.Random(3)
+
+    def tree(depth):
+        content = chance.choice(["", "a", "<b>é</b>&lt;", b"\xff", '["parts"]'])
+        node = text_part(content, chance.choice(["text/plain", "text/html", "x", "x", None]))
+        if chance.random() < 0.02:
+            node["body"] = chance.choice([None, {"data": "cut"}])
+        if depth and chance.random() < 0.8:
+            node["parts"] = [tree(depth - 1) for _ in range(chance.randrange(4))]
+        return node
+
+    payloads = {str(number): tree(6) for number in range(400)}
+    fetches = fetches_of(spark, {name: document(payload) for name, payload in payloads.items()})
+    assert by_key(threads.payload_bodies(fetches), "thread_id", "body_source", "body") == {
+        name: brute_force.body_of(payload) for name, payload in payloads.items()
+    }
+    paths = threads.part_inventory(fetches).select("fetch_id", "part_path").collect()
+    assert sorted(paths) == sorted(
+        (int(name), ".".join(map(str, path)))
+        for name, payload in payloads.items()
+        for path, _, _ in brute_force.descendants(payload)
+    )
+
+
+def test_randomly_damaged_messages_never_fail_the_job(spark, small_data_dir):
+    chance = random.Random(4)
+    junk = b'\xff \x00 \x0c \r \n =? ?= " *0*= -- ; ='.split(b" ")
+    damaged = []
+    for entry in load(small_data_dir, "mbox_entries") * 20:
+        raw = bytearray(entry["raw_message"])
+        for _ in range(10):
+            at = chance.randrange(min(len(raw), 700))
+            raw[at : at + chance.randrange(3)] = chance.choice(junk)
+        damaged.append(entry | {"entry_id": len(damaged), "raw_message": bytes(raw)})
+    parsed = archives.parse_entries(table(spark, "mbox_entries", damaged))
+    texts = by_key(parsed, "entry_id", "full_text")
+    assert len(texts) == len(damaged) and None not in texts.values()
+
+
 def test_inventory_lists_parts_under_any_type(spark):
     attached = {"mimeType": "", "body": {"attachmentId": "x"}}
     payload = container(text_part("abc") | {"parts": [None, attached]}, container())
@@ -143,7 +186,8 @@ def test_import_takes_the_first_archive_and_its_last_message(workspace, tmp_path
 
 
 def test_refresh_goes_on_after_its_last_finished_stage(spark, workspace, tmp_path):
-    seed(tmp_path, emails=[email(HEX_KEY), email("z")], mailbox=[message("m", "t", ["INBOX", "UNREAD"])])
+    unread = message("m", "t", ["INBOX", "UNREAD"])
+    seed(tmp_path, emails=[email(HEX_KEY), email("z")], mailbox=[unread])
     archive(tmp_path / "archives" / "a", ("<k>", "text"))
     fetches = fetches_of(spark, dict.fromkeys(["t", "read", HEX_KEY], document(text_part("hi"))))
     with stopping_at(workspace.emails, after_writes=2):

@@ -142,12 +142,13 @@ def test_distilled_keywords_are_the_telling_top_features(spark, data_dir, sql, d
     assert listed == dict(enumerate(senders + keywords, 1))
 
 
-def test_agreement_sets_the_rules_against_the_model(spark, data_dir, emails, predictions, distilled):
+def test_agreement_of_rules_and_model(spark, data_dir, emails, predictions, distilled):
     expected = {}
     for key, predicted in predictions.items():
         row = emails[key]
         texts = {"sender": row["sender"], "body": row["full_text" if key[0] == "<" else "raw_body"]}
-        rule = next((r for r in distilled if r["pattern"] in (texts[r["match_on"]] or "").lower()), {})
+        matching = (r for r in distilled if r["pattern"] in (texts[r["match_on"]] or "").lower())
+        rule = next(matching, {})
         categories = (rule.get("category"), predicted["ai_category"])
         agree = categories[0] == categories[1] if rule else None
         expected[key] = (rule.get("match_on") == "sender", predicted["by_rule"], *categories, agree)

@@ -5,11 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sortroom.common import scaling
+from sortroom.common.ranking import number_rows
+from sortroom.operators import merging
 from sortroom.operators import mailbox as mailbox_operators
-from sortroom.operators import scaling
-from sortroom.operators.ranking import number_rows
 from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store
-from tests.helpers import assert_matches_sql, by_key, settings
+from sortroom.sources.tables import read_emails
+from sortroom.workspace import Workspace
+from tests.helpers import assert_matches_sql, by_key, email, new_run, settings, table
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -27,6 +30,7 @@ STATEMENTS = {
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scaling, "SURELY_SMALL_BYTES", 0)
     monkeypatch.setattr(mailbox_operators, "MAX_INLINE_LABELS", 0)
     with settings(spark, NO_SHORTCUTS):
         yield
@@ -68,6 +72,21 @@ def test_an_oversized_list_is_refused_rather_than_cut(spark):
         scaling.collect_bounded(spark.range(4), "rules", limit=3)
 
 
+def test_a_small_batch_pushes_its_keys_into_the_scan(spark, data_dir, plan_of):
+    batch = table(spark, "emails", [email("b"), email("a"), email(None), email("a")])
+    found = read_emails(spark, data_dir).where(scaling.may_have_key(batch, "thread_id"))
+    assert "PushedFilters: [In(thread_id, [a,b])]" in plan_of(found)
+    many = spark.range(scaling.MAX_PUSHED_KEYS + 1)
+    assert many.where(scaling.may_have_key(many, "id")).count() == many.count()
+
+
+def test_a_small_upsert_leaves_the_stored_text_in_place(spark, data_dir, tmp_path, plan_of):
+    stored = Workspace(spark, str(tmp_path), data_dir).emails.read()
+    batch = table(spark, "emails", [email("a")]).withColumn("fetch_id", F.lit(1))
+    plan = plan_of(merging.upsert_threads(stored, batch, new_run()))
+    assert "BroadcastHashJoin LeftOuter" in plan and "hashpartitioning" not in plan
+
+
 def test_sender_rules_read_no_text(spark, data_dir, plan_of):
     plan = plan_of(rules.sender_rules(spark, data_dir))
     assert "ReadSchema: struct<sender:string,ai_category:string,manual_category:string>" in plan

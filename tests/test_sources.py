@@ -10,12 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom import schemas
+from sortroom.common import filesystem, scratch
+from sortroom.common.frames import local_table
 from sortroom.operators import threads
+from sortroom.plans import upkeep
 from sortroom.run import Run
-from sortroom.sources import filesystem, mbox, scratch, thread_export
+from sortroom.sources import mbox, thread_export
 from sortroom.sources.stored_table import StoredTable
-from sortroom.sources.tables import local_table, read_emails
-from tests.helpers import by_key, document, fetch, new_run, rows_of, settings, table, text_part
+from sortroom.sources.tables import read_emails, read_table
+from tests.helpers import (
+    STORED_AT,
+    by_key,
+    document,
+    fetch,
+    message,
+    new_run,
+    rows_of,
+    settings,
+    table,
+    text_part,
+)
 
 PAIRS = "key string, value int"
 
@@ -51,6 +65,18 @@ def test_later_changes_win_across_compactions(spark, stored):
     assert by_key(before, "key", "value") == {"a": 1, "b": 1, "c": 1}
 
 
+def test_upkeep_leaves_the_content_and_deletes_nothing(spark, workspace, tmp_path):
+    for key in "ab":
+        workspace.mailbox.upsert(table(spark, "mailbox", [message(key, "t", [])]), Run())
+    assert upkeep.superseded_folders(workspace) == []
+    assert upkeep.compact_tables(workspace, Run()) == ["mailbox"]
+    old = upkeep.superseded_folders(workspace)
+    assert len(old) == 2 and all(filesystem.exists(spark, folder) for folder in old)
+    upkeep.export_tables(workspace, str(tmp_path / "export"))
+    exported = read_table(spark, str(tmp_path / "export"), "mailbox")
+    assert by_key(exported, "message_id", "received_at") == {"a": STORED_AT, "b": STORED_AT}
+
+
 def test_a_run_writes_only_once(spark, stored):
     stored.upsert(pairs(spark, a=1), new_run("same"))
     again = stored.upsert(pairs(spark, a=2), new_run("same"))
@@ -90,7 +116,8 @@ def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_messages_survive_the_trip_through_mbox_files(spark, tmp_path, split_bytes):
     chance = random.Random(2)
-    lines = [b"\n", b"\r\n", b"From: a\n", b">From b\n", b"From\n", b"\xff\xfe\x00\n", b"x" * 250 + b"\n"]
+    lines = [b"\n", b"\r\n", b"From: a\n", b">From b\n", b"From\n", b"\xff\xfe\x00\n"]
+    lines.append(b"longer than a split " * 12 + b"\n")
     archives = {
         name: [b"".join(chance.choices(lines, k=chance.randint(1, 4))) for _ in range(size)]
         for name, size in {"big.mbox": 60, "a+b 100%é.mbox": 3, "one": 1}.items()

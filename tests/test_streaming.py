@@ -34,12 +34,12 @@ def serve(spark, tmp_path):
     folder = tmp_path / "inbox"
     folder.mkdir()
 
-    def prepare(start, workspace, table_name, *arguments):
+    def prepare(start, workspace, table_name, **options):
         def deliver(*rows):
             name = f"{len(list(folder.iterdir()))}.parquet"
             pq.write_table(arrow_table(table_name, list(rows)), folder / name)
             stream = arrivals.arriving_rows(spark, str(folder), table_name)
-            start(workspace, stream, *arguments).awaitTermination()
+            start(workspace, stream, **options).awaitTermination()
 
         return deliver
 
@@ -93,13 +93,14 @@ def test_sync_makes_up_labels_that_a_stop_kept_it_from_writing(serve, scoring_wo
 
 def test_a_thread_is_triaged_once_by_its_first_matching_fetch(spark, serve, workspace, tmp_path):
     waiting = ["INBOX", "UNREAD"]
-    seed(tmp_path, mailbox=[message("1", "a", waiting), message("2", "a", []), message("3", "b", waiting)])
+    messages = [message("1", "a", waiting), message("2", "a", []), message("3", "b", waiting)]
+    seed(tmp_path, mailbox=messages)
     listed = [
         {"priority": 1, "match_on": "sender", "pattern": "bank", "category": "Bank"},
         {"priority": 2, "match_on": "body", "pattern": "sale", "category": "Offers"},
     ]
     rules = table(spark, "triage_rules", listed)
-    deliver = serve(inbox.start_triage, workspace, "thread_fetches", rules)
+    deliver = serve(inbox.start_triage, workspace, "thread_fetches", rules=rules)
     with stopping_at(workspace.mailbox):
         deliver(saying(1, "a", "hello"), saying(2, "a", "SALE"), saying(3, "a", "", From="bank"))
     deliver(saying(4, "a", "", From="bank"), saying(5, "b", "", Subject="sale"))
@@ -150,7 +151,7 @@ def test_a_sender_rule_is_withdrawn_and_comes_back(serve, workspace):
     def published():
         return by_key(workspace.sender_rules.read(), "sender", "n_emails", "n_total")
 
-    deliver = serve(monitoring.start_sender_rules, workspace, "emails")
+    deliver = serve(monitoring.start_sender_rules, workspace, "emails", may_repeat=True)
     deliver(*sent("abc", "A"))
     assert published() == {"s": (3, 3)}
     deliver(*sent("cd", "A"), *sent("e", "B"))

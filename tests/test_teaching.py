@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 from sortroom.functions.expressions import ship_with_tasks
@@ -29,8 +30,8 @@ class ScriptedTeacher:
             tally.write("|")
         if move.isdigit():
             raise ConnectionError(f"status {move}")
-        category = "Unheard of" if move == "stray" else "A"
-        results = [{"threadId": e["threadId"], "category": category, "confidence": 1} for e in asked]
+        answer = {"category": "Unheard of" if move == "stray" else "A", "confidence": 1}
+        results = [answer | {"threadId": shown["threadId"]} for shown in asked]
         return "Hmm." if move == "babble" else json.dumps({"results": results})
 
     def n_calls(self, script):
@@ -72,7 +73,8 @@ def test_batches_hold_the_whole_queue_in_order(spark, data_dir):
 def test_payload_keeps_nulls_and_letters_and_an_empty_queue_has_no_batch(spark):
     emails = table(spark, "emails", [email("a", full_text="é😀" * 1500)])
     (row,) = rows_of(teacher_requests.payloads(emails))
-    assert f'"from":null,"subject":null,"snippet":null,"full_text":"{"é😀" * 1000}"' in row["payload"]
+    shown = "é😀" * 1000
+    assert f'"from":null,"subject":null,"snippet":null,"full_text":"{shown}"' in row["payload"]
     assert teacher_requests.prompt_batches(emails.limit(0), ["A"]).count() == 0
 
 
@@ -93,8 +95,8 @@ def test_answers_are_found_in_fences_and_prose(spark):
         None: [],
     }
     calls = [{"call_id": n, "reply": reply} for n, reply in enumerate(replies)]
-    failed = {"call_id": 99, "reply": answer, "error_text": ""}
-    results = rows_of(teacher_replies.parse_replies(table(spark, "teacher_calls", [*calls, failed])))
+    calls.append({"call_id": 99, "reply": answer, "error_text": ""})
+    results = rows_of(teacher_replies.parse_replies(table(spark, "teacher_calls", calls)))
     assert Counter((row["call_id"], row["reason"]) for row in results) == Counter(
         (n, reason) for n, reasons in enumerate(replies.values()) for reason in reasons
     )
@@ -113,10 +115,11 @@ def test_each_result_is_judged_alone(spark):
         ({"confidence": 1e-7}, "accepted"),
     ]
     reply = json.dumps({"results": [good | flaw for flaw, _ in flaws]})
-    calls = table(spark, "teacher_calls", [{"call_id": 1, "asked_ids": ["a", "7", None], "reply": reply}])
-    judged = teacher_replies.judge_results(teacher_replies.parse_replies(calls), ["A"])
+    call = {"call_id": 1, "asked_ids": ["a", "7", None], "reply": reply}
+    judged = teacher_replies.judge_replies(table(spark, "teacher_calls", [call]), ["A"])
     assert by_key(judged, "result_no", "verdict") == {n: v for n, (_, v) in enumerate(flaws, 1)}
-    assert by_key(teacher_replies.accepted_answers(judged), "thread_id", "confidence") == {"a": 1e-7}
+    answers = teacher_replies.accepted_answers(judged)
+    assert by_key(answers, "thread_id", "confidence") == {"a": 1e-7}
 
 
 def test_retries_follow_the_policy_and_a_failed_batch_costs_no_other(workspace, tmp_path):
@@ -129,11 +132,15 @@ def test_retries_follow_the_policy_and_a_failed_batch_costs_no_other(workspace,
         "stray": ("answered", 1, 0),
     }
     seed_batches(tmp_path, scripts)
-    teacher, waits = ScriptedTeacher(tmp_path), []
-    job = teach(workspace, teacher, new_run(), settings=CallSettings(sleep=waits.append))
+    teacher = ScriptedTeacher(tmp_path)
+    job = teach(workspace, teacher, new_run())
 
     assert job.counters == {"taught": 30}
-    assert waits == [5, 10, 15]
+    log = sorted(rows_of(workspace.teacher_log.read()), key=lambda call: call["call_id"])
+    babbling, busy = ([c["called_at"] for c in log if c["batch_id"] == n] for n in (3, 5))
+    waits = [(later - earlier).total_seconds() for earlier, later in pairwise(busy)]
+    assert all(waited >= due for waited, due in zip(waits, (5, 10, 15), strict=True))
+    assert babbling[1] < busy[1]
     assert [teacher.n_calls(script) for script in scripts] == [n for _, n, _ in scripts.values()]
     outcomes = teacher_calls.batch_outcomes(workspace.teacher_log.read())
     audited = by_key(outcomes, "batch_id", "outcome", "n_calls", "wait_seconds")
