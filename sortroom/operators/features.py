@@ -42,10 +42,20 @@ def fit_vocabulary(
     Ties at the cut go to the lower term, so the vocabulary does not depend on partitioning.
     """
     n_texts = emails.count()
+    # A text's occurrences are followed by its distinct terms, so one aggregation counts both.
+    is_occurrence = F.col("position") < F.col("n_occurrences")
     most_frequent = (
-        term_counts(emails, stop_words)
+        spread(emails.select("full_text"))
+        .select(terms("full_text", stop_words).alias("terms"))
+        .select(
+            F.size("terms").alias("n_occurrences"),
+            F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term"),
+        )
         .groupBy("term")
-        .agg(F.sum("n_times").alias("total_count"), F.count("*").alias("n_emails"))
+        .agg(
+            F.count_if(is_occurrence).alias("total_count"),
+            F.count_if(~is_occurrence).alias("n_emails"),
+        )
         .orderBy(F.desc("total_count"), "term")
         .limit(size)
     )

@@ -13,7 +13,13 @@ from sortroom.operators.classifier import CLASS_SCHEMA, ForestSettings, TextClas
 from sortroom.operators.merging import set_machine_label
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.rule_matching import SENDER, RuleList, apply_rules
-from sortroom.operators.selection import is_manual, labeled_emails, scorable_emails
+from sortroom.operators.selection import (
+    effective_category,
+    is_manual,
+    labeled_emails,
+    scorable_emails,
+    sender_matches,
+)
 from sortroom.run import Run
 
 PROBABILITY_TOLERANCE = 1e-12
@@ -65,6 +71,20 @@ def fit_report(emails: DataFrame, model: TextClassifier) -> DataFrame:
     return classes.join(hits, "category", "left").fillna({"n_correct": 0})
 
 
+def spot_check(emails: DataFrame, model: TextClassifier, needles: Sequence[str]) -> DataFrame:
+    """Per piece of a sender's name, the categories that the model gives that sender's mail."""
+    agrees = F.col("model_category") == effective_category()
+    return (
+        model.score(spread(sender_matches(emails, needles)))
+        .groupBy("needle", "model_category")
+        .agg(
+            F.count("*").alias("n_emails"),
+            F.count_if(agrees).alias("n_as_stored"),
+            F.avg("model_confidence").alias("mean_confidence"),
+        )
+    )
+
+
 def compare_copies(emails: DataFrame, fitted: TextClassifier, loaded: TextClassifier) -> DataFrame:
     """Each email's score by two copies of a model, and whether they are `identical`."""
     first = fitted.score(spread(emails)).select(

@@ -80,25 +80,26 @@ def manual_label_sample(emails: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame
     return first_per_group(emails.where(is_manual()), "manual_category", ["thread_id"], size)
 
 
-def search_senders(emails: DataFrame, needles: Sequence[str]) -> DataFrame:
-    """For each needle, how many senders contain it in any case, and the email with the lowest key.
-
-    The search reads only keys and senders. Text is looked up for the few emails that are shown.
-    """
-    needles = list(dict.fromkeys(needles))
+def sender_matches(emails: DataFrame, needles: Sequence[str]) -> DataFrame:
+    """Each email once for every `needle` that its sender contains literally, in any case."""
     entries = constant(
-        [{"needle": needle, "lowered": needle.lower()} for needle in needles],
+        [{"needle": needle, "lowered": needle.lower()} for needle in dict.fromkeys(needles)],
         "array<struct<needle: string, lowered: string>>",
     )
     found = bind(
         F.lower("sender"),
         lambda sender: F.filter(entries, lambda entry: sender.contains(entry["lowered"])),
     )
-    per_needle = (
-        emails.select("thread_id", F.explode(found["needle"]).alias("needle"))
-        .groupBy("needle")
-        .agg(F.count("*"), F.min("thread_id"))
-    )
+    return emails.withColumn("needle", F.explode(found["needle"]))
+
+
+def search_senders(emails: DataFrame, needles: Sequence[str]) -> DataFrame:
+    """For each needle, the number of `sender_matches` and the one with the lowest key.
+
+    The search reads only keys and senders. Text is looked up for the few emails that are shown.
+    """
+    matches = sender_matches(emails, needles)
+    per_needle = matches.groupBy("needle").agg(F.count("*"), F.min("thread_id"))
     hits = {needle: (n_matches, key) for needle, n_matches, key in per_needle.collect()}
     summary = local_table(
         emails.sparkSession,

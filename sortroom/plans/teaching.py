@@ -45,6 +45,8 @@ def teach(
     emails, log = workspace.emails.read(), workspace.teacher_log
     n_to_ask = teacher_requests.budgets(emails, [target]).first().n_to_ask
     categories = teacher_requests.category_list(workspace.offered_categories.read())
+    if not categories:
+        raise ValueError("The teacher needs offered_categories to choose from")
     prompts = teacher_requests.prompt_batches(emails, categories, n_to_ask)
     with staged(prompts.withColumnRenamed("thread_ids", "asked_ids")) as batches:
         n_batches = math.ceil(n_to_ask / teacher_requests.BATCH_SIZE)

@@ -1,5 +1,6 @@
 """DuckDB statements of what the mailbox queries return."""
 
+from sortroom.operators.catalog import CATEGORY_PREFIXES
 from sortroom.queries.common_sql import LABELED_EMAILS, WHITE_SPACE, is_filled
 
 _CARRIED_LABELS = """(
@@ -18,9 +19,7 @@ _CATEGORY_LABEL_IDS = f"""(
         label_name IN (
             SELECT regexp_replace(category, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')
             FROM {LABELED_EMAILS})
-        OR contains(label_name, '/') AND split_part(label_name, '/', 1) IN (
-            'AI', 'People', 'Home', 'Insurance', 'Shopping', 'Finance', 'Security',
-            'Subscriptions', 'Work', 'Travel', 'Surveys', 'Newsletters', 'Other'))
+        OR list_bool_or([starts_with(label_name, prefix) FOR prefix IN {CATEGORY_PREFIXES}]))
 )"""
 
 UNREAD_INBOX_THREADS = """

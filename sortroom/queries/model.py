@@ -11,6 +11,7 @@ from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.rule_matching import RuleList
 from sortroom.operators.selection import is_manual
 from sortroom.plans import rules, sync, training
+from sortroom.queries.store import SPOT_CHECK_SENDERS
 from sortroom.queries.trial import (
     HOLDOUT_START,
     shared_models,
@@ -84,6 +85,12 @@ def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return likeliest.select("thread_id", "place", "fetch_id", "category", "probability")
 
 
+def sender_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved model makes of the mail of a few known senders, before overrides."""
+    model = trained_workspace(spark, data_dir).models.load()
+    return scoring.spot_check(read_emails(spark, data_dir), model, SPOT_CHECK_SENDERS)
+
+
 def distill_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model and the labeled mail, boiled down to one list of readable rules."""
     return rules.distill_rules(trained_workspace(spark, data_dir), trial_run()).rows

@@ -10,7 +10,7 @@ from sortroom.common import filesystem
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import latest_per_key
 from sortroom.run import Run
-from sortroom.sources.versions import CHANGES, WHOLE, VersionedFolder
+from sortroom.sources.versions import CHANGES, WHOLE, Version, VersionedFolder
 
 MAX_CHANGE_SETS = 64
 
@@ -23,12 +23,17 @@ _WRITE_OPTIONS = {
 }
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed in the meantime, and this write would have undone its changes."""
+
+
 class StoredTable:
     """One row per key: the latest whole version overlaid with the change sets after it.
 
     Until a whole version is written, the Parquet files at `seed_path` stand in for it; they
     are only ever read. Both kinds of write return the rows as committed, with any columns
     beyond the schema, so a job reports from its own output instead of computing it twice.
+    A write fails if another job has written the table since it was last read here.
     """
 
     def __init__(
@@ -46,10 +51,11 @@ class StoredTable:
         self.versions = VersionedFolder(spark, path)
         self._seed_path = seed_path
         self._max_change_sets = max_change_sets
+        self._last_read: list[Version] | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
-        current = self.versions.current()
+        current = self._last_read = self.versions.current()
         whole = [version.path for version in current if version.kind == WHOLE]
         change_sets = [version.path for version in current if version.kind == CHANGES]
         base = self._scan(whole) if whole else self._seed()
@@ -68,9 +74,10 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, run: Run) -> DataFrame:
         """Insert or replace the rows with these keys, without rewriting the others."""
+        written = self._commit(rows, run, CHANGES)
         if len(self.versions.current()) > self._max_change_sets:
             self.compact(run)
-        return self._commit(rows, run, CHANGES)
+        return written
 
     def compact(self, run: Run) -> DataFrame:
         """Fold the change sets into one whole version, which is cheaper to read."""
@@ -90,7 +97,14 @@ class StoredTable:
         unfit = [f.name for f in self.schema if types.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"Missing or mistyped columns for {self.versions.path}: {unfit}")
-        version = self.versions.commit(rows.write.options(**_WRITE_OPTIONS).parquet, run, kind)
+        based_on, self._last_read = self._last_read, None
+
+        def write(folder: str) -> None:
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+            if based_on is not None and based_on != self.versions.current():
+                raise ConcurrentWriteError(f"{self.versions.path} changed since it was read")
+
+        version = self.versions.commit(write, run, kind)
         return self.spark.read.schema(rows.schema).parquet(filesystem.literal(version.path))
 
     def _seed(self) -> DataFrame:

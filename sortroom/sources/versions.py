@@ -3,7 +3,6 @@
 Each write goes to a new folder and counts only once a marker file is put there. Nothing is
 overwritten, so a stop during a write leaves the earlier versions as they were. The marker
 names the run that wrote the version, which is how a restarted run knows what it has finished.
-One job writes to a folder at a time.
 """
 
 from collections.abc import Callable

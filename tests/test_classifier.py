@@ -85,6 +85,22 @@ def test_prediction_spares_manual_labels_and_is_idempotent(scoring_workspace, tm
     assert_same_rows(scoring_workspace.emails.read(), first)
 
 
+def test_spot_check_counts_the_categories_of_matching_senders(spark, topic_models):
+    rows = [
+        email("1", sender="Café Bank", full_text=TOPICS["Bank"], ai_category="Bank"),
+        email("2", sender="BANK", full_text=TOPICS["Bank"]),
+        email("3", sender="bank", full_text=TOPICS["Trips"], manual_category="Bank"),
+        email("4", full_text=TOPICS["Bank"]),
+    ]
+    emails = table(spark, "emails", rows)
+    checked = scoring.spot_check(emails, topic_models.load(), ["bank", "CAFÉ"])
+    assert sorted(checked.drop("mean_confidence").collect()) == [
+        ("CAFÉ", "Bank", 1, 1),
+        ("bank", "Bank", 2, 1),
+        ("bank", "Trips", 1, 0),
+    ]
+
+
 def test_held_out_labels_do_not_reach_the_model(spark):
     newer = [
         email(f"newer{n}", full_text=TOPICS["Bank"], manual_category="Novel", created_at=NOW)

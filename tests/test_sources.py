@@ -16,7 +16,7 @@ from sortroom.operators import threads
 from sortroom.plans import upkeep
 from sortroom.run import Run
 from sortroom.sources import mbox, thread_export
-from sortroom.sources.stored_table import StoredTable
+from sortroom.sources.stored_table import ConcurrentWriteError, StoredTable
 from sortroom.sources.tables import read_emails, read_table
 from tests.helpers import (
     STORED_AT,
@@ -37,7 +37,7 @@ PAIRS = "key string, value int"
 @pytest.fixture
 def stored(spark, tmp_path):
     path = str(tmp_path / "table [1]")
-    return StoredTable(spark, path, StructType.fromDDL(PAIRS), ["key"], max_change_sets=2)
+    return StoredTable(spark, path, StructType.fromDDL(PAIRS), ["key"], max_change_sets=3)
 
 
 def pairs(spark, **values):
@@ -58,7 +58,7 @@ def test_label_columns_missing_from_old_files_are_null(spark, tmp_path):
 def test_later_changes_win_across_compactions(spark, stored):
     stored.replace(pairs(spark, a=1, b=1, c=1), Run())
     before = stored.read()
-    for changes in ({"b": 2, "d": 2}, {"b": None}, {"d": 4}, {}):
+    for changes in ({"b": 2, "d": 2}, {"b": None}, {"d": 3}, {"d": 5}, {"d": 4}):
         stored.upsert(pairs(spark, **changes), Run())
     assert by_key(stored.read(), "key", "value") == {"a": 1, "b": None, "c": 1, "d": 4}
     assert len(stored.versions.current()) == 3
@@ -96,6 +96,15 @@ def test_a_failed_write_leaves_the_earlier_table(spark, stored):
     assert by_key(stored.read(), "key", "value") == {"b": 2}
 
 
+def test_a_write_based_on_outdated_rows_is_refused(spark, stored):
+    other = StoredTable(spark, stored.versions.path, stored.schema, stored.key)
+    outdated = stored.read()
+    other.upsert(pairs(spark, a=1), Run())
+    with pytest.raises(ConcurrentWriteError):
+        stored.replace(outdated, Run())
+    assert by_key(stored.compact(Run()), "key", "value") == {"a": 1}
+
+
 def test_rows_must_fit_the_schema(spark, stored):
     with pytest.raises(ValueError, match="value"):
         stored.replace(pairs(spark, a=1).drop("value"), Run())
