@@ -21,7 +21,6 @@ from sortroom.plans.report import JobReport
 from sortroom.queries.listing import all_queries
 from sortroom.run import Run
 from sortroom.session import build_session
-from sortroom.sources.models import ModelNotFoundError
 from sortroom.sources.thread_export import read_thread_export
 from sortroom.streaming import arrivals, inbox, monitoring, store
 from sortroom.streaming.cycles import Schedule
@@ -47,6 +46,8 @@ OPTIONS = {
     "--mined": {"action": "store_true", "help": "use the last mined rules, not the hand-kept ones"},
     "--interval": {"help": "such as '5 minutes'; without it, stop once the input is drained"},
     "--files-per-cycle": {"type": int, "help": "take at most this many files at once"},
+    "--table": {"required": True, "help": "name of a table in the workspace"},
+    "--rows": {"required": True, "help": "path of its new rows, as Parquet"},
     "--into": {"required": True, "help": "new folder for a NAME.parquet of each table"},
     "--data": {"required": True, "help": "folder with a NAME.parquet for each table"},
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
@@ -238,6 +239,12 @@ def _list_superseded(call: Invocation) -> None:
     print(*upkeep.superseded_folders(call.workspace), sep="\n")
 
 
+@_command(JOBS, "load-table", "--table", "--rows")
+def _load_table(call: Invocation) -> None:
+    """Replace one table, for instance after editing sender overrides or manual labels."""
+    upkeep.load_table(call.workspace, call.options.table, call.options.rows, call.run)
+
+
 @_command(JOBS, "export-tables", "--into")
 def _export_tables(call: Invocation) -> None:
     """Write the current tables into a new data folder, for queries and other tools."""
@@ -336,7 +343,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("sortroom").setLevel(logging.INFO)
     try:
         outcome = options.handler(Invocation(spark or build_session(), options))
-    except (ModelNotFoundError, NotEnoughLabelsError) as refusal:
+    except (FileNotFoundError, NotEnoughLabelsError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if isinstance(outcome, JobReport):

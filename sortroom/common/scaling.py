@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_SETTINGS_ROWS = 100_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_KEYS = 500
 N_SALTS = 1024
 
@@ -44,6 +44,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= SURELY_SMALL_BYTES or rows.count() <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A table with narrow rows, marked for broadcast if it fits and else left to be shuffled.
+
+    Adaptive execution would find out too, but only after it has shuffled the large side.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def may_have_key(rows: DataFrame, key: str) -> Column:
     """A filter for other tables that keeps at least the rows whose `key` occurs in `rows`.
 

@@ -11,7 +11,11 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from sortroom.functions.expressions import bind
 
+# By default the reader refuses strings of over 20 million characters, and bodies can be longer.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STRICT = {
+    **ANY_STRING_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",

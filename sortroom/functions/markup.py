@@ -33,7 +33,10 @@ def thread_text(markup: Column | str) -> Column:
 
 def archive_text(markup: Column | str) -> Column:
     """Text as archive ingest cleans it: all in angle brackets goes, and entities stay."""
-    return collapse_white_space(F.regexp_replace(markup, ARCHIVE_TAG, " "))
+    # No tag starts after the last '>', and searching there would take quadratic time.
+    tail = F.substring_index(markup, ">", -1)
+    tagged = F.substr(markup, F.lit(1), F.length(markup) - F.length(tail))
+    return collapse_white_space(F.concat(F.regexp_replace(tagged, ARCHIVE_TAG, " "), tail))
 
 
 def decode_entities(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortroom.functions.expressions import bind
+from sortroom.functions.json_text import ANY_STRING_LENGTH
 from sortroom.schemas import MIME_PARTS
 
 PLAIN = "text/plain"
@@ -58,7 +59,7 @@ def _walk(nodes: Column, replace: Callable[[Column], Column]) -> Column:
 
 
 def _children(part: Column) -> Column:
-    return F.coalesce(F.from_json(part["parts"], MIME_PARTS), F.array())
+    return F.coalesce(F.from_json(part["parts"], MIME_PARTS, ANY_STRING_LENGTH), F.array())
 
 
 def _no_children() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.common.ranking import latest_per_key
+from sortroom.common.scaling import broadcast_if_small
 from sortroom.operators.selection import is_refetchable, is_thin
 from sortroom.operators.threads import full_text
 from sortroom.run import Run
@@ -82,7 +83,8 @@ def upsert_threads(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame
 
 def upserted_rows(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
     """Just the rows of `upsert_threads` that have the keys of `threads`."""
-    affected = stored.join(threads.select("thread_id"), "thread_id", "left_semi")
+    keys = broadcast_if_small(threads.select("thread_id"))
+    affected = stored.join(keys, "thread_id", "left_semi")
     return _take_content(_incoming(threads).join(_marked(affected), "thread_id", "left"), run)
 
 
@@ -124,9 +126,8 @@ def attach_predictions(stored: DataFrame, predictions: DataFrame) -> DataFrame:
     prediction = F.struct(
         "prediction_id", "category", "confidence", F.lit("feed").alias("decided_by")
     )
-    return stored.join(
-        predictions.select("thread_id", prediction.alias("prediction")), "thread_id", "left"
-    )
+    keyed = predictions.select("thread_id", prediction.alias("prediction"))
+    return stored.join(broadcast_if_small(keyed), "thread_id", "left")
 
 
 def store_predictions(attached: DataFrame, run: Run, label: Column | None = None) -> DataFrame:
@@ -147,8 +148,9 @@ def store_predictions(attached: DataFrame, run: Run, label: Column | None = None
 def store_answers(stored: DataFrame, answers: DataFrame, run: Run) -> DataFrame:
     """Store the teacher's answers, one per key. Adds the `call_id` and the `old_category`."""
     answer = F.struct("category", "confidence", F.lit("teacher").alias("decided_by"))
+    keyed = answers.select("thread_id", "call_id", answer.alias("answer"))
     joined = stored.withColumn("old_category", F.col("ai_category")).join(
-        answers.select("thread_id", "call_id", answer.alias("answer")), "thread_id", "left"
+        broadcast_if_small(keyed), "thread_id", "left"
     )
     is_answered = F.col("call_id").isNotNull()
     return set_machine_label(joined, is_answered, F.col("answer"), run).drop("answer")

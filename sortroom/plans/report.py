@@ -19,9 +19,14 @@ class JobReport:
     counters: dict[str, int]
 
 
+def log_counters(run: Run, **counters: int) -> None:
+    """Log that a run or one of its steps has finished."""
+    logger.info("%s finished: %s", run.id, counters)
+
+
 def report(run: Run, rows: DataFrame, **counters: int) -> JobReport:
     """Log a finished job's counters and return them with its rows."""
-    logger.info("%s finished: %s", run.id, counters)
+    log_counters(run, **counters)
     return JobReport(rows, counters)
 
 

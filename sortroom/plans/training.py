@@ -13,7 +13,7 @@ from sortroom.operators.classifier import ForestSettings, TextClassifier
 from sortroom.operators.features import stop_word_list
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import effective_category, is_manual
-from sortroom.plans.report import JobReport, count_where, report
+from sortroom.plans.report import JobReport, count_where, log_counters, report
 from sortroom.plans.teaching import merge_replies
 from sortroom.run import Run
 from sortroom.workspace import Workspace
@@ -36,6 +36,7 @@ def train(
     stop_words = stop_word_list(workspace.stop_words.read())
     model = TextClassifier.fit(workspace.emails.read(), stop_words, settings)
     workspace.models.save(model, run)
+    log_counters(run, trained=model.n_training_emails, classes=len(model.classes))
     return model
 
 

@@ -1,5 +1,7 @@
 """Housekeeping for a workspace."""
 
+from pyspark.sql import functions as F
+
 from sortroom.run import Run
 from sortroom.sources.tables import table_path
 from sortroom.sources.versions import CHANGES
@@ -16,6 +18,15 @@ def compact_tables(workspace: Workspace, run: Run) -> list[str]:
     return compacted
 
 
+def load_table(workspace: Workspace, name: str, path: str, run: Run) -> None:
+    """Replace a table by the Parquet files at `path`, provided that their keys are unique."""
+    table = workspace.tables[name]
+    rows = workspace.spark.read.schema(table.schema).parquet(path)
+    if repeated := rows.groupBy(*table.key).count().where(F.col("count") > 1).first():
+        raise ValueError(f"A key of {name} is repeated: {repeated.asDict()}")
+    table.replace(rows, run.step("load"))
+
+
 def export_tables(workspace: Workspace, data_dir: str) -> None:
     """Write every table as plain Parquet into a data folder that does not hold it yet."""
     for name, table in workspace.tables.items():

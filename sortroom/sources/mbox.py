@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.common import filesystem
-from sortroom.common.scaling import fits_broadcast
+from sortroom.common.scaling import broadcast_if_small
 from sortroom.common.scratch import materialize, scratch_path, staged
 from sortroom.functions.expressions import ship_with_tasks
 from sortroom.functions.text import replace_each
@@ -97,13 +97,11 @@ def _entries(records: DataFrame) -> DataFrame:
             F.sum("n_messages").over(in_file).alias("n_in_file"),
         )
     )
-    if fits_broadcast(splits):
-        splits = F.broadcast(splits)
     entry_id = F.col("position") + F.col("shift")
     content = F.col("content")
     raw_message = F.when(entry_id == F.col("n_in_file"), _without_closing_line(content))
     return (
-        records.join(splits, ["file_path", "split_start"])
+        records.join(broadcast_if_small(splits), ["file_path", "split_start"])
         .where(entry_id >= 1)
         .select(
             entry_id.alias("entry_id"),

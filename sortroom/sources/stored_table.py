@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sortroom.common import filesystem
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import latest_per_key
+from sortroom.common.scaling import broadcast_if_small
 from sortroom.run import Run
 from sortroom.sources.versions import CHANGES, WHOLE, Version, VersionedFolder
 
@@ -62,7 +63,7 @@ class StoredTable:
         if not change_sets:
             return base
         changes = self._scan(change_sets)
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
+        untouched = base.join(broadcast_if_small(changes.select(self.key)), self.key, "left_anti")
         if len(change_sets) > 1:
             dated = changes.withColumn("version", F.col("_metadata.file_path"))
             changes = latest_per_key(dated, self.key, F.col("version")).drop("version")

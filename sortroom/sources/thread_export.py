@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sortroom.functions.json_text import ANY_STRING_LENGTH
 from sortroom.schemas import THREAD_FETCHES
 
 EXPORT_LINE = StructType([*THREAD_FETCHES.fields, StructField("broken_line", StringType())])
-EXPORT_OPTIONS = {"columnNameOfCorruptRecord": "broken_line", "recursiveFileLookup": "true"}
+EXPORT_OPTIONS = {
+    **ANY_STRING_LENGTH,
+    "columnNameOfCorruptRecord": "broken_line",
+    "recursiveFileLookup": "true",
+}
 
 
 def read_thread_export(spark: SparkSession, path: str) -> DataFrame:

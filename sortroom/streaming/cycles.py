@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.plans.report import log_counters
 from sortroom.run import Run
 from sortroom.workspace import Workspace
 
@@ -41,7 +42,9 @@ def start_cycles(
 
     def run_cycle(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        cycle(batch, Run(f"{name}-{query_id}-{batch_no}", schedule.clock()))
+        run = Run(f"{name}-{query_id}-{batch_no}", schedule.clock())
+        cycle(batch, run)
+        log_counters(run, cycle=batch_no)
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (

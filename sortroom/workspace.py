@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from sortroom import schemas
+from sortroom.common import filesystem
 from sortroom.sources.models import ModelStore
 from sortroom.sources.stored_table import StoredTable
 from sortroom.sources.tables import table_path
@@ -24,6 +25,8 @@ class Workspace:
         seed_dir: str | None = None,
         models: ModelStore | None = None,
     ):
+        if seed_dir and not filesystem.exists(spark, str(seed_dir)):
+            raise FileNotFoundError(f"There is no seed folder at {seed_dir}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._seed_dir = seed_dir

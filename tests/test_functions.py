@@ -15,6 +15,7 @@ from sortroom.common.frames import local_table
 from sortroom.functions import dates, encoding, markup, raw_message, substrings, terms, text
 from sortroom.functions.json_text import whole_json_object, whole_json_value
 from sortroom.schemas import THREAD_DOCUMENT
+from tests import brute_force
 
 
 @pytest.fixture
@@ -107,6 +108,14 @@ def test_the_two_ways_of_cleaning_html_differ(check):
     check(markup.archive_text, {page: "a&amp;b &lt;b&gt;&nbsp;1 c"})
 
 
+def test_tags_are_found_as_python_finds_them(check):
+    texts = random_joins([*"<<>> é\n/", "&lt;", "b"])
+    check(markup.thread_text, {each: brute_force.thread_text(each) for each in texts})
+    check(markup.archive_text, {each: brute_force.archive_text(each) for each in texts})
+    unclosed = "<" * 2_000_000
+    check(markup.archive_text, {f"<b>{unclosed}": unclosed})
+
+
 def test_json_counts_only_if_it_is_whole_and_strict(check):
     broken = [None, "", "{", '{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', "{'a':1}"]
     broken += ['{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\n"}', '{"a":"\\x"}', "{},null"]

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from sortroom.operators import archives, threads
 from sortroom.plans import ingest
+from sortroom.sources.thread_export import read_thread_export, write_thread_export
 from tests import brute_force
 from tests.helpers import (
     NOW,
@@ -60,6 +61,14 @@ def test_bodies_come_from_any_depth_in_order(spark):
     }
 
 
+def test_a_huge_nested_body_is_kept_whole(spark, tmp_path):
+    payload = container(container(text_part("x" * 16_000_000)))
+    rows = table(spark, "thread_fetches", [fetch(1, "a", document(payload))])
+    write_thread_export(rows, str(tmp_path / "export"))
+    bodies = threads.payload_bodies(read_thread_export(spark, str(tmp_path / "export")))
+    assert bodies.selectExpr("length(body)").collect() == [(16_000_000,)]
+
+
 def test_random_part_trees_agree_with_recursion(spark):
     chance = random.Random(3)
 

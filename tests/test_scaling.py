@@ -9,7 +9,7 @@ from sortroom.common import scaling
 from sortroom.common.ranking import number_rows
 from sortroom.operators import merging
 from sortroom.operators import mailbox as mailbox_operators
-from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store
+from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store, store_sql
 from sortroom.sources.tables import read_emails
 from sortroom.workspace import Workspace
 from tests.helpers import assert_matches_sql, by_key, email, new_run, settings, table
@@ -24,6 +24,7 @@ STATEMENTS = {
     mailbox.mailbox_label_drift: mailbox_sql.DRIFTED_THREADS,
     mailbox.threads_without_user_labels: mailbox_sql.BACKLOG_THREADS,
     rules.resolve_category: rules_sql.RESOLVED_PREDICTIONS,
+    store.predictions_merge: store_sql.MERGED_PREDICTIONS,
 }
 
 

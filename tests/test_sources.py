@@ -26,6 +26,7 @@ from tests.helpers import (
     message,
     new_run,
     rows_of,
+    seed,
     settings,
     table,
     text_part,
@@ -77,6 +78,18 @@ def test_upkeep_leaves_the_content_and_deletes_nothing(spark, workspace, tmp_pat
     assert by_key(exported, "message_id", "received_at") == {"a": STORED_AT, "b": STORED_AT}
 
 
+def test_a_table_is_loaded_only_with_unique_keys(workspace, tmp_path):
+    edited = tmp_path / "edited"
+    edited.mkdir()
+    path = str(edited / "stop_words.parquet")
+    seed(edited, stop_words=[{"word": "the"}])
+    upkeep.load_table(workspace, "stop_words", path, Run())
+    seed(edited, stop_words=[{"word": "of"}] * 2)
+    with pytest.raises(ValueError, match="repeated"):
+        upkeep.load_table(workspace, "stop_words", path, Run())
+    assert workspace.stop_words.read().collect() == [("the",)]
+
+
 def test_a_run_writes_only_once(spark, stored):
     stored.upsert(pairs(spark, a=1), new_run("same"))
     again = stored.upsert(pairs(spark, a=2), new_run("same"))
