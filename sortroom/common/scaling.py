@@ -55,13 +55,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def may_have_key(rows: DataFrame, key: str) -> Column:
     """A filter for other tables that keeps at least the rows whose `key` occurs in `rows`.
 
-    For few rows it lists their keys, and Parquet skips the row groups that hold none of them,
-    so a small batch does not read a whole table. For many it keeps everything.
+    It lists the keys of few rows and gives the range of many. Parquet skips the row groups that
+    cannot match, so a small batch does not read a whole table.
     """
-    few = rows.select(key).take(MAX_PUSHED_KEYS + 1)
-    if len(few) > MAX_PUSHED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin(sorted({row[key] for row in few} - {None}))
+    n_rows, lowest, highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+    if n_rows > MAX_PUSHED_KEYS:
+        return F.col(key).between(lowest, highest)
+    return F.col(key).isin(sorted({row[key] for row in rows.select(key).dropna().collect()}))
 
 
 def salt(row_id: str) -> Column:

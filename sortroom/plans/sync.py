@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sortroom import schemas
 from sortroom.common.frames import local_table
-from sortroom.common.scaling import spread
+from sortroom.common.ranking import number_rows
+from sortroom.common.scaling import may_have_key, spread
 from sortroom.functions.text import is_blank
 from sortroom.operators import catalog, mailbox, merging, scoring, threads
 from sortroom.operators.classifier import TextClassifier
@@ -23,7 +24,7 @@ from sortroom.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 THREADS_PER_BATCH = 500_000
-# Every batch scans the store and the mailbox, so a huge backlog gets larger batches, not more.
+# Every batch adds a change set to the tables, so a huge backlog gets larger batches, not more.
 MAX_BATCHES = 32
 
 
@@ -84,7 +85,7 @@ def drain_backlog(
     for batch_no in range(1, n_batches + 1):
         step = run.step(str(batch_no))
         if not workspace.backlog_ledger.is_written_by(step):
-            batch = backlog.where(F.col("batch_no") == batch_no)
+            batch = backlog.where((F.col("batch_no") == batch_no) & F.isnotnull("fetch_id"))
             counts = _drain_batch(workspace, batch, model, overrides, step).counters
             entry = (run.id, batch_no, counts["fetched"], counts["labeled"])
             ledger_row = local_table(workspace.spark, [entry], schemas.BACKLOG_LEDGER)
@@ -95,19 +96,19 @@ def drain_backlog(
 def _write_backlog(
     workspace: Workspace, fetches: DataFrame, threads_per_batch: int, run: Run
 ) -> DataFrame:
-    """Every backlog thread with its latest content. Those that have some get a `batch_no`."""
-    waiting = mailbox.threads_without_user_labels(
+    """Every backlog thread with its `batch_no` and its latest content, if it has any.
+
+    Batches are ranges of keys, so each one reads only its own part of the other tables.
+    """
+    unlabeled = mailbox.threads_without_user_labels(
         workspace.mailbox.read(), workspace.label_catalog.read()
     )
-    n_batches = min(max(math.ceil(waiting.count() / threads_per_batch), 1), MAX_BATCHES)
-    batch_no = F.pmod(F.xxhash64("thread_id"), F.lit(n_batches)) + 1
+    waiting = number_rows(unlabeled.select("thread_id"), ["thread_id"], "place")
+    batch_size = max(threads_per_batch, math.ceil(waiting.count() / MAX_BATCHES))
+    batched = waiting.select("thread_id", F.ceil(F.col("place") / batch_size).alias("batch_no"))
     with parsed_fetches(workspace, fetches, run) as parsed:
-        backlog = (
-            waiting.join(threads.latest_threads(parsed), "thread_id", "left")
-            .withColumn("batch_no", F.when(F.col("fetch_id").isNotNull(), batch_no))
-            .sortWithinPartitions("batch_no")
-        )
-        return workspace.backlog.replace(backlog, run)
+        backlog = batched.join(threads.latest_threads(parsed), "thread_id", "left")
+        return workspace.backlog.replace(backlog.sortWithinPartitions("thread_id"), run)
 
 
 def _drain_batch(
@@ -117,7 +118,8 @@ def _drain_batch(
     overrides: SenderOverrides,
     run: Run,
 ) -> JobReport:
-    merged = merging.upserted_rows(workspace.emails.read(), batch, run)
+    stored = workspace.emails.read().where(may_have_key(batch, "thread_id"))
+    merged = merging.upserted_rows(stored, batch, run)
     scored = scoring.rescore(merged, model, overrides, run, include_manual=True)
     written = workspace.emails.upsert(scored, run)
     label_threads(workspace, written, run)
@@ -126,9 +128,9 @@ def _drain_batch(
 
 
 def _backlog_outcomes(backlog: DataFrame, emails: DataFrame, run: Run) -> DataFrame:
-    was_tried = F.col("batch_no").isNotNull()
+    was_tried = F.col("was_tried")
     return (
-        backlog.select("thread_id", "batch_no")
+        backlog.select("thread_id", F.isnotnull("fetch_id").alias("was_tried"))
         .join(emails, "thread_id", "left")
         .select(
             "thread_id",

@@ -1,9 +1,9 @@
 """Services that keep small summaries of a stream current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.common.scaling import may_have_key
 from sortroom.operators import fetch_counters, rule_mining, threads
 from sortroom.run import Run
 from sortroom.streaming.cycles import Schedule, start_cycles
@@ -47,8 +47,7 @@ def start_sync_counters(
     """
 
     def cycle(batch: DataFrame, run: Run) -> None:
-        lowest, highest = batch.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-        counted = workspace.fetch_ledger.read().where(F.col("fetch_id").between(lowest, highest))
+        counted = workspace.fetch_ledger.read().where(may_have_key(batch, "fetch_id"))
         outcomes = fetch_counters.fetch_outcomes(threads.parse_fetches(batch, run))
         fresh = workspace.fetch_ledger.upsert(outcomes.join(counted, "fetch_id", "left_anti"), run)
         so_far, emails = workspace.sync_counters.read(), workspace.emails.read()

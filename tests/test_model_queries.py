@@ -5,10 +5,20 @@ from statistics import mean
 
 import pytest
 
-from sortroom.queries import features_sql, mailbox_sql, model, rules_sql, store_sql
+from sortroom.queries import features_sql, mailbox_sql, model, rules_sql, store_sql, teacher_sql
 from sortroom.queries.trial import HOLDOUT_START
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, load, rows_of, run_sql
+from tests.helpers import (
+    TOPICS,
+    assert_same_rows,
+    by_key,
+    email,
+    load,
+    rows_of,
+    run_sql,
+    seed,
+    topical_emails,
+)
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +164,52 @@ def test_agreement_of_rules_and_model(spark, data_dir, emails, predictions, dist
         expected[key] = (rule.get("match_on") == "sender", predicted["by_rule"], *categories, agree)
     agreement = model.rules_model_agreement(spark, data_dir)
     assert by_key(agreement, *agreement.columns) == expected
+
+
+def test_spot_check_covers_all_mail_of_its_senders(spark, data_dir, sql):
+    totals = Counter()
+    for row in rows_of(model.sender_spot_check(spark, data_dir)):
+        totals[row["needle"]] += row["n_emails"]
+    assert totals == Counter(by_key(sql(store_sql.SENDER_MATCHES), "needle", "n_matches"))
+
+
+@pytest.mark.parametrize("query", [model.forest_train, model.classifier_holdout])
+def test_too_few_labels_give_no_rows(spark, tmp_path, query):
+    seed(tmp_path, emails=topical_emails()[:4], stop_words=[])
+    assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_a_loaded_model_scores_every_email_identically(spark, small_data_dir):
+    n_classes = len(run_sql(small_data_dir, features_sql.CLASS_WEIGHTS))
+    compared = model.model_roundtrip(spark, small_data_dir)
+    assert by_key(compared, "thread_id", "n_classes", "identical") == {
+        row["thread_id"]: (n_classes, True) for row in load(small_data_dir, "emails")
+    }
+
+
+def test_learning_trains_on_the_taught_labels_and_leaves_none_open(spark, small_data_dir, resolve):
+    answers = run_sql(small_data_dir, teacher_sql.TAUGHT_EMAILS).to_pylist()
+    taught = by_key(answers, "thread_id", "ai_category")
+    final = by_key(model.teach_train_predict(spark, small_data_dir), "thread_id")
+    stored = by_key(load(small_data_dir, "emails"), "thread_id")
+    assert set(final) == set(stored)
+    allowed = {resolve("", row["trained_as"], 0)[1] for row in final.values()} - {None}
+    for key, row in final.items():
+        labels = {
+            "manual": stored[key]["manual_category"],
+            "teacher": taught.get(key),
+            "stored": stored[key]["ai_category"],
+        }
+        source = next((name for name, label in labels.items() if label is not None), "none")
+        assert (row["label_source"], row["trained_as"]) == (source, labels.get(source))
+        decision = resolve(stored[key]["sender"], row["final_category"], 0)[:2]
+        expected = ("manual", labels["manual"]) if source == "manual" else decision
+        assert (row["decided_by"], row["final_category"]) == expected
+        assert row["decided_by"] != "model" or row["final_category"] in allowed
+
+
+def test_self_training_starts_from_the_labels_and_then_uses_all_emails(spark, tmp_path):
+    manual = email("manual", manual_category="Bank", full_text=TOPICS["Bank"])
+    seed(tmp_path, emails=[*topical_emails(), manual, email("new", full_text=TOPICS["Trips"])])
+    history = sorted(model.self_training_rounds(spark, str(tmp_path)).collect())
+    assert history == [(1, 25, 25, 0, 1, False), (2, 26, 25, 0, 0, True)]

@@ -77,8 +77,8 @@ def test_a_small_batch_pushes_its_keys_into_the_scan(spark, data_dir, plan_of):
     batch = table(spark, "emails", [email("b"), email("a"), email(None), email("a")])
     found = read_emails(spark, data_dir).where(scaling.may_have_key(batch, "thread_id"))
     assert "PushedFilters: [In(thread_id, [a,b])]" in plan_of(found)
-    many = spark.range(scaling.MAX_PUSHED_KEYS + 1)
-    assert many.where(scaling.may_have_key(many, "id")).count() == many.count()
+    many = spark.range(1000, 3001, 2)
+    assert spark.range(5000).where(scaling.may_have_key(many, "id")).count() == 2001
 
 
 def test_a_small_upsert_leaves_the_stored_text_in_place(spark, data_dir, tmp_path, plan_of):
