@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
+from sortroom.common.mllib import Forest, ForestTrainer
 from sortroom.common.scaling import collect_bounded
 from sortroom.functions.expressions import constant, pinned
 from sortroom.operators.features import VOCABULARY_SIZE, TextFeatures
@@ -79,7 +79,7 @@ class TextClassifier:
 
     features: TextFeatures
     classes: list[TrainedClass]
-    forest: RandomForestClassificationModel
+    forest: Forest
 
     @classmethod
     def fit(
@@ -191,8 +191,8 @@ def _examples(
     )
 
 
-def _forest(settings: ForestSettings, n_emails: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
+def _forest(settings: ForestSettings, n_emails: int) -> ForestTrainer:
+    return ForestTrainer(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_emails or math.ceil(math.sqrt(n_emails) / 4),

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.mllib import term_counter
 from sortroom.common.scaling import collect_bounded, spread
 from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import bind, constant
@@ -119,7 +120,7 @@ class TextFeatures:
         vocabulary, idf = self.vocabulary or [""], Vectors.dense(self.idf or [1.0])
         return PipelineModel(
             [
-                CountVectorizerModel.from_vocabulary(vocabulary, "terms", "frequencies"),
+                term_counter(vocabulary, "terms", "frequencies"),
                 ElementwiseProduct(scalingVec=idf, inputCol="frequencies", outputCol="weighted"),
                 Normalizer(p=2.0, inputCol="weighted", outputCol="features"),
             ]

@@ -1,10 +1,10 @@
 """Saved classifiers: the forest in MLlib's format beside its vocabulary and classes."""
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from sortroom.common import filesystem
 from sortroom.common.frames import local_table
+from sortroom.common.mllib import Forest
 from sortroom.operators.classifier import CLASS_SCHEMA, TextClassifier, TrainedClass
 from sortroom.operators.features import TextFeatures
 from sortroom.run import Run
@@ -64,9 +64,10 @@ class ModelStore:
         lacking = [part for part in _PARTS if not filesystem.exists(self.spark, f"{folder}/{part}")]
         if lacking:
             raise ModelNotFoundError(f"The model in {folder} lacks {', '.join(lacking)}")
+        folder = filesystem.literal(folder)
         (saved,) = self.spark.read.schema(_DESCRIPTION).parquet(f"{folder}/description").collect()
         return TextClassifier(
             TextFeatures(saved.stop_words, saved.vocabulary, saved.idf),
             [TrainedClass(*each) for each in saved.classes],
-            RandomForestClassificationModel.load(f"{folder}/forest"),
+            Forest.load(f"{folder}/forest"),
         )

@@ -4,6 +4,7 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from sortroom.operators import scoring
@@ -62,6 +63,14 @@ def test_a_saved_model_equals_one_fitted_on_the_same_rows_split_differently(spar
     assert [(row["n_classes"], row["identical"]) for row in compared] == [(3, True)] * 4
 
 
+def test_plain_mllib_reads_the_saved_forest(topic_models):
+    (version,) = topic_models.versions.current()
+    plain = RandomForestClassificationModel.load(f"{version.path}/forest")
+    ours = topic_models.load().forest
+    assert [tree.numNodes for tree in ours.trees] == [tree.numNodes for tree in plain.trees]
+    assert (ours.getFeatureSubsetStrategy(), ours.getImpurity()) == ("sqrt", "gini")
+
+
 def test_prediction_spares_manual_labels_and_is_idempotent(scoring_workspace, tmp_path):
     seed(
         tmp_path,
