@@ -32,7 +32,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has a split for every core and is returned as it is.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = _estimated_bytes(rows)
+    n_bytes = estimated_bytes(rows)
     n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
     if n_tasks < 2 or n_bytes >= n_cores * _FULL_SPLIT_BYTES:
         return rows
@@ -41,7 +41,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table with narrow rows has few enough of them to go to every executor."""
-    return _estimated_bytes(rows) <= SURELY_SMALL_BYTES or rows.count() <= MAX_BROADCAST_ROWS
+    return estimated_bytes(rows) <= SURELY_SMALL_BYTES or rows.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -94,6 +94,6 @@ def attach_per_key(
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
