@@ -1,15 +1,24 @@
 """Ready-made reports: each runs one operator over the whole `documents` table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.llm import (
     decontamination,
     line_dedup,
+    near_dedup,
+    packing,
     quality_rules,
     secret_scan,
+    tokens,
 )
 from sortroom.llm.documents import read_corpus_table
+from sortroom.llm.minhash import Similarity
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,6 +60,17 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of copies at a similarity of 85%, named by its lowest id."""
+    groups = near_dedup.group_near_duplicates(_documents(spark, sf_dir), Similarity(percent=85))
+    return groups.select(
+        "doc_id",
+        "n_shingles",
+        F.col("keeper.doc_id").alias("component_id"),
+        F.col("keeper.doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text measures, and whether the quality rules keep it."""
     return quality_rules.judge_documents(_documents(spark, sf_dir)).select(
@@ -67,6 +87,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `packing_plan` of all documents."""
+    return packing_plan(_documents(spark, sf_dir))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its token ids.
+
+    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokens.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, by_word=True)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without its source's boilerplate lines, and how many went."""
     return line_dedup.mark_boilerplate(_documents(spark, sf_dir)).select(
