@@ -87,13 +87,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def one_list(values: pa.Array | np.ndarray) -> pa.Array:
     """A column with one row, which lists the values."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from sortroom.llm import (
     decontamination,
+    language_id,
     line_dedup,
     near_dedup,
     packing,
+    perplexity,
+    pitman_yor,
+    quality_classifier,
     quality_rules,
     secret_scan,
+    substring_dedup,
     tokens,
 )
-from sortroom.llm.documents import read_corpus_table
+from sortroom.llm.documents import in_fold, read_corpus_table
 from sortroom.llm.minhash import Similarity
+from sortroom.llm.staging import Staging
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+MIN_QUALITY_SCORE = 0.3
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,6 +109,40 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned with a fifth of the documents held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(5, 0)
+    references = language_id.fit_references(docs.where(~held_out))
+    return language_id.identify_languages(docs, references).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good, learned with a fifth of the labels held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(5, 0)
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    weights = quality_classifier.fit_classifier(docs, labels.where(~held_out))
+    return quality_classifier.score_quality(docs, weights).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document recurs elsewhere, and a digest of what is unique to it."""
+    cut = substring_dedup.remove_repeats(_documents(spark, sf_dir), keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without its source's boilerplate lines, and how many went."""
     return line_dedup.mark_boilerplate(_documents(spark, sf_dir)).select(
@@ -112,6 +153,24 @@ def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each text is under a model of the corpus, with a seventh of it held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(7, 2)
+    with Staging(spark) as staging:
+        model = pitman_yor.fit_model(docs.where(~held_out), staging)
+        scores = perplexity.score_texts(docs, model)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents")
 
