@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHED_BYTES = 64 << 20
 
 _WORD_BYTES = batches.bytes_except(WHITE_SPACE.encode())
+# Letters of Latin-1, all of which stay letters in lower case, then any punctuation.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _BATCH_BYTES = 8 << 20
 _BYTES_PER_CALL = 32 << 10
 _TASK_BYTES = 128 << 20
@@ -36,8 +39,8 @@ def cut_into_pieces(
     Every row is tokenized, repeated or not, and whatever its id.
 
     `tokenizer_file` is a `tokenizers` JSON file; executors get its content, not its path. Set
-    `by_word` if that tokenizer drops white space and splits at it. Each task then encodes a word
-    only once, which gives the same ids several times faster.
+    `by_word` if that tokenizer is uncased, drops white space, and splits at it and between letters
+    and punctuation. Each task then encodes a word only once: the same ids, several times faster.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -81,8 +84,10 @@ class _Encoder:
 
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, sequence, text_starts = batches.split_words(texts, _WORD_BYTES)
-        ids, word_starts = batches.text_bytes(self._cached_ids(words).take(sequence))
-        return batches.binary_array(ids, word_starts[text_starts])
+        parts = _stems_and_endings(words).dictionary_encode()
+        part_ids = self._cached_ids(parts.dictionary).take(parts.indices)
+        word_ids = _joined(part_ids, np.arange(0, len(parts) + 1, 2))
+        return _joined(word_ids.take(sequence), text_starts)
 
     def _cached_ids(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > MAX_CACHED_BYTES:
@@ -99,6 +104,23 @@ class _Encoder:
         return self._word_ids.take(slots)
 
 
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two values per word: its lower-cased letters and its punctuation, or itself and nothing."""
+    words = words.cast(pa.string())
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)
+    letters, starts = batches.text_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(starts, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    return batches.binary_array(letters, cuts)
+
+
+def _joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The binary values between each two offsets, as one."""
+    data, starts = batches.text_bytes(values)
+    return batches.binary_array(data, starts[offsets])
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:
     data, offsets = batches.text_bytes(encoded)
     offsets = offsets // ID_TYPE.itemsize
