@@ -45,7 +45,7 @@ def odd_rows():
         (7, prose(7, 80), "b", None),
         (7, prose(8, 80), "b", "en"),
         (8, prose(9, 60_000, 15), "a", "en"),
-        (-9, "ÀB 𝒳y z İ ΑΣ \x00 é 12", "a", "fr"),
+        (-9, "ÀB 𝒳y\u00a0z İ ΑΣ \x00 e\u0301 12", "a", "fr"),
         (None, None, None, None),
     ]
 

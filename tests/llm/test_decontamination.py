@@ -83,7 +83,7 @@ def test_odd_rows_and_items(spark):
         (9, " ".join(long_text[-10:])),
         (11, " ".join([*long_text[:9], "differs"])),
         (None, " ".join(prose(6, 100).split()[:3])),
-        (12, "Àb 𝒳Y"),
+        (12, "Àb 𝒳Y\u00a0Z"),
         (13, "àb"),
         (14, " ".join([prose(7, 80).split()[-1], prose(8, 80).split()[0]])),
         (15, None),

@@ -47,7 +47,7 @@ def test_measures_at_their_limits(spark):
         *(f"{prose(2, 15)} {prose(3, n_others)} {prose(2, 15)}" for n_others in (29, 30)),
         "a a a a",
         "a b c A b c",
-        "x\n\n \n \nx\r\nx\nx \n<#>| 𝒳",
+        "x\n\n \n \nx\r\nx\nx \n<#>|\u00a0𝒳",
         "again and " * 50_000,
     ]
     rows = [(n, text, f"host{n}") for n, text in enumerate(texts)]

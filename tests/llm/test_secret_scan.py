@@ -45,7 +45,7 @@ def test_spans_at_the_length_limits_and_beyond_the_basic_plane(spark):
         f"{HEX_KEY} {HEX_KEY[:15]} {ACCESS_KEY[:17]} {ACCESS_KEY[:18]}",
         'api_key":"abcdefghijk apikey: abcdefghijkl',
         "token=secret = abcdefghijklmnop",
-        "toKen=abcdefghijklmnop".replace("K", "K"),
+        "toKen=abcdefghijklmnop".replace("K", "\u212a"),
         f"é {HEX_KEY}" * 20_000,
     ]
     rows = sorted(find_secrets(documents(spark, enumerate(texts))).collect())
