@@ -30,7 +30,7 @@ def wall_clock(date_text: Column | str) -> Column:
 def _timestamp(fields: Column) -> Column:
     day, month, year, hour, minute, second = (F.get(fields, index) for index in range(6))
     return F.try_make_timestamp_ntz(
-        _full_year(year.try_cast("int")),
+        _full_year(year),
         F.array_position(constant(MONTHS, "array<string>"), month).cast("int"),
         day.try_cast("int"),
         hour.try_cast("int"),
@@ -39,9 +39,10 @@ def _timestamp(fields: Column) -> Column:
     )
 
 
-def _full_year(year: Column) -> Column:
-    century = F.when(year < FIRST_TWO_DIGIT_YEAR_OF_1900S, 2000).when(year < 100, 1900).otherwise(0)
-    return year + century
+def _full_year(digits: Column) -> Column:
+    year = digits.try_cast("int")
+    century = F.when(year < FIRST_TWO_DIGIT_YEAR_OF_1900S, 2000).otherwise(1900)
+    return F.when(F.length(digits) == 2, year + century).when(year > 0, year)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -1,10 +1,12 @@
 """Strict JSON parsing.
 
-Spark's JSON readers stop after the first value and ignore what follows it. Both functions
-here put the text in an envelope with a closing field, which the reader only reaches if the
-text is exactly one value.
+Spark's JSON readers stop after the first value and ignore what follows it. So the text is
+put in an envelope with a closing field, which the reader only reaches if the text is exactly one
+value. That field has a random name, so no text can close the envelope from inside.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
@@ -14,6 +16,7 @@ from sortroom.functions.expressions import bind
 # By default the reader refuses strings of over 20 million characters, and bodies can be longer.
 ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
+_CLOSED = f"closed_{uuid.uuid4().hex}"
 _STRICT = {
     **ANY_STRING_LENGTH,
     "allowSingleQuotes": "false",
@@ -23,7 +26,7 @@ _STRICT = {
 
 
 def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit('{"items":['), text, F.lit(f'],"{_CLOSED}":true}}'))
 
 
 def whole_json_object(text: Column, schema: StructType) -> Column:
@@ -31,38 +34,12 @@ def whole_json_object(text: Column, schema: StructType) -> Column:
     envelope_schema = (
         StructType()
         .add("items", ArrayType(schema))
-        .add("closed", BooleanType())
+        .add(_CLOSED, BooleanType())
         .add("corrupt", StringType())
     )
 
     def only_item(parsed: Column) -> Column:
-        is_whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
+        is_whole = parsed[_CLOSED] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
         return F.when(is_whole, F.get(parsed["items"], 0))
 
     return bind(F.from_json(_envelope(text), envelope_schema, _STRICT), only_item)
-
-
-def whole_json_value(text: Column) -> Column:
-    """The text as a variant, or null unless it is one complete JSON value of any kind."""
-
-    def only_item(parsed: Column) -> Column:
-        is_closed = F.try_variant_get(parsed, "$.closed", "boolean")
-        is_single = F.try_variant_get(parsed, "$.items[1]", "variant").isNull()
-        return F.when(is_closed & is_single, F.try_variant_get(parsed, "$.items[0]", "variant"))
-
-    return bind(F.try_parse_json(_envelope(text)), only_item)
-
-
-def string_field(value: Column, name: str) -> Column:
-    """A field of a variant object if it is a JSON string, else null."""
-    return _typed_field(value, name, r"\ASTRING", "string")
-
-
-def number_field(value: Column, name: str) -> Column:
-    """A field of a variant object if it is a JSON number, else null."""
-    return _typed_field(value, name, r"\A(BIGINT|DECIMAL|DOUBLE)", "double")
-
-
-def _typed_field(value: Column, name: str, variant_types: str, data_type: str) -> Column:
-    field = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field).rlike(variant_types), field.try_cast(data_type))

@@ -9,13 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sortroom.functions.expressions import bind
+from sortroom.functions.expressions import constant
 from sortroom.functions.json_text import ANY_STRING_LENGTH
 from sortroom.schemas import MIME_PARTS
 
 PLAIN = "text/plain"
 HTML = "text/html"
 
+# Together these exceed the 1,000 levels of nesting that the JSON reader accepts.
+_STRIDES = [2**power for power in range(10)]
+
 
 def text_parts(payload: Column) -> Column:
     """The plain and HTML parts that hold data, in order. Text parts hide their children."""
@@ -27,7 +30,8 @@ def text_parts(payload: Column) -> Column:
 
     def open_container(part: Column) -> Column:
         is_leaf = part["parts"].isNull() | part["mimeType"].isin(PLAIN, HTML)
-        return F.when(is_leaf, F.array(part)).otherwise(_children(part))
+        leaf = F.array(part.withField("parts", _no_children()))
+        return F.when(is_leaf, leaf).otherwise(_children(part))
 
     leaves = _walk(F.coalesce(payload["parts"], F.array(own_part)), open_container)
     return F.filter(
@@ -46,16 +50,18 @@ def all_parts(payload: Column) -> Column:
 
 
 def _walk(nodes: Column, replace: Callable[[Column], Column]) -> Column:
-    def descend(top: Column) -> Column:
-        # Each deeper level opens a JSON array, so their number bounds the depth.
-        max_levels = F.regexp_count(F.concat_ws("", top["parts"]), F.lit(r"\["))
-        return F.aggregate(
-            F.array_repeat(F.lit(0), max_levels),
-            top,
-            lambda level, _: F.flatten(F.transform(level, replace)),
+    """Descend in strides of 1, 2, 4, ... levels, skipping the strides that nothing is left for."""
+
+    def descend(level: Column, stride: Column) -> Column:
+        deeper = F.aggregate(
+            F.array_repeat(F.lit(0), stride),
+            level,
+            lambda above, _: F.flatten(F.transform(above, replace)),
         )
+        has_children = F.exists(level, lambda node: node["parts"].isNotNull())
+        return F.when(has_children, deeper).otherwise(level)
 
-    return bind(nodes, descend)
+    return F.aggregate(constant(_STRIDES, "array<int>"), nodes, descend)
 
 
 def _children(part: Column) -> Column:

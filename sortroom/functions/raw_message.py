@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 _END_OF_HEADERS = r"\n(?![!-9;-~]*:|[ \t])"
 _ENCODED_WORD = r"=\?[^?\s]*\?[bBqQ]\?[^\r\n]*?\?="
 _ADJACENT_ENCODED_WORDS = rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*"
+_FOLD = r"\r?\n\s*"
 _BODIES = StructType().add("text_body", StringType()).add("html_body", StringType())
 
 
@@ -45,7 +46,10 @@ def first_header(block: Column | str, name: str) -> Column:
 
 
 def decode_encoded_words(value: Column | str) -> Column:
-    """A header value with its RFC 2047 words decoded, or as it is if any of them is faulty."""
+    """A header value with its RFC 2047 words decoded, or as it is if any of them is faulty.
+
+    Decoding also unfolds the value: a break within plain text becomes a space, and others vanish.
+    """
 
     def decode(values: pa.Array) -> pa.Array:
         return pa.array([each and _decode_value(each) for each in values.to_pylist()], pa.string())
@@ -54,16 +58,19 @@ def decode_encoded_words(value: Column | str) -> Column:
 
 
 def _decode_value(value: str) -> str:
-    if "=?" not in value or not value.isascii():
+    pieces = re.split(f"({_ADJACENT_ENCODED_WORDS})", value)
+    if len(pieces) == 1 or not value.isascii():
         return value
     try:
-        return re.sub(_ADJACENT_ENCODED_WORDS, _decode_adjacent_words, value)
+        pieces[1::2] = map(_decode_adjacent_words, pieces[1::2])
     except (LookupError, TypeError, ValueError, email.errors.MessageError):
         return value
+    pieces[::2] = (" ".join(filter(None, re.split(_FOLD, plain))) for plain in pieces[::2])
+    return "".join(pieces)
 
 
-def _decode_adjacent_words(match: re.Match) -> str:
-    words = [email.header.decode_header(word)[0] for word in re.findall(_ENCODED_WORD, match[0])]
+def _decode_adjacent_words(encoded: str) -> str:
+    words = [email.header.decode_header(word)[0] for word in re.findall(_ENCODED_WORD, encoded)]
     # Senders split multi-byte characters between words, so bytes are joined before decoding.
     text = "".join(
         b"".join(content for content, _ in group).decode(charset, "ignore")

@@ -7,30 +7,11 @@ from pyspark.sql import functions as F
 
 from sortroom.common.ranking import latest_per_key
 from sortroom.common.scaling import spread
-from sortroom.functions.expressions import bind, pinned, pinned_fields
-from sortroom.functions.json_text import number_field, string_field, whole_json_value
-from sortroom.functions.text import replace_each
+from sortroom.functions.expressions import pinned
+from sortroom.functions.reply_text import reply_results
 
 ACCEPTED = "accepted"
 
-# Where a reply's JSON is looked for: in its first code fence, then between outer brackets.
-CODE_FENCE = r"(?s)```(?i:json)?(.*?)```"
-BRACKETED_SPAN = r"(?s)(\{.*\}|\[.*\])"
-# Leftovers of broken fences, deleted from the span as a last resort.
-FENCE_LEFTOVERS = {"json": "", "`": ""}
-
-
-def reply_results(reply: Column | str) -> Column:
-    """The `results` array in a reply, as variants, or null if the reply is unusable."""
-    from_span = bind(
-        F.regexp_extract(reply, BRACKETED_SPAN, 1),
-        lambda span: F.coalesce(
-            whole_json_value(span), whole_json_value(replace_each(span, FENCE_LEFTOVERS))
-        ),
-    )
-    answer = F.coalesce(whole_json_value(F.regexp_extract(reply, CODE_FENCE, 1)), from_span)
-    return F.try_variant_get(answer, "$.results", "array<variant>")
-
 
 def is_answered() -> Column:
     """Whether a logged call succeeded and its reply is usable."""
@@ -58,12 +39,12 @@ def judge_replies(calls: DataFrame, categories: Sequence[str]) -> DataFrame:
         .when(fails(F.col("confidence").between(0, 1)), "bad_confidence")
         .otherwise(ACCEPTED)
     )
-    raw_content = F.when(F.col("verdict") != ACCEPTED, F.coalesce(F.to_json("result"), "reply"))
+    raw_content = F.when(F.col("verdict") != ACCEPTED, F.coalesce("result_json", "reply"))
     return (
         _parse(calls)
         .withColumn("verdict", pinned(verdict))
         .withColumn("raw_content", raw_content)
-        .drop("asked_ids", "reply", "result")
+        .drop("asked_ids", "reply", "result_json")
     )
 
 
@@ -88,18 +69,11 @@ def rejected_answers(judged: DataFrame) -> DataFrame:
 
 
 def _parse(calls: DataFrame) -> DataFrame:
-    result = F.col("result")
-    fields = F.struct(
-        string_field(result, "threadId").alias("thread_id"),
-        string_field(result, "category").alias("category"),
-        number_field(result, "confidence").alias("confidence"),
-        string_field(result, "reason").alias("reason"),
-    )
     return (
         spread(calls.where(F.col("error_text").isNull()))
         .select("call_id", "asked_ids", "reply", pinned(reply_results("reply")).alias("results"))
         .select("*", F.posexplode_outer("results").alias("index", "result"))
         .where(F.col("index").isNotNull() | F.col("results").isNull())
-        .select("*", (F.col("index") + 1).alias("result_no"), pinned_fields(fields))
-        .drop("results", "index")
+        .select("*", (F.col("index") + 1).alias("result_no"), "result.*")
+        .drop("results", "index", "result")
     )

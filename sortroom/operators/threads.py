@@ -19,7 +19,7 @@ from sortroom.functions.markup import thread_text
 from sortroom.functions.part_tree import PLAIN, all_parts, text_parts
 from sortroom.functions.text import or_empty
 from sortroom.run import Run
-from sortroom.schemas import THREAD_DOCUMENT
+from sortroom.schemas import MESSAGES_AS_TEXT, THREAD_DOCUMENT
 
 # What stands in for a header that a message lacks.
 DEFAULT_SUBJECT = "No Subject"
@@ -69,9 +69,7 @@ def payload_bodies(fetches: DataFrame) -> DataFrame:
 
 def part_inventory(fetches: DataFrame) -> DataFrame:
     """One row per nested part of each fetch, at any depth."""
-    parts = _with_document(distinct_fetches(fetches)).select(
-        "fetch_id", F.inline(all_parts(F.col("payload")))
-    )
+    parts = _with_document(fetches).select("fetch_id", F.inline(all_parts(F.col("payload"))))
     return parts.select(
         "fetch_id",
         F.array_join(F.col("path").cast("array<string>"), ".").alias("part_path"),
@@ -80,7 +78,7 @@ def part_inventory(fetches: DataFrame) -> DataFrame:
         F.coalesce("mime_type", F.lit("unknown")).alias("mime_type"),
         F.coalesce("data_length", F.lit(0)).cast("long").alias("data_length"),
         "attachment_id",
-    )
+    ).distinct()
 
 
 def parse_fetches(fetches: DataFrame, run: Run) -> DataFrame:
@@ -186,7 +184,12 @@ def _first_message() -> Column:
             message["payload"].alias("payload"),
         )
 
-    return bind(whole_json_object(F.col("thread_json"), THREAD_DOCUMENT), fields)
+    # A fault in a later message does not count, so a document that fails is read again without them.
+    text = F.col("thread_json")
+    first = F.get(whole_json_object(text, MESSAGES_AS_TEXT)["messages"], 0)
+    shortened = F.concat(F.lit('{"messages":['), first, F.lit("]}"))
+    readings = (whole_json_object(each, THREAD_DOCUMENT) for each in (text, shortened))
+    return bind(F.coalesce(*readings), fields)
 
 
 @cache

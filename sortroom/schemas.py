@@ -69,6 +69,10 @@ TEACHER_CALLS = _struct(
     error_text=TEXT,
     reply=TEXT,
 )
+TEACHER_RESULTS = ArrayType(
+    _struct(thread_id=TEXT, category=TEXT, confidence=DoubleType(), reason=TEXT, result_json=TEXT)
+)
+CORRECTIONS = _struct(correction_id=LONG, thread_id=TEXT, category=TEXT)
 
 LABEL_CATALOG = _struct(label_id=TEXT, label_name=TEXT, label_type=TEXT)
 SENDER_OVERRIDES = _struct(priority=LONG, pattern=TEXT, category=TEXT, reserved=BooleanType())
@@ -122,6 +126,8 @@ TRAINING_HISTORY = _struct(
 BACKLOG = _struct(thread_id=TEXT, fetch_id=LONG, batch_no=LONG)
 BACKLOG_LEDGER = _struct(run_id=TEXT, batch_no=LONG, n_fetched=LONG, n_labeled=LONG)
 SENDER_RULES = _struct(category=TEXT, sender=TEXT, place=IntegerType(), n_emails=LONG, n_total=LONG)
+SENDER_COUNTS = _struct(sender=TEXT, category=TEXT, n_emails=LONG)
+PURE_SENDERS = _struct(sender=TEXT, category=TEXT, n_emails=LONG, n_total=LONG)
 FETCH_LEDGER = _struct(
     fetch_id=LONG,
     thread_id=TEXT,
@@ -149,3 +155,4 @@ _PAYLOAD = _struct(
     parts=MIME_PARTS,
 )
 THREAD_DOCUMENT = _struct(messages=ArrayType(_struct(snippet=TEXT, payload=_PAYLOAD)))
+MESSAGES_AS_TEXT = _struct(messages=ArrayType(TEXT))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
 from sortroom.functions import dates, encoding, markup, raw_message, substrings, terms, text
-from sortroom.functions.json_text import whole_json_object, whole_json_value
+from sortroom.functions.json_text import whole_json_object
+from sortroom.functions.reply_text import results_in
 from sortroom.schemas import THREAD_DOCUMENT
 from tests import brute_force
 
@@ -57,6 +58,8 @@ def test_wall_clock_drops_the_zone(check):
         "7 Jun 69 17:52:48 GMT": datetime(1969, 6, 7, 17, 52, 48),
         "29 Feb 68 0:05": datetime(2068, 2, 29, 0, 5),
         "29 Sep 2024 02:30:00": datetime(2024, 9, 29, 2, 30),
+        "9 Jan 0001 00:00": datetime(1, 1, 9),
+        "1 Jan 0099 00:00": datetime(99, 1, 1),
     }
     unreadable = [
         None,
@@ -66,6 +69,7 @@ def test_wall_clock_drops_the_zone(check):
         "30 Feb 2024 10:00",
         "2 Foo 2024 10:00",
         "2 Jan 202 10:00",
+        "2 Jan 0000 10:00",
         "2 Jan 2024 24:00",
         "2 Jan 2024 10:60",
         "2 Jan 2024 23:59:60",
@@ -120,10 +124,10 @@ def test_json_counts_only_if_it_is_whole_and_strict(check):
     broken = [None, "", "{", '{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', "{'a':1}"]
     broken += ['{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\n"}', '{"a":"\\x"}', "{},null"]
     objects, others = ["{}", ' {"a": [1, {"b": null}]}\n'], ["null", "3", '"a"', "[{}]"]
-    check(
-        lambda value: whole_json_value(value).isNotNull(),
-        dict.fromkeys(broken, False) | dict.fromkeys(objects + others, True),
-    )
+    broken.append('{}],"closed":true} junk')
+    for value in broken + objects + others:
+        is_usable = results_in(f'```{{"results": [], "value": {value}}}```') == []
+        assert is_usable == (value not in broken)
     check(
         lambda value: whole_json_object(value, THREAD_DOCUMENT).isNotNull(),
         dict.fromkeys(broken + others, False) | dict.fromkeys(objects, True),
@@ -152,7 +156,9 @@ def test_first_header_keeps_folding_and_ignores_the_body(check):
 def test_encoded_words_are_decoded_all_or_none(check):
     decoded = {
         "=?utf-8?b?w6l0w6k=?=": "été",
-        '"=?ISO-8859-1?Q?D=E9j=E0_vu?="\n <a@b.example>': '"Déjà vu"\n <a@b.example>',
+        '"=?ISO-8859-1?Q?D=E9j=E0_vu?="\n <a@b.example>': '"Déjà vu" <a@b.example>',
+        "a\r\n\t b\n =?utf-8?Q?c?= \n d": "a bc  d",
+        "no words\n =? here": "no words\n =? here",
         "=?utf-8?Q?a?=\r\n =?koi8-r?B?xMHewQ==?= b =?utf-8?q?c?=": "aдача b c",
         "=?utf-8?Q?=C3?= =?UTF-8?Q?=A9=FF?=": "é",
     }
