@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can read."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,39 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def files_below(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The folder that is or holds `path`, and the relative paths of the files at or below `path`.
+
+    Unlike Spark's own listing, this one includes names that start with `_` or `.`.
+    """
+    filesystem, target = _resolve(spark, path)
+    if not filesystem.exists(target):
+        raise FileNotFoundError(f"There is no file or folder at {path}")
+    top = filesystem.getFileStatus(target)
+    folder = (top.getPath() if top.isDirectory() else top.getPath().getParent()).toString()
+    files, pending = [], [top]
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending.extend(filesystem.listStatus(status.getPath()))
+        else:
+            files.append(status.getPath().toString().removeprefix(folder).lstrip("/"))
+    return folder, sorted(files)
+
+
+def starts_with(spark: SparkSession, path: str, prefix: str) -> bool:
+    """Whether the file's bytes start with this ASCII text."""
+    filesystem, target = _resolve(spark, path)
+    with closing(filesystem.open(target)) as stream:
+        return all(stream.read() == ord(sign) for sign in prefix)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of parts in the absolute path."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.makeQualified(target).depth()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host that Spark would use for it."""
     filesystem, target = _resolve(spark, path)

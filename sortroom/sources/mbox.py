@@ -13,19 +13,24 @@ from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.common import filesystem
 from sortroom.common.scaling import broadcast_if_small
 from sortroom.common.scratch import materialize, scratch_path, staged
+from sortroom.common.task_files import SharedFolder
 from sortroom.functions.expressions import ship_with_tasks
-from sortroom.functions.text import replace_each
+from sortroom.sources.archive_files import (
+    SEPARATOR,
+    archive_name,
+    escaped,
+    list_archives,
+    readable_copies,
+)
 
 ship_with_tasks(__name__)
 
-SEPARATOR = "From "
 MBOX_OPTIONS = {"lineSep": f"\n{SEPARATOR}", "recursiveFileLookup": "true"}
 
 _SEPARATOR_LINE = b"From MAILER-DAEMON Thu Jan  1 00:00:00 1970\n"
@@ -36,24 +41,31 @@ _PIECE = pa.schema([("archive_name", pa.string()), ("first_id", pa.int64()), ("n
 def read_mbox(spark: SparkSession, path: str) -> DataFrame:
     """The messages of the mbox files at or below `path`, byte for byte.
 
-    Columns: `archive_name` (the file's name), `entry_id` (the message's position in its file,
-    from 1) and `raw_message`.
+    Columns: `archive_name` (the file's path below `path`), `entry_id` (the message's position in
+    its file, from 1) and `raw_message`.
     """
     return _entries(materialize(_in_reading_order(scan_records(spark, path))))
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """The stretches between separators in the files at or below `path`."""
-    return located(spark.read.options(**MBOX_OPTIONS).text(path))
+    """The stretches between separators in the files at or below `path`, whatever their names."""
 
+    def scan(folder: str, paths: list[str]) -> DataFrame:
+        reader = spark.read.options(**MBOX_OPTIONS)
+        return located(reader.text([filesystem.literal(each) for each in paths]), folder)
 
-def located(text_records: DataFrame) -> DataFrame:
+    folder, readable, others = list_archives(spark, path)
+    if not others:
+        return scan(folder, [path])
+    copies = readable_copies(spark, folder, others)
+    return scan(folder, [f"{folder}/{name}" for name in readable]).union(scan(copies, [copies]))
+
+
+def located(text_records: DataFrame, folder: str) -> DataFrame:
     """Records of a batch or streaming text source, with the file and the split they start in."""
-    # File names come percent-encoded, and `url_decode` would read a plus sign as a space.
-    file_name = F.url_decode(replace_each(F.col("_metadata.file_name"), {"+": "%2B"}))
     return text_records.select(
         F.col("_metadata.file_path").alias("file_path"),
-        file_name.alias("archive_name"),
+        archive_name(text_records.sparkSession, folder).alias("archive_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         "value",
     )
@@ -120,7 +132,7 @@ def write_mbox(entries: DataFrame, folder: str) -> int:
     """Write one mbox file per `archive_name`, in `entry_id` order, and return their number.
 
     Many tasks sort and write the pieces of a large archive. All that is left for one task is
-    to stream the finished pieces into the file.
+    to stream the finished pieces into the file. A name that Spark would not read is escaped.
     """
     spark = entries.sparkSession
     pieces = filesystem.OwnFolder(spark, scratch_path(spark, "mbox-pieces"))
@@ -143,41 +155,28 @@ def write_mbox(entries: DataFrame, folder: str) -> int:
         pieces.remove()
 
 
-def _open_folder(location: str) -> pyarrow.fs.FileSystem:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        store, path = pyarrow.fs.LocalFileSystem(), rest
-    else:
-        store, path = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-    store.create_dir(path)
-    return pyarrow.fs.SubTreeFileSystem(path, store)
-
-
 def _write_pieces(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(location)
+    folder = SharedFolder(location)
     entries = (entry for batch in batches for entry in batch.to_pylist())
-    for archive_name, run in itertools.groupby(entries, key=lambda entry: entry["archive_name"]):
+    for archive, run in itertools.groupby(entries, key=lambda entry: entry["archive_name"]):
         first, name = next(run), uuid.uuid4().hex
-        with folder.open_output_stream(name, buffer_size=_COPY_BUFFER_BYTES) as piece:
+        with folder.create(name) as piece:
             for entry in itertools.chain([first], run):
                 piece.write(_SEPARATOR_LINE + entry["raw_message"] + b"\n")
-        yield pa.record_batch([[archive_name], [first["entry_id"]], [name]], schema=_PIECE)
+        yield pa.record_batch([[archive], [first["entry_id"]], [name]], schema=_PIECE)
 
 
 def _join_pieces(
     source: str, target: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces, archives = _open_folder(source), _open_folder(target)
+    pieces, archives = SharedFolder(source), SharedFolder(target)
     for batch in batches:
         for archive in batch.to_pylist():
             name = archive["archive_name"]
-            if not name or "/" in name or name.startswith(("_", ".")):
-                raise ValueError(f"{name!r} is not the name of a file that Spark would read")
-            # A task can run twice, so only a finished file gets the archive's name.
-            unfinished = f".{uuid.uuid4().hex}"
-            with archives.open_output_stream(unfinished) as output:
+            if {"", ".", ".."} & set((name or "").split("/")):
+                raise ValueError(f"{name!r} is not a path below the folder")
+            with archives.create(escaped(name)) as output:
                 for piece_name in archive["pieces"]:
-                    with pieces.open_input_stream(piece_name) as piece:
+                    with pieces.open(piece_name) as piece:
                         shutil.copyfileobj(piece, output, _COPY_BUFFER_BYTES)
-            archives.move(unfinished, name)
         yield batch.select(["archive_name"])

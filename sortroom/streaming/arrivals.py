@@ -30,7 +30,8 @@ def arriving_archives(
     spark: SparkSession, folder: str, files_per_cycle: int | None = None
 ) -> DataFrame:
     """The records of arriving mbox files. A cycle always takes whole files."""
-    return mbox.located(_reader(spark, files_per_cycle).options(**mbox.MBOX_OPTIONS).text(folder))
+    reader = _reader(spark, files_per_cycle).options(**mbox.MBOX_OPTIONS)
+    return mbox.located(reader.text(folder), folder)
 
 
 def _reader(spark: SparkSession, files_per_cycle: int | None) -> DataStreamReader:

@@ -147,7 +147,7 @@ def fetch(fetch_id, thread_id, thread_json, fetched_at=STORED_AT):
 
 def archive(path, *messages):
     """Write an mbox file from pairs of Message-ID and body."""
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"From x\nMessage-ID: {key}\n\n{body}\n\n" for key, body in messages))
 
 
