@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sortroom.functions.expressions import is_one_of
+
 MAX_SETTINGS_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_PUSHED_KEYS = 500
+MAX_PUSHED_KEYS = 10_000
 N_SALTS = 1024
 
 # Inputs this small are broadcast without counting their rows first.
@@ -52,16 +54,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def may_have_key(rows: DataFrame, key: str) -> Column:
-    """A filter for other tables that keeps at least the rows whose `key` occurs in `rows`.
+def may_have_key(rows: DataFrame, key: str) -> tuple[Column, bool]:
+    """A filter for other tables that keeps the keys in `rows`, and whether it keeps only those.
 
-    It lists the keys of few rows and gives the range of many. Parquet skips the row groups that
-    cannot match, so a small batch does not read a whole table.
+    It lists few distinct keys and gives the range of many. Parquet skips the row groups and pages
+    that cannot match, so a small batch does not read a whole table. Keys are strings or integers.
     """
-    n_rows, lowest, highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
-    if n_rows > MAX_PUSHED_KEYS:
-        return F.col(key).between(lowest, highest)
-    return F.col(key).isin(sorted({row[key] for row in rows.select(key).dropna().collect()}))
+    distinct = rows.select(key).dropna().distinct()
+    keys = [value for (value,) in distinct.orderBy(key).take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) > MAX_PUSHED_KEYS:
+        return F.col(key).between(keys[0], rows.agg(F.max(key)).first()[0]), False
+    return is_one_of(key, keys), True
 
 
 def salt(row_id: str) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -36,6 +36,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_one_of(column: str, values: Sequence[str | int]) -> Column:
+    """Like `isin`, but in one call into the JVM instead of several for every value."""
+    literals = (
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
+        for value in values
+    )
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if values else F.lit(False)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,18 +1,19 @@
 """Keyed changes to the email store, each a function from the stored rows to the new ones.
 
 `stored` has the columns of `schemas.STORED_EMAILS` and may be the whole table or only the rows
-with the keys in question. No function here ever changes a manual category.
+with the keys in question. Only `store_corrections` ever changes a manual category.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.common.ranking import latest_per_key
-from sortroom.common.scaling import broadcast_if_small
+from sortroom.common.scaling import attach_per_key, broadcast_if_small
+from sortroom.functions.text import or_empty
 from sortroom.operators.selection import is_refetchable, is_thin
 from sortroom.operators.threads import full_text
 from sortroom.run import Run
-from sortroom.schemas import CONTENT_COLUMNS, STORED_EMAILS
+from sortroom.schemas import CONTENT_COLUMNS, CORRECTIONS, STORED_EMAILS
 
 
 def assign(
@@ -81,10 +82,8 @@ def upsert_threads(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame
     return _take_content(known.unionByName(new, allowMissingColumns=True), run)
 
 
-def upserted_rows(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
-    """Just the rows of `upsert_threads` that have the keys of `threads`."""
-    keys = broadcast_if_small(threads.select("thread_id"))
-    affected = stored.join(keys, "thread_id", "left_semi")
+def upserted_rows(affected: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
+    """Just the rows of `upsert_threads` that have the keys of `threads`, given the stored ones."""
     return _take_content(_incoming(threads).join(_marked(affected), "thread_id", "left"), run)
 
 
@@ -156,6 +155,45 @@ def store_answers(stored: DataFrame, answers: DataFrame, run: Run) -> DataFrame:
     return set_machine_label(joined, is_answered, F.col("answer"), run).drop("answer")
 
 
+def store_corrections(stored: DataFrame, corrections: DataFrame, run: Run) -> DataFrame:
+    """Make each key's latest correction its manual category; a null category removes the label.
+
+    Adds that `correction_id`, the `old_category`, and `action`: set, changed, cleared or unchanged.
+    """
+    latest = latest_per_key(corrections, ["thread_id"], F.col("correction_id"))
+    joined = stored.withColumn("old_category", F.col("manual_category")).join(
+        broadcast_if_small(latest), "thread_id", "left"
+    )
+    values = {"manual_category": F.col("category")}
+    corrected = assign(joined, F.isnotnull("correction_id"), values, {}, run)
+    action = (
+        F.when(~F.col("is_changed"), "unchanged")
+        .when(F.isnull("old_category"), "set")
+        .when(F.isnull("category"), "cleared")
+        .otherwise("changed")
+    )
+    return corrected.withColumn("action", action).drop("category")
+
+
+def rejected_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One quarantine row per correction that lacks its id or key, or whose key is not stored."""
+    content = F.to_json(F.struct(*CORRECTIONS.names))
+    lacks_key = F.isnull("correction_id") | F.isnull("thread_id")
+    known = stored.select("thread_id", F.lit(True).alias("is_stored"))
+    return (
+        attach_per_key(corrections, known, "thread_id", "correction_id")
+        .where(lacks_key | F.isnull("is_stored"))
+        .select(
+            F.lit("correction").alias("source"),
+            F.coalesce("correction_id", F.xxhash64(content)).alias("record_id"),
+            or_empty("thread_id").alias("origin"),
+            F.when(lacks_key, "no_key").otherwise("unknown_key").alias("reason"),
+            content.cast("binary").alias("raw_content"),
+        )
+        .distinct()
+    )
+
+
 def rebuild_thin_text(stored: DataFrame, bodies: DataFrame, run: Run) -> DataFrame:
     """The thin emails only, with their text rebuilt from `bodies` (one row per key) if possible.
 

@@ -50,8 +50,13 @@ def pure_senders(
 
 def top_senders(sender_counts: DataFrame, limit: int = SENDERS_PER_CATEGORY) -> DataFrame:
     """The most frequent pure senders of each category, each with its `place`."""
+    return rank_senders(pure_senders(sender_counts), limit)
+
+
+def rank_senders(pure: DataFrame, limit: int = SENDERS_PER_CATEGORY) -> DataFrame:
+    """Like `top_senders`, given the `pure_senders`."""
     order = [F.desc("n_emails"), "sender"]
-    return first_per_group(pure_senders(sender_counts), "category", order, limit).select(
+    return first_per_group(pure, "category", order, limit).select(
         "category", "sender", "place", "n_emails", "n_total"
     )
 

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.common.scaling import may_have_key
 from sortroom.common.scratch import materialize, staged
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.mailbox import in_unread_inbox
@@ -34,16 +33,14 @@ def parsed_archives(workspace: Workspace, records: DataFrame, run: Run) -> Itera
 
 
 def upserted_inbox(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
-    """The rows that upserting the unread inbox threads among `parsed` would write."""
-    is_relevant = may_have_key(parsed, "thread_id")
-    messages, stored = (t.read().where(is_relevant) for t in (workspace.mailbox, workspace.emails))
-    due = in_unread_inbox(threads.latest_threads(parsed), messages)
-    return merging.upserted_rows(stored, due, run).where("is_written")
+    """The emails of the unread inbox threads among `parsed`, as upserting those leaves them."""
+    due = in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.look_up(parsed))
+    return merging.upserted_rows(workspace.emails.look_up(parsed), due, run)
 
 
 def insert_new_messages(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
     """Add the archive messages whose keys are new, without rewriting the store, and return them."""
-    new = archives.new_messages(parsed, workspace.emails.read())
+    new = archives.new_messages(parsed, workspace.emails.look_up(parsed))
     return workspace.emails.upsert(merging.as_new_emails(new, run), run)
 
 
@@ -135,7 +132,8 @@ def refresh_store(
             insert_new_messages(workspace, parsed, importing)
     if not emails.is_written_by(backfilling):
         with parsed_fetches(workspace, fetches, run) as parsed:
-            emails.upsert(upserted_inbox(workspace, parsed, upserting), upserting)
+            upserted = upserted_inbox(workspace, parsed, upserting)
+            emails.upsert(upserted.where("is_written"), upserting)
             bodies = threads.latest_bodies(parsed)
             rebuilt = merging.rebuild_thin_text(emails.read(), bodies, backfilling)
             emails.upsert(rebuilt.where("is_written"), backfilling)

@@ -1,7 +1,6 @@
 """Jobs that take threads all the way from their documents to labels in the mailbox."""
 
 import logging
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from sortroom import schemas
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import number_rows
-from sortroom.common.scaling import may_have_key, spread
+from sortroom.common.scaling import spread
 from sortroom.functions.text import is_blank
 from sortroom.operators import catalog, mailbox, merging, scoring, threads
 from sortroom.operators.classifier import TextClassifier
@@ -24,8 +23,6 @@ from sortroom.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 THREADS_PER_BATCH = 500_000
-# Every batch adds a change set to the tables, so a huge backlog gets larger batches, not more.
-MAX_BATCHES = 32
 
 
 def rescore_if_trained(workspace: Workspace, emails: DataFrame, run: Run) -> DataFrame:
@@ -104,11 +101,11 @@ def _write_backlog(
         workspace.mailbox.read(), workspace.label_catalog.read()
     )
     waiting = number_rows(unlabeled.select("thread_id"), ["thread_id"], "place")
-    batch_size = max(threads_per_batch, math.ceil(waiting.count() / MAX_BATCHES))
-    batched = waiting.select("thread_id", F.ceil(F.col("place") / batch_size).alias("batch_no"))
+    batch_no = F.ceil(F.col("place") / threads_per_batch)
+    batched = waiting.select("thread_id", batch_no.alias("batch_no"))
     with parsed_fetches(workspace, fetches, run) as parsed:
         backlog = batched.join(threads.latest_threads(parsed), "thread_id", "left")
-        return workspace.backlog.replace(backlog.sortWithinPartitions("thread_id"), run)
+        return workspace.backlog.replace(backlog, run)
 
 
 def _drain_batch(
@@ -118,8 +115,7 @@ def _drain_batch(
     overrides: SenderOverrides,
     run: Run,
 ) -> JobReport:
-    stored = workspace.emails.read().where(may_have_key(batch, "thread_id"))
-    merged = merging.upserted_rows(stored, batch, run)
+    merged = merging.upserted_rows(workspace.emails.look_up(batch), batch, run)
     scored = scoring.rescore(merged, model, overrides, run, include_manual=True)
     written = workspace.emails.upsert(scored, run)
     label_threads(workspace, written, run)

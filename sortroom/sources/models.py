@@ -8,7 +8,7 @@ from sortroom.common.mllib import Forest
 from sortroom.operators.classifier import CLASS_SCHEMA, TextClassifier, TrainedClass
 from sortroom.operators.features import TextFeatures
 from sortroom.run import Run
-from sortroom.sources.versions import VersionedFolder
+from sortroom.sources.versions import WHOLE, VersionedFolder
 
 _DESCRIPTION = (
     "stop_words array<string>, vocabulary array<string>, idf array<double>, "
@@ -42,11 +42,12 @@ class ModelStore:
         features = model.features
         description = (features.stop_words, features.vocabulary, features.idf, model.classes)
 
-        def write(folder: str) -> None:
+        def write(folder: str) -> str:
             model.forest.save(f"{folder}/forest")
             local_table(self.spark, [description], _DESCRIPTION).write.parquet(
                 f"{folder}/description"
             )
+            return WHOLE
 
         self.versions.commit(write, run)
 

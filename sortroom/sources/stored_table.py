@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.common import filesystem
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import latest_per_key
-from sortroom.common.scaling import broadcast_if_small
+from sortroom.common.scaling import broadcast_if_small, may_have_key
 from sortroom.run import Run
-from sortroom.sources.versions import CHANGES, WHOLE, Version, VersionedFolder
+from sortroom.sources.versions import CHANGES, NO_CHANGES, WHOLE, Version, VersionedFolder
 
-MAX_CHANGE_SETS = 64
+MAX_CHANGE_SETS = 24
 
 _WRITE_OPTIONS = {
     # Lets a lookup of a few threads skip nearly all row groups.
     "parquet.bloom.filter.enabled#thread_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    # Rows are sorted, so short pages let a lookup skip most of the row groups that remain.
+    "parquet.page.row.count.limit": "2000",
     # A version has a marker of its own.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
@@ -35,6 +37,9 @@ class StoredTable:
     are only ever read. Both kinds of write return the rows as committed, with any columns
     beyond the schema, so a job reports from its own output instead of computing it twice.
     A write fails if another job has written the table since it was last read here.
+
+    Every file is sorted by `lookup_key`, by default the first key column. `compact` also gives
+    each file a range of its own, which jobs that rewrite the rows in place preserve.
     """
 
     def __init__(
@@ -45,29 +50,33 @@ class StoredTable:
         key: Sequence[str],
         seed_path: str | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
+        lookup_key: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.lookup_key = lookup_key or self.key[0]
         self.versions = VersionedFolder(spark, path)
         self._seed_path = seed_path
         self._max_change_sets = max_change_sets
         self._last_read: list[Version] | None = None
 
+    def exists(self) -> bool:
+        """Whether the table has been written or seeded, if only with no rows."""
+        return bool(self.versions.current()) or self._is_seeded()
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
-        current = self._last_read = self.versions.current()
-        whole = [version.path for version in current if version.kind == WHOLE]
-        change_sets = [version.path for version in current if version.kind == CHANGES]
-        base = self._scan(whole) if whole else self._seed()
-        if not change_sets:
-            return base
-        changes = self._scan(change_sets)
-        untouched = base.join(broadcast_if_small(changes.select(self.key)), self.key, "left_anti")
-        if len(change_sets) > 1:
-            dated = changes.withColumn("version", F.col("_metadata.file_path"))
-            changes = latest_per_key(dated, self.key, F.col("version")).drop("version")
-        return untouched.unionByName(changes).select(self.schema.names)
+        return self._read(F.lit(True))
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """The rows whose `lookup_key` occurs in the batch, reading as little else as possible."""
+        keys = batch.select(self.lookup_key)
+        nearby, is_exact = may_have_key(keys, self.lookup_key)
+        rows = self._read(nearby)
+        if is_exact:
+            return rows
+        return rows.join(broadcast_if_small(keys.distinct()), self.lookup_key, "left_semi")
 
     def replace(self, rows: DataFrame, run: Run) -> DataFrame:
         """Make `rows` the whole table."""
@@ -76,13 +85,15 @@ class StoredTable:
     def upsert(self, rows: DataFrame, run: Run) -> DataFrame:
         """Insert or replace the rows with these keys, without rewriting the others."""
         written = self._commit(rows, run, CHANGES)
-        if len(self.versions.current()) > self._max_change_sets:
-            self.compact(run)
+        change_sets = [version for version in self.versions.current() if version.kind == CHANGES]
+        if len(change_sets) > self._max_change_sets:
+            self._merge_latest(change_sets, run.step("merge"))
         return written
 
     def compact(self, run: Run) -> DataFrame:
-        """Fold the change sets into one whole version, which is cheaper to read."""
-        return self.replace(self.read(), run.step("compact"))
+        """Fold the change sets into one whole version, clustered by `lookup_key`."""
+        clustered = self.read().repartitionByRange(self.lookup_key, *self.key)
+        return self.replace(clustered, run.step("compact"))
 
     def is_written_by(self, run: Run) -> bool:
         """Whether this run has already committed its write."""
@@ -93,23 +104,59 @@ class StoredTable:
         version = self.versions.written_by(run)
         return self.spark.read.parquet(filesystem.literal(version.path)) if version else None
 
-    def _commit(self, rows: DataFrame, run: Run, kind: str) -> DataFrame:
+    def _read(self, condition: Column) -> DataFrame:
+        current = self._last_read = self.versions.current()
+        whole = [version.path for version in current if version.kind == WHOLE]
+        change_sets = [version.path for version in current if version.kind == CHANGES]
+        base = (self._scan(whole) if whole else self._seed()).where(condition)
+        if not change_sets:
+            return base
+        changed_keys = self._scan(change_sets).where(condition).select(self.key)
+        untouched = base.join(broadcast_if_small(changed_keys), self.key, "left_anti")
+        return untouched.unionByName(self._latest(change_sets, condition)).select(self.schema.names)
+
+    def _latest(self, change_sets: list[str], condition: Column) -> DataFrame:
+        changes = self._scan(change_sets).where(condition)
+        if len(change_sets) == 1:
+            return changes
+        dated = changes.withColumn("version", F.col("_metadata.file_path"))
+        return latest_per_key(dated, self.key, F.col("version")).drop("version")
+
+    def _merge_latest(self, change_sets: list[Version], run: Run) -> None:
+        """Merge the newest change sets, stopping at one that sums up more writes than they do.
+
+        So a row is rewritten only a logarithmic number of times, and the whole version never.
+        """
+        older, merged = change_sets[:-2], change_sets[-2:]
+        while older and older[-1].number - older[-1].first <= merged[-1].number - merged[0].first:
+            merged.insert(0, older.pop())
+        self._last_read = self.versions.current()
+        rows = self._latest([version.path for version in merged], F.lit(True))
+        self._commit(rows, run, CHANGES, merged[0].first)
+
+    def _commit(self, rows: DataFrame, run: Run, kind: str, first: int | None = None) -> DataFrame:
         types = dict(rows.dtypes)
         unfit = [f.name for f in self.schema if types.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"Missing or mistyped columns for {self.versions.path}: {unfit}")
         based_on, self._last_read = self._last_read, None
 
-        def write(folder: str) -> None:
-            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        def written(folder: str) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+        def write(folder: str) -> str:
+            rows.sortWithinPartitions(self.lookup_key).write.options(**_WRITE_OPTIONS).parquet(folder)
             if based_on is not None and based_on != self.versions.current():
                 raise ConcurrentWriteError(f"{self.versions.path} changed since it was read")
+            return NO_CHANGES if kind == CHANGES and written(folder).isEmpty() else kind
+
+        return written(self.versions.commit(write, run, first).path)
 
-        version = self.versions.commit(write, run, kind)
-        return self.spark.read.schema(rows.schema).parquet(filesystem.literal(version.path))
+    def _is_seeded(self) -> bool:
+        return bool(self._seed_path) and filesystem.exists(self.spark, self._seed_path)
 
     def _seed(self) -> DataFrame:
-        if self._seed_path and filesystem.exists(self.spark, self._seed_path):
+        if self._is_seeded():
             return self._scan([self._seed_path])
         return local_table(self.spark, [], self.schema)
 

@@ -15,6 +15,7 @@ from sortroom.run import Run
 
 WHOLE = "whole"
 CHANGES = "changes"
+NO_CHANGES = "nothing"
 
 _MARKER = "_COMMITTED"
 _FOLDERS = "v[0-9]*"
@@ -22,55 +23,98 @@ _FOLDERS = "v[0-9]*"
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: either the `WHOLE` content or `CHANGES` to the versions before it."""
+    """A finished write: the `WHOLE` content, `CHANGES` to the versions before it, or none.
+
+    It stands for the versions from number `first` up to its own.
+    """
 
     path: str
+    number: int
+    first: int
     kind: str
     run_id: str
 
 
 class VersionedFolder:
-    """The versions of one table or model."""
+    """The versions of one table or model.
+
+    The history is listed once. After that only newer folders are looked at, so a service's cycle
+    costs the same however long it has run.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._finished: dict[int, Version] = {}
+        self._by_run: dict[str, Version] = {}
+        self._unfinished: set[int] = set()
+        self._last_number = 0
 
     def committed(self) -> list[Version]:
         """All finished versions, oldest first."""
-        return self._marked("*")
+        self._catch_up()
+        return [self._finished[number] for number in sorted(self._finished)]
 
     def current(self) -> list[Version]:
-        """The latest whole version, if there is one, and the changes after it."""
-        versions = self.committed()
-        wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
-        return versions[max(wholes, default=0) :]
+        """The latest whole version, if there is one, and the changes after it, oldest first."""
+        self._catch_up()
+        versions, number = [], self._last_number
+        while number:
+            version = self._finished.get(number)
+            if version and version.kind != NO_CHANGES:
+                versions.append(version)
+                number = version.first
+            number -= 1
+        return versions[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders older than the latest whole version, unfinished ones included."""
-        current = self.current()
+        """The folders that a current version stands for, unfinished ones included."""
+        covered = [range(version.first, version.number) for version in self.current()]
         folders = filesystem.find(self.spark, self.path, _FOLDERS)
-        return [folder for folder in folders if current and folder < current[0].path]
+        return [each for each in folders if any(_number(each) in numbers for numbers in covered)]
 
     def written_by(self, run: Run) -> Version | None:
         """The version that this run finished, if any."""
-        return next(iter(self._marked(f"{{{WHOLE},{CHANGES}}}.{run.id}")), None)
+        self._catch_up()
+        return self._by_run.get(run.id)
+
+    def commit(self, write: Callable[[str], str], run: Run, first: int | None = None) -> Version:
+        """Have `write` fill a new version and name its kind, unless this run has finished one.
 
-    def commit(self, write: Callable[[str], None], run: Run, kind: str = WHOLE) -> Version:
-        """Have `write` fill a new version, unless this run has already finished one."""
+        Changes that sum up earlier ones give the number of the `first` of them.
+        """
         if finished := self.written_by(run):
             return finished
-        taken = filesystem.find(self.spark, self.path, _FOLDERS)
-        number = int(taken[-1].rpartition("/v")[2]) + 1 if taken else 1
-        folder = f"{self.path}/v{number:09d}"
-        write(folder)
+        folder = self._folder(self._last_number + 1)
+        kind = write(folder) + (f"-{first}" if first else "")
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}.{kind}.{run.id}")
-        return Version(folder, kind, run.id)
-
-    def _marked(self, pattern: str) -> list[Version]:
-        versions = []
-        for marker in filesystem.find(self.spark, self.path, f"{_FOLDERS}/{_MARKER}.{pattern}"):
-            folder, _, name = marker.rpartition("/")
-            _, kind, run_id = name.split(".", 2)
-            versions.append(Version(folder, kind, run_id))
-        return versions
+        return self.written_by(run)
+
+    def _catch_up(self) -> None:
+        if not filesystem.exists(self.spark, self._folder(self._last_number)):
+            numbers = set(map(_number, filesystem.find(self.spark, self.path, _FOLDERS)))
+            self._finished, self._by_run = {}, {}
+            self._unfinished, self._last_number = numbers, max(numbers, default=0)
+        while filesystem.exists(self.spark, self._folder(self._last_number + 1)):
+            self._last_number += 1
+            self._unfinished.add(self._last_number)
+        for number in sorted(self._unfinished):
+            for marker in filesystem.find(self.spark, self._folder(number), f"{_MARKER}.*"):
+                version = _marked_by(marker)
+                self._finished[number] = self._by_run[version.run_id] = version
+                self._unfinished.discard(number)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:09d}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2])
+
+
+def _marked_by(marker: str) -> Version:
+    folder, _, name = marker.rpartition("/")
+    _, described, run_id = name.split(".", 2)
+    kind, _, first = described.partition("-")
+    number = _number(folder)
+    return Version(folder, number, 1 if kind == WHOLE else int(first or number), kind, run_id)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.common.scaling import may_have_key
 from sortroom.operators import mailbox, triage
 from sortroom.operators.rule_matching import RuleList
 from sortroom.plans.ingest import parsed_fetches, upserted_inbox
@@ -22,13 +21,14 @@ def start_sync(
 ) -> StreamingQuery:
     """Store, score and label arriving unread inbox threads. They stay unread.
 
-    A cycle scores only the threads it stores, with whichever model was saved last.
+    A cycle scores only the threads that arrived, with whichever model was saved last. One whose
+    fetch is stored already, or is out of date, is scored and labeled by its stored content.
     """
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            changed = upserted_inbox(workspace, parsed, run)
-            written = workspace.emails.upsert(rescore_if_trained(workspace, changed, run), run)
+            due = upserted_inbox(workspace, parsed, run)
+            written = workspace.emails.upsert(rescore_if_trained(workspace, due, run), run)
         label_threads(workspace, written, run)
 
     return start_cycles(workspace, _SYNC, fetches, cycle, schedule)
@@ -56,9 +56,8 @@ def start_triage(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            is_relevant = may_have_key(parsed, "thread_id")
-            messages = workspace.mailbox.read().where(is_relevant)
-            done = workspace.triage_ledger.read().where(is_relevant)
+            messages = workspace.mailbox.look_up(parsed)
+            done = workspace.triage_ledger.look_up(parsed)
             fresh = triage.first_matches(parsed, rule_list).join(done, "thread_id", "left_anti")
             decisions = workspace.triage_ledger.upsert(triage.decide(fresh, messages), run)
         labels = create_missing_labels(workspace, decisions, run)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.common.scaling import may_have_key
 from sortroom.operators import fetch_counters, rule_mining, threads
 from sortroom.run import Run
 from sortroom.streaming.cycles import Schedule, start_cycles
@@ -19,21 +18,27 @@ def start_sender_rules(
     """After each cycle, publish the sender rules of all the emails seen so far.
 
     Spark's state store holds one count per sender and category, so old mail is never read
-    again. If an email `may_repeat` in the arriving files, the state holds every key as well.
+    again. A cycle judges only the senders whose counts moved, then ranks the kept table of pure
+    senders. If an email `may_repeat` in the arriving files, the state holds every key as well.
     """
     if may_repeat:
         needed = emails.select("thread_id", "sender", "ai_category", "manual_category")
         emails = needed.dropDuplicates(["thread_id"])
 
-    def cycle(all_counts: DataFrame, run: Run) -> None:
-        if workspace.sender_rules.is_written_by(run):
+    def cycle(moved_counts: DataFrame, run: Run) -> None:
+        if workspace.sender_counts.is_written_by(run):
             # Spark saves a micro-batch's state only if the batch is computed, in a replay too.
-            all_counts.write.format("noop").mode("append").save()
-        else:
-            workspace.sender_rules.replace(rule_mining.top_senders(all_counts), run)
+            moved_counts.write.format("noop").mode("append").save()
+        moved = workspace.sender_counts.upsert(moved_counts, run)
+        now_pure = rule_mining.pure_senders(workspace.sender_counts.look_up(moved))
+        # A sender that is pure no longer is overwritten by a row without a category.
+        were_pure = workspace.pure_senders.look_up(moved).dropna().select("sender")
+        workspace.pure_senders.upsert(now_pure.join(were_pure, "sender", "full"), run)
+        ranked = rule_mining.rank_senders(workspace.pure_senders.read().dropna())
+        workspace.sender_rules.replace(ranked, run)
 
     counts = rule_mining.count_senders(emails)
-    return start_cycles(workspace, "sender-rules", counts, cycle, schedule, "complete")
+    return start_cycles(workspace, "sender-rules", counts, cycle, schedule, "update")
 
 
 def start_sync_counters(
@@ -47,10 +52,10 @@ def start_sync_counters(
     """
 
     def cycle(batch: DataFrame, run: Run) -> None:
-        counted = workspace.fetch_ledger.read().where(may_have_key(batch, "fetch_id"))
+        counted = workspace.fetch_ledger.look_up(batch)
         outcomes = fetch_counters.fetch_outcomes(threads.parse_fetches(batch, run))
         fresh = workspace.fetch_ledger.upsert(outcomes.join(counted, "fetch_id", "left_anti"), run)
-        so_far, emails = workspace.sync_counters.read(), workspace.emails.read()
+        so_far, emails = workspace.sync_counters.read(), workspace.emails.look_up(fresh)
         workspace.sync_counters.replace(fetch_counters.add_up(so_far, fresh, emails), run)
 
     return start_cycles(workspace, "sync-counters", fetches, cycle, schedule)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sortroom.common.scaling import may_have_key
 from sortroom.functions.expressions import pinned
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.plans.ingest import insert_new_messages, parsed_archives, parsed_fetches
 from sortroom.run import Run
+from sortroom.sources import archive_files
+from sortroom.streaming.arrivals import arriving_archives
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
@@ -21,7 +22,7 @@ def start_thread_upserts(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            stored = workspace.emails.read().where(may_have_key(parsed, "thread_id"))
+            stored = workspace.emails.look_up(parsed)
             merged = merging.upserted_rows(stored, threads.latest_threads(parsed), run)
             workspace.emails.upsert(merged.where("is_written"), run)
 
@@ -40,7 +41,7 @@ def start_prediction_merges(
             F.col("prediction.category"),
             F.col("prediction.confidence"),
         )
-        stored = workspace.emails.read().where(may_have_key(batch, "thread_id"))
+        stored = workspace.emails.look_up(batch)
         predicted = (
             merging.attach_predictions(stored, merging.latest_predictions(batch))
             .where(F.col("prediction").isNotNull())
@@ -53,13 +54,27 @@ def start_prediction_merges(
 
 
 def start_archive_imports(
-    workspace: Workspace, records: DataFrame, schedule: Schedule = Schedule()
+    workspace: Workspace,
+    folder: str,
+    schedule: Schedule = Schedule(),
+    files_per_cycle: int | None = None,
 ) -> StreamingQuery:
-    """Import each arriving mbox file once, and note in the import ledger what it added."""
+    """Import each mbox file that arrives in the folder once, and note in a ledger what it added.
+
+    A stream cannot see a file whose name starts with `_` or `.`. Rather than pass over one, the
+    service stops, at its start or its next cycle, and says what to call the file.
+    """
+
+    def refuse_unreadable_names() -> None:
+        if names := archive_files.list_archives(workspace.spark, folder)[2]:
+            raise ValueError(f"Deliver {names[0]!r} as {archive_files.escaped(names[0])!r}")
 
     def cycle(batch: DataFrame, run: Run) -> None:
+        refuse_unreadable_names()
         with parsed_archives(workspace, batch, run) as parsed:
             inserted = insert_new_messages(workspace, parsed, run)
             workspace.import_ledger.upsert(archives.import_ledger(parsed, inserted), run)
 
+    refuse_unreadable_names()
+    records = arriving_archives(workspace.spark, folder, files_per_cycle)
     return start_cycles(workspace, "archive-imports", records, cycle, schedule)

@@ -33,7 +33,7 @@ class Workspace:
         self.models = models or ModelStore(spark, f"{self.root}/model")
 
         self.emails = self._table("emails", schemas.STORED_EMAILS, "thread_id")
-        self.mailbox = self._table("mailbox", schemas.MAILBOX, "message_id")
+        self.mailbox = self._table("mailbox", schemas.MAILBOX, "message_id", lookup_key="thread_id")
         self.label_catalog = self._table("label_catalog", schemas.LABEL_CATALOG, "label_id")
 
         self.sender_overrides = self._settings("sender_overrides")
@@ -44,6 +44,10 @@ class Workspace:
 
         self.mined_rules = self._table("mined_rules", schemas.TRIAGE_RULES, "priority")
         self.sender_rules = self._table("sender_rules", schemas.SENDER_RULES, "category", "sender")
+        self.sender_counts = self._table(
+            "sender_counts", schemas.SENDER_COUNTS, "sender", "category"
+        )
+        self.pure_senders = self._table("pure_senders", schemas.PURE_SENDERS, "sender")
         self.teacher_log = self._table("teacher_log", schemas.TEACHER_CALLS, "call_id")
         self.import_ledger = self._table("import_ledger", schemas.IMPORT_LEDGER, "archive_name")
         self.triage_ledger = self._table("triage_ledger", schemas.TRIAGE_LEDGER, "thread_id")
@@ -69,9 +73,16 @@ class Workspace:
         """Where a stream keeps its progress. It belongs with the tables that it has written."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def _table(self, name: str, schema: StructType, *key: str) -> StoredTable:
+    def replies_path(self, first_call_id: int) -> str:
+        """Where the teacher's replies from this call on are kept until they are in the log."""
+        return f"{self.root}/teacher_replies/{first_call_id}"
+
+    def _table(
+        self, name: str, schema: StructType, *key: str, lookup_key: str | None = None
+    ) -> StoredTable:
         seed_path = table_path(self._seed_dir, name) if self._seed_dir else None
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, key, seed_path)
+        path = f"{self.root}/{name}"
+        return StoredTable(self.spark, path, schema, key, seed_path, lookup_key=lookup_key)
 
     def _settings(self, name: str) -> StoredTable:
         schema = schemas.INPUT_TABLES[name]

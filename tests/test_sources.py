@@ -1,5 +1,6 @@
 """Readers, writers and stored tables. The messages are made up for the tests."""
 
+import gzip
 import random
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from sortroom.sources.stored_table import ConcurrentWriteError, StoredTable
 from sortroom.sources.tables import read_emails, read_table
 from tests.helpers import (
     STORED_AT,
+    archive,
     by_key,
     document,
     fetch,
@@ -33,6 +35,10 @@ from tests.helpers import (
 )
 
 PAIRS = "key string, value int"
+AWKWARD_NAMES = [
+    *("_old.mbox", ".Sent", "a.mbox.gz", "2024-01-01T10:00.mbox", "_100%+ [é]"),
+    *("2023/Inbox", "2024/Inbox", ".hidden/Inbox"),
+]
 
 
 @pytest.fixture
@@ -66,6 +72,40 @@ def test_later_changes_win_across_compactions(spark, stored):
     assert by_key(before, "key", "value") == {"a": 1, "b": 1, "c": 1}
 
 
+def test_many_small_commits_never_rewrite_the_whole_table(spark, stored):
+    stored.replace(pairs(spark, old=0), Run())
+    for number in range(20):
+        stored.upsert(pairs(spark, **{f"k{number}": number}), Run())
+    history = stored.versions.committed()
+    assert [version.kind for version in history].count("whole") == 1
+    assert sum(pq.read_table(version.path.removeprefix("file:")).num_rows for version in history) < 80
+    reopened = StoredTable(spark, stored.versions.path, stored.schema, stored.key)
+    assert len(reopened.versions.current()) <= 4
+    assert by_key(reopened.read(), "key", "value") == {"old": 0} | {f"k{n}": n for n in range(20)}
+
+
+def test_an_empty_change_set_is_remembered_but_never_read(spark, stored):
+    stored.upsert(pairs(spark), new_run("empty"))
+    assert stored.is_written_by(new_run("empty")) and stored.versions.current() == []
+
+
+def test_the_history_is_listed_only_once(spark, stored, monkeypatch):
+    stored.replace(pairs(spark, a=1), Run())
+    listed, find = [], filesystem.find
+    monkeypatch.setattr(filesystem, "find", lambda *where: listed.append(where[1]) or find(*where))
+    stored.upsert(stored.read(), Run())
+    assert set(listed) == {f"{stored.versions.path}/v000000002"}
+
+
+def test_compacting_gives_each_file_a_sorted_range_of_keys(spark, stored):
+    stored.upsert(spark.range(500).selectExpr("md5(string(id)) AS key", "1 AS value"), Run())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = stored.compact(Run()).groupBy("_metadata.file_path").agg(F.collect_list("key"))
+    files = sorted(keys for _, keys in rows.collect())
+    in_turn = [key for keys in files for key in keys]
+    assert len(files) == 8 and in_turn == sorted(in_turn)
+
+
 def test_upkeep_leaves_the_content_and_deletes_nothing(spark, workspace, tmp_path):
     for key in "ab":
         workspace.mailbox.upsert(table(spark, "mailbox", [message(key, "t", [])]), Run())
@@ -160,6 +200,27 @@ def test_messages_survive_the_trip_through_mbox_files(spark, tmp_path, split_byt
     )
 
 
+@pytest.mark.parametrize("names", [AWKWARD_NAMES, ["_alone"]])
+def test_no_archive_is_lost_for_its_name(spark, tmp_path, names):
+    for name in names:
+        archive(tmp_path / "in put" / name, ("<k>", name))
+    found = mbox.read_mbox(spark, str(tmp_path / "in put"))
+    expected = {name: f"Message-ID: <k>\n\n{name}\n".encode() for name in names}
+    assert by_key(found, "archive_name", "raw_message") == expected
+
+    mbox.write_mbox(found, str(tmp_path / "output"))
+    again = mbox.read_mbox(spark, str(tmp_path / "output"))
+    assert by_key(again, "archive_name", "raw_message") == expected
+
+
+@pytest.mark.parametrize("name", ["packed.gz", ".Sent"])
+def test_one_archive_can_be_named_directly(spark, tmp_path, name):
+    content = b"From x\nA: 1\n\n"
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    found = mbox.read_mbox(spark, str(tmp_path / name))
+    assert by_key(found, "archive_name", "raw_message") == {name: b"A: 1\n"}
+
+
 def test_foreign_archives_may_have_a_preamble_or_no_closing_line(spark, tmp_path):
     (tmp_path / "odd").write_bytes(b"junk\nFrom \xe9\xe9 x\nA: 1\n\nFrom y\nA: 2\n")
     (tmp_path / "empty").write_bytes(b"")

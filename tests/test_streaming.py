@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from sortroom.plans import ingest
 from sortroom.streaming import arrivals, inbox, monitoring, store
 from tests.helpers import (
     OVERRIDES,
@@ -19,6 +20,7 @@ from tests.helpers import (
     fetch,
     label_names,
     message,
+    new_run,
     seed,
     settings,
     stopping_after,
@@ -91,6 +93,18 @@ def test_sync_makes_up_labels_that_a_stop_kept_it_from_writing(serve, scoring_wo
     assert label_names(workspace) == {"m": ["Bank", "INBOX", "Trips", "UNREAD"], "n": []}
 
 
+def test_sync_labels_a_fetch_that_another_job_stored(spark, serve, scoring_workspace, tmp_path):
+    workspace, arrived = scoring_workspace, saying(2, "a", TOPICS["Bank"])
+    seed(tmp_path, mailbox=[message("m", "a", ["INBOX", "UNREAD"])])
+    ingest.upsert_threads(workspace, table(spark, "thread_fetches", [arrived]), new_run())
+    deliver = serve(inbox.start_sync, workspace, "thread_fetches")
+    deliver(arrived)
+    deliver(saying(1, "a", TOPICS["Trips"]))
+    assert by_key(workspace.emails.read(), "thread_id", "ai_category") == {"a": "Bank"}
+    assert label_names(workspace) == {"m": ["Bank", "INBOX", "UNREAD"]}
+    assert len(workspace.label_catalog.versions.committed()) == 1
+
+
 def test_a_thread_is_triaged_once_by_its_first_matching_fetch(spark, serve, workspace, tmp_path):
     waiting = ["INBOX", "UNREAD"]
     messages = [message("1", "a", waiting), message("2", "a", []), message("3", "b", waiting)]
@@ -132,11 +146,10 @@ def test_the_import_ledger_survives_a_stop_after_the_insert(spark, workspace, tm
     seed(tmp_path, emails=[email("<old>")])
     folder = tmp_path / "archives"
     archive(folder / "a", ("<k>", "1"), ("<old>", "2"), ("<k>", "3"), ("", "4"), ("<old>", "5"))
-    records = arrivals.arriving_archives(spark, str(folder))
     with stopping_at(workspace.import_ledger):
-        store.start_archive_imports(workspace, records).awaitTermination()
+        store.start_archive_imports(workspace, str(folder)).awaitTermination()
     archive(folder / "b", ("<k>", "6"), ("<new>", "7"))
-    store.start_archive_imports(workspace, records).awaitTermination()
+    store.start_archive_imports(workspace, str(folder)).awaitTermination()
 
     ledger = workspace.import_ledger.read()
     assert by_key(ledger, *ledger.columns) == {"a": (5, 1, 2, 1, 1), "b": (2, 0, 1, 1, 0)}
@@ -144,6 +157,16 @@ def test_the_import_ledger_survives_a_stop_after_the_insert(spark, workspace, tm
     assert stored == {"<old>": None, "<k>": "3", "<new>": "7"}
 
 
+def test_an_archive_that_a_stream_cannot_see_stops_the_service(workspace, tmp_path):
+    folder = tmp_path / "archives"
+    archive(folder / "_old", ("<k>", "1"))
+    with pytest.raises(ValueError, match="%5Fold.escaped"):
+        store.start_archive_imports(workspace, str(folder))
+    (folder / "_old").rename(folder / "%5Fold.escaped")
+    store.start_archive_imports(workspace, str(folder)).awaitTermination()
+    assert by_key(workspace.import_ledger.read(), "archive_name", "n_inserted") == {"_old": 1}
+
+
 def test_a_sender_rule_is_withdrawn_and_comes_back(serve, workspace):
     def sent(keys, category):
         return [email(key, sender="s", ai_category=category) for key in keys]

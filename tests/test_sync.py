@@ -85,3 +85,10 @@ def test_the_backlog_resumes_without_redoing_finished_batches(scoring_workspace,
     assert sum(entry["n_labeled"] for entry in ledger) == 3
     labeled = {key for key, names in label_names(workspace).items() if "Trips" in names}
     assert labeled == {"new1", "new2", "manual", "read"}
+
+
+def test_a_long_backlog_keeps_the_batch_size(spark, scoring_workspace, tmp_path):
+    seed(tmp_path, mailbox=[message(str(n), str(n), []) for n in range(40)])
+    with stopping_at(scoring_workspace.emails):
+        sync.drain_backlog(scoring_workspace, table(spark, "thread_fetches", []), new_run(), 1)
+    assert set(by_key(scoring_workspace.backlog.read(), "batch_no")) == set(range(1, 41))
