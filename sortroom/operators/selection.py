@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import first_per_group
-from sortroom.functions.expressions import bind, constant
+from sortroom.functions.expressions import bind, constant, is_one_of
 
 QUEUE_LENGTH = 200
 SAMPLE_SIZE = 20
@@ -63,16 +63,20 @@ def thin_emails(emails: DataFrame, min_bytes: int = MIN_TEXT_BYTES) -> DataFrame
     )
 
 
+def waiting_emails(emails: DataFrame, reclassify: bool = False) -> DataFrame:
+    """The teacher's queue: unlabeled emails, and when reclassifying machine-labeled ones too."""
+    return scorable_emails(emails) if reclassify else emails.where(is_unlabeled())
+
+
 def queue_head(emails: DataFrame, reclassify: bool = False, limit: int = QUEUE_LENGTH) -> DataFrame:
-    """The next `limit` emails for the teacher, lowest key first, each with its `place`.
+    """The next `limit` of the `waiting_emails`, lowest key first, each with its `place`.
 
-    When reclassifying, emails with only a machine label queue up as well. Only keys are ranked,
-    and the other columns are joined to the few that remain.
+    Only keys are ranked. The chosen ones are pushed into the scan of the other columns.
     """
-    waiting = scorable_emails(emails) if reclassify else emails.where(is_unlabeled())
-    keys = waiting.select("thread_id").orderBy("thread_id").limit(limit)
-    places = keys.withColumn("place", F.row_number().over(Window.orderBy("thread_id")))
-    return waiting.join(places, "thread_id")
+    lowest = waiting_emails(emails, reclassify).select("thread_id").orderBy("thread_id").take(limit)
+    keys = [key for (key,) in lowest]
+    place = F.array_position(constant(keys, "array<string>"), F.col("thread_id"))
+    return emails.where(is_one_of("thread_id", keys)).withColumn("place", place.cast("int"))
 
 
 def manual_label_sample(emails: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:

@@ -1,17 +1,21 @@
 """Calling the teacher under the retry policy, and auditing a call log against that policy."""
 
+import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from sortroom.common import filesystem
+from sortroom.common.frames import local_table
 from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import spread
+from sortroom.common.task_files import SharedFolder
 from sortroom.functions.expressions import constant, ship_with_tasks
+from sortroom.functions.reply_text import results_in, storable
 from sortroom.operators.teacher_replies import is_answered
 from sortroom.schemas import TEACHER_CALLS
 
@@ -35,48 +39,67 @@ def is_fatal() -> Column:
     return F.col("error_text").isNotNull() & ~is_busy()
 
 
-def call_teacher(requests: DataFrame, teacher: Teacher, concurrency: int) -> DataFrame:
-    """Send each request's `prompt` once and log the reply or the error.
+def call_teacher(
+    requests: DataFrame,
+    teacher: Teacher,
+    folder: str,
+    concurrency: int,
+    busy_waits: Sequence[float] = BUSY_WAITS_SECONDS,
+) -> None:
+    """Send each request's `prompt` until it is answered, fails or has had all its attempts.
 
-    `requests` also has `call_id`, `batch_id`, `asked_ids` and `due_at`, in seconds since 1970.
-    At most `concurrency` calls are in flight, and those that are due go first. Spark calls
-    again whenever it recomputes the result, so write it before use.
+    `requests` also has `batch_id`, `asked_ids` and the `first_call_id` for its attempts. At most
+    `concurrency` calls are in flight. Each outcome is put in `folder` the moment it arrives, and a
+    task that runs again finds it there instead of calling twice.
     """
+    location = filesystem.qualified(requests.sparkSession, folder)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = SharedFolder(location)
         for batch in batches:
-            calls = [request | _call(teacher, request) for request in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(calls, to_arrow_schema(TEACHER_CALLS))
-
-    return (
-        requests.select("call_id", "batch_id", "asked_ids", "prompt", "due_at")
-        .repartition(concurrency, "batch_id")
-        .sortWithinPartitions("due_at")
-        .mapInArrow(call_all, TEACHER_CALLS)
-    )
-
-
-def _call(teacher: Teacher, request: dict) -> dict:
-    time.sleep(max(request["due_at"] - time.time(), 0))
-    call = {"called_at": datetime.now(UTC)}
+            for request in batch.to_pylist():
+                _attempt(request, teacher, kept, busy_waits)
+            yield batch.select(["batch_id"])
+
+    shared_out = requests.repartition(concurrency, "batch_id").sortWithinPartitions("batch_id")
+    shared_out.mapInArrow(call_all, "batch_id long").write.format("noop").mode("append").save()
+
+
+def kept_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls that `call_teacher` has put in the folder so far, as rows of a call log."""
+    if not filesystem.exists(spark, folder):
+        return local_table(spark, [], TEACHER_CALLS)
+    return spark.read.schema(TEACHER_CALLS).json(filesystem.literal(folder), mode="FAILFAST")
+
+
+def _attempt(
+    request: dict, teacher: Teacher, kept: SharedFolder, busy_waits: Sequence[float]
+) -> None:
+    batch = {name: request[name] for name in ("batch_id", "asked_ids")}
+    waits = [*busy_waits[: MAX_ATTEMPTS - 1], 0]
+    for call_id, busy_wait in enumerate(waits, request["first_call_id"]):
+        name = f"{call_id}.json"
+        if kept.has(name):
+            with kept.open(name) as file:
+                call = json.loads(file.read())
+        else:
+            call = batch | {"call_id": call_id} | _call(teacher, request["prompt"])
+            with kept.create(name) as file:
+                file.write(json.dumps(call).encode())
+        if BUSY in call.get("error_text", ""):
+            time.sleep(busy_wait)
+        elif "error_text" in call or results_in(call["reply"]) is not None:
+            return
+
+
+def _call(teacher: Teacher, prompt: str) -> dict:
+    call = {"called_at": datetime.now(UTC).isoformat()}
     try:
-        reply = teacher(request["prompt"])
-        return call | {"reply": None if reply is None else _storable(reply)}
+        reply = teacher(prompt)
+        return call | {"reply": None if reply is None else storable(reply)}
     except Exception as error:
         # The teacher is the caller's code. Whatever it raises must cost only this batch.
-        return call | {"error_text": _storable(str(error) or type(error).__name__)}
-
-
-def _storable(text: str) -> str:
-    return text.encode("utf-8", "replace").decode("utf-8")
-
-
-def next_attempts(calls: DataFrame, busy_wait: float) -> DataFrame:
-    """The `batch_id`, next `call_id` and `due_at` of the batches that these calls left open."""
-    wait = F.when(is_busy(), busy_wait).otherwise(0)
-    return calls.where(~is_fatal() & ~is_answered()).select(
-        "batch_id", (F.col("call_id") + 1).alias("call_id"), (time.time() + wait).alias("due_at")
-    )
+        return call | {"error_text": storable(str(error) or type(error).__name__)}
 
 
 def batch_outcomes(calls: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def budgets(emails: DataFrame, targets: Sequence[int], batch_size: int = BATCH_S
 
 
 def payloads(emails: DataFrame) -> DataFrame:
-    """For each unlabeled email, the JSON `payload` that the teacher sees, and its `sent_text`."""
+    """For each email, the JSON `payload` that the teacher sees, and its `sent_text`."""
     record = F.struct(
         F.col("thread_id").alias("threadId"),
         F.col("sender").alias("from"),
@@ -59,8 +59,7 @@ def payloads(emails: DataFrame) -> DataFrame:
         F.col("sent_text").alias("full_text"),
     )
     return (
-        emails.where(is_unlabeled())
-        .withColumn("sent_text", F.substring(or_empty("full_text"), 1, SHOWN_TEXT_LENGTH))
+        emails.withColumn("sent_text", F.substring(or_empty("full_text"), 1, SHOWN_TEXT_LENGTH))
         .withColumn("payload", F.to_json(record, {"ignoreNullFields": "false"}))
         .select("thread_id", "sent_text", "payload")
     )
@@ -72,11 +71,11 @@ def prompt_batches(
     n_to_ask: int | None = None,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The unlabeled emails in key order, cut into batches with one `prompt` each.
+    """The emails in key order, cut into batches with one `prompt` each.
 
     With `n_to_ask`, only that many are taken. Only keys are sorted; text is joined afterwards.
     """
-    queue = number_rows(emails.where(is_unlabeled()).select("thread_id"), ["thread_id"], "place")
+    queue = number_rows(emails.select("thread_id"), ["thread_id"], "place")
     if n_to_ask is not None:
         queue = queue.where(F.col("place") <= n_to_ask)
         if n_to_ask <= MAX_BROADCAST_ROWS:

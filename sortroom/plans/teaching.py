@@ -1,29 +1,28 @@
 """Jobs that bootstrap labels from a language model that the caller supplies."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.common.frames import local_table
+from sortroom.common.scaling import broadcast_if_small
 from sortroom.common.scratch import staged
 from sortroom.operators import merging, teacher_calls, teacher_replies, teacher_requests
+from sortroom.operators.selection import scorable_emails, waiting_emails
 from sortroom.operators.teacher_calls import BUSY_WAITS_SECONDS, MAX_ATTEMPTS, Teacher
-from sortroom.plans.report import JobReport, report
+from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
 from sortroom.workspace import Workspace
 
+_MERGE_STEP = "merge-replies"
+
 
 @dataclass(frozen=True)
 class CallSettings:
-    """How hard to press the teacher.
-
-    Replies are logged after every `batches_per_wave` batches, which bounds the calls that a
-    crash can waste. `concurrency` is the number of calls in flight.
-    """
+    """How hard to press the teacher: the calls in flight, and the seconds to wait if it is busy."""
 
     concurrency: int = 8
-    batches_per_wave: int = 20_000
     busy_waits: tuple[float, float, float] = BUSY_WAITS_SECONDS
 
 
@@ -36,72 +35,110 @@ def teach(
 ) -> JobReport:
     """Ask about unlabeled emails until `target` emails have only a machine label.
 
-    Every call goes into the workspace's teacher log, and a batch that the log holds an answer
-    to is not asked again. Reports the emails that were taught.
+    Each reply is kept in the workspace as it arrives. After a stop, the next run uses the kept
+    answers, whatever its id, and asks only about other emails. Reports the emails that were taught.
     """
     run = run.step("teach")
-    if (written := workspace.emails.rows_written_by(run)) is not None:
-        return _taught(written, run)
-    emails, log = workspace.emails.read(), workspace.teacher_log
+    emails = workspace.emails.read()
     n_to_ask = teacher_requests.budgets(emails, [target]).first().n_to_ask
-    categories = teacher_requests.category_list(workspace.offered_categories.read())
-    if not categories:
-        raise ValueError("The teacher needs offered_categories to choose from")
-    prompts = teacher_requests.prompt_batches(emails, categories, n_to_ask)
-    with staged(prompts.withColumnRenamed("thread_ids", "asked_ids")) as batches:
-        n_batches = math.ceil(n_to_ask / teacher_requests.BATCH_SIZE)
-        requests = _unanswered(batches, log.read())
-        for first in range(1, n_batches + 1, settings.batches_per_wave):
-            in_wave = F.col("batch_no").between(first, first + settings.batches_per_wave - 1)
-            _ask_with_retries(workspace, requests.where(in_wave), teacher, settings)
-        calls = log.read().join(batches.select("asked_ids"), "asked_ids", "left_semi")
-        return _store_replies(workspace, calls, categories, run)
+    written = _ask_and_store(workspace, waiting_emails(emails), n_to_ask, teacher, settings, run)
+    return _taught(written, run)
+
+
+def reclassify(
+    workspace: Workspace, teacher: Teacher, run: Run, settings: CallSettings = CallSettings()
+) -> JobReport:
+    """Like `teach`, for all emails without a manual label, replacing their machine labels.
+
+    Reports those emails with their `old_category` and an `outcome`: labeled, confirmed, changed,
+    or kept if no answer was accepted.
+    """
+    run = run.step("reclassify")
+    queue = waiting_emails(workspace.emails.read(), reclassify=True)
+    written = _ask_and_store(workspace, queue, None, teacher, settings, run)
+    outcome = (
+        F.when(~F.col("is_written"), "kept")
+        .when(F.isnull("old_category"), "labeled")
+        .when(F.col("old_category") == F.col("ai_category"), "confirmed")
+        .otherwise("changed")
+    )
+    asked = scorable_emails(written).withColumn("outcome", outcome)
+    by_outcome = {name: outcome == name for name in ("labeled", "confirmed", "changed", "kept")}
+    return report(run, asked, **count_where(asked, **by_outcome))
 
 
 def merge_replies(workspace: Workspace, calls: DataFrame, run: Run) -> JobReport:
     """Store the valid answers in a call log without asking again. Reports the taught emails."""
+    run = run.step(_MERGE_STEP)
     categories = teacher_requests.category_list(workspace.offered_categories.read())
-    return _store_replies(workspace, calls, categories, run.step("merge-replies"))
-
-
-def _unanswered(batches: DataFrame, log: DataFrame) -> DataFrame:
-    """The first attempts for the batches without an answer, with ids that continue the log's."""
-    last_call_id, last_batch_id = log.agg(F.max("call_id"), F.max("batch_id")).fillna(0).first()
-    answered = log.where(teacher_replies.is_answered()).select("asked_ids")
-    return batches.join(answered, "asked_ids", "left_anti").withColumns(
-        {
-            "batch_id": F.col("batch_no") + last_batch_id,
-            "call_id": (F.col("batch_no") - 1) * MAX_ATTEMPTS + last_call_id + 1,
-            "due_at": F.lit(0.0),
-        }
-    )
+    return _taught(_store_replies(workspace, calls, categories, run), run)
 
 
-def _ask_with_retries(
-    workspace: Workspace, requests: DataFrame, teacher: Teacher, settings: CallSettings
-) -> None:
-    """Make up to four passes, each over the batches that the one before left open."""
+def keys_taught_by(workspace: Workspace, run: Run) -> DataFrame:
+    """The `thread_id` of each email that `merge_replies` taught in this run, if it ran."""
+    written = workspace.emails.rows_written_by(run.step(_MERGE_STEP))
+    if written is None:
+        return local_table(workspace.spark, [], "thread_id string")
+    return written.where("is_written").select("thread_id")
 
-    def ask(attempts: DataFrame) -> DataFrame:
-        calls = teacher_calls.call_teacher(attempts, teacher, settings.concurrency)
-        return workspace.teacher_log.upsert(calls, Run())
 
-    logged = ask(requests)
-    for busy_wait in settings.busy_waits:
-        retries = teacher_calls.next_attempts(logged, busy_wait)
-        if retries.isEmpty():
-            return
-        logged = ask(requests.drop("call_id", "due_at").join(retries, "batch_id"))
+def _ask_and_store(
+    workspace: Workspace,
+    queue: DataFrame,
+    n_to_ask: int | None,
+    teacher: Teacher,
+    settings: CallSettings,
+    run: Run,
+) -> DataFrame:
+    """Ask about the queue, store the answers and log the calls. Returns the written store.
+
+    The replies' folder is named after the end of the log, so it stays in use until they are logged.
+    """
+    log = workspace.teacher_log
+    if log.is_written_by(run):
+        return workspace.emails.rows_written_by(run)
+    categories = teacher_requests.category_list(workspace.offered_categories.read())
+    if not categories:
+        raise ValueError("The teacher needs offered_categories to choose from")
+    folder = workspace.replies_path(_last_ids(log.read())[0] + 1)
+
+    if not workspace.emails.is_written_by(run):
+        kept = teacher_calls.kept_calls(workspace.spark, folder)
+        answered = kept.where(teacher_replies.is_answered()).select(
+            F.explode("asked_ids").alias("thread_id")
+        )
+        if n_to_ask is not None:
+            n_to_ask -= queue.join(answered, "thread_id", "left_semi").count()
+        unanswered = queue.join(broadcast_if_small(answered), "thread_id", "left_anti")
+        last_call_id, last_batch_id = _last_ids(log.read().unionByName(kept))
+        requests = teacher_requests.prompt_batches(unanswered, categories, n_to_ask).select(
+            (F.col("batch_no") + last_batch_id).alias("batch_id"),
+            ((F.col("batch_no") - 1) * MAX_ATTEMPTS + last_call_id + 1).alias("first_call_id"),
+            F.col("thread_ids").alias("asked_ids"),
+            "prompt",
+        )
+        teacher_calls.call_teacher(
+            requests, teacher, folder, settings.concurrency, settings.busy_waits
+        )
+
+    with staged(teacher_calls.kept_calls(workspace.spark, folder).hint("rebalance")) as calls:
+        written = _store_replies(workspace, calls, categories, run)
+        log.upsert(calls, run)
+    return written
+
+
+def _last_ids(calls: DataFrame) -> tuple[int, int]:
+    return tuple(calls.agg(F.max("call_id"), F.max("batch_id")).fillna(0).first())
 
 
 def _store_replies(
     workspace: Workspace, calls: DataFrame, categories: list[str], run: Run
-) -> JobReport:
+) -> DataFrame:
     with staged(teacher_replies.judge_replies(calls, categories)) as judged:
         workspace.quarantine.upsert(teacher_replies.rejected_answers(judged), run)
         answers = teacher_replies.accepted_answers(judged)
         merged = merging.store_answers(workspace.emails.read(), answers, run)
-        return _taught(workspace.emails.replace(merged, run), run)
+        return workspace.emails.replace(merged, run)
 
 
 def _taught(written: DataFrame, run: Run) -> JobReport:

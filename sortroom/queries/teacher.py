@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sortroom.operators import teacher_calls, teacher_replies, teacher_requests
+from sortroom.operators.selection import waiting_emails
 from sortroom.plans.teaching import merge_replies
 from sortroom.queries.trial import trial_run, trial_workspace
 from sortroom.sources.tables import read_emails, read_table
@@ -19,12 +20,13 @@ def teaching_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teacher_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON record that shows each unlabeled email to the teacher."""
-    return teacher_requests.payloads(read_emails(spark, data_dir))
+    return teacher_requests.payloads(waiting_emails(read_emails(spark, data_dir)))
 
 
 def teacher_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole unlabeled queue in batches of ten, each with its prompt."""
-    return teacher_requests.prompt_batches(read_emails(spark, data_dir), _offered(spark, data_dir))
+    queue = waiting_emails(read_emails(spark, data_dir))
+    return teacher_requests.prompt_batches(queue, _offered(spark, data_dir))
 
 
 def teacher_replies_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Prompts, replies and retries. The teachers and all their replies are made up for the tests."""
 
 import json
+import time
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
+import pytest
+
 from sortroom.functions.expressions import ship_with_tasks
+from sortroom.functions.reply_text import results_in
 from sortroom.operators import teacher_calls, teacher_replies, teacher_requests
-from sortroom.plans.teaching import CallSettings, teach
+from sortroom.plans.teaching import CallSettings, reclassify, teach
 from sortroom.queries.teacher import teacher_batches, teacher_payload
 from tests.helpers import by_key, email, load, new_run, rows_of, seed, stopping_at, table
 
@@ -28,6 +32,8 @@ class ScriptedTeacher:
         with Path(self.folder, script).open("a") as tally:
             move = script.split()[min(tally.tell(), len(script.split()) - 1)]
             tally.write("|")
+        if move == "crash":
+            raise SystemExit("the machine went down")
         if move.isdigit():
             raise ConnectionError(f"status {move}")
         answer = {"category": "Unheard of" if move == "stray" else "A", "confidence": 1}
@@ -92,6 +98,8 @@ def test_answers_are_found_in_fences_and_prose(spark):
         '{"results": {"reason": "x"}}': [],
         '{"results": "[{}]"}': [],
         '{"results": [3, null, {"reason": 4}, "{\\"reason\\": \\"x\\"}"]}': [None] * 4,
+        '{"results": [{"reason": "one", "reason": "two"}, {"reason": "x"}]}': ["two", "x"],
+        '{"results": [{"reason": "\\ud800", "confidence": 1e999}]}': ["?"],
         None: [],
     }
     calls = [{"call_id": n, "reply": reply} for n, reply in enumerate(replies)]
@@ -152,10 +160,52 @@ def test_retries_follow_the_policy_and_a_failed_batch_costs_no_other(workspace,
 def test_a_restart_asks_no_answered_batch_again_and_keeps_to_the_target(workspace, tmp_path):
     scripts = ["answer first", "answer second", "answer third", "beyond the target"]
     seed_batches(tmp_path, scripts)
-    teacher, settings = ScriptedTeacher(tmp_path), CallSettings(batches_per_wave=2)
-    with stopping_at(workspace.teacher_log, after_writes=1):
+    teacher, settings = ScriptedTeacher(tmp_path), CallSettings()
+    with stopping_at(workspace.emails):
         teach(workspace, teacher, new_run(), target=25, settings=settings)
     assert teach(workspace, teacher, new_run(), 25, settings).counters == {"taught": 25}
     assert teach(workspace, teacher, new_run(), 25, settings).counters == {"taught": 0}
     assert [teacher.n_calls(script) for script in scripts[:3]] == [1, 1, 1]
     assert workspace.teacher_log.read().count() == 3
+
+
+def test_replies_survive_a_stop_amid_the_calls_and_a_changed_queue(workspace, tmp_path):
+    scripts = ["babble answer", "answer", "crash answer", "answer last"]
+    seed_batches(tmp_path, scripts)
+    teacher, one_at_a_time = ScriptedTeacher(tmp_path), CallSettings(concurrency=1)
+    with pytest.raises(Exception, match="went down"):
+        teach(workspace, teacher, new_run(), settings=one_at_a_time)
+    seed(tmp_path, emails=[*load(tmp_path, "emails"), email("!", subject="crash answer")])
+    assert teach(workspace, teacher, new_run(), 40, one_at_a_time).counters == {"taught": 40}
+
+    log = sorted(rows_of(workspace.teacher_log.read()), key=lambda call: call["called_at"])
+    assert [call["asked_ids"][0] for call in log] == ["0.0", "0.0", "1.0", "!", "2.9"]
+    assert [teacher.n_calls(script) for script in scripts[:2]] == [2, 1]
+
+
+def test_a_task_that_runs_twice_calls_once(spark, tmp_path):
+    emails = table(spark, "emails", [email("a", subject="babble answer")])
+    requests = teacher_requests.prompt_batches(emails, ["A"]).selectExpr(
+        "batch_no AS batch_id", "1 AS first_call_id", "thread_ids AS asked_ids", "prompt"
+    )
+    teacher, folder = ScriptedTeacher(tmp_path), str(tmp_path / "replies")
+    for _ in range(2):
+        teacher_calls.call_teacher(requests, teacher, folder, 1)
+    assert teacher.n_calls("babble answer") == teacher_calls.kept_calls(spark, folder).count() == 2
+
+
+def test_reclassifying_keeps_manual_labels_and_those_of_failed_batches(workspace, tmp_path):
+    labels = [None, "A", "B", *"AAAAAAA"]
+    emails = [email(f"0.{n}", subject="answer", ai_category=old) for n, old in enumerate(labels)]
+    emails += [email("1", subject="400", ai_category="B"), email("2", manual_category="")]
+    seed(tmp_path, emails=emails, offered_categories=OFFERED)
+    job = reclassify(workspace, ScriptedTeacher(tmp_path), new_run())
+    assert job.counters == {"labeled": 1, "confirmed": 8, "changed": 1, "kept": 1}
+    stored = by_key(workspace.emails.read(), "thread_id", "ai_category")
+    assert stored == {f"0.{n}": "A" for n in range(10)} | {"1": "B", "2": None}
+
+
+def test_a_reply_of_nothing_but_openers_takes_no_time():
+    started = time.perf_counter()
+    assert results_in("{" * 400_000) is results_in("[" * 400_000 + "]") is None
+    assert time.perf_counter() - started < 2
