@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
-from sortroom.common.mllib import Forest, ForestTrainer
+from sortroom.common.mllib import Forest, ForestTrainer, round_vectors
+from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import collect_bounded
+from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import constant, pinned
 from sortroom.operators.features import VOCABULARY_SIZE, TextFeatures
 from sortroom.operators.selection import labeled_emails
@@ -22,6 +26,8 @@ MIN_TRAINING_EMAILS = 5
 MAX_CLASSES = 10_000
 CLASS_SCHEMA = "category string, class_index int, n_emails long, weight double"
 
+# Few weights in the unit-length vector of an email exceed this.
+_HIGH_WEIGHT = 0.3
 _MIN_EMAILS_PER_TASK = 500
 _MAX_EMAILS_PER_TASK = 20_000
 _TASKS_FOR_SMALL_STORES = 8
@@ -35,13 +41,16 @@ class NotEnoughLabelsError(ValueError):
 class ForestSettings:
     """The size of the model. Each level of depth costs one pass over the training rows.
 
-    Unless `min_leaf_emails` is given, a leaf holds at least a quarter of the square root of the
-    number of training emails. Smaller leaves double the cost without helping on unseen mail.
+    A split can tell `n_weight_bins` grades of a term's weight apart, the first being absence.
+    MLlib holds about 20 KB for each training row. `max_training_rows` bounds that by sampling the
+    largest categories down to one size and keeping the others whole. By default all rows are used.
     """
 
     n_trees: int = 300
     max_depth: int = 8
-    min_leaf_emails: int | None = None
+    min_leaf_emails: int = 1
+    n_weight_bins: int = 4
+    max_training_rows: int | None = None
     vocabulary_size: int = VOCABULARY_SIZE
     seed: int = 20240101
 
@@ -73,6 +82,27 @@ def weigh_classes(emails: DataFrame) -> DataFrame:
     )
 
 
+def sample_for_training(emails: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most `max_rows` labeled emails, chosen by a hash of their keys.
+
+    All categories share one cap, the highest that fits, so the rare ones lose no email.
+    """
+    sizes = {each.category: each.n_emails for each in _classes_of(emails)}
+    if max_rows < len(sizes):
+        raise ValueError(f"{max_rows} training rows cannot cover {len(sizes)} categories")
+
+    def rows_under(cap: int) -> int:
+        return sum(min(size, cap) for size in sizes.values())
+
+    cap = bisect_right(range(1, max_rows + 1), max_rows, key=rows_under)
+    # Ranking only the low draws of a huge category keeps it out of a single task.
+    odds = {category: (2 * cap + 100) / size for category, size in sizes.items()}
+    draw = F.abs(F.xxhash64("thread_id", F.lit(seed)) / 2.0**63)
+    is_low = draw <= constant(odds, "map<string, double>")[F.col("category")]
+    likely = labeled_emails(emails).where(is_low)
+    return first_per_group(likely, "category", [draw, "thread_id"], cap).select(emails.columns)
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Everything needed to score a text: the features, the classes by index, and the forest."""
@@ -88,9 +118,10 @@ class TextClassifier:
         stop_words: Sequence[str],
         settings: ForestSettings = ForestSettings(),
     ) -> TextClassifier:
-        """Train on all labeled emails. The same rows give the same model in any order."""
-        weighed = collect_bounded(weigh_classes(emails), "categories", MAX_CLASSES)
-        classes = sorted((TrainedClass(*row) for row in weighed), key=lambda each: each.class_index)
+        """Train on the labeled emails. The same rows give the same model in any order."""
+        if max_rows := settings.max_training_rows:
+            emails = materialize(sample_for_training(emails, max_rows, settings.seed))
+        classes = _classes_of(emails)
         n_emails = sum(each.n_emails for each in classes)
         if n_emails < MIN_TRAINING_EMAILS:
             raise NotEnoughLabelsError(
@@ -98,9 +129,9 @@ class TextClassifier:
             )
         training = labeled_emails(emails).select("thread_id", "category", "full_text")
         features = TextFeatures.fit(training, stop_words, settings.vocabulary_size)
-        examples = _examples(training, features, classes).persist()
+        examples = _examples(training, features, classes, settings.n_weight_bins).persist()
         try:
-            return cls(features, classes, _forest(settings, n_emails).fit(examples))
+            return cls(features, classes, _forest(settings).fit(examples))
         finally:
             examples.unpersist()
 
@@ -163,13 +194,22 @@ class TextClassifier:
         return F.get(constant(self.categories, "array<string>"), class_index)
 
 
+def _classes_of(emails: DataFrame) -> list[TrainedClass]:
+    weighed = collect_bounded(weigh_classes(emails), "categories", MAX_CLASSES)
+    return sorted((TrainedClass(*row) for row in weighed), key=lambda each: each.class_index)
+
+
 def _examples(
-    training: DataFrame, features: TextFeatures, classes: list[TrainedClass]
+    training: DataFrame, features: TextFeatures, classes: list[TrainedClass], n_bins: int
 ) -> DataFrame:
     """The training vectors in a layout that depends only on the rows.
 
     MLlib draws its bootstrap samples per partition, so the layout decides the model. Rows of a
     class lie together because they update the same counters.
+
+    Nearly all weights of a term are 0, so MLlib's quantile bins would all lie just above 0. Weights
+    are therefore rounded to as many grades as there are bins. MLlib then splits halfway between
+    grades, where an unrounded weight falls on the same side.
     """
     n_emails = sum(each.n_emails for each in classes)
     n_tasks = max(
@@ -183,25 +223,26 @@ def _examples(
         .sortWithinPartitions("class_index", "thread_id")
     )
     label_type = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    return features.vectorize(laid_out).select(
+    examples = features.vectorize(laid_out).select(
         "features",
         F.col("class_index").cast("double").alias("label", metadata=label_type),
         # Single-precision weights add up exactly, in whatever order the tasks finish.
         F.col("weight").cast("float").cast("double"),
     )
+    grades = np.append(0, np.linspace(1e-12, _HIGH_WEIGHT, n_bins - 1))
+    return round_vectors(examples, "features", grades)
 
 
-def _forest(settings: ForestSettings, n_emails: int) -> ForestTrainer:
+def _forest(settings: ForestSettings) -> ForestTrainer:
     return ForestTrainer(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_emails or math.ceil(math.sqrt(n_emails) / 4),
+        minInstancesPerNode=settings.min_leaf_emails,
         seed=settings.seed,
         impurity="gini",
         bootstrap=True,
         featureSubsetStrategy="sqrt",
-        # Nearly all values of a term are 0, so further quantile bins would add only cost.
-        maxBins=2,
+        maxBins=settings.n_weight_bins,
         weightCol="weight",
         rawPredictionCol="",
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def stop_word_list(stop_words: DataFrame) -> list[str]:
     return sorted(row.word for row in collect_bounded(stop_words, "stop words"))
 
 
+def english_stop_words() -> list[str]:
+    """Spark's list of English stop words, sorted."""
+    return sorted(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def term_counts(emails: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """One row per email and distinct term, with its `n_words` and `n_times`."""
     return (
@@ -41,25 +46,22 @@ def fit_vocabulary(
     """The `size` most frequent terms, indexed in code point order, with their smoothed IDF.
 
     Ties at the cut go to the lower term, so the vocabulary does not depend on partitioning.
+
+    A triple is no more frequent than its first pair and sorts after it, so it can only be chosen
+    if that pair is. Words and pairs are therefore ranked first, and the long tail of triples is
+    never counted or shuffled.
     """
-    n_texts = emails.count()
-    # A text's occurrences are followed by its distinct terms, so one aggregation counts both.
-    is_occurrence = F.col("position") < F.col("n_occurrences")
-    most_frequent = (
-        spread(emails.select("full_text"))
-        .select(terms("full_text", stop_words).alias("terms"))
-        .select(
-            F.size("terms").alias("n_occurrences"),
-            F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term"),
-        )
-        .groupBy("term")
-        .agg(
-            F.count_if(is_occurrence).alias("total_count"),
-            F.count_if(~is_occurrence).alias("n_emails"),
-        )
-        .orderBy(F.desc("total_count"), "term")
-        .limit(size)
-    )
+    n_texts, texts = emails.count(), spread(emails.select("full_text"))
+
+    def leading(counts: DataFrame) -> DataFrame:
+        return counts.orderBy(F.desc("total_count"), "term").limit(size)
+
+    leaders = materialize(leading(_counts(_mentions(texts, terms("full_text", stop_words, 2)))))
+    at_most_size_pairs = F.broadcast(leaders.select(F.col("term").alias("pair")))
+    triples = bind(tokens("full_text", stop_words), lambda words: word_runs(words, 3))
+    has_leading_pair = F.substring_index("term", " ", 2) == F.col("pair")
+    promising = _mentions(texts, triples).join(at_most_size_pairs, has_leading_pair, "left_semi")
+    most_frequent = leading(leaders.unionByName(_counts(promising)))
     return most_frequent.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
@@ -97,6 +99,21 @@ def frequent_terms(
     )
 
 
+def _mentions(texts: DataFrame, occurrences: Column) -> DataFrame:
+    """A text's occurrences followed by its distinct terms, so that one aggregation counts both."""
+    return texts.select(occurrences.alias("terms")).select(
+        F.size("terms").alias("n_occurrences"),
+        F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term"),
+    )
+
+
+def _counts(mentions: DataFrame) -> DataFrame:
+    is_occurrence = F.col("position") < F.col("n_occurrences")
+    return mentions.groupBy("term").agg(
+        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("n_emails")
+    )
+
+
 @dataclass(frozen=True)
 class TextFeatures:
     """A fitted vocabulary that turns any text into a unit-length TF-IDF vector."""

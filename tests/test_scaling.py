@@ -9,10 +9,10 @@ from sortroom.common import scaling
 from sortroom.common.ranking import number_rows
 from sortroom.operators import merging
 from sortroom.operators import mailbox as mailbox_operators
+from sortroom.operators.features import fit_vocabulary
 from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store, store_sql
-from sortroom.sources.tables import read_emails
 from sortroom.workspace import Workspace
-from tests.helpers import assert_matches_sql, by_key, email, new_run, settings, table
+from tests.helpers import assert_matches_sql, by_key, email, new_run, seed, settings, table
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,12 +73,32 @@ def test_an_oversized_list_is_refused_rather_than_cut(spark):
         scaling.collect_bounded(spark.range(4), "rules", limit=3)
 
 
-def test_a_small_batch_pushes_its_keys_into_the_scan(spark, data_dir, plan_of):
-    batch = table(spark, "emails", [email("b"), email("a"), email(None), email("a")])
-    found = read_emails(spark, data_dir).where(scaling.may_have_key(batch, "thread_id"))
+def test_a_batch_with_few_keys_pushes_them_into_the_scan(spark, data_dir, tmp_path, plan_of):
+    batch = table(spark, "emails", [email("b"), email("a"), email(None)] * scaling.MAX_PUSHED_KEYS)
+    found = Workspace(spark, str(tmp_path), data_dir).emails.look_up(batch)
     assert "PushedFilters: [In(thread_id, [a,b])]" in plan_of(found)
-    many = spark.range(1000, 3001, 2)
-    assert spark.range(5000).where(scaling.may_have_key(many, "id")).count() == 2001
+
+
+@pytest.mark.parametrize("max_keys", [2, 100])
+def test_a_lookup_finds_just_its_keys(spark, workspace, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(scaling, "MAX_PUSHED_KEYS", max_keys)
+    wanted = [email(key) for key in ("", "it's \\ ${x}", "é😀")]
+    seed(tmp_path, emails=[*wanted, email("between")])
+    found = workspace.emails.look_up(table(spark, "emails", wanted * 2))
+    assert set(by_key(found, "thread_id")) == {row["thread_id"] for row in wanted}
+
+
+def test_the_queue_reads_text_only_for_its_head(spark, data_dir, plan_of):
+    assert plan_of(store.unlabeled_queue(spark, data_dir)).count("PushedFilters: [In(thread_id") == 2
+
+
+def test_the_part_inventory_shuffles_no_documents(spark, data_dir, plan_of):
+    assert "first(thread_json" not in plan_of(ingest.mime_part_inventory(spark, data_dir))
+
+
+def test_a_triple_that_ties_at_the_cut_is_not_pruned(spark):
+    emails = table(spark, "emails", [email("a", full_text="aa zz yy")])
+    assert set(by_key(fit_vocabulary(emails, [], 3), "term")) == {"aa", "aa zz", "aa zz yy"}
 
 
 def test_a_small_upsert_leaves_the_stored_text_in_place(spark, data_dir, tmp_path, plan_of):
@@ -100,5 +120,7 @@ def test_samples_are_cut_before_the_shuffle(spark, data_dir, plan_of):
 
 
 def test_filters_do_not_repeat_the_parsing(spark, data_dir, plan_of):
-    assert plan_of(ingest.header_fields(spark, data_dir)).count("from_json(") == 1
+    steps = plan_of(ingest.header_fields(spark, data_dir)).split("\n\n")
+    # One reading, and two more in the same expression for documents that fail it.
+    assert [step.count("from_json(") for step in steps if "from_json(" in step] == [3]
     assert plan_of(ingest.html_to_text(spark, data_dir)).count(") ArrowEvalPython") == 1
