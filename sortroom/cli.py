@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortroom import schemas
 from sortroom.operators.classifier import ForestSettings, NotEnoughLabelsError
+from sortroom.operators.teacher_calls import Teacher
 from sortroom.operators.teacher_requests import DEFAULT_TARGET
 from sortroom.plans import ingest, labeling, rules, sync, teaching, training, upkeep
 from sortroom.plans.report import JobReport
@@ -41,6 +42,8 @@ OPTIONS = {
     "--concurrency": {"type": int, "default": teaching.CallSettings.concurrency},
     "--trees": {"type": int, "default": ForestSettings.n_trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--max-training-rows": {"type": int, "help": "sample the largest categories down to fit"},
+    "--corrections": {"required": True, "help": "path of manual labels by key, as Parquet"},
     "--stage": {"choices": training.LEARNING_STAGES, "help": "run only this stage"},
     "--threads-per-batch": {"type": int, "default": sync.THREADS_PER_BATCH},
     "--mined": {"action": "store_true", "help": "use the last mined rules, not the hand-kept ones"},
@@ -53,7 +56,7 @@ OPTIONS = {
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
 }
 THREADS = ("--threads", "--format")
-FOREST = ("--trees", "--max-depth")
+FOREST = ("--trees", "--max-depth", "--max-training-rows")
 
 
 @dataclass
@@ -75,7 +78,19 @@ class Invocation:
 
     @property
     def forest(self) -> ForestSettings:
-        return ForestSettings(n_trees=self.options.trees, max_depth=self.options.max_depth)
+        return ForestSettings(
+            n_trees=self.options.trees,
+            max_depth=self.options.max_depth,
+            max_training_rows=self.options.max_training_rows,
+        )
+
+    @property
+    def teacher(self) -> Teacher:
+        return pkgutil.resolve_name(self.options.teacher)
+
+    @property
+    def pressure(self) -> teaching.CallSettings:
+        return teaching.CallSettings(concurrency=self.options.concurrency)
 
     @property
     def schedule(self) -> Schedule:
@@ -89,6 +104,10 @@ class Invocation:
             return self.table("thread_fetches", self.options.threads)
         return read_thread_export(self.spark, self.options.threads)
 
+    def calls(self) -> DataFrame:
+        path = self.options.calls
+        return self.table("teacher_calls", path) if path else self.workspace.teacher_log.read()
+
     def arriving(self, name: str, folder: str) -> DataFrame:
         return arrivals.arriving_rows(self.spark, folder, name, self.options.files_per_cycle)
 
@@ -139,9 +158,21 @@ def _refresh(call: Invocation) -> JobReport:
 @_command(JOBS, "teach", "--teacher", "--target", "--concurrency")
 def _teach(call: Invocation) -> JobReport:
     """Have a language model label emails, up to a target."""
-    teacher = pkgutil.resolve_name(call.options.teacher)
-    settings = teaching.CallSettings(concurrency=call.options.concurrency)
-    return teaching.teach(call.workspace, teacher, call.run, call.options.target, settings)
+    target = call.options.target
+    return teaching.teach(call.workspace, call.teacher, call.run, target, call.pressure)
+
+
+@_command(JOBS, "reclassify", "--teacher", "--concurrency")
+def _reclassify(call: Invocation) -> JobReport:
+    """Have a language model judge every email without a manual label afresh."""
+    return teaching.reclassify(call.workspace, call.teacher, call.run, call.pressure)
+
+
+@_command(JOBS, "correct", "--corrections")
+def _correct(call: Invocation) -> JobReport:
+    """Set, change or remove manual labels by key."""
+    corrections = call.spark.read.schema(schemas.CORRECTIONS).parquet(call.options.corrections)
+    return training.correct_labels(call.workspace, corrections, call.run)
 
 
 @_command(JOBS, "train", *FOREST)
@@ -160,9 +191,14 @@ def _predict(call: Invocation) -> JobReport:
 def _learn(call: Invocation) -> JobReport:
     """Store logged teacher answers, train and score, or do one of the three."""
     stages = [call.options.stage] if call.options.stage else training.LEARNING_STAGES
-    path = call.options.calls
-    calls = call.table("teacher_calls", path) if path else call.workspace.teacher_log.read()
-    return training.learn(call.workspace, calls, call.run, stages, call.forest)
+    return training.learn(call.workspace, call.calls(), call.run, stages, call.forest)
+
+
+@_command(JOBS, "bootstrap", "--archives", "--calls", *FOREST)
+def _bootstrap(call: Invocation) -> JobReport:
+    """Import archives into an empty workspace, then learn from logged teacher answers."""
+    archives = call.options.archives
+    return training.bootstrap(call.workspace, archives, call.calls(), call.run, call.forest)
 
 
 @_command(JOBS, "retrain", *FOREST)
@@ -241,7 +277,7 @@ def _list_superseded(call: Invocation) -> None:
 
 @_command(JOBS, "load-table", "--table", "--rows")
 def _load_table(call: Invocation) -> None:
-    """Replace one table, for instance after editing sender overrides or manual labels."""
+    """Replace one table, for instance after editing the sender overrides."""
     upkeep.load_table(call.workspace, call.options.table, call.options.rows, call.run)
 
 
@@ -273,9 +309,8 @@ def _watch_threads(call: Invocation) -> StreamingQuery:
 @_command(SERVICES, "archives", "--archives")
 def _watch_archives(call: Invocation) -> StreamingQuery:
     """Import each arriving mbox file once."""
-    options = call.options
-    records = arrivals.arriving_archives(call.spark, options.archives, options.files_per_cycle)
-    return store.start_archive_imports(call.workspace, records, call.schedule)
+    folder, files_per_cycle = call.options.archives, call.options.files_per_cycle
+    return store.start_archive_imports(call.workspace, folder, call.schedule, files_per_cycle)
 
 
 @_command(SERVICES, "predictions", "--feed")

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
 from sortroom.common.scaling import spread
+from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import pinned
 from sortroom.operators.classifier import CLASS_SCHEMA, ForestSettings, TextClassifier
 from sortroom.operators.merging import set_machine_label
@@ -28,6 +30,10 @@ HOLDOUT_SCHEMA = (
     "thread_id string, actual string, known_class boolean, "
     "predicted string, confidence double, correct boolean"
 )
+CLASS_REPORT_SCHEMA = (
+    "category string, n_train long, support long, n_predicted long, n_correct long, "
+    "precision double, recall double"
+)
 
 
 def rescore(
@@ -40,14 +46,11 @@ def rescore(
     """Give the stored emails fresh machine labels in one pass, with no join.
 
     Emails with a manual label keep their machine label, unless `include_manual`. Adds the
-    uncorrected `model_category` and `model_confidence`, and the `old_category` and
-    `old_decided_by` that were stored before.
+    uncorrected `model_category` and `model_confidence`, and the `old_category`.
     """
     in_scope = F.lit(True) if include_manual else ~is_manual()
     scored = _with_label(model.score(stored, F.when(in_scope, F.col("full_text"))), overrides)
-    remembered = scored.withColumns(
-        {"old_category": F.col("ai_category"), "old_decided_by": F.col("decided_by")}
-    )
+    remembered = scored.withColumn("old_category", F.col("ai_category"))
     return set_machine_label(remembered, in_scope, F.col("label"), run).drop("label")
 
 
@@ -126,6 +129,30 @@ def holdout_predictions(
     )
 
 
+def holdout_class_report(
+    emails: DataFrame,
+    stop_words: Sequence[str],
+    cutoff: datetime,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Per category, the precision and recall of `holdout_predictions`, and the counts behind them."""
+    tested = materialize(holdout_predictions(emails, stop_words, cutoff, settings))
+    mentions = {
+        "n_train": labeled_emails(emails.where(F.col("created_at") < cutoff)).select("category"),
+        "support": tested.select("actual"),
+        "n_predicted": tested.select("predicted"),
+        "n_correct": tested.where("correct").select("actual"),
+    }
+    tagged = (rows.withColumn("counted_as", F.lit(name)) for name, rows in mentions.items())
+    return (
+        reduce(lambda some, more: some.union(more), tagged)
+        .groupBy("category")
+        .agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in mentions))
+        .withColumn("precision", F.try_divide("n_correct", "n_predicted"))
+        .withColumn("recall", F.try_divide("n_correct", "support"))
+    )
+
+
 def rule_agreement(
     emails: DataFrame, model: TextClassifier, overrides: SenderOverrides, rules: RuleList
 ) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from sortroom import schemas
 from sortroom.common.frames import local_table
-from sortroom.common.scaling import spread
+from sortroom.common.scaling import broadcast_if_small, spread
 from sortroom.operators import merging, scoring
-from sortroom.operators.classifier import ForestSettings, TextClassifier
-from sortroom.operators.features import stop_word_list
+from sortroom.operators.classifier import ForestSettings, NotEnoughLabelsError, TextClassifier
+from sortroom.operators.features import english_stop_words, stop_word_list
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import effective_category, is_manual
+from sortroom.plans.ingest import import_archives
 from sortroom.plans.report import JobReport, count_where, log_counters, report
-from sortroom.plans.teaching import merge_replies
+from sortroom.plans.teaching import keys_taught_by, merge_replies
 from sortroom.run import Run
 from sortroom.workspace import Workspace
 
@@ -28,12 +29,14 @@ def train(
 ) -> TextClassifier:
     """Train on all labeled emails and save the model in place of the old one.
 
-    Raises `NotEnoughLabelsError`, and saves nothing, if there are too few.
+    A workspace without a stop word table uses Spark's English list. Raises `NotEnoughLabelsError`,
+    and saves nothing, if there are too few labeled emails.
     """
     run = run.step("train")
     if workspace.models.is_written_by(run):
         return workspace.models.load()
-    stop_words = stop_word_list(workspace.stop_words.read())
+    listed = workspace.stop_words
+    stop_words = stop_word_list(listed.read()) if listed.exists() else english_stop_words()
     model = TextClassifier.fit(workspace.emails.read(), stop_words, settings)
     workspace.models.save(model, run)
     log_counters(run, trained=model.n_training_emails, classes=len(model.classes))
@@ -61,6 +64,22 @@ def merge_predictions(workspace: Workspace, feed: DataFrame, run: Run) -> JobRep
     return report(run, written, **count_where(written, merged="is_written", changed="is_changed"))
 
 
+def correct_labels(workspace: Workspace, corrections: DataFrame, run: Run) -> JobReport:
+    """Set, change or remove manual labels by key, writing only the emails that are named.
+
+    `corrections` has the columns of `schemas.CORRECTIONS`, and the highest id of a key wins. Those
+    without a stored key are quarantined. Reports the named emails, each with its `action`.
+    """
+    run = run.step("correct")
+    named = workspace.emails.look_up(corrections)
+    workspace.quarantine.upsert(merging.rejected_corrections(named, corrections), run)
+    corrected = merging.store_corrections(named, corrections, run).where("is_written")
+    written = workspace.emails.upsert(corrected, run)
+    actions = ("set", "changed", "cleared", "unchanged")
+    counters = count_where(written, **{name: F.col("action") == name for name in actions})
+    return report(run, written, **counters)
+
+
 def learn(
     workspace: Workspace,
     calls: DataFrame,
@@ -85,11 +104,13 @@ def learn(
         return report(run, workspace.emails.read(), **counters)
     label_source = (
         F.when(is_manual(), "manual")
-        .when(F.col("old_decided_by") == "teacher", "teacher")
+        .when(F.col("is_taught"), "teacher")
         .when(F.col("old_category").isNotNull(), "stored")
         .otherwise("none")
     )
-    final = _rescore_store(workspace, run.step("predict")).withColumns(
+    taught = broadcast_if_small(keys_taught_by(workspace, run).withColumn("is_taught", F.lit(True)))
+    rescored = _rescore_store(workspace, run.step("predict"))
+    final = rescored.join(taught, "thread_id", "left").withColumns(
         {
             "label_source": label_source,
             "trained_as": F.coalesce("manual_category", "old_category"),
@@ -99,6 +120,29 @@ def learn(
     return report(run, final, **counters, **count_where(final, scored="is_written"))
 
 
+def bootstrap(
+    workspace: Workspace,
+    archive_path: str,
+    calls: DataFrame,
+    run: Run,
+    settings: ForestSettings = ForestSettings(),
+) -> JobReport:
+    """A workspace's first run: import mbox files, then `learn` from the teacher's logged answers.
+
+    Reports every email with what it was `trained_as` and what it was `decided_by`: rule or model.
+    If too few emails were taught, their labels stay and all are decided by `no_model`.
+    """
+    run = run.step("bootstrap")
+    imported = import_archives(workspace, archive_path, run).counters
+    try:
+        learned, decided_by = learn(workspace, calls, run, settings=settings), scoring.rule_or_model()
+        emails = learned.rows
+    except NotEnoughLabelsError:
+        learned, decided_by = learn(workspace, calls, run, ["teach"]), F.lit("no_model")
+        emails = learned.rows.withColumn("trained_as", effective_category())
+    return report(run, emails.withColumn("decided_by", decided_by), **imported, **learned.counters)
+
+
 def retrain_until_settled(
     workspace: Workspace,
     run: Run,

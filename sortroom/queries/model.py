@@ -60,6 +60,15 @@ def classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_table(spark, [], scoring.HOLDOUT_SCHEMA)
 
 
+def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories the model finds and misses in the newer mail, having seen only the older."""
+    stop_words = stop_word_list(read_table(spark, data_dir, "stop_words"))
+    try:
+        return scoring.holdout_class_report(read_emails(spark, data_dir), stop_words, HOLDOUT_START)
+    except NotEnoughLabelsError:
+        return local_table(spark, [], scoring.CLASS_REPORT_SCHEMA)
+
+
 def predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email without a manual label: the model's view, and what was stored after overrides."""
     return training.predict(trained_workspace(spark, data_dir), trial_run()).rows.select(

@@ -97,6 +97,31 @@ def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manual_labels_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's labels after a person has adopted the prediction feed as their corrections."""
+    workspace = trial_workspace(spark, data_dir)
+    corrections = read_table(spark, data_dir, "prediction_feed").select(
+        F.col("prediction_id").alias("correction_id"), "thread_id", "category"
+    )
+    job = training.correct_labels(workspace, corrections, trial_run())
+    outcomes = job.rows.select("thread_id", "correction_id", "action", "old_category")
+    before = F.when(F.isnull("action"), F.col("manual_category")).otherwise(F.col("old_category"))
+    return (
+        workspace.emails.read()
+        .join(outcomes, "thread_id", "left")
+        .select(
+            "thread_id",
+            "correction_id",
+            F.coalesce("action", F.lit("unchanged")).alias("action"),
+            before.alias("old_category"),
+            "manual_category",
+            "ai_category",
+            "ai_confidence",
+            "updated_at",
+        )
+    )
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that the import, backfill, teaching, labeling and cleanup jobs would report."""
     return summarize_jobs(

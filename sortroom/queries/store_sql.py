@@ -86,3 +86,21 @@ SELECT thread_id, prediction_id,
         THEN {RUN_TIME} ELSE e.updated_at END AS updated_at
 FROM emails AS e LEFT JOIN latest USING (thread_id)
 """
+
+CORRECTED_LABELS = """
+WITH latest AS (
+    SELECT DISTINCT thread_id, prediction_id AS correction_id, category FROM prediction_feed
+    QUALIFY prediction_id = max(prediction_id) OVER (PARTITION BY thread_id)
+), paired AS (
+    SELECT *, correction_id IS NOT NULL AND category IS DISTINCT FROM manual_category AS differs
+    FROM emails LEFT JOIN latest USING (thread_id)
+)
+SELECT thread_id, correction_id,
+    CASE WHEN NOT differs THEN 'unchanged' WHEN paired.manual_category IS NULL THEN 'set'
+        WHEN category IS NULL THEN 'cleared' ELSE 'changed' END AS action,
+    paired.manual_category AS old_category,
+    if(differs, category, paired.manual_category) AS manual_category,
+    ai_category, ai_confidence,
+    if(differs, TIMESTAMPTZ '2026-01-01 00:00:00+00', updated_at) AS updated_at
+FROM paired
+"""

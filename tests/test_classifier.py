@@ -1,5 +1,7 @@
 """Training, saving and scoring on small stores."""
 
+import json
+import random
 import shutil
 from collections import Counter
 
@@ -7,8 +9,15 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from sortroom import schemas
+from sortroom.common.frames import local_table
 from sortroom.operators import scoring
-from sortroom.operators.classifier import NotEnoughLabelsError, TextClassifier
+from sortroom.operators.classifier import (
+    ForestSettings,
+    NotEnoughLabelsError,
+    TextClassifier,
+    sample_for_training,
+)
 from sortroom.plans import rules, training
 from sortroom.run import Run
 from sortroom.sources.models import ModelNotFoundError, ModelStore
@@ -18,6 +27,7 @@ from tests.helpers import (
     SMALL_FOREST,
     STORED_AT,
     TOPICS,
+    archive,
     assert_same_rows,
     by_key,
     email,
@@ -29,6 +39,15 @@ from tests.helpers import (
     topical_emails,
 )
 
+OFFERED = [{"category": "Bank", "list_order": 1}, {"category": "Trips", "list_order": 2}]
+
+
+def logged_answers(spark, **categories):
+    """A call log with one made-up reply that gives these keys these categories."""
+    results = [{"threadId": k, "category": name, "confidence": 1} for k, name in categories.items()]
+    call = {"call_id": 1, "asked_ids": list(categories), "reply": json.dumps({"results": results})}
+    return table(spark, "teacher_calls", [call])
+
 
 def test_training_refuses_four_emails_and_scoring_refuses_to_run_untrained(workspace, tmp_path):
     seed(tmp_path, emails=[*topical_emails()[:4], email("unlabeled")])
@@ -149,3 +168,76 @@ def test_retraining_stops_once_labels_settle_and_can_be_resumed(workspace, tmp_p
         training.retrain_until_settled(workspace, new_run("r"), settings=SMALL_FOREST)
     job = training.retrain_until_settled(workspace, new_run("r"), settings=SMALL_FOREST)
     assert sorted(job.rows.collect()) == [(1, 24, 25, 1, 9, False), (2, 25, 25, 1, 0, True)]
+
+
+def test_rare_categories_are_learned_beside_ten_thousand_other_emails(spark):
+    chance = random.Random(1)
+
+    def about(category, count):
+        own, filler = ([f"{stem}{n}" for n in range(size)] for stem, size in ((category, 8), ("w", 200)))
+        texts = (" ".join(chance.choices(own, k=6) + chance.choices(filler, k=6)) for _ in range(count))
+        return [email(f"{category}{n}", full_text=t, ai_category=category) for n, t in enumerate(texts)]
+
+    rare = [row for category in ("vet", "tax", "gym") for row in about(category, 12)]
+    emails = table(spark, "emails", [*rare, *about("news", 6000), *about("shop", 4000)])
+    model = TextClassifier.fit(emails, [], ForestSettings(n_trees=60, vocabulary_size=1000))
+    scored = model.score(table(spark, "emails", rare))
+    assert scored.where("model_category = ai_category").count() == 36
+
+
+def test_a_term_counts_by_its_weight_and_not_only_by_being_there(spark):
+    filler = " ".join(f"w{n}" for n in range(50))
+    texts = {"Passing": f"sale {filler}", "Insistent": f"{'sale ' * 9}{filler}"}
+    rows = [email(f"{c}{n}", full_text=t, ai_category=c) for c, t in texts.items() for n in range(8)]
+    emails = table(spark, "emails", [*rows, *(email(str(n), full_text=filler) for n in range(3))])
+    model = TextClassifier.fit(emails, [], SMALL_FOREST)
+    assert by_key(model.important_terms(spark), "term", "importance")["sale"] > 0
+
+
+def test_a_bounded_sample_keeps_rare_categories_whole(spark):
+    sizes = {"huge": 2000, "large": 300, "rare": 7}
+    rows = [email(f"{name}{n}", ai_category=name) for name, size in sizes.items() for n in range(size)]
+    emails = table(spark, "emails", [*rows, email("unlabeled")])
+    sample = by_key(sample_for_training(emails, 100, 1), "thread_id", "ai_category")
+    assert Counter(sample.values()) == {"huge": 46, "large": 46, "rare": 7}
+    assert set(by_key(sample_for_training(emails.repartition(3), 100, 1), "thread_id")) == set(sample)
+    bounded = ForestSettings(n_trees=2, max_training_rows=100)
+    assert TextClassifier.fit(emails, [], bounded).n_training_emails == 99
+
+
+def test_labels_that_an_earlier_run_taught_count_as_stored(spark, workspace, tmp_path):
+    seed(tmp_path, emails=[*topical_emails(), email("k")], offered_categories=OFFERED)
+    training.learn(workspace, logged_answers(spark, k="Bank"), new_run(), ["teach"])
+    job = training.learn(workspace, logged_answers(spark), new_run(), settings=SMALL_FOREST)
+    assert by_key(job.rows, "thread_id", "label_source", "trained_as")["k"] == ("stored", "Bank")
+
+
+@pytest.mark.parametrize("n_taught", [4, 10])
+def test_a_first_run_goes_from_archives_to_a_model(spark, workspace, tmp_path, n_taught):
+    truth = {f"<{n}>": ("Bank", "Trips")[n % 2] for n in range(12)}
+    archive(tmp_path / "in" / "all", *((key, f"you and the {TOPICS[c]}") for key, c in truth.items()))
+    seed(tmp_path, offered_categories=OFFERED)
+    taught = dict(list(truth.items())[:n_taught])
+    calls = logged_answers(spark, **taught)
+    job = training.bootstrap(workspace, str(tmp_path / "in"), calls, new_run(), SMALL_FOREST)
+
+    final, decided_by = (truth, "model") if n_taught >= 5 else (taught, "no_model")
+    assert by_key(job.rows, "thread_id", "trained_as", "decided_by", "ai_category") == {
+        key: (taught.get(key), decided_by, final.get(key)) for key in truth
+    }
+    if n_taught >= 5:
+        assert not {"you", "and", "the"} & set(workspace.models.load().features.vocabulary)
+
+
+def test_a_correction_changes_only_the_manual_label_of_its_key(spark, workspace, tmp_path):
+    seed(tmp_path, emails=topical_emails())
+    before = by_key(workspace.emails.read(), "thread_id")
+    entered = [(1, "Bank0", "Trips"), (2, "bank0", "X"), (2, "bank0", "X"), (3, None, "X")]
+    corrections = local_table(spark, entered, schemas.CORRECTIONS)
+    assert training.correct_labels(workspace, corrections, new_run()).counters["set"] == 1
+    assert training.correct_labels(workspace, corrections, Run()).counters["unchanged"] == 1
+
+    before["Bank0"] |= {"manual_category": "Trips", "updated_at": NOW}
+    assert by_key(workspace.emails.read(), "thread_id") == before
+    rejected = by_key(workspace.quarantine.read(), "record_id", "reason")
+    assert rejected == {2: "unknown_key", 3: "no_key"}

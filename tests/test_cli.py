@@ -7,7 +7,8 @@ import pytest
 from sortroom import cli
 from sortroom.queries import rules_sql
 from sortroom.workspace import Workspace
-from tests.helpers import archive, assert_matches_sql
+from tests import brute_force
+from tests.helpers import archive, assert_matches_sql, by_key, document, fetch, load, seed
 
 
 @pytest.mark.parametrize(
@@ -32,12 +33,16 @@ def test_from_import_to_triage(spark, small_data_dir, tmp_path, capsys):
     assert command("train", "--trees", "10", "--max-depth", "3")[0] == 0
     assert command("predict")[1]["scored"] > 0
     assert command("distill")[1]["sender_rules"] > 0
-    threads = ("--threads", f"{small_data_dir}/thread_fetches*", "--format", "parquet")
-    assert command("watch", "triage", "--mined", *threads)[0] == 0
 
     workspace = Workspace(spark, root)
     assert workspace.emails.read().where("coalesce(manual_category, ai_category) IS NULL").isEmpty()
-    assert not workspace.triage_ledger.read().isEmpty()
+    rule = workspace.mined_rules.read().orderBy("priority").first()
+    waiting = min(brute_force.unread_inbox(load(small_data_dir, "mailbox")))
+    seed(tmp_path, thread_fetches=[fetch(1, waiting, document({}, From=rule.pattern))])
+    threads = ("--threads", f"{tmp_path}/thread_fetches*", "--format", "parquet")
+    assert command("watch", "triage", "--mined", *threads)[0] == 0
+    triaged = by_key(workspace.triage_ledger.read(), "thread_id", "label_name")
+    assert triaged == {waiting: f"AI/{rule.category}"}
 
 
 def test_a_query_writes_its_result(spark, small_data_dir, tmp_path):
