@@ -87,6 +87,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sums(places: np.ndarray, counts: np.ndarray, n_places: int = 0) -> np.ndarray:
+    """For each place from 0, the sum of the counts that belong to it."""
+    return np.bincount(places, counts, n_places).astype(np.int64)
+
+
 def one_list(values: pa.Array | np.ndarray) -> pa.Array:
     """A column with one row, which lists the values."""
     return pa.ListArray.from_arrays([0, len(values)], values)

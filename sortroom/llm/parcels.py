@@ -1,12 +1,16 @@
 """Shuffling compressed arrays in place of one row per number.
 
 A table with a row for every token would be many times the size of the corpus. Like the blocks of
-MLlib's ALS, a *parcel* is one row with all the numbers that one block has for another, at a few
+MLlib's ALS, a *parcel* is one row with all the values that one block has for another, at a few
 bytes each. Spark groups the parcels by address, and a task opens those of one address at a time.
+
+More addresses make for smaller parcels. Small ones are plain slices of bytes that are neither
+compressed nor handled one by one, so at worst a value costs what an ordinary row does.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +18,20 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from sortroom.llm import batches
 
-SCHEMA = "kind string, address bigint, sender bigint, arrays array<binary>"
+# Floats, integers that are not negative, or words: binary values without a line feed.
+Values = np.ndarray | pa.Array
+
+_UNSIGNED = pa.schema({"kind": "string", "address": "int64", "arrays": pa.list_(pa.binary())})
+SCHEMA = from_arrow_schema(_UNSIGNED).add("sender", "long")
 
-# A kind, an address, and arrays of floats or of integers that are not negative.
-Parcel = tuple[str, int, Sequence[np.ndarray]]
+# A packed array starts with its type: one of these, or NumPy's code for a float.
+_INTEGERS, _WORDS, _COMPRESSED = b"q", b"w", b"z"
+_MAX_PLAIN_BYTES = 1024
 
 
 class Inbox:
@@ -30,43 +41,45 @@ class Inbox:
         self.address = rows["address"][0].as_py()
         self._rows = rows.sort_by("sender")
 
-    def each(self, kind: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """The sender and the arrays of each parcel of a kind."""
-        rows = self._rows.filter(pc.equal(self._rows["kind"], kind))
-        for sender, arrays in zip(rows["sender"].to_pylist(), rows["arrays"].to_pylist()):
-            yield sender, [_unpack(array) for array in arrays]
+    def joined(self, kind: str, n_arrays: int) -> list[Values]:
+        """The first arrays of all parcels of a kind, end to end. They are empty if none came."""
+        rows = self._of_kind(kind)
+        return [_unpack(rows, number)[0] for number in range(n_arrays)]
 
-    def joined(self, kind: str, n_arrays: int) -> list[np.ndarray]:
-        """The arrays of all parcels of a kind, end to end. They are empty if none came."""
-        parcels = [arrays for _, arrays in self.each(kind)] or [[np.empty(0, np.int64)] * n_arrays]
-        return [np.concatenate(parts) for parts in zip(*parcels)]
+    def questions(self, kind: str) -> tuple[np.ndarray, Values]:
+        """The sender of each value in the first arrays of all parcels of a kind, and the values."""
+        rows = self._of_kind(kind)
+        values, sizes = _unpack(rows, 0)
+        return np.repeat(rows["sender"].to_numpy(), sizes), values
 
-    def answers(self, kind: str, n_arrays: int, addresses: np.ndarray) -> list[np.ndarray]:
+    def answers(self, kind: str, n_arrays: int, addresses: np.ndarray) -> list[Values]:
         """The replies to what was dealt to these addresses, in the order before the dealing."""
         places = np.empty(len(addresses), np.int64)
         places[np.argsort(addresses, kind="stable")] = np.arange(len(addresses))
-        return [array[places] for array in self.joined(kind, n_arrays)]
+        return [array.take(places) for array in self.joined(kind, n_arrays)]
+
+    def _of_kind(self, kind: str) -> pa.Table:
+        return self._rows.filter(pc.equal(self._rows["kind"], kind))
+
+
+def parcel(kind: str, address: int, *arrays: Values) -> pa.Table:
+    """One parcel with whole arrays."""
+    return _parcels(kind, [address], [_pack(array, np.array([0, len(array)])) for array in arrays])
 
 
-def deal(kind: str, addresses: np.ndarray, *arrays: np.ndarray) -> Iterator[Parcel]:
-    """One parcel for each address, with the elements of the arrays that have that address."""
+def deal(kind: str, addresses: np.ndarray, *arrays: Values) -> pa.Table:
+    """One parcel for each address, with the values of the arrays that have that address."""
     order = np.argsort(addresses, kind="stable")
-    for rows in np.split(order, np.flatnonzero(batches.run_starts(addresses[order])))[1:]:
-        yield kind, addresses[rows[0]], [array[rows] for array in arrays]
+    addresses = addresses[order]
+    opens = batches.run_starts(addresses)
+    offsets = np.append(np.flatnonzero(opens), len(order))
+    return _parcels(kind, addresses[opens], [_pack(each.take(order), offsets) for each in arrays])
 
 
-def to_rows(parcels: Iterable[Parcel], sender: int) -> pa.Table:
+def sent_by(sender: int, parcels: Iterable[pa.Table]) -> pa.Table:
     """Parcels as rows of `SCHEMA`."""
-    rows = [(kind, address, list(map(_pack, arrays))) for kind, address, arrays in parcels]
-    kinds, addresses, arrays = zip(*rows) if rows else ((), (), ())
-    return pa.table(
-        {
-            "kind": pa.array(kinds, pa.string()),
-            "address": pa.array(addresses, pa.int64()),
-            "sender": pa.array([sender] * len(rows), pa.int64()),
-            "arrays": pa.array(arrays, pa.list_(pa.binary())),
-        }
-    )
+    rows = pa.concat_tables([_UNSIGNED.empty_table(), *parcels])
+    return rows.append_column("sender", pa.array(np.full(len(rows), sender))).combine_chunks()
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
@@ -74,18 +87,22 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def receive(read: Callable[[Inbox], pa.Table], schema: str, *tables: DataFrame) -> DataFrame:
+def receive(
+    read: Callable[[Inbox], pa.Table], schema: StructType | str, *tables: DataFrame
+) -> DataFrame:
     """Bring the parcels of all tables together by address, and make rows of each inbox."""
     parcels = reduce(lambda some, more: some.union(more), tables)
     return parcels.groupBy("address").applyInArrow(lambda rows: read(Inbox(rows)), schema)
 
 
-def exchange(reply: Callable[[Inbox], Iterable[Parcel]], *tables: DataFrame) -> DataFrame:
+def exchange(reply: Callable[[Inbox], Iterable[pa.Table]], *tables: DataFrame) -> DataFrame:
     """Like `receive`, for a function that sends new parcels."""
-    return receive(lambda inbox: to_rows(reply(inbox), inbox.address), SCHEMA, *tables)
+    return receive(lambda inbox: sent_by(inbox.address, reply(inbox)), SCHEMA, *tables)
 
 
-def open_each(read: Callable[[Inbox], pa.Table], schema: str, parcels: DataFrame) -> DataFrame:
+def open_each(
+    read: Callable[[Inbox], pa.Table], schema: StructType | str, parcels: DataFrame
+) -> DataFrame:
     """Like `receive`, but each parcel is opened alone where it lies, without a shuffle."""
 
     def read_all(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,21 +113,60 @@ def open_each(read: Callable[[Inbox], pa.Table], schema: str, parcels: DataFrame
     return parcels.mapInArrow(read_all, schema)
 
 
-def send_from_each(send: Callable[[Inbox], Iterable[Parcel]], parcels: DataFrame) -> DataFrame:
+def send_from_each(send: Callable[[Inbox], Iterable[pa.Table]], parcels: DataFrame) -> DataFrame:
     """Like `open_each`, for a function that sends new parcels."""
-    return open_each(lambda inbox: to_rows(send(inbox), inbox.address), SCHEMA, parcels)
-
-
-def _pack(array: np.ndarray) -> bytes:
-    """The narrowest type's code, then the values' first bytes, second bytes and so on, zipped."""
-    if array.dtype.kind != "f":
-        array = array.astype(np.min_scalar_type(int(array.max(initial=0))))
-    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-    return array.dtype.str.encode() + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    dtype = np.dtype(packed[:3].decode())
-    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8).reshape(dtype.itemsize, -1)
-    array = np.stack(planes, axis=1).view(dtype).ravel()
-    return array if dtype.kind == "f" else array.astype(np.int64)
+    return open_each(lambda inbox: sent_by(inbox.address, send(inbox)), SCHEMA, parcels)
+
+
+def _parcels(kind: str, addresses: Iterable[int], packed: list[list[bytes]]) -> pa.Table:
+    contents = list(zip(*packed))
+    return pa.table([[kind] * len(contents), addresses, contents], schema=_UNSIGNED)
+
+
+def _pack(values: Values, offsets: np.ndarray) -> list[bytes]:
+    """The values between each two offsets."""
+    if isinstance(values, pa.Array):
+        data, starts = batches.text_bytes(pc.binary_join_element_wise(values, b"", b"\n"))
+        code, offsets = _WORDS, starts[offsets]
+    else:
+        code = values.dtype.char.encode() if values.dtype.kind == "f" else _INTEGERS
+        data = np.ascontiguousarray(values, code.decode())
+        offsets = offsets * data.itemsize
+    view = memoryview(data.view(np.uint8))
+    parts = (view[start:end] for start, end in pairwise(offsets.tolist()))
+    return [_compress(code, raw) if len(raw) > _MAX_PLAIN_BYTES else code + raw for raw in parts]
+
+
+def _unpack(rows: pa.Table, number: int) -> tuple[Values, np.ndarray]:
+    """One of the arrays of all the rows, end to end, and how many values came from each row."""
+    packed = pc.list_element(rows["arrays"], number).to_numpy()
+    parts = [_expand(part) if part.startswith(_COMPRESSED) else part for part in packed]
+    code, data = parts[0][:1] if parts else _INTEGERS, b"".join(part[1:] for part in parts)
+    if code == _WORDS:
+        words = pc.split_pattern(pa.scalar(data), b"\n").values[:-1]
+        return words, np.array([part.count(b"\n") for part in parts])
+    values = np.frombuffer(data, code.decode())
+    return values, np.array([len(part) - 1 for part in parts], np.int64) // values.itemsize
+
+
+def _compress(code: bytes, raw: memoryview) -> bytes:
+    """Integers are narrowed, as differences if they ascend, and split into planes of bytes."""
+    width, ascends = 1, False
+    if code == _INTEGERS:
+        values = np.frombuffer(raw, np.int64)
+        steps = np.diff(values, prepend=0)
+        ascends = bool(steps.min() >= 0)
+        values = steps if ascends else values
+        width = (int(values.max()).bit_length() + 7) // 8 or 1
+        raw = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return _COMPRESSED + code + bytes([width, ascends]) + zstandard.compress(raw, 1)
+
+
+def _expand(packed: bytes) -> bytes:
+    code, (width, ascends), raw = packed[1:2], packed[2:4], zstandard.decompress(packed[4:])
+    if code != _INTEGERS:
+        return code + raw
+    values = np.zeros(len(raw) // width, "<i8")
+    for place, plane in enumerate(np.frombuffer(raw, np.uint8).reshape(width, -1)):
+        values.view(np.uint8)[place::8] = plane
+    return code + (np.cumsum(values) if ascends else values).tobytes()

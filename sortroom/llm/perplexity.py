@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from sortroom.common.scratch import materialize
 from sortroom.llm import batches, parcels, word_ids
-from sortroom.llm.parcels import Inbox, Parcel
+from sortroom.llm.parcels import Inbox
 from sortroom.llm.pitman_yor import Model
 from sortroom.llm.staging import Staging
-from sortroom.llm.word_ids import Block
+from sortroom.llm.word_ids import BLOCK_BYTES, Block
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score_texts(docs: DataFrame, model: Model, block_bytes: int = word_ids.BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the text's log10 probability, where each token's predictive probability is averaged
@@ -44,21 +44,19 @@ def _look_up_bigrams(blocks: DataFrame, model: Model) -> DataFrame:
     """For each block, the counts of its sorted bigrams, and the tables of those seen repeatedly."""
     layout, n_samples = model.layout, model.settings.n_samples
 
-    def ask(inbox: Inbox) -> Iterator[Parcel]:
+    def ask(inbox: Inbox) -> Iterator[pa.Table]:
         bigrams = np.sort(layout.bigrams(Block.read(inbox)))
-        return layout.to_bigrams("asked", bigrams[batches.run_starts(bigrams)])
-
-    def answer(inbox: Inbox) -> Iterator[Parcel]:
-        steps, counts = inbox.joined("bigrams", 2)
-        known, counts = np.append(np.cumsum(steps), np.iinfo(np.int64).max), np.append(counts, 0)
-        among_repeated = np.cumsum(counts > 1) - 1
-        seatings = [inbox.joined(f"seating {sample}", 1)[0] for sample in range(n_samples)]
-        for block, (steps,) in inbox.each("asked"):
-            asked = np.cumsum(steps)
-            at = np.searchsorted(known, asked)
-            found = np.where(known[at] == asked, counts[at], 0)
-            repeated = among_repeated[at[found > 1]]
-            yield "bigrams", block, [found, *(tables[repeated] for tables in seatings)]
+        yield layout.to_bigrams("asked", bigrams[batches.run_starts(bigrams)])
+
+    def answer(inbox: Inbox) -> Iterator[pa.Table]:
+        known, counts = inbox.joined("bigrams", 2)
+        blocks, asked = inbox.questions("asked")
+        at = np.searchsorted(known, asked)
+        found = np.append(counts, 0)[at] * (np.append(known, 0)[at] == asked)
+        yield parcels.deal("counts", blocks, found)
+        repeated = (np.cumsum(counts > 1) - 1)[at[found > 1]]
+        seatings = (inbox.joined(f"seating {sample}", 1)[0] for sample in range(n_samples))
+        yield parcels.deal("tables", blocks[found > 1], *(tables[repeated] for tables in seatings))
 
     return parcels.exchange(answer, parcels.send_from_each(ask, blocks), model.bigrams)
 
@@ -68,15 +66,14 @@ def _look_up_words(blocks: DataFrame, model: Model) -> DataFrame:
     layout = model.layout
     seatings = [f"seating {sample}" for sample in range(model.settings.n_samples)]
 
-    def ask(inbox: Inbox) -> Iterator[Parcel]:
-        return layout.to_words("asked", Block.read(inbox).word_ids)
+    def ask(inbox: Inbox) -> Iterator[pa.Table]:
+        yield layout.to_words("asked", Block.read(inbox).word_ids)
 
-    def answer(inbox: Inbox) -> Iterator[Parcel]:
+    def answer(inbox: Inbox) -> Iterator[pa.Table]:
         figures = inbox.joined("counts", 1)
         figures += [figure for kind in seatings for figure in inbox.joined(kind, 3)]
-        with_unknown = [np.append(figure, 0) for figure in figures]
-        for block, (places,) in inbox.each("asked"):
-            yield "words", block, [figure[places] for figure in with_unknown]
+        blocks, places = inbox.questions("asked")
+        yield parcels.deal("words", blocks, *(np.append(figure, 0)[places] for figure in figures))
 
     known = parcels.of_kind(model.words, "counts", *seatings)
     return parcels.exchange(answer, parcels.send_from_each(ask, blocks), known)
@@ -89,7 +86,8 @@ def _combine(model: Model, *tables: DataFrame) -> DataFrame:
     def score(inbox: Inbox) -> pa.Table:
         block = Block.read(inbox)
         _, bigram = np.unique(layout.bigrams(block), return_inverse=True)
-        customers, *table_samples = inbox.joined("bigrams", 1 + settings.n_samples)
+        (customers,) = inbox.joined("counts", 1)
+        table_samples = inbox.joined("tables", settings.n_samples)
         first, second = np.empty((2, len(customers)), np.int32)
         first[bigram], second[bigram] = np.roll(block.sequence, 1), block.sequence
         shards = block.word_ids % layout.n_word_shards
@@ -106,6 +104,7 @@ def _combine(model: Model, *tables: DataFrame) -> DataFrame:
             weight += (settings.strength + settings.discount * own_tables)[first] * parent[second]
         # Every token is followed by one token, so a restaurant has as many customers as its word.
         probability = weight / settings.n_samples / (settings.strength + counts)[first]
+        add_one = (counts + 1) / (n_tokens + n_outcomes)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, batches.offsets_of(block.n_tokens)[:-1])
@@ -115,7 +114,7 @@ def _combine(model: Model, *tables: DataFrame) -> DataFrame:
                 "doc_id": block.doc_ids,
                 "n_tokens": block.n_tokens,
                 "n_known": per_text(np.minimum(counts, 1)[block.sequence]),
-                "base_score": per_text(np.log10((counts + 1) / (n_tokens + n_outcomes))[block.sequence]),
+                "base_score": per_text(np.log10(add_one)[block.sequence]),
                 "score": per_text(np.log10(probability)[bigram]),
             }
         )

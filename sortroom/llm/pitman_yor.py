@@ -11,18 +11,21 @@ customers and send table counts to the word shards, which reseat the root and se
 Only three totals reach the application itself.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sortroom.llm import batches, parcels, word_ids
+from sortroom.llm import parcels, word_ids
+from sortroom.llm.batches import sums
 from sortroom.llm.documents import whole_text
-from sortroom.llm.parcels import Inbox, Parcel
+from sortroom.llm.parcels import Inbox, parcel
 from sortroom.llm.seating import draw_tables, table_rates
 from sortroom.llm.staging import Staging
 from sortroom.llm.word_ids import Block
@@ -51,7 +54,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where words and bigrams live. A bigram is one integer, and sorted ones are sorted by shard."""
+    """Where words and bigrams live. A bigram is one integer, which sorts by shard first."""
 
     n_word_shards: int
     n_bigram_shards: int
@@ -74,13 +77,11 @@ class Layout:
         shard, first = np.divmod(rest, self.n_ids)
         return first, rank * self.n_bigram_shards + (shard - first) % self.n_bigram_shards
 
-    def to_bigrams(self, kind: str, bigrams: np.ndarray, *arrays: np.ndarray) -> Iterator[Parcel]:
-        """Parcels for the shards of sorted bigrams, which travel as their differences."""
-        shards = bigrams // (self.n_ids * self._span)
-        for _, shard, (own, *others) in parcels.deal(kind, shards, bigrams, *arrays):
-            yield kind, shard, [np.diff(own, prepend=0), *others]
+    def to_bigrams(self, kind: str, bigrams: np.ndarray, *arrays: np.ndarray) -> pa.Table:
+        """Parcels for the shards of bigrams."""
+        return parcels.deal(kind, bigrams // (self.n_ids * self._span), bigrams, *arrays)
 
-    def to_words(self, kind: str, ids: np.ndarray, *arrays: np.ndarray) -> Iterator[Parcel]:
+    def to_words(self, kind: str, ids: np.ndarray, *arrays: np.ndarray) -> pa.Table:
         """Parcels for the shards of words, which travel as their places there."""
         places, shards = np.divmod(ids, self.n_word_shards)
         return parcels.deal(kind, shards, places, *arrays)
@@ -129,10 +130,10 @@ def fit_model(docs: DataFrame, staging: Staging, settings: Settings = Settings()
 
     root_totals = []
     with Staging(docs.sparkSession) as sampling:
-        sampler = _Sampler(bigrams, layout, size.n_words, settings, sampling)
+        sweeps = _sweeps(bigrams, layout, size.n_words, settings, sampling)
         for sample in range(-settings.burn_in, settings.n_samples):
             sampling.release_shuffles()
-            in_contexts, in_root, totals = sampler.sweep()
+            in_contexts, in_root, totals = next(sweeps)
             if sample >= 0:
                 bigrams = bigrams.union(staging.write(_seating(in_contexts, sample)))
                 words = words.union(staging.write(_seating(in_root, sample)))
@@ -151,15 +152,14 @@ def _vocabulary_size(words: DataFrame) -> Row:
 
 
 def _count_bigrams(blocks: DataFrame, layout: Layout) -> DataFrame:
-    def count(inbox: Inbox) -> Iterator[Parcel]:
+    def count(inbox: Inbox) -> Iterator[pa.Table]:
         bigrams = layout.bigrams(Block.read(inbox))
-        return layout.to_bigrams("counted", *np.unique(bigrams, return_counts=True))
+        yield layout.to_bigrams("counted", *np.unique(bigrams, return_counts=True))
 
-    def add_up(inbox: Inbox) -> Iterator[Parcel]:
-        steps, counts = zip(*(arrays for _, arrays in inbox.each("counted")))
-        bigrams, place = np.unique(np.concatenate([*map(np.cumsum, steps)]), return_inverse=True)
-        totals = _sums(place, np.concatenate(counts))
-        yield "bigrams", inbox.address, [np.diff(bigrams, prepend=0), totals]
+    def add_up(inbox: Inbox) -> Iterator[pa.Table]:
+        counted, counts = inbox.joined("counted", 2)
+        bigrams, place = np.unique(counted, return_inverse=True)
+        yield parcel("bigrams", inbox.address, bigrams, sums(place, counts))
 
     return parcels.exchange(add_up, parcels.send_from_each(count, blocks))
 
@@ -168,82 +168,94 @@ def _seating(swept: DataFrame, sample: int) -> DataFrame:
     return parcels.of_kind(swept, "seating").withColumn("kind", F.lit(f"seating {sample}"))
 
 
-class _Sampler:
-    """The Gibbs chain. Every draw is seeded by sweep and shard, so a retried task repeats it."""
-
-    def __init__(
-        self, bigrams: DataFrame, layout: Layout, n_words: int, settings: Settings, staging: Staging
-    ):
-        self._layout, self._settings, self._staging = layout, settings, staging
-        self._uniform = 1 / (n_words + 1)
-        self._random = np.random.default_rng(settings.seed)
-        self._n_sweeps = 0
-
-        # A bigram seen once has one table for good, so only the others take part in the sweeps.
-        parts = staging.write(parcels.send_from_each(lambda box: _set_apart(box, layout), bigrams))
-        self._repeated = parcels.of_kind(parts, "repeated")
-        self._fixed = staging.write(parcels.exchange(_add_singles, parcels.of_kind(parts, "single")))
-        self._draws = self._repeated.limit(0)
-        self._root = Row(tables=n_words, mass=1.0)
-
-    def sweep(self) -> tuple[DataFrame, DataFrame, Row]:
-        """Reseat everyone. Returns the parcels of both halves of the sweep, and the root's totals."""
-        layout, settings, write = self._layout, self._settings, self._staging.write
-        seed = [settings.seed, self._n_sweeps]
-        self._n_sweeps += 1
-        discount, strength = settings.root_discount, settings.root_strength
-        spare_mass = self._random.gamma(strength + discount * self._root.tables)
-        spare_per_word, total_mass = spare_mass * self._uniform, spare_mass + self._root.mass
-        root_rate = table_rates(self._root.tables, discount, strength, self._random) * self._uniform
-
-        def reseat_contexts(inbox: Inbox) -> Iterator[Parcel]:
-            random = np.random.default_rng([*seed, 1, inbox.address])
-            ids, first, second, customers = inbox.joined("repeated", 4)
-            if seed[1] == 0:
-                tables = np.ceil(customers**settings.discount).astype(np.int64)
-            else:
-                rate, mass = inbox.answers("draws", 2, ids % layout.n_word_shards)
-                parent = (mass.astype(float) + spare_per_word) / total_mass
-                tables = draw_tables(customers, rate[first] * parent[second], settings.discount, random)
-            yield "seating", inbox.address, [tables]
-            by_word = (_sums(word, tables, len(ids)) for word in (first, second))
-            yield from layout.to_words("tables", ids, *by_word)
-
-        def reseat_root(inbox: Inbox) -> Iterator[Parcel]:
-            random = np.random.default_rng([*seed, 2, inbox.address])
-            own_tables, customers = inbox.joined("fixed", 2)
-            places, as_first, as_second = inbox.joined("tables", 3)
-            all_places = np.append(np.arange(len(customers)), places)
-            own_tables = _sums(all_places, np.append(own_tables, as_first))
-            customers = _sums(all_places, np.append(customers, as_second))
-            tables = draw_tables(customers, root_rate, discount, random)
-            mass = random.gamma(customers - discount * tables)
-            rate = table_rates(own_tables, settings.discount, settings.strength, random)
-            yield "seating", inbox.address, [customers, tables, own_tables]
-            yield "totals", inbox.address, [part.sum(keepdims=True) for part in (customers, tables, mass)]
-            for shard, (asked, *_) in inbox.each("tables"):
-                yield "draws", shard, [draw[asked].astype(np.float32) for draw in (rate, mass)]
-
-        in_contexts = write(parcels.exchange(reseat_contexts, self._repeated, self._draws))
+def _sweeps(
+    bigrams: DataFrame, layout: Layout, n_words: int, settings: Settings, staging: Staging
+) -> Iterator[tuple[DataFrame, DataFrame, Row]]:
+    """The endless Gibbs chain: the parcels of both halves of each sweep, and the root's totals."""
+    # A bigram seen once has one table for good, so only the others take part in the sweeps.
+    parts = staging.write(parcels.send_from_each(partial(_set_apart, layout=layout), bigrams))
+    repeated = parcels.of_kind(parts, "repeated")
+    fixed = staging.write(parcels.exchange(_add_singles, parcels.of_kind(parts, "single")))
+
+    random, uniform = np.random.default_rng(settings.seed), 1 / (n_words + 1)
+    discount, strength = settings.root_discount, settings.root_strength
+    draws, root = repeated.limit(0), Row(tables=n_words, mass=1.0)
+    for number in itertools.count():
+        spare_mass = random.gamma(strength + discount * root.tables)
+        root_rate = table_rates(root.tables, discount, strength, random) * uniform
+        total_mass = spare_mass + root.mass
+        sweep = _Sweep(layout, settings, number, spare_mass * uniform, total_mass, root_rate)
+        in_contexts = staging.write(parcels.exchange(sweep.reseat_contexts, repeated, draws))
         tables = parcels.of_kind(in_contexts, "tables")
-        in_root = write(parcels.exchange(reseat_root, self._fixed, tables))
-        self._draws, self._root = parcels.of_kind(in_root, "draws"), _root_totals(in_root)
-        return in_contexts, in_root, self._root
+        in_root = staging.write(parcels.exchange(sweep.reseat_root, fixed, tables))
+        draws, root = parcels.of_kind(in_root, "draws"), _root_totals(in_root)
+        yield in_contexts, in_root, root
 
 
-def _set_apart(inbox: Inbox, layout: Layout) -> Iterator[Parcel]:
-    steps, counts = inbox.joined("bigrams", 2)
-    pairs = np.stack(layout.words_of(np.cumsum(steps)))
+@dataclass(frozen=True)
+class _Sweep:
+    """What the tasks of one sweep know. Draws are seeded by shard, so a retried task repeats them.
+
+    A word's probability in the root is its own mass plus `spare_per_word`, over `total_mass`.
+    """
+
+    layout: Layout
+    settings: Settings
+    number: int
+    spare_per_word: float
+    total_mass: float
+    root_rate: float
+
+    def reseat_contexts(self, inbox: Inbox) -> Iterator[pa.Table]:
+        """Draw the tables of a shard's repeated bigrams, and tell both their words."""
+        discount = self.settings.discount
+        ids, first, second, customers = inbox.joined("repeated", 4)
+        if self.number == 0:
+            tables = np.ceil(customers**discount).astype(np.int64)
+        else:
+            rate, mass = inbox.answers("draws", 2, ids % self.layout.n_word_shards)
+            parent = (mass.astype(float) + self.spare_per_word) / self.total_mass
+            rates = rate[first] * parent[second]
+            tables = draw_tables(customers, rates, discount, self._random(1, inbox))
+        yield parcel("seating", inbox.address, tables)
+        by_word = (sums(word, tables, len(ids)) for word in (first, second))
+        yield self.layout.to_words("tables", ids, *by_word)
+
+    def reseat_root(self, inbox: Inbox) -> Iterator[pa.Table]:
+        """Draw the root's tables for a shard's words, then their masses and their own rates."""
+        settings, random = self.settings, self._random(2, inbox)
+        own_tables, customers = inbox.joined("fixed", 2)
+        places, as_first, as_second = inbox.joined("tables", 3)
+        all_places = np.append(np.arange(len(customers)), places)
+        own_tables = sums(all_places, np.append(own_tables, as_first))
+        customers = sums(all_places, np.append(customers, as_second))
+        tables = draw_tables(customers, self.root_rate, settings.root_discount, random)
+        yield parcel("seating", inbox.address, customers, tables, own_tables)
+
+        mass = random.gamma(customers - settings.root_discount * tables)
+        rate = table_rates(own_tables, settings.discount, settings.strength, random)
+        totals = (figure.sum(keepdims=True) for figure in (customers, tables, mass))
+        yield parcel("totals", inbox.address, *totals)
+        draws = (draw.astype(np.float32)[places] for draw in (rate, mass))
+        yield parcels.deal("draws", inbox.questions("tables")[0], *draws)
+
+    def _random(self, half: int, inbox: Inbox) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.number, half, inbox.address])
+
+
+def _set_apart(inbox: Inbox, layout: Layout) -> Iterator[pa.Table]:
+    bigrams, counts = inbox.joined("bigrams", 2)
+    pairs = np.stack(layout.words_of(bigrams))
     ids, places = np.unique(pairs[:, counts > 1], return_inverse=True)
-    yield "repeated", inbox.address, [ids, *places.reshape(2, -1), counts[counts > 1]]
+    yield parcel("repeated", inbox.address, ids, *places.reshape(2, -1), counts[counts > 1])
     ids, places = np.unique(pairs[:, counts == 1], return_inverse=True)
     by_word = (np.bincount(word, minlength=len(ids)) for word in places.reshape(2, -1))
-    yield from layout.to_words("single", ids, *by_word)
+    yield layout.to_words("single", ids, *by_word)
 
 
-def _add_singles(inbox: Inbox) -> Iterator[Parcel]:
+def _add_singles(inbox: Inbox) -> Iterator[pa.Table]:
     places, *by_role = inbox.joined("single", 3)
-    yield "fixed", inbox.address, [_sums(places, tables) for tables in by_role]
+    yield parcel("fixed", inbox.address, *(sums(places, tables) for tables in by_role))
 
 
 def _root_totals(in_root: DataFrame) -> Row:
@@ -254,7 +266,3 @@ def _root_totals(in_root: DataFrame) -> Row:
         parcels.of_kind(in_root, "totals"),
     )
     return shards.agg(*(F.sum(name).alias(name) for name in names)).fillna(0).first()
-
-
-def _sums(places: np.ndarray, counts: np.ndarray, n_places: int = 0) -> np.ndarray:
-    return np.bincount(places, counts, n_places).astype(np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sortroom.llm import batches, parcels
 from sortroom.llm.documents import WHITE_SPACE, over_all_cores, whole_text
-from sortroom.llm.parcels import Inbox, Parcel
+from sortroom.llm.parcels import Inbox, parcel
 
 BLOCK_BYTES = 8 << 20
 
@@ -50,7 +50,7 @@ def tokenize(docs: DataFrame, n_shards: int, block_bytes: int = BLOCK_BYTES) ->
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(batches.text_batches(rows, block_bytes), first_block):
-            yield from parcels.to_rows(_tokenize(batch, block, n_shards), block).to_batches()
+            yield from parcels.sent_by(block, _tokenize(batch, block, n_shards)).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return over_all_cores(texts).mapInArrow(cut, parcels.SCHEMA)
@@ -59,13 +59,12 @@ def tokenize(docs: DataFrame, n_shards: int, block_bytes: int = BLOCK_BYTES) ->
 def build_vocabulary(tokenized: DataFrame) -> DataFrame:
     """For each shard, a parcel with its sorted `vocabulary` and one with the words' `counts`."""
 
-    def merge(inbox: Inbox) -> Iterator[Parcel]:
-        sent = [(_to_words(*spelling), counts) for _, (*spelling, counts) in inbox.each("words")]
-        words = pa.concat_arrays([words for words, _ in sent]).dictionary_encode()
-        totals = np.bincount(words.indices, np.concatenate([counts for _, counts in sent]))
+    def merge(inbox: Inbox) -> Iterator[pa.Table]:
+        words, counts = inbox.joined("words", 2)
+        words = words.dictionary_encode()
         order = pc.array_sort_indices(words.dictionary)
-        yield "vocabulary", inbox.address, _from_words(words.dictionary.take(order))
-        yield "counts", inbox.address, [totals[order].astype(np.int64)]
+        yield parcel("vocabulary", inbox.address, words.dictionary.take(order))
+        yield parcel("counts", inbox.address, batches.sums(words.indices, counts)[order])
 
     return parcels.exchange(merge, parcels.of_kind(tokenized, "words"))
 
@@ -76,28 +75,28 @@ def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFr
     The words that a shard lacks share the place after its last word.
     """
 
-    def look_up(inbox: Inbox) -> Iterator[Parcel]:
-        known = _to_words(*inbox.joined("vocabulary", 2))
-        asked = {block: _to_words(*spelling) for block, (*spelling, _) in inbox.each("words")}
-        places = pc.index_in(pa.chunked_array(asked.values(), pa.binary()), known)
-        places = places.fill_null(len(known)).to_numpy()
-        ends = np.cumsum([len(words) for words in asked.values()], dtype=np.int64)
-        for block, answer in zip(asked, np.split(places, ends)):
-            yield "places", block, [answer]
+    def look_up(inbox: Inbox) -> Iterator[pa.Table]:
+        blocks, asked = inbox.questions("words")
+        (known,) = inbox.joined("vocabulary", 1)
+        places = np.zeros_like(blocks)
+        if len(asked) and len(known):
+            places = pc.index_in(asked, known).fill_null(len(known)).to_numpy()
+        yield parcels.deal("places", blocks, places)
 
-    def number(inbox: Inbox) -> Iterator[Parcel]:
+    def number(inbox: Inbox) -> Iterator[pa.Table]:
         *texts, shards = inbox.joined("text", 5)
         (places,) = inbox.answers("places", 1, shards)
-        yield "block", inbox.address, [*texts, places * n_shards + shards]
+        yield parcel("block", inbox.address, *texts, places * n_shards + shards)
 
     asked, known = parcels.of_kind(tokenized, "words"), parcels.of_kind(vocabulary, "vocabulary")
     places = parcels.exchange(look_up, asked, known)
     return parcels.exchange(number, parcels.of_kind(tokenized, "text"), places)
 
 
-def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[Parcel]:
+def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[pa.Table]:
     words, sequence, text_starts = batches.split_words(pc.ascii_lower(batch["text"]), _WORD_BYTES)
-    words, sequence = pa.concat_arrays([words, _END]), np.insert(sequence, text_starts[1:], len(words))
+    sequence = np.insert(sequence, text_starts[1:], len(words))
+    words = pa.concat_arrays([words, _END])
 
     # Common words get small numbers, which compress best.
     counts = np.bincount(sequence)
@@ -108,15 +107,5 @@ def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[Parc
     shards = np.fromiter(hashes, np.int64) % n_shards
     id_bytes = batch["doc_id"].fill_null(0).to_numpy().view(np.uint8)
     id_is_null = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    yield "text", block, [id_bytes, id_is_null, np.diff(text_starts) + 1, sequence, shards]
-    for kind, shard, (rows,) in parcels.deal("words", shards, np.arange(len(words))):
-        yield kind, shard, [*_from_words(words.take(rows)), counts[rows]]
-
-
-def _from_words(words: pa.Array) -> list[np.ndarray]:
-    letters, offsets = batches.text_bytes(words)
-    return [letters, np.diff(offsets)]
-
-
-def _to_words(letters: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return batches.binary_array(letters.astype(np.uint8), batches.offsets_of(lengths))
+    yield parcel("text", block, id_bytes, id_is_null, np.diff(text_starts) + 1, sequence, shards)
+    yield parcels.deal("words", shards, words, counts)

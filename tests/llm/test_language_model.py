@@ -113,7 +113,8 @@ def markov_texts(seed, n_texts):
 @pytest.mark.parametrize("discount", [0.3, 0.9])
 def test_small_dishes_are_drawn_exactly(discount):
     drawn = draw_tables(np.full(40_000, 7), 1.5, discount, np.random.default_rng(0))
-    assert np.bincount(drawn) / len(drawn) == pytest.approx(table_distribution(7, 1.5, discount), abs=0.01)
+    expected = table_distribution(7, 1.5, discount)
+    assert np.bincount(drawn) / len(drawn) == pytest.approx(expected, abs=0.01)
 
 
 @pytest.mark.parametrize("discount", [0.5, 0.9])
@@ -123,7 +124,8 @@ def test_crowded_dishes_have_the_right_mean_and_spread(discount, rate):
     mean = chances @ counts
     drawn = draw_tables(np.full(5000, 1000), rate, discount, np.random.default_rng(0))
     assert drawn.mean() == pytest.approx(mean, rel=0.05, abs=1)
-    assert drawn.std() == pytest.approx(math.sqrt(chances @ (counts - mean) ** 2), rel=0.15, abs=0.5)
+    spread = math.sqrt(chances @ (counts - mean) ** 2)
+    assert drawn.std() == pytest.approx(spread, rel=0.15, abs=0.5)
 
 
 def test_sharded_sampling_agrees_with_sequential_sampling(spark):
