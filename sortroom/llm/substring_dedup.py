@@ -34,7 +34,7 @@ BUCKET_SUFFIXES = 100_000
 
 _REACH_DIVISOR = 20
 _BATCH_BYTES = 4 << 20
-_SUFFIXES_PER_GROUP = 1 << 18
+_BYTES_PER_GROUP = 1 << 19
 _SUFFIXES_PER_SORT = 1 << 11
 
 _RUNS = (
@@ -93,21 +93,23 @@ def _factors(
         .agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
         .select("bucket", "n_suffixes", F.explode("places").alias("place"))
     )
-    end = F.col("place.start") + F.col("n_suffixes") + depth - 1
+    n_bytes = F.col("n_suffixes") + depth - 1
+    end = F.col("place.start") + n_bytes
     in_between = runs.join(outermost, "place", "anti").select(
         "place.doc_key", "place.start", end.alias("end"), F.lit(True).alias("is_copy")
     )
 
-    sizes = staging.write(outermost.groupBy("bucket").agg(F.sum("n_suffixes").alias("size")))
-    n_suffixes, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    totals = [F.sum("n_suffixes").alias("size"), F.sum(n_bytes).alias("n_bytes")]
+    sizes = staging.write(outermost.groupBy("bucket").agg(*totals))
+    all_bytes, largest = sizes.agg(F.sum("n_bytes"), F.max("size")).fillna(1).first()
     fetched, left_over = staging.write(_fetch(pieces, outermost, depth)), None
     staging.release_shuffles()
-    if reach > 1 and (largest or 0) > bucket_suffixes:
+    if reach > 1 and largest > bucket_suffixes:
         crowded = sizes.where(F.col("size") > bucket_suffixes)
         fetched = attach_per_key(fetched, crowded, "bucket", "text")
         left_over = fetched.where(F.col("size").isNotNull()).select("doc_key", "text", "origin")
         fetched = fetched.where(F.col("size").isNull())
-    return _sort_buckets(fetched, depth, n_suffixes or 1).union(in_between), left_over
+    return _sort_buckets(fetched, depth, all_bytes).union(in_between), left_over
 
 
 def _runs(pieces: DataFrame, depth: int, reach: int) -> DataFrame:
@@ -155,7 +157,7 @@ def _fetch(pieces: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _sort_buckets(pieces: DataFrame, depth: int, n_suffixes: int) -> DataFrame:
+def _sort_buckets(pieces: DataFrame, depth: int, n_bytes: int) -> DataFrame:
     """The spans of long factors, as copies, and of the earlier matches that they point to."""
 
     def factorise(group: pa.Table) -> pa.Table:
@@ -190,7 +192,7 @@ def _sort_buckets(pieces: DataFrame, depth: int, n_suffixes: int) -> DataFrame:
 
         return pa.concat_tables([spans(starts[is_copy], True), spans(starts[is_source], False)])
 
-    n_groups = math.ceil(n_suffixes / _SUFFIXES_PER_GROUP)
+    n_groups = math.ceil(n_bytes / _BYTES_PER_GROUP)
     grouped = pieces.withColumn("group_no", F.pmod("bucket", F.lit(n_groups))).groupBy("group_no")
     return grouped.applyInArrow(factorise, _FACTORS)
 

@@ -84,13 +84,15 @@ def test_crowded_buckets_are_split_without_loss(spark, no_broadcasts, keep_first
         return "".join(rng.choices("ab", k=rng.randint(0, 30)))
 
     passage = prose(1, 30)
-    texts = [noise() + passage[rng.randint(0, 20) : rng.randint(60, 90)] + noise() for _ in range(150)]
+    quotes = (passage[rng.randint(0, 20) : rng.randint(60, 90)] for _ in range(150))
+    texts = [noise() + quote + noise() for quote in quotes]
     assert_like_brute_force(spark, texts, 64, keep_first, bucket_suffixes=4)
 
 
 def test_odd_rows(spark):
     expected = Counter((doc_id, (text or "").encode()) for doc_id, text, *_ in odd_rows())
-    assert tally(remove_repeats(odd_documents(spark), keep_first=False), "doc_id", "kept") == expected
+    result = remove_repeats(odd_documents(spark), keep_first=False)
+    assert tally(result, "doc_id", "kept") == expected
 
 
 def test_an_empty_table(spark):
