@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import collect_bounded
 from sortroom.common.scratch import staged
+from sortroom.functions.expressions import pinned
 from sortroom.llm import batches, cross_parsing
 from sortroom.llm.documents import over_all_cores, whole_text
 
@@ -40,20 +40,21 @@ class References:
 def fit_references(docs: DataFrame, n_passages: int = 400, passage_chars: int = 256) -> References:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-    The sample is bounded: for each language, one passage of `passage_chars` characters from each
-    of `n_passages` texts. Texts, and places within them, are chosen by hash, and copies count once.
+    The sample is bounded: for each language, at most `n_passages` of `passage_chars` characters.
+    A text's hash picks a passage anywhere in it and one of the slots, which the lowest hash wins.
     More than `MAX_LANGUAGES` languages raise an error.
     """
     text = F.make_valid_utf8(whole_text())
     n_places = F.greatest(F.lit(1), F.length(text) - passage_chars + 1)
     place = (1 + F.pmod(F.xxhash64(text), n_places)).cast("int")
-    passages = (
-        docs.select(F.col("lang").cast("string"), F.substring(text, place, passage_chars).alias("text"))
-        .where(F.col("lang").isNotNull())
-        .distinct()
+    passage = F.substring(text, place, passage_chars)
+    sample = (
+        docs.where(F.col("lang").isNotNull())
+        .select(F.col("lang").cast("string"), pinned(passage).alias("text"))
         .where(F.col("text").rlike(LETTER))
+        .groupBy("lang", F.pmod(F.hash("text"), F.lit(n_passages)).alias("slot"))
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     )
-    sample = first_per_group(passages, "lang", [F.xxhash64("text"), "text"], n_passages)
     built = sample.groupBy("lang").applyInArrow(_build, "lang string, n_bytes bigint, edges binary")
     with staged(built) as stored:
         rows = sorted(collect_bounded(stored, "languages", MAX_LANGUAGES))
@@ -100,7 +101,7 @@ def identify_languages(docs: DataFrame, references: References) -> DataFrame:
 
 
 def _build(passages: pa.Table) -> pa.Table:
-    texts = cross_parsing.normalise(passages.sort_by("place")["text"].combine_chunks())
+    texts = cross_parsing.normalise(passages.sort_by("slot")["text"].combine_chunks())
     # No normalised text holds a zero byte, so no phrase runs from one passage into the next.
     reference = b"\0".join(texts.to_pylist())
     edges = cross_parsing.suffix_automaton(reference).astype("<i4").tobytes()
