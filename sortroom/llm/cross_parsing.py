@@ -1,4 +1,4 @@
-"""Parsing texts into the longest phrases that a reference text contains (Ziv and Merhav, 1993)."""
+"""Parsing texts into the longest phrases that a sample text contains (Ziv and Merhav, 1993)."""
 
 from collections.abc import Iterable
 
@@ -17,19 +17,20 @@ _FOLDED = np.where(batches.bytes_except(_ASCII_NON_LETTERS), np.arange(256), _SP
 
 
 def normalise(texts: pa.Array) -> pa.Array:
-    """The texts as lower-case UTF-8, with one space for each run of ASCII signs that follows text."""
+    """The texts as lower-case UTF-8, with one space for the ASCII signs after each word."""
     data, offsets = batches.text_bytes(pc.utf8_lower(texts))
     data = _FOLDED[data]
     follows_text = np.append(False, data != _SPACE)
     follows_text[offsets] = False
     surplus = np.flatnonzero((data == _SPACE) & ~follows_text[:-1])
-    return batches.binary_array(np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets))
+    offsets = offsets - np.searchsorted(surplus, offsets)
+    return batches.binary_array(np.delete(data, surplus), offsets)
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(sample: bytes) -> np.ndarray:
     """The smallest automaton that accepts all substrings, as rows of state, byte and next state.
 
-    It starts in state 0 and has under three edges for each byte of the reference.
+    It starts in state 0 and has under three edges for each byte of the sample.
     """
     edges, longest, fallback, last = [{}], [0], [-1], 0
 
@@ -39,7 +40,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
         fallback.append(link)
         return len(edges) - 1
 
-    for byte in reference:
+    for byte in sample:
         state, last = last, add_state({}, longest[last] + 1, 0)
         while state >= 0 and byte not in edges[state]:
             edges[state][byte] = last
@@ -60,7 +61,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
 def count_phrases(texts: pa.Array, automata: Iterable[np.ndarray]) -> np.ndarray:
     """For each automaton and text, how many longest matches it takes to spell the text.
 
-    A byte that the reference lacks is a phrase by itself.
+    A byte that the sample lacks is a phrase by itself.
     """
     data, offsets = batches.text_bytes(texts)
     n_lanes = -(-np.diff(offsets) // LANE_BYTES)
@@ -91,14 +92,15 @@ def count_phrases(texts: pa.Array, automata: Iterable[np.ndarray]) -> np.ndarray
 def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's symbol, and a complete transition table in which a mismatch opens a phrase.
 
-    Symbol 0 is any byte that the reference lacks. The table has one extra state per symbol, ahead
+    Symbol 0 is any byte that the sample lacks. The table has one extra state per symbol, ahead
     of the automaton's own, that means "a phrase has just opened with this symbol".
     """
     state, byte, target = automaton.T
     known = np.bincount(byte, minlength=256) > 0
     symbol_of = (np.cumsum(known) * known).astype(np.int32)
     n_symbols = int(known.sum()) + 1
-    table = np.tile(np.arange(n_symbols, dtype=np.int32), (n_symbols + target.max(initial=0) + 1, 1))
+    n_states = n_symbols + target.max(initial=0) + 1
+    table = np.tile(np.arange(n_symbols, dtype=np.int32), (n_states, 1))
     table[n_symbols + state, symbol_of[byte]] = n_symbols + target
     table[:n_symbols] = table[table[n_symbols]]
     return symbol_of, table

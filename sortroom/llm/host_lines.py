@@ -69,7 +69,7 @@ def cut_lines(pages: DataFrame, removed: DataFrame) -> DataFrame:
         return F.array_join(F.transform(left, lambda number: lines[number]), "\n")
 
     cleaned = F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), others))
-    # `removed` grows with the corpus, so it is never broadcast. Hashing it spares sorting the texts.
+    # `removed` grows with the corpus, so it is never broadcast. A hash join sorts no text.
     return pages.join(removed.hint("shuffle_hash"), "doc_key", "left").withColumns(
         {
             "document": F.col("document").withField("text", cleaned),

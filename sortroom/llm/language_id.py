@@ -1,8 +1,8 @@
 """Naming a text's language by cross-parsing it against labelled text of each language.
 
-A text falls into fewer phrases against a reference in its own language. Pointing to a phrase costs
-the logarithm of the reference's length, so phrases times that cost estimate the cross-entropy, and
-references of different lengths can be compared.
+A text falls into fewer phrases against a sample in its own language. Pointing to a phrase costs
+the logarithm of the sample's length, so phrases times that cost estimate the cross-entropy, and
+samples of different lengths can be compared.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ _PREDICTIONS = "doc_id bigint, lang_pred string, score double, bits_per_byte dou
 
 
 @dataclass(frozen=True)
-class References:
+class LanguageModels:
     """The sorted `languages`, each one's suffix automaton, and what a phrase costs against it."""
 
     languages: list[str]
@@ -37,7 +37,9 @@ class References:
     bits_per_phrase: np.ndarray
 
 
-def fit_references(docs: DataFrame, n_passages: int = 400, passage_chars: int = 256) -> References:
+def fit_languages(
+    docs: DataFrame, n_passages: int = 400, passage_chars: int = 256
+) -> LanguageModels:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     The sample is bounded: for each language, at most `n_passages` of `passage_chars` characters.
@@ -58,22 +60,22 @@ def fit_references(docs: DataFrame, n_passages: int = 400, passage_chars: int =
     built = sample.groupBy("lang").applyInArrow(_build, "lang string, n_bytes bigint, edges binary")
     with staged(built) as stored:
         rows = sorted(collect_bounded(stored, "languages", MAX_LANGUAGES))
-    return References(
+    return LanguageModels(
         [row.lang for row in rows],
         [np.frombuffer(row.edges, "<i4").reshape(-1, 3) for row in rows],
         np.log2([row.n_bytes + 256 for row in rows]),
     )
 
 
-def identify_languages(docs: DataFrame, references: References) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Per row: `doc_id`, the cheapest language `lang_pred`, its `score` and `bits_per_byte`.
 
     The score is that language's share of the probabilities that the costs imply. A tie goes to the
     language that sorts first. A text that is null or has no letter is `und` with score 0, and so is
     every text if no language was learned.
     """
-    languages, bits_per_phrase = pa.array(references.languages), references.bits_per_phrase
-    automata = docs.sparkSession.sparkContext.broadcast(references.automata)
+    languages, bits_per_phrase = pa.array(models.languages), models.bits_per_phrase
+    automata = docs.sparkSession.sparkContext.broadcast(models.automata)
 
     def predict(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_batches(rows, _BATCH_BYTES):
@@ -93,7 +95,7 @@ def identify_languages(docs: DataFrame, references: References) -> DataFrame:
 
     text = F.when(whole_text().rlike(LETTER), F.make_valid_utf8(whole_text())).otherwise("")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    if references.languages:
+    if models.languages:
         predictions = over_all_cores(texts).mapInArrow(predict, _PREDICTIONS)
     else:
         predictions = texts.to(StructType.fromDDL(_PREDICTIONS))
@@ -103,6 +105,6 @@ def identify_languages(docs: DataFrame, references: References) -> DataFrame:
 def _build(passages: pa.Table) -> pa.Table:
     texts = cross_parsing.normalise(passages.sort_by("slot")["text"].combine_chunks())
     # No normalised text holds a zero byte, so no phrase runs from one passage into the next.
-    reference = b"\0".join(texts.to_pylist())
-    edges = cross_parsing.suffix_automaton(reference).astype("<i4").tobytes()
-    return pa.table({"lang": passages["lang"][:1], "n_bytes": [len(reference)], "edges": [edges]})
+    sample = b"\0".join(texts.to_pylist())
+    edges = cross_parsing.suffix_automaton(sample).astype("<i4").tobytes()
+    return pa.table({"lang": passages["lang"][:1], "n_bytes": [len(sample)], "edges": [edges]})

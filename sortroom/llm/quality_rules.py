@@ -56,10 +56,11 @@ def judge_documents(
     n_words, line_chars = F.col("n_words"), F.col("line_chars")
     removed_chars = _total(F.transform("removed_lines", lambda number: line_chars[number]))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
+    depleted = 100 * removed_chars > rules.max_removed_percent * _total(line_chars)
     return (
         cut_lines(pages, removed)
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
-        .withColumn("depleted", 100 * removed_chars > rules.max_removed_percent * _total(line_chars))
+        .withColumn("depleted", depleted)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
         .drop("doc_key", "line_chars")
     )

@@ -27,7 +27,8 @@ def documents(spark, rows):
 def prose(seed, n_words, line_words=None):
     """Invented words that no other seed repeats."""
     rng = random.Random(seed)
-    invented = ["".join(rng.choices("abcdefghijklmnoé", k=rng.randint(4, 8))) for _ in range(n_words)]
+    letters = "abcdefghijklmnoé"
+    invented = ["".join(rng.choices(letters, k=rng.randint(4, 8))) for _ in range(n_words)]
     step = line_words or max(n_words, 1)
     return "\n".join(" ".join(invented[at : at + step]) for at in range(0, n_words, step))
 
@@ -52,7 +53,8 @@ def odd_rows():
 
 def odd_documents(spark):
     """`odd_rows` with extra columns whose names clash."""
-    return documents(spark, odd_rows()).selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
+    extras = (f"'mine' AS `{name}`" for name in CLASHING)
+    return documents(spark, odd_rows()).selectExpr("*", *extras)
 
 
 def tally(result, *columns):

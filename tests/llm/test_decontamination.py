@@ -63,7 +63,8 @@ def test_phrase_and_proximity_search_across_segments_and_blocks(spark, slop):
     def babble(most):
         return " ".join(rng.choices("abcde", [20, 8, 4, 2, 1], k=rng.randint(0, most)))
 
-    texts, phrases = [babble(40) for _ in range(40)], {babble(6) for _ in range(40)} | {"a z", "..."}
+    texts = [babble(40) for _ in range(40)]
+    phrases = {babble(6) for _ in range(40)} | {"a z", "..."}
     index = build_index(documents(spark, enumerate(texts)), segment_bytes=150)
     asked = local_table(spark, [(phrase,) for phrase in [*phrases, None, "a z"]], "phrase string")
     found = search(index, asked, slop, block_bytes=400)
@@ -97,7 +98,8 @@ def test_odd_rows_and_items(spark):
     )
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert tally(kept, "doc_id", "text") == Counter(r[:2] for r in odd_rows() if r[0] not in (6, 8, -9))
+    clean = Counter(row[:2] for row in odd_rows() if row[0] not in (6, 8, -9))
+    assert tally(kept, "doc_id", "text") == clean
 
 
 def test_empty_tables(spark):

@@ -7,19 +7,19 @@ import pyarrow as pa
 
 from sortroom.llm import queries
 from sortroom.llm.cross_parsing import LANE_BYTES, count_phrases, normalise, suffix_automaton
-from sortroom.llm.language_id import fit_references, identify_languages
+from sortroom.llm.language_id import fit_languages, identify_languages
 from tests.llm.helpers import documents, odd_documents, odd_rows, remainder, tally
 
 ENGLISH = "the weather was fine and the children walked through the woods with their mother"
 GERMAN = "das wetter war schön und die kinder gingen mit ihrer mutter durch den wald"
 
 
-def phrases_by_search(text, reference):
+def phrases_by_search(text, sample):
     n_phrases = 0
     for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
         while lane:
             length = 1
-            while length < len(lane) and lane[: length + 1] in reference:
+            while length < len(lane) and lane[: length + 1] in sample:
                 length += 1
             lane, n_phrases = lane[length:], n_phrases + 1
     return n_phrases
@@ -27,10 +27,10 @@ def phrases_by_search(text, reference):
 
 def test_automata_find_the_longest_matches():
     rng = random.Random(1)
-    references = [bytes(rng.choices(b"abc", k=500)), b"aaaaaab", b""]
+    samples = [bytes(rng.choices(b"abc", k=500)), b"aaaaaab", b""]
     texts = [bytes(rng.choices(b"abcd", [9, 9, 9, 1], k=n)) for n in (0, 1, 50, 4096, 9000, 7)]
-    counts = count_phrases(pa.array(texts), map(suffix_automaton, references))
-    assert counts.tolist() == [[phrases_by_search(t, known) for t in texts] for known in references]
+    counts = count_phrases(pa.array(texts), map(suffix_automaton, samples))
+    assert counts.tolist() == [[phrases_by_search(t, known) for t in texts] for known in samples]
 
 
 def test_normalising_keeps_letters_and_word_breaks():
@@ -42,30 +42,31 @@ def test_held_out_documents_get_their_language(spark, data_dir, corpus):
     truth = {row["doc_id"]: row["lang"] for row in corpus}
     rows = queries.predicted_languages(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(truth)
-    assert all(row.held_out == (remainder(row.doc_id, 5) == 0) and 0 < row.score <= 1 for row in rows)
+    assert all(row.held_out == (remainder(row.doc_id, 5) == 0) for row in rows)
+    assert all(0 < row.score <= 1 for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) / len(right) > 0.98
 
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_language(spark):
     known = [(1, ENGLISH, "a", "en"), (2, GERMAN, "a", "de"), (3, GERMAN, "a", "at")]
-    references = fit_references(documents(spark, known))
+    models = fit_languages(documents(spark, known))
     rows = [(1, f"{GERMAN} " * 100 + f"{ENGLISH} " * 300, "a", "de"), (2, GERMAN), (3, "12 – ¾ !")]
-    result = identify_languages(documents(spark, rows), references)
+    result = identify_languages(documents(spark, rows), models)
     expected = Counter([(1, "en", 1.0), (2, "at", 0.5), (3, "und", 0.0)])
     assert tally(result, "doc_id", "lang_pred", "score") == expected
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    references = fit_references(docs)
-    assert references.languages == ["de", "en", "fr"]
-    result = identify_languages(docs, references).selectExpr("doc_id", "lang_pred = 'und'")
+    models = fit_languages(docs)
+    assert models.languages == ["de", "en", "fr"]
+    result = identify_languages(docs, models).selectExpr("doc_id", "lang_pred = 'und'")
     assert tally(result, "*") == Counter((row[0], not (row[1] or "").strip()) for row in odd_rows())
 
 
 def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, ENGLISH)])
-    assert identify_languages(nothing, fit_references(one)).collect() == []
-    untrained = identify_languages(one, fit_references(nothing))
+    assert identify_languages(nothing, fit_languages(one)).collect() == []
+    untrained = identify_languages(one, fit_languages(nothing))
     assert tally(untrained, "doc_id", "lang_pred", "score") == {(1, "und", 0.0): 1}

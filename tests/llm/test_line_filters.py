@@ -94,7 +94,8 @@ def test_boilerplate_is_relative_to_its_host(spark, no_broadcasts):
         marked = [f" Menu\r\npage {n}\n\nMenu" for n in range(n_with)] + [None] * n_without
         return [(first_id + n, text, host) for n, text in enumerate(marked)]
 
-    rows = [*site(0, None, 3, 3), (9, "Menu", None), *site(10, "half", 4, 4), *site(20, "tiny", 3, 0)]
+    rows = [*site(0, None, 3, 3), (9, "Menu", None)]
+    rows += [*site(10, "half", 4, 4), *site(20, "tiny", 3, 0)]
     docs = documents(spark, rows).selectExpr("*", "CAST(length(text) AS long) AS n_chars")
     cleaned = strip_boilerplate(docs, BoilerplateRule(max_ratio=0.5))
     changed = {n: f"page {n}\n" for n in range(3)} | {9: ""}

@@ -51,9 +51,12 @@ def test_the_report_has_the_right_pieces_in_the_fewest_sequences(spark, data_dir
     assert count_sequences(rows, 2048) <= math.ceil(sum(row.length for row in rows) / 2048) + 1
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_equal_those_of_whole_texts(spark, monkeypatch, name, by_word):
-    texts = ["It 's it's'll  x\u00a0y\x1cz\x85", "e \u0301e\u0301 ΟΔΟΣ 2024", "a<|endoftext|> <|ENDOFTEXT|>"]
+    texts = ["It 's it's'll  x\u00a0y\x1cz\x85", "e \u0301e\u0301 ΟΔΟΣ 2024"]
+    texts.append("a<|endoftext|> <|ENDOFTEXT|>")
     texts.append("ÉTÉ!! Dogs' (Cats). a×b. İ, ǅ... x_ A<|endoftext|>. ß<|")
     rows = list(enumerate([*texts, *(prose(n % 3, 50 * n) for n in range(12))]))
     monkeypatch.setattr(tokens, "MAX_CACHED_BYTES", 3000)

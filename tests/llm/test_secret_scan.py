@@ -14,8 +14,12 @@ ACCESS_KEY = "AKIA" + "Q7W8E9R0T1Y2U3I4"
 HEX_KEY = "9f3a61c07be2d845"
 OPAQUE_KEY = "Zq8Lm2Xv7Rt4Kp9Wn3Hy6Js1Gu"
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN = {
+    "assign": (f"(?ai){ASSIGNMENT}", 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 
 def plain_spans(text):
