@@ -112,8 +112,8 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, learned with a fifth of the documents held out."""
     docs, held_out = _documents(spark, sf_dir), in_fold(5, 0)
-    references = language_id.fit_references(docs.where(~held_out))
-    return language_id.identify_languages(docs, references).select(
+    models = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, models).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
 
