@@ -4,6 +4,9 @@ Bytes are embedded and convolved with learned filters. The text is cut into chun
 one filter's width less a byte, so every window is seen once. Each filter is max-pooled within each
 chunk; the mean and the maximum over the chunks then feed one logistic unit. The mean says how much
 of a text shows a pattern, and the maximum whether any of it does.
+
+A filter is too narrow to see a word being repeated. So a byte that *echoes* the text just before
+it has an embedding of its own.
 """
 
 from collections.abc import Iterable
@@ -14,14 +17,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from sortroom.llm import batches
 
-CHUNK_WINDOWS = 128
+CHUNK_WINDOWS = 64
 FILTER_BYTES = 5
-N_FILTERS = 16
+N_FILTERS = 32
 EMBEDDING_SIZE = 8
+# A byte echoes if the eight bytes that start there also start at most this far before it.
+ECHO_REACH = 24
 
 # UTF-8 never uses this byte, so it shows the filters where a text starts and ends.
 _PADDING = 0xFF
 _CHUNKS_AT_ONCE = 32
+_BYTES_AT_ONCE = 1 << 15
 
 Weights = dict[str, np.ndarray]
 
@@ -31,7 +37,7 @@ def initial_weights(seed: int) -> Weights:
     random = np.random.default_rng(seed)
     shape = (FILTER_BYTES, EMBEDDING_SIZE, N_FILTERS)
     return {
-        "embedding": random.normal(0, 0.3, (256, EMBEDDING_SIZE)),
+        "embedding": random.normal(0, 0.3, (512, EMBEDDING_SIZE)),
         "filters": random.normal(0, (FILTER_BYTES * EMBEDDING_SIZE) ** -0.5, shape),
         "filter_bias": np.zeros(N_FILTERS),
         "output": np.zeros(2 * N_FILTERS),
@@ -104,12 +110,26 @@ def descend(
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The overlapping chunks of all texts as rows of bytes, and how many each text has."""
+    """The overlapping chunks of all texts as rows of symbols, and how many each text has."""
     data, offsets = batches.text_bytes(texts)
     overlap = FILTER_BYTES - 1
     n_chunks = -(-(np.diff(offsets) + overlap) // CHUNK_WINDOWS)
-    starts = batches.offsets_of(n_chunks) * CHUNK_WINDOWS + overlap
+    # An unused chunk after each text keeps the next one from echoing it.
+    first_chunks = batches.offsets_of(n_chunks + 1)
+    starts = first_chunks * CHUNK_WINDOWS + overlap
     padded = np.full(starts[-1], _PADDING, np.uint8)
     for start, begin, end in zip(starts, offsets, offsets[1:]):
         padded[start : start + end - begin] = data[begin:end]
-    return sliding_window_view(padded, CHUNK_WINDOWS + overlap)[::CHUNK_WINDOWS], n_chunks
+    symbols = padded + np.uint16(256) * _echoes(padded)
+    chunks = sliding_window_view(symbols, CHUNK_WINDOWS + overlap)[::CHUNK_WINDOWS]
+    return chunks[batches.ranges(first_chunks[:-1], n_chunks)], n_chunks
+
+
+def _echoes(padded: np.ndarray) -> np.ndarray:
+    eights = np.ndarray(len(padded) - 7, np.uint64, padded, strides=(1,))
+    echoes = np.zeros(len(padded), bool)
+    for first in range(0, len(eights), _BYTES_AT_ONCE):
+        part = eights[first : first + _BYTES_AT_ONCE + ECHO_REACH].copy()
+        for distance in range(1, ECHO_REACH + 1):
+            echoes[first + distance : first + len(part)] |= part[distance:] == part[:-distance]
+    return echoes & (padded != _PADDING)

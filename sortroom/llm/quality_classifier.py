@@ -27,7 +27,7 @@ class Training:
     max_documents: int = 4000
     n_workers: int = 4
     n_passes: int = 5
-    n_steps: int = 50
+    n_steps: int = 80
     batch_size: int = 16
     learning_rate: float = 0.02
     seed: int = 0
@@ -78,7 +78,9 @@ def score_quality(docs: DataFrame, weights: Weights) -> DataFrame:
     return over_all_cores(texts).mapInArrow(score, "doc_id bigint, score double")
 
 
-def _averaged_pass(sample: DataFrame, weights: Weights, pass_no: int, training: Training) -> Weights:
+def _averaged_pass(
+    sample: DataFrame, weights: Weights, pass_no: int, training: Training
+) -> Weights:
     rate = training.learning_rate * (1 - pass_no / training.n_passes)
 
     def train(examples: pa.Table) -> pa.Table:

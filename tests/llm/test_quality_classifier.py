@@ -27,7 +27,9 @@ def direct_probability(weights, text):
     padding = b"\xff" * (FILTER_BYTES - 1)
     data = padding + text.encode()
     data += b"\xff" * (-len(data) % CHUNK_WINDOWS) + padding
-    embedded = weights["embedding"][list(data)]
+    ahead = data + b"\xff" * 8
+    echoes = (ahead.find(ahead[at : at + 8], max(0, at - 24)) < at for at in range(len(data)))
+    embedded = weights["embedding"][[b + 256 * (e and b < 0xFF) for b, e in zip(data, echoes)]]
     windows = [embedded[at : at + FILTER_BYTES] for at in range(len(data) - len(padding))]
     values = np.einsum("wpe,pef->wf", windows, weights["filters"]) + weights["filter_bias"]
     pooled = np.maximum(values, 0).reshape(-1, CHUNK_WINDOWS, values.shape[1]).max(axis=1)
@@ -55,7 +57,8 @@ def test_the_gradient_matches_finite_differences(weights):
 
 
 def test_held_out_documents_get_their_label(spark, data_dir, corpus):
-    truth = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    truth = {row["doc_id"]: row["quality"] for row in labels}
     rows = queries.quality_scores(spark, data_dir).collect()
     assert len(rows) == len(corpus)
     for row in rows:
@@ -81,7 +84,8 @@ def test_a_flaw_at_the_far_end_of_a_text_is_learned_alike_under_any_partitioning
 def test_odd_rows(spark):
     marks = [(1, 1), (1, 0), (2, 0), (3, None), (None, 1), (6, 1), (6, 1), (7, 1), (404, 0)]
     docs, training = odd_documents(spark), Training(n_passes=1, n_steps=3)
-    result = score_quality(docs, fit_classifier(docs, local_table(spark, marks, LABELS), "quality", training))
+    fitted = fit_classifier(docs, local_table(spark, marks, LABELS), training=training)
+    result = score_quality(docs, fitted)
     assert tally(result, "doc_id") == Counter(row[:1] for row in odd_rows())
     assert all(0 < row.score < 1 for row in result.collect())
     assert len(tally(result.where("doc_id IN (2, 3)"), "score")) == 1
