@@ -136,15 +136,19 @@ class _Segment:
         of the other terms then strike them out, from rare to common.
         """
         lengths = np.diff(phrase_starts)
-        by_rarity = np.lexsort((self._counts[terms], batches.owners(lengths)))
-        worded = np.flatnonzero(lengths)
-        rarest = by_rarity[phrase_starts[worded]]
+        n_absent = np.diff(batches.offsets_of(self._counts[terms] == 0)[phrase_starts])
+        possible = np.flatnonzero((lengths > 0) & (n_absent == 0))
+        slots = batches.ranges(phrase_starts[possible], lengths[possible])
+        order = np.lexsort((self._counts[terms[slots]], batches.owners(lengths[possible])))
+        by_rarity = np.empty_like(terms)
+        by_rarity[slots] = slots[order]
+        rarest = by_rarity[phrase_starts[possible]]
         n_proposed = self._counts[terms[rarest]]
         for part in batches.slabs(n_proposed * (slop + 1), _CANDIDATES_AT_ONCE):
             listed = batches.ranges(self._list_starts[terms[rarest[part]]], n_proposed[part])
-            offset = np.repeat(rarest[part] - phrase_starts[worded[part]], n_proposed[part])
+            offset = np.repeat(rarest[part] - phrase_starts[possible[part]], n_proposed[part])
             start = ((self._positions[listed] - offset)[:, None] - np.arange(slop + 1)).ravel()
-            phrase = np.repeat(worded[part], n_proposed[part] * (slop + 1))
+            phrase = np.repeat(possible[part], n_proposed[part] * (slop + 1))
             proposed = np.sort((phrase << 32 | start)[start >= 0])
             phrase, start = np.divmod(proposed[batches.run_starts(proposed)], 1 << 32)
 
