@@ -145,14 +145,19 @@ class TextClassifier:
         """How many emails the model was trained on."""
         return sum(each.n_emails for each in self.classes)
 
-    def score(self, rows: DataFrame, text: Column | str = "full_text") -> DataFrame:
+    def score(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows with the `probabilities` of all classes, by index, and the likeliest one.
 
         That class is `model_category`, ties going to the lowest index, and its probability is
-        `model_confidence`. Nothing is shuffled.
+        `model_confidence`. Rows for which `where` does not hold get nulls and cost no work.
+        Nothing is shuffled.
         """
-        predicted = self.forest.transform(self.features.vectorize(rows, text))
+        predicted = self.forest.transform(self.features.vectorize(rows))
         probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(self.classes))
+        if where is not None:
+            # Merged with the projections before it, this puts the whole model under the condition.
+            predicted = predicted.withColumn("probability", F.when(where, probabilities))
+            probabilities = F.col("probability")
         best = F.array_max("probabilities")
         best_index = F.array_position("probabilities", best).cast("int") - 1
         scored = predicted.select(*rows.columns, pinned(probabilities).alias("probabilities"))

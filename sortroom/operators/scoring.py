@@ -49,7 +49,7 @@ def rescore(
     uncorrected `model_category` and `model_confidence`, and the `old_category`.
     """
     in_scope = F.lit(True) if include_manual else ~is_manual()
-    scored = _with_label(model.score(stored, F.when(in_scope, F.col("full_text"))), overrides)
+    scored = _with_label(model.score(stored, in_scope), overrides)
     remembered = scored.withColumn("old_category", F.col("ai_category"))
     return set_machine_label(remembered, in_scope, F.col("label"), run).drop("label")
 
@@ -135,7 +135,7 @@ def holdout_class_report(
     cutoff: datetime,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Per category, the precision and recall of `holdout_predictions`, and the counts behind them."""
+    """Per category, the precision and recall of `holdout_predictions`, with their counts."""
     tested = materialize(holdout_predictions(emails, stop_words, cutoff, settings))
     mentions = {
         "n_train": labeled_emails(emails.where(F.col("created_at") < cutoff)).select("category"),

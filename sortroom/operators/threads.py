@@ -184,7 +184,7 @@ def _first_message() -> Column:
             message["payload"].alias("payload"),
         )
 
-    # A fault in a later message does not count, so a document that fails is read again without them.
+    # Later messages do not count, so a document that fails is read again without them.
     text = F.col("thread_json")
     first = F.get(whole_json_object(text, MESSAGES_AS_TEXT)["messages"], 0)
     shortened = F.concat(F.lit('{"messages":['), first, F.lit("]}"))

@@ -135,8 +135,8 @@ def bootstrap(
     run = run.step("bootstrap")
     imported = import_archives(workspace, archive_path, run).counters
     try:
-        learned, decided_by = learn(workspace, calls, run, settings=settings), scoring.rule_or_model()
-        emails = learned.rows
+        learned = learn(workspace, calls, run, settings=settings)
+        emails, decided_by = learned.rows, scoring.rule_or_model()
     except NotEnoughLabelsError:
         learned, decided_by = learn(workspace, calls, run, ["teach"]), F.lit("no_model")
         emails = learned.rows.withColumn("trained_as", effective_category())

@@ -145,7 +145,8 @@ class StoredTable:
             return self.spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
 
         def write(folder: str) -> str:
-            rows.sortWithinPartitions(self.lookup_key).write.options(**_WRITE_OPTIONS).parquet(folder)
+            ordered = rows.sortWithinPartitions(self.lookup_key)
+            ordered.write.options(**_WRITE_OPTIONS).parquet(folder)
             if based_on is not None and based_on != self.versions.current():
                 raise ConcurrentWriteError(f"{self.versions.path} changed since it was read")
             return NO_CHANGES if kind == CHANGES and written(folder).isEmpty() else kind

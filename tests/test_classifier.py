@@ -174,9 +174,10 @@ def test_rare_categories_are_learned_beside_ten_thousand_other_emails(spark):
     chance = random.Random(1)
 
     def about(category, count):
-        own, filler = ([f"{stem}{n}" for n in range(size)] for stem, size in ((category, 8), ("w", 200)))
-        texts = (" ".join(chance.choices(own, k=6) + chance.choices(filler, k=6)) for _ in range(count))
-        return [email(f"{category}{n}", full_text=t, ai_category=category) for n, t in enumerate(texts)]
+        for number in range(count):
+            words = [f"{category}{chance.randrange(8)}" for _ in range(6)]
+            words += [f"w{chance.randrange(200)}" for _ in range(6)]
+            yield email(f"{category}{number}", full_text=" ".join(words), ai_category=category)
 
     rare = [row for category in ("vet", "tax", "gym") for row in about(category, 12)]
     emails = table(spark, "emails", [*rare, *about("news", 6000), *about("shop", 4000)])
@@ -188,19 +189,19 @@ def test_rare_categories_are_learned_beside_ten_thousand_other_emails(spark):
 def test_a_term_counts_by_its_weight_and_not_only_by_being_there(spark):
     filler = " ".join(f"w{n}" for n in range(50))
     texts = {"Passing": f"sale {filler}", "Insistent": f"{'sale ' * 9}{filler}"}
-    rows = [email(f"{c}{n}", full_text=t, ai_category=c) for c, t in texts.items() for n in range(8)]
-    emails = table(spark, "emails", [*rows, *(email(str(n), full_text=filler) for n in range(3))])
-    model = TextClassifier.fit(emails, [], SMALL_FOREST)
+    rows = [email(f"{c}{n}", full_text=texts[c], ai_category=c) for c in texts for n in range(8)]
+    model = TextClassifier.fit(table(spark, "emails", rows), [], SMALL_FOREST)
     assert by_key(model.important_terms(spark), "term", "importance")["sale"] > 0
 
 
 def test_a_bounded_sample_keeps_rare_categories_whole(spark):
     sizes = {"huge": 2000, "large": 300, "rare": 7}
-    rows = [email(f"{name}{n}", ai_category=name) for name, size in sizes.items() for n in range(size)]
+    rows = [email(f"{name}{n}", ai_category=name) for name in sizes for n in range(sizes[name])]
     emails = table(spark, "emails", [*rows, email("unlabeled")])
     sample = by_key(sample_for_training(emails, 100, 1), "thread_id", "ai_category")
     assert Counter(sample.values()) == {"huge": 46, "large": 46, "rare": 7}
-    assert set(by_key(sample_for_training(emails.repartition(3), 100, 1), "thread_id")) == set(sample)
+    again = sample_for_training(emails.repartition(3), 100, 1)
+    assert set(by_key(again, "thread_id")) == set(sample)
     bounded = ForestSettings(n_trees=2, max_training_rows=100)
     assert TextClassifier.fit(emails, [], bounded).n_training_emails == 99
 
@@ -215,7 +216,8 @@ def test_labels_that_an_earlier_run_taught_count_as_stored(spark, workspace, tmp
 @pytest.mark.parametrize("n_taught", [4, 10])
 def test_a_first_run_goes_from_archives_to_a_model(spark, workspace, tmp_path, n_taught):
     truth = {f"<{n}>": ("Bank", "Trips")[n % 2] for n in range(12)}
-    archive(tmp_path / "in" / "all", *((key, f"you and the {TOPICS[c]}") for key, c in truth.items()))
+    messages = [(key, f"you and the {TOPICS[category]}") for key, category in truth.items()]
+    archive(tmp_path / "in" / "all", *messages)
     seed(tmp_path, offered_categories=OFFERED)
     taught = dict(list(truth.items())[:n_taught])
     calls = logged_answers(spark, **taught)

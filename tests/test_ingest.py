@@ -212,16 +212,18 @@ def test_refresh_goes_on_after_its_last_finished_stage(spark, workspace, tmp_pat
 
 
 def test_a_fault_in_a_later_message_does_not_count(spark):
-    (sound,), faulty = json.loads(document(text_part("hi")))["messages"], {"payload": {"headers": 3}}
+    (sound,) = json.loads(document(text_part("hi")))["messages"]
+    faulty = {"payload": {"headers": 3}}
     documents = [json.dumps({"messages": each}) for each in ([sound, faulty, 7], [faulty, sound])]
-    fetches = table(spark, "thread_fetches", [fetch(n, "a", each) for n, each in enumerate(documents)])
-    parsed = threads.parse_fetches(fetches, new_run())
-    assert by_key(parsed, "fetch_id", "body", "reject_reason") == {0: ("hi", None), 1: (None, "bad_json")}
+    rows = [fetch(n, "a", each) for n, each in enumerate(documents)]
+    parsed = threads.parse_fetches(table(spark, "thread_fetches", rows), new_run())
+    outcomes = by_key(parsed, "fetch_id", "body", "reject_reason")
+    assert outcomes == {0: ("hi", None), 1: (None, "bad_json")}
 
 
 def test_a_very_wide_part_tree_is_walked_once(spark):
-    parts = [text_part("x") | {"headers": []}] * 20_000
-    fetches = table(spark, "thread_fetches", [fetch(1, "a", document({"parts": [{"parts": parts}]}))])
+    wide = document({"parts": [{"parts": [text_part("x") | {"headers": []}] * 20_000}]})
+    fetches = table(spark, "thread_fetches", [fetch(1, "a", wide)])
     started = time.perf_counter()
     assert threads.payload_bodies(fetches).first().body == "\n".join("x" * 20_000)
     assert threads.part_inventory(fetches).count() == 20_001

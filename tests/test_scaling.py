@@ -89,7 +89,8 @@ def test_a_lookup_finds_just_its_keys(spark, workspace, tmp_path, monkeypatch, m
 
 
 def test_the_queue_reads_text_only_for_its_head(spark, data_dir, plan_of):
-    assert plan_of(store.unlabeled_queue(spark, data_dir)).count("PushedFilters: [In(thread_id") == 2
+    plan = plan_of(store.unlabeled_queue(spark, data_dir))
+    assert plan.count("PushedFilters: [In(thread_id") == 2
 
 
 def test_the_part_inventory_shuffles_no_documents(spark, data_dir, plan_of):

@@ -78,7 +78,7 @@ def test_many_small_commits_never_rewrite_the_whole_table(spark, stored):
         stored.upsert(pairs(spark, **{f"k{number}": number}), Run())
     history = stored.versions.committed()
     assert [version.kind for version in history].count("whole") == 1
-    assert sum(pq.read_table(version.path.removeprefix("file:")).num_rows for version in history) < 80
+    assert sum(pq.read_table(each.path.removeprefix("file:")).num_rows for each in history) < 80
     reopened = StoredTable(spark, stored.versions.path, stored.schema, stored.key)
     assert len(reopened.versions.current()) <= 4
     assert by_key(reopened.read(), "key", "value") == {"old": 0} | {f"k{n}": n for n in range(20)}
