@@ -13,8 +13,9 @@ agree on that many bytes have to meet, so the suffix array is built in independe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +65,12 @@ def remove_repeats(
         raise ValueError("min_bytes and bucket_suffixes must be at least 2")
     texts = keyed_texts(docs)
     with Staging(docs.sparkSession) as staging:
-        pieces, factors = texts.withColumn("origin", F.lit(0).cast("long")), []
-        reach = max(1, min(min_bytes * 4 // 5, min_bytes - RANKED_BYTES + 1))
-        while pieces is not None:
-            found, pieces = _factors(pieces, min_bytes, reach, bucket_suffixes, staging)
-            factors.append(found)
-            reach = max(1, reach // _REACH_DIVISOR)
+        levels = list(_levels(texts, min_bytes, bucket_suffixes, staging))
+        to_sort = _union(level.to_sort for level in levels)
+        n_bytes = sum(level.n_bytes for level in levels)
+        factors = staging.write(_sort_buckets(to_sort, min_bytes, n_bytes))
         removed = materialize(
-            reduce(lambda found, more: found.union(more), factors)
+            _union([factors, *(level.in_between for level in levels)])
             .where(F.col("is_copy") | F.lit(not keep_first))
             .groupBy("doc_key")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
@@ -81,35 +80,55 @@ def remove_repeats(
     return marked.withColumn("spans", F.coalesce("spans", F.array())).mapInArrow(_cut, _RESULT)
 
 
-def _factors(
-    pieces: DataFrame, depth: int, reach: int, bucket_suffixes: int, staging: Staging
-) -> tuple[DataFrame, DataFrame | None]:
-    """The long factors in `pieces` of text, and the pieces of crowded buckets, if any are left."""
-    runs = staging.write(_runs(pieces, depth, reach))
+class _Level(NamedTuple):
+    """The runs of one cutting: pieces `to_sort`, of at most `n_bytes`, and spans `in_between`."""
+
+    to_sort: DataFrame
+    n_bytes: int
+    in_between: DataFrame
+
+
+def _levels(texts: DataFrame, depth: int, max_size: int, staging: Staging) -> Iterator[_Level]:
+    """Cut the texts into runs, then the runs of crowded buckets, until no bucket is crowded."""
+    pieces = texts.withColumn("origin", F.lit(0).cast("long"))
+    reach = max(1, min(depth * 4 // 5, depth - RANKED_BYTES + 1))
+    n_bytes = F.col("n_suffixes") + depth - 1
+    while True:
+        runs = _in_shared_buckets(staging.write(_runs(pieces, depth, reach)), staging)
+        outermost = staging.write(_first_and_last_copies(runs))
+        end = F.col("place.start") + n_bytes
+        in_between = runs.join(outermost, "place", "anti").select(
+            "place.doc_key", "place.start", end.alias("end"), F.lit(True).alias("is_copy")
+        )
+        totals = [F.sum("n_suffixes").alias("size"), F.sum(n_bytes).alias("n_bytes")]
+        sizes = staging.write(outermost.groupBy("bucket").agg(*totals))
+        all_bytes, largest = sizes.agg(F.sum("n_bytes"), F.max("size")).fillna(1).first()
+        pieces = staging.write(_fetch(pieces, outermost, depth))
+        staging.release_shuffles()
+        if largest <= max_size or reach == 1:
+            yield _Level(pieces, all_bytes, in_between)
+            return
+        judged = attach_per_key(pieces, sizes.where(F.col("size") > max_size), "bucket", "text")
+        yield _Level(judged.where(F.isnull("size")).select(pieces.columns), all_bytes, in_between)
+        pieces = judged.where(F.isnotnull("size")).select("doc_key", "text", "origin")
+        reach = max(1, reach // _REACH_DIVISOR)
+
+
+def _in_shared_buckets(runs: DataFrame, staging: Staging) -> DataFrame:
     shared = staging.write(runs.groupBy("bucket").count().where("count > 1").select("bucket"))
-    runs = staging.write(attach_per_key(runs, shared, "bucket", "place", "inner"))
-    outermost = staging.write(
+    return staging.write(attach_per_key(runs, shared, "bucket", "place", "inner"))
+
+
+def _first_and_last_copies(runs: DataFrame) -> DataFrame:
+    return (
         runs.groupBy("bucket", "digest", "n_suffixes")
         .agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
         .select("bucket", "n_suffixes", F.explode("places").alias("place"))
     )
-    n_bytes = F.col("n_suffixes") + depth - 1
-    end = F.col("place.start") + n_bytes
-    in_between = runs.join(outermost, "place", "anti").select(
-        "place.doc_key", "place.start", end.alias("end"), F.lit(True).alias("is_copy")
-    )
 
-    totals = [F.sum("n_suffixes").alias("size"), F.sum(n_bytes).alias("n_bytes")]
-    sizes = staging.write(outermost.groupBy("bucket").agg(*totals))
-    all_bytes, largest = sizes.agg(F.sum("n_bytes"), F.max("size")).fillna(1).first()
-    fetched, left_over = staging.write(_fetch(pieces, outermost, depth)), None
-    staging.release_shuffles()
-    if reach > 1 and largest > bucket_suffixes:
-        crowded = sizes.where(F.col("size") > bucket_suffixes)
-        fetched = attach_per_key(fetched, crowded, "bucket", "text")
-        left_over = fetched.where(F.col("size").isNotNull()).select("doc_key", "text", "origin")
-        fetched = fetched.where(F.col("size").isNull())
-    return _sort_buckets(fetched, depth, all_bytes).union(in_between), left_over
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.union(more), tables)
 
 
 def _runs(pieces: DataFrame, depth: int, reach: int) -> DataFrame:
