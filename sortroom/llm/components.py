@@ -19,6 +19,12 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     return edges.withColumnRenamed("lower", "component")
 
 
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows with the `component` of their `node`, which is itself if it has no lower one."""
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct edges from the higher to the lower end, without loops."""
     edges = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))

@@ -3,11 +3,8 @@
 1. Documents with equal shingle sets become one *node*, so exact copies cost nothing further.
 2. Nodes that share a MinHash band are candidates. All buckets with the same lowest node merge into
    one *neighbourhood*, so that a set is sent once rather than once per band.
-3. A neighbourhood is cut into blocks of bounded size. A task confirms the links in its block on
-   the full sets and returns a spanning forest, never the pairs. Most neighbourhoods are one block.
-4. In the others, links between blocks matter only if they join different components. Nodes that
-   share too few shingles with other components are ruled out, and the blocks outside the largest
-   component are compared with all the rest. No candidate is capped.
+3. Only the candidates' full sets are made again, and `linking` confirms their links. No candidate
+   is capped, however large its neighbourhood.
 """
 
 from collections.abc import Iterator
@@ -21,14 +18,12 @@ from pyspark.sql import functions as F
 from sortroom.common.scaling import attach_per_key, broadcast_if_small
 from sortroom.common.scratch import materialize
 from sortroom.llm import batches
-from sortroom.llm.components import connected_components
+from sortroom.llm.components import with_components
 from sortroom.llm.documents import KEY_TYPE, doc_key, keyed_texts, whole_row
-from sortroom.llm.minhash import CirculantMinHash, Similarity, linked_groups, shingle_sets
+from sortroom.llm.linking import BLOCK_NODES, Linker
+from sortroom.llm.minhash import CirculantMinHash, Similarity, shingle_sets
 from sortroom.llm.staging import Staging
 
-BLOCK_NODES = 500
-# A larger set takes up the room of several nodes in a block.
-_SHINGLES_PER_NODE = 1500
 _BATCH_BYTES = 4 << 20
 
 
@@ -48,9 +43,9 @@ def group_near_duplicates(
         members = staging.write(_neighbourhoods(nodes, staging))
         staging.release_shuffles()
         sets = staging.write(_full_sets(docs, nodes.join(members, "node", "semi"), similarity))
-        components = _Linker(sets, similarity.percent, block_nodes, staging).components(members)
+        components = Linker(sets, similarity.percent, block_nodes, staging).components(members)
 
-        nodes = _with_components(nodes.select("node", "set_digest", "doc_key"), components)
+        nodes = with_components(nodes.select("node", "set_digest", "doc_key"), components)
         keepers = nodes.groupBy("component").agg(_first(F.col("doc_key")).alias("keeper"))
         keeper_of_set = attach_per_key(nodes, staging.write(keepers), "component", "node")
         keeper_of_set = staging.write(keeper_of_set.select("set_digest", "keeper"))
@@ -115,21 +110,22 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
-        .agg(_first(F.struct("doc_key", "bands")).alias("first"))
+        .agg(_first(F.struct("doc_key", "n_shingles", "bands")).alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "set_digest", "first.*")
     )
 
 
 def _neighbourhoods(nodes: DataFrame, staging: Staging) -> DataFrame:
-    """`leader` and `node` for each node of a shared bucket, the leader itself included."""
-    entries = nodes.select("node", F.explode("bands").alias("band"))
+    """`leader`, `node` and `n_shingles` for each node of a shared bucket, the leader included."""
+    entries = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     leaders = staging.write(
         entries.groupBy("band")
         .agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
         .select("band", "leader")
     )
-    return attach_per_key(entries, leaders, "band", "node", "inner").select("leader", "node").distinct()
+    shared = attach_per_key(entries, leaders, "band", "node", "inner")
+    return shared.select("leader", "node", "n_shingles").distinct()
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,113 +135,12 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -
         for batch in batches.text_batches(rows, _BATCH_BYTES):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             sets = pa.array([shingles.view(np.int64) for shingles in sets])
-            yield pa.record_batch(
-                {"node": batch["node"], "n_shingles": sets.value_lengths(), "shingles": sets}
-            )
+            yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
     return (
         keyed_texts(docs)
         .join(broadcast_if_small(candidates.select("doc_key", "node")), "doc_key")
         .select("node", "text")
         .dropDuplicates(["node"])
-        .mapInArrow(shingle, "node bigint, n_shingles int, shingles array<bigint>")
+        .mapInArrow(shingle, "node bigint, shingles array<bigint>")
     )
-
-
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-class _Linker:
-    """Finds the components within neighbourhoods, in tasks of about `block_nodes` or twice that."""
-
-    def __init__(self, sets: DataFrame, percent: int, block_nodes: int, staging: Staging):
-        self._sets = sets
-        self._percent = percent
-        self._staging = staging
-        room = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_NODE) / block_nodes
-        self._block_shares = sets.select("node", F.least(F.lit(1), room).alias("share"))
-
-    def components(self, members: DataFrame) -> DataFrame:
-        write = self._staging.write
-        members = write(members.join(self._block_shares, "node"))
-        sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-        members = attach_per_key(members, write(sizes), "leader", "node")
-        tile = F.struct("leader", _block_among("n_blocks")).alias("tile")
-        links = self._confirm(members.select("node", F.col("node").alias("component"), tile))
-        components = connected_components(links, self._staging)
-
-        crowd = members.where(F.col("n_blocks") > 1).drop("n_blocks")
-        if crowd.isEmpty():
-            return components
-        crowd = write(_with_components(crowd, components))
-        crowd = write(crowd.join(self._may_link_elsewhere(crowd), "node", "semi"))
-        links = self._confirm(self._tiles_across_components(crowd))
-        return connected_components(links.union(components), self._staging)
-
-    def _may_link_elsewhere(self, crowd: DataFrame) -> DataFrame:
-        """The nodes with enough shingles that also occur in other components.
-
-        This rules out, in linear time, documents that meet only for a passage they all quote.
-        """
-        holdings = self._staging.write(
-            crowd.select("node", "component").distinct().join(self._sets, "node")
-        ).select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-        shared = self._staging.write(
-            holdings.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("is_shared"))
-            .where("is_shared")
-            .select("shingle")
-        )
-        return (
-            attach_per_key(holdings, shared, "shingle", "node", "inner")
-            .groupBy("node", "n_shingles")
-            .count()
-            .where(100 * F.col("count") >= self._percent * F.col("n_shingles").cast("long"))
-        )
-
-    def _tiles_across_components(self, crowd: DataFrame) -> DataFrame:
-        """Pairs of blocks in which each stray, a node outside the largest component, meets all."""
-        parts = crowd.groupBy("leader", "component").agg(F.sum("share").alias("share"))
-        layouts = self._staging.write(
-            parts.groupBy("leader")
-            .agg(
-                F.max_by("component", F.struct("share", "component")).alias("main"),
-                F.ceil(F.max("share")).alias("n_main"),
-                F.ceil(F.sum("share") - F.max("share")).alias("n_stray"),
-            )
-            .where(F.col("n_stray") > 0)
-        )
-        is_main, n_stray = F.col("component") == F.col("main"), F.col("n_stray")
-        block = F.when(is_main, n_stray + _block_among("n_main")).otherwise(_block_among("n_stray"))
-        n_partners = F.when(is_main, n_stray).otherwise(n_stray + F.col("n_main"))
-        tile = F.struct("leader", F.least(block, "partner"), F.greatest(block, "partner"))
-        return (
-            attach_per_key(crowd, layouts, "leader", "node", "inner")
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-            .select("node", "component", tile.alias("tile"))
-        )
-
-    def _confirm(self, tiles: DataFrame) -> DataFrame:
-        """Links between the components of the nodes that are connected within each tile."""
-        percent = self._percent
-
-        def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("component")
-            components = tile["component"].to_numpy()
-            sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
-            lowest = components[linked_groups(sets, percent)]
-            moved = components != lowest
-            return pa.table({"node": components[moved], "other": lowest[moved]})
-
-        return (
-            tiles.join(self._sets, "node")
-            .select("tile", "component", "shingles")
-            .groupBy("tile")
-            .applyInArrow(link, "node bigint, other bigint")
-        )
-
-
-def _block_among(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("leader", "node"), n_blocks)

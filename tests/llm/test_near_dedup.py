@@ -11,6 +11,7 @@ import pytest
 from sortroom.common.frames import local_table
 from sortroom.llm import queries
 from sortroom.llm.components import connected_components
+from sortroom.llm.linking import Linker
 from sortroom.llm.minhash import UNIVERSE_BITS, CirculantMinHash, Similarity, shingle_sets
 from sortroom.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from sortroom.llm.staging import Staging
@@ -102,6 +103,23 @@ def test_no_link_is_lost_when_large_groups_are_split(spark, no_broadcasts):
     assert_like_brute_force(spark, [*copies, *quoting, *twins, *[original] * 50], block_nodes=6)
 
 
+def test_work_grows_in_proportion_to_a_crowd_of_copies_and_quoters(spark, monkeypatch):
+    rng, original, passage = random.Random(3), prose(1, 150), prose(2, 120)
+    copies = [edited(original, rng.choice([2, 3]), rng) for _ in range(1500)]
+    quoting = [f"{passage} {prose(10 + n, 30)}" for n in range(1500)]
+    n_sent, confirm = [], Linker._confirm
+
+    def counting_confirm(self, members, part):
+        n_sent.append(members.count())
+        return confirm(self, members, part)
+
+    monkeypatch.setattr(Linker, "_confirm", counting_confirm)
+    docs = documents(spark, enumerate([original, *copies, *quoting]))
+    groups = group_near_duplicates(docs, Similarity(85), block_nodes=25)
+    assert groups.where("keeper.doc_id = 0").count() > 700
+    assert sum(n_sent) < 3000 * Similarity(85).n_bands / 2
+
+
 def test_odd_rows(spark):
     copies = [(None, prose(1, 120, 12)), (7, prose(7, 80) + " more"), (5, prose(9, 59_000))]
     docs = odd_documents(spark).unionByName(documents(spark, copies), allowMissingColumns=True)
