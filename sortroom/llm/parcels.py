@@ -100,6 +100,16 @@ def exchange(reply: Callable[[Inbox], Iterable[pa.Table]], *tables: DataFrame) -
     return receive(lambda inbox: sent_by(inbox.address, reply(inbox)), SCHEMA, *tables)
 
 
+def consult(
+    reply: Callable[[Inbox], Iterable[pa.Table]], asked: DataFrame, known: DataFrame, n_copies: int
+) -> DataFrame:
+    """Like `exchange`, with the askers shared among copies of what each address knows."""
+    first_copy = F.col("address") * n_copies
+    asked = asked.withColumn("address", first_copy + F.pmod(F.xxhash64("sender"), F.lit(n_copies)))
+    copies = F.explode(F.sequence(first_copy, first_copy + n_copies - 1))
+    return exchange(reply, asked, known.withColumn("address", copies))
+
+
 def open_each(
     read: Callable[[Inbox], pa.Table], schema: StructType | str, parcels: DataFrame
 ) -> DataFrame:

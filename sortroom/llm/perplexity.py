@@ -1,7 +1,8 @@
 """Scoring texts with a Pitman-Yor model that is too large to send anywhere.
 
 Each block of texts asks the model's shards about its distinct words and bigrams, and gets their
-counts and seatings back.
+counts and seatings back. A corpus many times the size of the training text asks as many copies of
+each shard, so no task gets more questions for it.
 """
 
 from collections.abc import Iterator
@@ -13,34 +14,46 @@ from pyspark.sql import functions as F
 
 from sortroom.common.scratch import materialize
 from sortroom.llm import batches, parcels, word_ids
+from sortroom.llm.documents import whole_text
 from sortroom.llm.parcels import Inbox
 from sortroom.llm.pitman_yor import Model
 from sortroom.llm.staging import Staging
-from sortroom.llm.word_ids import BLOCK_BYTES, Block
+from sortroom.llm.word_ids import Block
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score_texts(docs: DataFrame, model: Model, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(model: Model, docs: DataFrame | None = None) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the text's log10 probability, where each token's predictive probability is averaged
     over the model's seating samples. `base_score` is that under an add-one unigram model, as a
     yardstick. A null or empty text is one end token, and equal texts score alike.
+
+    Without `docs`, all rows that the model was given are scored, learned from or not.
     """
-    n_shards = model.layout.n_word_shards
-    with Staging(docs.sparkSession) as staging:
-        with Staging(docs.sparkSession) as encoding:
-            tokenized = encoding.write(word_ids.tokenize(docs, n_shards, block_bytes))
-            blocks = staging.write(word_ids.encode(tokenized, model.words, n_shards))
+    with Staging(model.blocks.sparkSession) as staging:
+        blocks, n_bytes = model.blocks, model.n_bytes
+        if docs is not None:
+            blocks = _encode(docs, model, staging)
+            n_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+        n_copies = max(1, n_bytes // (model.layout.n_bigram_shards * model.settings.shard_bytes))
         staging.release_shuffles()
-        about_bigrams = staging.write(_look_up_bigrams(blocks, model))
+        about_bigrams = staging.write(_look_up_bigrams(blocks, model, n_copies))
         staging.release_shuffles()
-        scores = materialize(_combine(model, blocks, about_bigrams, _look_up_words(blocks, model)))
+        about_words = _look_up_words(blocks, model, n_copies)
+        scores = materialize(_combine(model, blocks, about_bigrams, about_words))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _look_up_bigrams(blocks: DataFrame, model: Model) -> DataFrame:
+def _encode(docs: DataFrame, model: Model, staging: Staging) -> DataFrame:
+    n_shards = model.layout.n_word_shards
+    tokenized = word_ids.tokenize(docs, n_shards, F.lit(False), model.settings.shard_bytes)
+    with Staging(docs.sparkSession) as encoding:
+        return staging.write(word_ids.encode(encoding.write(tokenized), model.words, n_shards))
+
+
+def _look_up_bigrams(blocks: DataFrame, model: Model, n_copies: int) -> DataFrame:
     """For each block, the counts of its sorted bigrams, and the tables of those seen repeatedly."""
     layout, n_samples = model.layout, model.settings.n_samples
 
@@ -58,10 +71,10 @@ def _look_up_bigrams(blocks: DataFrame, model: Model) -> DataFrame:
         seatings = (inbox.joined(f"seating {sample}", 1)[0] for sample in range(n_samples))
         yield parcels.deal("tables", blocks[found > 1], *(tables[repeated] for tables in seatings))
 
-    return parcels.exchange(answer, parcels.send_from_each(ask, blocks), model.bigrams)
+    return parcels.consult(answer, parcels.send_from_each(ask, blocks), model.bigrams, n_copies)
 
 
-def _look_up_words(blocks: DataFrame, model: Model) -> DataFrame:
+def _look_up_words(blocks: DataFrame, model: Model, n_copies: int) -> DataFrame:
     """For each block, its words' counts and then their three seating figures in each sample."""
     layout = model.layout
     seatings = [f"seating {sample}" for sample in range(model.settings.n_samples)]
@@ -76,7 +89,7 @@ def _look_up_words(blocks: DataFrame, model: Model) -> DataFrame:
         yield parcels.deal("words", blocks, *(np.append(figure, 0)[places] for figure in figures))
 
     known = parcels.of_kind(model.words, "counts", *seatings)
-    return parcels.exchange(answer, parcels.send_from_each(ask, blocks), known)
+    return parcels.consult(answer, parcels.send_from_each(ask, blocks), known, n_copies)
 
 
 def _combine(model: Model, *tables: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sortroom.llm import parcels, word_ids
@@ -39,7 +39,8 @@ class Settings:
     """Discounts, between 0 and 1, and positive strengths of the two levels, and the sampling.
 
     After `burn_in` sweeps, each of the next `n_samples` is kept. A bigram shard stands for
-    `shard_bytes` of training text, and a word shard for twice as much.
+    `shard_bytes` of training text, and a word shard for twice as much. Texts are handled in
+    blocks of that size too.
     """
 
     discount: float = 0.9
@@ -94,7 +95,8 @@ class Model:
     `words` has each shard's `vocabulary`, `counts` and, for sample n, `seating n`: a word's
     customers and tables in the root, and the tables of its own restaurant. `bigrams` has each
     shard's `bigrams` with their counts, and their tables as `seating n`. `root_totals` has the
-    root's customers and tables in each sample.
+    root's customers and tables in each sample. `blocks` has all the rows that it was given, as
+    word ids, and `n_bytes` is the size of their texts.
     """
 
     settings: Settings
@@ -104,29 +106,40 @@ class Model:
     words: DataFrame
     bigrams: DataFrame
     root_totals: list[tuple[int, int]]
+    blocks: DataFrame
+    n_bytes: int
 
 
-def fit_model(docs: DataFrame, staging: Staging, settings: Settings = Settings()) -> Model:
-    """Learn from every token of every row: its words, with A-Z in lower case, and one end.
+def fit_model(
+    docs: DataFrame,
+    staging: Staging,
+    settings: Settings = Settings(),
+    learn_from: Column | None = None,
+) -> Model:
+    """Learn from all rows, or those chosen: from their words, A-Z in lower case, and their ends.
 
     A null text is just an end, and repeated rows count as often as they occur. With no rows, the
     unknown word has all probability. The model depends on the texts and the settings alone, not on
     their order or partitioning. Over `MAX_WORD_IDS` distinct words raise a `ValueError`.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
-    n_bigram_shards = math.ceil(n_bytes / settings.shard_bytes)
+    learn_from = F.lit(True) if learn_from is None else learn_from
+    length = F.octet_length(whole_text()) + 1
+    n_bytes, n_learned = docs.agg(F.sum(length), F.sum(F.when(learn_from, length))).first()
+    n_bigram_shards = math.ceil((n_learned or 1) / settings.shard_bytes)
     n_word_shards = math.ceil(n_bigram_shards / 2)
 
     with Staging(docs.sparkSession) as counting:
-        tokenized = counting.write(word_ids.tokenize(docs, n_word_shards))
+        tokenized = word_ids.tokenize(docs, n_word_shards, learn_from, settings.shard_bytes)
+        tokenized = counting.write(tokenized)
         words = staging.write(word_ids.build_vocabulary(tokenized))
         size = _vocabulary_size(words)
         layout = Layout(n_word_shards, n_bigram_shards, (size.largest_shard + 1) * n_word_shards)
         if layout.n_ids > MAX_WORD_IDS:
             raise ValueError(f"Expected at most {MAX_WORD_IDS} distinct words")
         counting.release_shuffles()
-        blocks = word_ids.encode(tokenized, words, n_word_shards)
-        bigrams = staging.write(_count_bigrams(blocks, layout))
+        blocks = staging.write(word_ids.encode(tokenized, words, n_word_shards))
+    staging.release_shuffles()
+    bigrams = staging.write(_count_bigrams(blocks, layout))
 
     root_totals = []
     with Staging(docs.sparkSession) as sampling:
@@ -138,7 +151,17 @@ def fit_model(docs: DataFrame, staging: Staging, settings: Settings = Settings()
                 bigrams = bigrams.union(staging.write(_seating(in_contexts, sample)))
                 words = words.union(staging.write(_seating(in_root, sample)))
                 root_totals.append((totals.customers, totals.tables))
-    return Model(settings, layout, size.n_tokens, size.n_words, words, bigrams, root_totals)
+    return Model(
+        settings=settings,
+        layout=layout,
+        n_tokens=size.n_tokens,
+        n_words=size.n_words,
+        words=words,
+        bigrams=bigrams,
+        root_totals=root_totals,
+        blocks=blocks,
+        n_bytes=n_bytes or 0,
+    )
 
 
 def _vocabulary_size(words: DataFrame) -> Row:
@@ -153,7 +176,8 @@ def _vocabulary_size(words: DataFrame) -> Row:
 
 def _count_bigrams(blocks: DataFrame, layout: Layout) -> DataFrame:
     def count(inbox: Inbox) -> Iterator[pa.Table]:
-        bigrams = layout.bigrams(Block.read(inbox))
+        block = Block.read(inbox)
+        bigrams = layout.bigrams(block)[np.repeat(block.is_learned, block.n_tokens)]
         yield layout.to_bigrams("counted", *np.unique(bigrams, return_counts=True))
 
     def add_up(inbox: Inbox) -> Iterator[pa.Table]:

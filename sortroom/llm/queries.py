@@ -53,7 +53,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("findings", lambda found: found[field].isin(*values))
 
     def spans(findings: Column | str) -> Column:
-        return F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
 
     kinds = [detector.kind for detector in secret_scan.DETECTORS if not detector.speculative]
     return secret_scan.find_secrets(_documents(spark, sf_dir)).select(
@@ -157,8 +157,8 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable each text is under a model of the corpus, with a seventh of it held out."""
     docs, held_out = _documents(spark, sf_dir), in_fold(7, 2)
     with Staging(spark) as staging:
-        model = pitman_yor.fit_model(docs.where(~held_out), staging)
-        scores = perplexity.score_texts(docs, model)
+        model = pitman_yor.fit_model(docs, staging, learn_from=~held_out)
+        scores = perplexity.score_texts(model)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

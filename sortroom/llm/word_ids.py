@@ -12,15 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.llm import batches, parcels
 from sortroom.llm.documents import WHITE_SPACE, over_all_cores, whole_text
 from sortroom.llm.parcels import Inbox, parcel
 
-BLOCK_BYTES = 8 << 20
-
 # The token that ends each text. No word is empty, so none can be mistaken for it.
 _END = pa.array([b""])
 _WORD_BYTES = batches.bytes_except(WHITE_SPACE.encode())
@@ -31,20 +29,23 @@ class Block:
     """Some texts, each with its end token. `sequence` indexes `word_ids` for each token."""
 
     doc_ids: pa.Array
+    is_learned: np.ndarray
     n_tokens: np.ndarray
     sequence: np.ndarray
     word_ids: np.ndarray
 
     @classmethod
     def read(cls, inbox: Inbox) -> "Block":
-        id_bytes, id_is_null, *tokens = inbox.joined("block", 5)
-        return cls(pa.array(id_bytes.astype(np.uint8).view(np.int64), mask=id_is_null > 0), *tokens)
+        id_bytes, id_is_null, is_learned, *tokens = inbox.joined("block", 6)
+        doc_ids = pa.array(id_bytes.astype(np.uint8).view(np.int64), mask=id_is_null > 0)
+        return cls(doc_ids, is_learned > 0, *tokens)
 
 
-def tokenize(docs: DataFrame, n_shards: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Parcels with the `text` of each block, and with its `words` and their counts for each shard.
+def tokenize(docs: DataFrame, n_shards: int, learn_from: Column, block_bytes: int) -> DataFrame:
+    """Parcels with the `text` of each block, and with its `words` for each shard.
 
-    Store them before use: blocks are numbered by the task that happens to read their rows.
+    The words are counted in the rows for which `learn_from` holds. Store the parcels before use:
+    blocks are numbered by the task that happens to read their rows.
     """
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,8 @@ def tokenize(docs: DataFrame, n_shards: int, block_bytes: int = BLOCK_BYTES) ->
         for block, batch in enumerate(batches.text_batches(rows, block_bytes), first_block):
             yield from parcels.sent_by(block, _tokenize(batch, block, n_shards)).to_batches()
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    is_learned = learn_from.eqNullSafe(True).alias("is_learned")
+    texts = docs.select(F.col("doc_id").cast("long"), is_learned, whole_text().alias("text"))
     return over_all_cores(texts).mapInArrow(cut, parcels.SCHEMA)
 
 
@@ -61,7 +63,7 @@ def build_vocabulary(tokenized: DataFrame) -> DataFrame:
 
     def merge(inbox: Inbox) -> Iterator[pa.Table]:
         words, counts = inbox.joined("words", 2)
-        words = words.dictionary_encode()
+        words, counts = words.filter(pa.array(counts > 0)).dictionary_encode(), counts[counts > 0]
         order = pc.array_sort_indices(words.dictionary)
         yield parcel("vocabulary", inbox.address, words.dictionary.take(order))
         yield parcel("counts", inbox.address, batches.sums(words.indices, counts)[order])
@@ -84,7 +86,7 @@ def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFr
         yield parcels.deal("places", blocks, places)
 
     def number(inbox: Inbox) -> Iterator[pa.Table]:
-        *texts, shards = inbox.joined("text", 5)
+        *texts, shards = inbox.joined("text", 6)
         (places,) = inbox.answers("places", 1, shards)
         yield parcel("block", inbox.address, *texts, places * n_shards + shards)
 
@@ -99,13 +101,14 @@ def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[pa.T
     words = pa.concat_arrays([words, _END])
 
     # Common words get small numbers, which compress best.
-    counts = np.bincount(sequence)
-    by_count = np.argsort(-counts, kind="stable")
-    words, counts, sequence = words.take(by_count), counts[by_count], np.argsort(by_count)[sequence]
+    by_count = np.argsort(-np.bincount(sequence), kind="stable")
+    words, sequence = words.take(by_count), np.argsort(by_count)[sequence]
 
+    is_learned, n_tokens = np.asarray(batch["is_learned"]), np.diff(text_starts) + 1
+    counts = np.bincount(sequence[np.repeat(is_learned, n_tokens)], minlength=len(words))
     hashes = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
     shards = np.fromiter(hashes, np.int64) % n_shards
     id_bytes = batch["doc_id"].fill_null(0).to_numpy().view(np.uint8)
     id_is_null = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    yield parcel("text", block, id_bytes, id_is_null, np.diff(text_starts) + 1, sequence, shards)
+    yield parcel("text", block, id_bytes, id_is_null, is_learned, n_tokens, sequence, shards)
     yield parcels.deal("words", shards, words, counts)

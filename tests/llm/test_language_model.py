@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sortroom.llm import queries
 from sortroom.llm.perplexity import score_texts
@@ -30,9 +31,9 @@ def tokens(text):
     return [*words(lower_ascii(text)), END]
 
 
-def fit_and_score(spark, training, scored, settings, **options):
+def fit_and_score(spark, training, scored, settings):
     with Staging(spark) as staging:
-        return score_texts(scored, fit_model(training, staging, settings), **options)
+        return score_texts(fit_model(training, staging, settings), scored)
 
 
 def table_distribution(customers, rate, discount):
@@ -133,26 +134,22 @@ def test_sharded_sampling_agrees_with_sequential_sampling(spark):
     training, held_out = list(markov_texts(1, 100)), list(markov_texts(2, 10))
     shuffled = [" ".join(random.Random(3).sample(text.split(), 31)) for text in held_out]
     scored = [*held_out, *shuffled, "w0 unheard unheard w1", ""]
-    result = fit_and_score(
-        spark,
-        documents(spark, enumerate(training)),
-        documents(spark, enumerate(scored)),
-        settings,
-        block_bytes=200,
-    )
+    tables = (documents(spark, enumerate(texts)) for texts in (training, scored))
+    result = fit_and_score(spark, *tables, settings)
     scores = [row.score for row in sorted(result.collect())]
     assert scores == pytest.approx(sequential_scores(training, scored, settings), rel=0.04)
     assert min(scores[:10]) > max(scores[10:20])
 
 
-def test_the_model_does_not_depend_on_partitioning(spark):
+def test_scores_depend_neither_on_partitioning_nor_on_what_else_is_scored(spark):
     docs = documents(spark, enumerate(markov_texts(1, 40)))
+    many = documents(spark, enumerate(markov_texts(1, 200)))
     settings = Settings(burn_in=1, n_samples=1, shard_bytes=1500)
     one, other = (
-        [row.score for row in sorted(fit_and_score(spark, rows, docs, settings).collect())]
-        for rows in (docs.coalesce(1), docs.repartition(5))
+        [row.score for row in sorted(fit_and_score(spark, *tables, settings).collect())]
+        for tables in ((docs.coalesce(1), docs), (docs.repartition(5), many))
     )
-    assert one == pytest.approx(other)
+    assert one == pytest.approx(other[:40]) and len(other) == 200
 
 
 def test_the_report_counts_like_brute_force(spark, data_dir, corpus):
@@ -180,9 +177,10 @@ def test_odd_rows(spark):
     assert len(tally(result.where("doc_id IN (2, 3, 4)"), "score")) == 1
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("given", [[], [(5, "held out")]])
+def test_empty_tables_and_nothing_to_learn_from(spark, given):
     with Staging(spark) as staging:
-        model = fit_model(documents(spark, []), staging, BRIEF)
-        (row,) = score_texts(documents(spark, [(1, "two words")]), model).collect()
+        model = fit_model(documents(spark, given), staging, BRIEF, F.col("doc_id") < 0)
+        assert score_texts(model).count() == len(given)
+        (row,) = score_texts(model, documents(spark, [(1, "two words")])).collect()
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
-        assert score_texts(documents(spark, []), model).collect() == []
