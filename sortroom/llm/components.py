@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.common.scaling import attach_per_key
+from sortroom.common.scaling import attach_per_key, broadcast_if_small
 from sortroom.llm.staging import Staging
 
 
@@ -19,9 +19,16 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     return edges.withColumnRenamed("lower", "component")
 
 
+def merge_components(components: DataFrame, links: DataFrame, staging: Staging) -> DataFrame:
+    """The `connected_components` after further links between whole components."""
+    merged = connected_components(links, staging)
+    renamed = attach_per_key(components, merged.toDF("component", "into"), "component", "node")
+    return staging.write(merged.union(renamed.select("node", F.coalesce("into", "component"))))
+
+
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """The rows with the `component` of their `node`, which is itself if it has no lower one."""
-    joined = rows.join(components, "node", "left")
+    joined = rows.join(broadcast_if_small(components), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -39,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
     joined = attach_per_key(edges, lowest, "lower", "node")
-    return _downward(joined, F.col("node"), F.coalesce("lowest", "lower"))
+    return joined.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

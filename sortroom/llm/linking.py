@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroom.common.ranking import first_per_group
-from sortroom.common.scaling import attach_per_key
-from sortroom.llm.components import connected_components, with_components
+from sortroom.common.scaling import attach_per_key, broadcast_if_small
+from sortroom.llm.components import connected_components, merge_components, with_components
 from sortroom.llm.minhash import linked_groups
 from sortroom.llm.staging import Staging
 
@@ -45,34 +45,36 @@ class Linker:
         crowds, has_crowds = members.where("filled > 1"), sizes.where("filled > 1").count() > 0
         if has_crowds:
             blocks = blocks.union(_hubs_in_every_block(crowds))
-        links = self._confirm(blocks.withColumn("component", F.col("node")), "block")
+        links = self._confirm(blocks.withColumn("component", F.col("node")), "block", self._sets)
         components = connected_components(links, self._staging)
         if not has_crowds:
             return components
 
-        crowded = with_components(crowds.select("node", "n_shingles").distinct(), components)
-        regrouped = self._staging.write(self._by_rare_shingles(crowded))
-        links = self._confirm(self._block_pairs(regrouped), "block_pair")
-        return connected_components(links.union(components), self._staging)
+        write = self._staging.write
+        crowded = write(with_components(crowds.select("node", "n_shingles").distinct(), components))
+        sets = write(self._sets.join(broadcast_if_small(crowded), "node"))
+        block_pairs = self._block_pairs(write(self._by_rare_shingles(sets)))
+        links = self._confirm(block_pairs, "block_pair", sets)
+        return merge_components(components, links, self._staging)
 
-    def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
+    def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
         """Neighbourhoods by prefix and position filtering (Xiao and others, 2008).
 
         With shingles in order of rarity, two sets can share only what is left of each from their
         first common shingle on. So a set joins a shingle's bucket only if enough of it is left.
         """
         write, percent, size = self._staging.write, self._percent, F.col("n_shingles")
-        holdings = write(nodes.join(self._sets, "node"))
-        holdings = holdings.select(*nodes.columns, F.explode("shingles").alias("shingle"))
+        node = ["node", "n_shingles", "component"]
+        holdings = sets.select(*node, F.explode("shingles").alias("shingle"))
         counts = write(holdings.groupBy("shingle").count().where("count > 1"))
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         n_rare = F.greatest(F.lit(0), F.size("shared") - F.floor(percent * size / 100) + 1)
         rare = F.posexplode(F.slice("shared", 1, n_rare.cast("int"))).alias("place", "shingle")
         entries = write(
             attach_per_key(holdings, counts, "shingle", "node", "inner")
-            .groupBy(*nodes.columns)
+            .groupBy(*node)
             .agg(by_rarity.alias("shared"))
-            .select(*nodes.columns, F.size("shared").cast("long").alias("n_shared"), rare)
+            .select(*node, F.size("shared").cast("long").alias("n_shared"), rare)
         )
         buckets = write(
             entries.groupBy("shingle")
@@ -87,7 +89,7 @@ class Linker:
         return (
             attach_per_key(entries, buckets, "shingle", "node", "inner")
             .where((100 + percent) * n_left >= percent * (size + F.col("smallest")))
-            .select("leader", *nodes.columns)
+            .select("leader", *node)
             .distinct()
         )
 
@@ -114,7 +116,7 @@ class Linker:
             .withColumn("block_pair", F.sort_array(F.array(block, "partner")))
         )
 
-    def _confirm(self, members: DataFrame, part: str) -> DataFrame:
+    def _confirm(self, members: DataFrame, part: str, sets: DataFrame) -> DataFrame:
         """Links between the components of the nodes that are connected within each `part`."""
         percent = self._percent
 
@@ -128,9 +130,8 @@ class Linker:
 
         return (
             members.select("leader", part, "node", "component")
-            .join(self._sets, "node")
-            # Parts range from two nodes to a thousand. Ranges, unlike hashes, even out the tasks.
-            .repartitionByRange("leader", part)
+            .hint("shuffle_hash")
+            .join(sets.select("node", "shingles"), "node")
             .groupBy("leader", part)
             .applyInArrow(link, "node bigint, other bigint")
         )

@@ -109,9 +109,9 @@ def test_work_grows_in_proportion_to_a_crowd_of_copies_and_quoters(spark, monkey
     quoting = [f"{passage} {prose(10 + n, 30)}" for n in range(1500)]
     n_sent, confirm = [], Linker._confirm
 
-    def counting_confirm(self, members, part):
+    def counting_confirm(self, members, *others):
         n_sent.append(members.count())
-        return confirm(self, members, part)
+        return confirm(self, members, *others)
 
     monkeypatch.setattr(Linker, "_confirm", counting_confirm)
     docs = documents(spark, enumerate([original, *copies, *quoting]))
