@@ -38,11 +38,14 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 def is_one_of(column: str, values: Sequence[str | int]) -> Column:
     """Like `isin`, but in one call into the JVM instead of several for every value."""
-    literals = (
-        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
-        for value in values
-    )
-    return F.expr(f"`{column}` IN ({', '.join(literals)})") if values else F.lit(False)
+
+    def literal(value: str | int) -> str:
+        if not isinstance(value, str):
+            return f"{value:d}L"
+        return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
+
+    listed = ", ".join(map(literal, values))
+    return F.expr(f"`{column}` IN ({listed})") if values else F.lit(False)
 
 
 def ship_with_tasks(module_name: str) -> None:
