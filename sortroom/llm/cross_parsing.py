@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from sortroom.llm import batches
 
-# Texts are parsed side by side in lanes. A longer text takes several, and each opens a new phrase.
+# Texts are parsed side by side in lanes. A longer text takes several, whose seams are then mended.
 LANE_BYTES = 4096
 
 _ASCII_NON_LETTERS = bytes([*range(0x61), *range(0x7B, 0x80)])
@@ -58,37 +58,71 @@ def suffix_automaton(sample: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def count_phrases(texts: pa.Array, automata: Iterable[np.ndarray]) -> np.ndarray:
-    """For each automaton and text, how many longest matches it takes to spell the text.
+def count_phrases(
+    texts: pa.Array, automata: Iterable[np.ndarray], lane_bytes: int = LANE_BYTES
+) -> np.ndarray:
+    """For each automaton and text, how many longest matches it takes to spell the whole text.
 
-    A byte that the sample lacks is a phrase by itself.
+    A byte that the sample lacks is a phrase by itself. `lane_bytes` affects only the speed.
     """
     data, offsets = batches.text_bytes(texts)
-    n_lanes = -(-np.diff(offsets) // LANE_BYTES)
-    text_no = batches.owners(n_lanes)
-    starts = offsets[text_no] + batches.ranges(0, n_lanes) * LANE_BYTES
-    lengths = np.minimum(LANE_BYTES, offsets[text_no + 1] - starts)
+    n_lanes = -(-np.diff(offsets) // lane_bytes)
+    text_no, lane_no = batches.owners(n_lanes), batches.ranges(0, n_lanes)
+    starts = offsets[text_no] + lane_no * lane_bytes
+    ends = np.minimum(starts + lane_bytes, offsets[text_no + 1])
 
     # With the longest lanes first, those that are still going at any step are the leading ones.
-    order = np.argsort(-lengths)
-    text_no, starts, lengths = text_no[order], starts[order], lengths[order]
+    order = np.argsort(starts - ends)
+    firsts, lengths = starts[order], (ends - starts)[order]
     n_going = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-    steps = [data[starts[:count] + step] for step, count in enumerate(n_going)]
+    steps = [data[firsts[:count] + step] for step, count in enumerate(n_going)]
 
     counts = []
-    for automaton in automata:
-        symbol_of, table = _parsing_table(automaton)
-        n_symbols = table.shape[1]
-        row_starts = table.ravel()
-        row_starts *= n_symbols
-        row, n_phrases = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
-        for column in steps:
-            row = row_starts.take(row[: len(column)] + symbol_of.take(column))
-            n_phrases[: len(column)] += row < n_symbols * n_symbols
+    for parser in map(_Parser, automata):
+        n_phrases, last_state = np.empty((2, len(order)), np.int64)
+        n_phrases[order], last_state[order] = parser.parse_afresh(steps, len(order))
+        for lane in np.flatnonzero(lane_no):
+            content = data[starts[lane] : ends[lane]]
+            n_more, last_state[lane] = parser.resume(content, *last_state[lane - 1 : lane + 1])
+            n_phrases[lane] += n_more
         counts.append(np.bincount(text_no, n_phrases, len(texts)))
     return np.array(counts, np.int64).reshape(-1, len(texts))
 
 
+class _Parser:
+    """Greedy parsing with one automaton. A state is the offset of its row in the flat table."""
+
+    def __init__(self, automaton: np.ndarray):
+        self._symbol_of, table = _parsing_table(automaton)
+        n_symbols = table.shape[1]
+        self._next = table.ravel()
+        self._next *= n_symbols
+        self._opens_below = n_symbols * n_symbols
+
+    def parse_afresh(self, steps: list[np.ndarray], n_lanes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's number of phrases and last state, as if it were a text of its own."""
+        n_phrases, states = np.zeros((2, n_lanes), np.int32)
+        for column in steps:
+            going = slice(len(column))
+            states[going] = reached = self._next.take(states[going] + self._symbol_of.take(column))
+            n_phrases[going] += reached < self._opens_below
+        return n_phrases, states
+
+    def resume(self, lane: np.ndarray, entered: int, left_afresh: int) -> tuple[int, int]:
+        """The change in a lane's phrases, and its last state, if it is `entered` within a text.
+
+        Both parses are followed until they meet, which in prose takes a few words.
+        """
+        symbol_of, following = memoryview(self._symbol_of), memoryview(self._next)
+        state, afresh, n_more = int(entered), 0, 0
+        for byte in memoryview(lane):
+            state, afresh = following[state + symbol_of[byte]], following[afresh + symbol_of[byte]]
+            if state == afresh:
+                return n_more, left_afresh
+            n_more += (state < self._opens_below) - (afresh < self._opens_below)
+        return n_more, state
+
+
 def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's symbol, and a complete transition table in which a mismatch opens a phrase.
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from sortroom.llm import queries
 from sortroom.llm.cross_parsing import LANE_BYTES, count_phrases, normalise, suffix_automaton
@@ -16,23 +17,28 @@ GERMAN = "das wetter war schön und die kinder gingen mit ihrer mutter durch den
 
 def phrases_by_search(text, sample):
     n_phrases = 0
-    for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in sample:
-                length += 1
-            lane, n_phrases = lane[length:], n_phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, n_phrases = text[length:], n_phrases + 1
     return n_phrases
 
 
-def test_automata_find_the_longest_matches():
+@pytest.mark.parametrize("lane_bytes", [1, 7, LANE_BYTES])
+def test_automata_find_the_longest_matches_across_lanes(lane_bytes):
     rng = random.Random(1)
     samples = [bytes(rng.choices(b"abc", k=500)), b"aaaaaab", b""]
     texts = [bytes(rng.choices(b"abcd", [9, 9, 9, 1], k=n)) for n in (0, 1, 50, 4096, 9000, 7)]
-    counts = count_phrases(pa.array(texts), map(suffix_automaton, samples))
+    texts += [b"a" * 13_000, samples[0] * 20]
+    counts = count_phrases(pa.array(texts), map(suffix_automaton, samples), lane_bytes)
     assert counts.tolist() == [[phrases_by_search(t, known) for t in texts] for known in samples]
 
 
+def test_a_batch_of_empty_texts_has_no_phrases():
+    assert count_phrases(pa.array([b"", b""]), [suffix_automaton(b"ab")]).tolist() == [[0, 0]]
+
+
 def test_normalising_keeps_letters_and_word_breaks():
     texts = pa.array(["skipped", "ÉTÉ!! 12 Mai.", "", " ..a", "b"])[1:]
     assert normalise(texts).cast(pa.string()).to_pylist() == ["été mai ", "", "a", "b"]
