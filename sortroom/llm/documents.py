@@ -44,7 +44,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """The rows, shared among the cores if they come from one small file."""
-    return spread(rows) if len(rows.inputFiles()) == 1 else rows
+    shared = spread(rows)
+    # The size decides first, so the names of a large table's files are never fetched.
+    return shared if shared is not rows and len(rows.inputFiles()) == 1 else rows
 
 
 def in_fold(n_folds: int, fold: int) -> Column:

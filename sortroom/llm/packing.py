@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from sortroom.common.scratch import materialize
 from sortroom.llm.grouping_ga import Island
 
+_TASKS_PER_CORE = 32
+_ISLANDS_PER_TASK = 128
 _INDIVIDUALS = (
     "shard bigint, island int, lengths array<int>, packing array<int>, cost array<bigint>"
 )
@@ -103,10 +105,13 @@ def _fittest_packings(
         F.explode(F.sequence(F.lit(0), F.lit(evolution.n_islands - 1))).alias("island"),
         F.col("items.length").cast("array<int>").alias("lengths"),
     )
+    # Islands are few bytes but much work, so their tasks must not be merged by size.
+    n_cores = shards.sparkSession.sparkContext.defaultParallelism
+    n_islands = n_shards * evolution.n_islands
+    n_tasks = max(min(n_islands, n_cores * _TASKS_PER_CORE), n_islands // _ISLANDS_PER_TASK)
     for epoch in range(evolution.n_epochs):
-        # Islands are few bytes but much work, so their tasks must not be merged by size.
         individuals = (
-            individuals.repartition(n_shards * evolution.n_islands, "shard", "island")
+            individuals.repartition(n_tasks, "shard", "island")
             .groupBy("shard", "island")
             .applyInArrow(_epoch(epoch, capacity, evolution), _INDIVIDUALS)
         )
