@@ -28,13 +28,14 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS)
     return taken
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small input among the cores ahead of costly work on each row.
 
-    A large input already has a split for every core and is returned as it is.
+    A large input already has a split for every core and is returned as it is. The planner
+    overrates the result of a join, so that is `sized_like` the table that bounds it.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = estimated_bytes(rows)
+    n_bytes = estimated_bytes(rows if sized_like is None else sized_like)
     n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
     if n_tasks < 2 or n_bytes >= n_cores * _FULL_SPLIT_BYTES:
         return rows

@@ -143,9 +143,13 @@ class TextFeatures:
             ]
         )
 
-    def vectorize(self, rows: DataFrame, text: Column | str = "full_text") -> DataFrame:
-        """The rows with a sparse `features` vector for their text. Nothing is shuffled."""
-        with_terms = rows.withColumn("terms", terms(text, self.stop_words))
+    @cached_property
+    def _terms(self) -> Column:
+        return terms("full_text", self.stop_words)
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """The rows with a sparse `features` vector for their `full_text`. Nothing is shuffled."""
+        with_terms = rows.withColumn("terms", self._terms)
         return self._vectorizer.transform(with_terms).drop("terms", "frequencies", "weighted")
 
     def term_weights(self, emails: DataFrame) -> DataFrame:

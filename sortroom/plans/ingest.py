@@ -13,6 +13,7 @@ from sortroom.operators.selection import is_thin
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
 from sortroom.sources import mbox
+from sortroom.sources.stored_table import look_up_together
 from sortroom.workspace import Workspace
 
 
@@ -34,8 +35,9 @@ def parsed_archives(workspace: Workspace, records: DataFrame, run: Run) -> Itera
 
 def upserted_inbox(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
     """The emails of the unread inbox threads among `parsed`, as upserting those leaves them."""
-    due = in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.look_up(parsed))
-    return merging.upserted_rows(workspace.emails.look_up(parsed), due, run)
+    messages, stored = look_up_together(parsed, workspace.mailbox, workspace.emails)
+    due = in_unread_inbox(threads.latest_threads(parsed), messages)
+    return merging.upserted_rows(stored, due, run)
 
 
 def insert_new_messages(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:

@@ -116,7 +116,8 @@ def _drain_batch(
     run: Run,
 ) -> JobReport:
     merged = merging.upserted_rows(workspace.emails.look_up(batch), batch, run)
-    scored = scoring.rescore(merged, model, overrides, run, include_manual=True)
+    shared = spread(merged, sized_like=batch)
+    scored = scoring.rescore(shared, model, overrides, run, include_manual=True)
     written = workspace.emails.upsert(scored, run)
     label_threads(workspace, written, run)
     counters = count_where(written, fetched="is_fetched", labeled=~is_blank("ai_category"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
+from sortroom.common.scaling import spread
 from sortroom.operators import scoring, threads
 from sortroom.operators.classifier import NotEnoughLabelsError
 from sortroom.operators.features import stop_word_list
@@ -89,8 +90,9 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's three likeliest categories for each fetched thread, before overrides."""
     model = trained_workspace(spark, data_dir).models.load()
-    parsed = threads.parse_fetches(read_table(spark, data_dir, "thread_fetches"), trial_run())
-    likeliest = model.likeliest_classes(threads.latest_threads(parsed))
+    fetches = read_table(spark, data_dir, "thread_fetches")
+    latest = threads.latest_threads(threads.parse_fetches(fetches, trial_run()))
+    likeliest = model.likeliest_classes(spread(latest, sized_like=fetches))
     return likeliest.select("thread_id", "place", "fetch_id", "category", "probability")
 
 

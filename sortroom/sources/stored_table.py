@@ -71,12 +71,8 @@ class StoredTable:
 
     def look_up(self, batch: DataFrame) -> DataFrame:
         """The rows whose `lookup_key` occurs in the batch, reading as little else as possible."""
-        keys = batch.select(self.lookup_key)
-        nearby, is_exact = may_have_key(keys, self.lookup_key)
-        rows = self._read(nearby)
-        if is_exact:
-            return rows
-        return rows.join(broadcast_if_small(keys.distinct()), self.lookup_key, "left_semi")
+        (rows,) = look_up_together(batch, self)
+        return rows
 
     def replace(self, rows: DataFrame, run: Run) -> DataFrame:
         """Make `rows` the whole table."""
@@ -163,3 +159,14 @@ class StoredTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, paths))
+
+
+def look_up_together(batch: DataFrame, *tables: StoredTable) -> list[DataFrame]:
+    """`look_up` in tables that share their `lookup_key`, finding the batch's keys only once."""
+    (key,) = {table.lookup_key for table in tables}
+    nearby, is_exact = may_have_key(batch, key)
+    found = [table._read(nearby) for table in tables]
+    if is_exact:
+        return found
+    keys = broadcast_if_small(batch.select(key).distinct())
+    return [rows.join(keys, key, "left_semi") for rows in found]

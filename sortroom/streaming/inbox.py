@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.common.scaling import spread
 from sortroom.operators import mailbox, triage
 from sortroom.operators.rule_matching import RuleList
 from sortroom.plans.ingest import parsed_fetches, upserted_inbox
 from sortroom.plans.labeling import create_missing_labels, label_threads
 from sortroom.plans.sync import rescore_if_trained, with_sync_outcome
 from sortroom.run import Run
+from sortroom.sources.stored_table import look_up_together
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
@@ -27,7 +29,7 @@ def start_sync(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            due = upserted_inbox(workspace, parsed, run)
+            due = spread(upserted_inbox(workspace, parsed, run), sized_like=parsed)
             written = workspace.emails.upsert(rescore_if_trained(workspace, due, run), run)
         label_threads(workspace, written, run)
 
@@ -56,8 +58,7 @@ def start_triage(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            messages = workspace.mailbox.look_up(parsed)
-            done = workspace.triage_ledger.look_up(parsed)
+            messages, done = look_up_together(parsed, workspace.mailbox, workspace.triage_ledger)
             fresh = triage.first_matches(parsed, rule_list).join(done, "thread_id", "left_anti")
             decisions = workspace.triage_ledger.upsert(triage.decide(fresh, messages), run)
         labels = create_missing_labels(workspace, decisions, run)

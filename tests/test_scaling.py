@@ -11,6 +11,7 @@ from sortroom.operators import merging
 from sortroom.operators import mailbox as mailbox_operators
 from sortroom.operators.features import fit_vocabulary
 from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store, store_sql
+from sortroom.sources.stored_table import look_up_together
 from sortroom.workspace import Workspace
 from tests.helpers import assert_matches_sql, by_key, email, new_run, seed, settings, table
 
@@ -88,6 +89,27 @@ def test_a_lookup_finds_just_its_keys(spark, workspace, tmp_path, monkeypatch, m
     assert set(by_key(found, "thread_id")) == {row["thread_id"] for row in wanted}
 
 
+@pytest.mark.parametrize("max_keys", [2, 100])
+def test_several_tables_share_one_lookup(spark, data_dir, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(scaling, "MAX_PUSHED_KEYS", max_keys)
+    workspace = Workspace(spark, str(tmp_path), data_dir)
+    tables = (workspace.emails, workspace.mailbox)
+    stored = [Counter(key for (key,) in t.read().select("thread_id").collect()) for t in tables]
+    wanted = sorted(stored[0] & stored[1])[:50:10]
+    found = look_up_together(table(spark, "emails", [email(key) for key in wanted]), *tables)
+    for rows, counts in zip(found, stored):
+        assert Counter(row.thread_id for row in rows.collect()) == {k: counts[k] for k in wanted}
+
+
+def test_a_joined_batch_is_shared_among_the_cores(spark, data_dir, tmp_path):
+    batch = Workspace(spark, str(tmp_path), data_dir).emails.read()
+    joined = batch.join(batch.select("thread_id").distinct(), "thread_id", "left")
+    shared = scaling.spread(joined, sized_like=batch).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in shared.collect()]
+    assert len(sizes) >= min(2, spark.sparkContext.defaultParallelism)
+    assert sum(sizes) == batch.count()
+
+
 def test_the_queue_reads_text_only_for_its_head(spark, data_dir, plan_of):
     plan = plan_of(store.unlabeled_queue(spark, data_dir))
     assert plan.count("PushedFilters: [In(thread_id") == 2
