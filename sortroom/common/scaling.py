@@ -82,12 +82,21 @@ def attach_per_key(
 ) -> DataFrame:
     """Join narrow `facts`, one row per key, onto `rows`, where one key may hold most rows.
 
-    Few facts are broadcast. Otherwise the rows are salted by `row_id` and each fact is copied
-    to just the salts that its key occupies, so a hot key is spread over many tasks while an
-    ordinary key costs no extra copies.
+    Few facts are broadcast, and many are joined by `attach_salted`.
     """
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
+    return attach_salted(rows, facts, key, row_id, how)
+
+
+def attach_salted(
+    rows: DataFrame, facts: DataFrame, key: str, row_id: str, how: str = "left"
+) -> DataFrame:
+    """Like `attach_per_key`, for facts of any number and width.
+
+    The rows are salted by `row_id` and each fact is copied to just the salts that its key occupies,
+    so a hot key is spread over many tasks while an ordinary key costs no extra copies.
+    """
     salted = rows.withColumn("salt", salt(row_id))
     copies = (
         salted.groupBy(key)
