@@ -13,7 +13,7 @@ KEY_TYPE = "struct<doc_id:bigint,text_hash:bigint>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `benchmark` or `labels` of a data folder."""
+    """The table `documents`, `benchmark`, `labels` or `embeddings` of a data folder."""
     return spark.read.parquet(filesystem.literal(table_path(data_dir, name)))
 
 

@@ -1,4 +1,4 @@
-"""Ready-made reports: each runs one operator over the whole `documents` table of a data folder."""
+"""Ready-made reports: each runs one operator over the whole tables of a data folder."""
 
 import os
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.llm import (
+    collocations,
     decontamination,
+    embedding_dedup,
     language_id,
+    lexical_search,
     line_dedup,
     near_dedup,
     packing,
@@ -26,6 +29,7 @@ from sortroom.llm.staging import Staging
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY_SCORE = 0.3
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,6 +175,43 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return lexical_search.search_documents(_documents(spark, sf_dir), benchmark)
+
+
+def strongest_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words.
+
+    `a` is the phrase's count, `l` and `r` those of its parts at its weakest cut, and `n` the number
+    of words in the language.
+    """
+    found = collocations.find_collocations(_documents(spark, sf_dir))
+    return collocations.strongest(found, COLLOCATIONS_PER_LANGUAGE).select(
+        "lang",
+        F.col("rank").cast("long"),
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"),
+        F.col("n_lang_words").alias("n"),
+        "score",
+    )
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and the recall that the audit found."""
+    groups = embedding_dedup.group_embeddings(read_corpus_table(spark, sf_dir, "embeddings"))
+    return groups.rows.select(
+        "vec_id",
+        "n_links",
+        "component_id",
+        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        F.lit(groups.recalls[-1]).alias("audited_recall"),
+    )
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents")
 
