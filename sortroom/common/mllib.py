@@ -6,10 +6,6 @@ at every fit and load. Training, scoring and the saved format are MLlib's own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -53,18 +49,3 @@ def term_counter(vocabulary: list[str], input_col: str, output_col: str) -> Coun
         "org.apache.spark.ml.feature.CountVectorizerModel", lines.split("\n".join(vocabulary), -1)
     )
     return counter.setInputCol(input_col).setOutputCol(output_col)
-
-
-def round_vectors(rows: DataFrame, column: str, grades: np.ndarray) -> DataFrame:
-    """The rows with each stored entry of a vector column moved to the nearest ascending grade."""
-    midpoints, place = (grades[:-1] + grades[1:]) / 2, rows.columns.index(column)
-
-    def round_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *others, entries = batch[column].flatten()
-            rounded = grades[np.searchsorted(midpoints, entries.values.to_numpy())]
-            entries = pa.ListArray.from_arrays(entries.offsets, rounded, entries.type)
-            vectors = pa.StructArray.from_arrays([*others, entries], fields=batch[column].type)
-            yield batch.set_column(place, column, vectors)
-
-    return rows.mapInArrow(round_all, rows.schema)

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
-from sortroom.common.mllib import Forest, ForestTrainer, round_vectors
+from sortroom.common.mllib import Forest, ForestTrainer
 from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import collect_bounded
 from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import constant, pinned
+from sortroom.operators import weight_bins
 from sortroom.operators.features import VOCABULARY_SIZE, TextFeatures
 from sortroom.operators.selection import labeled_emails
 
@@ -26,8 +27,6 @@ MIN_TRAINING_EMAILS = 5
 MAX_CLASSES = 10_000
 CLASS_SCHEMA = "category string, class_index int, n_emails long, weight double"
 
-# Few weights in the unit-length vector of an email exceed this.
-_HIGH_WEIGHT = 0.3
 _MIN_EMAILS_PER_TASK = 500
 _MAX_EMAILS_PER_TASK = 20_000
 _TASKS_FOR_SMALL_STORES = 8
@@ -41,7 +40,9 @@ class NotEnoughLabelsError(ValueError):
 class ForestSettings:
     """The size of the model. Each level of depth costs one pass over the training rows.
 
-    A split can tell `n_weight_bins` grades of a term's weight apart, the first being absence.
+    A split can tell `n_weight_bins` grades of a term's weight apart, the first being absence and
+    the others following the quantiles of that term's own weights.
+
     MLlib holds about 20 KB for each training row. `max_training_rows` bounds that by sampling the
     largest categories down to one size and keeping the others whole. By default all rows are used.
     """
@@ -129,11 +130,12 @@ class TextClassifier:
             )
         training = labeled_emails(emails).select("thread_id", "category", "full_text")
         features = TextFeatures.fit(training, stop_words, settings.vocabulary_size)
-        examples = _examples(training, features, classes, settings.n_weight_bins).persist()
-        try:
-            return cls(features, classes, _forest(settings).fit(examples))
-        finally:
-            examples.unpersist()
+        with _cached(_examples(training, features, classes)) as examples:
+            sketch = weight_bins.sketch_weights(examples)
+            grades = weight_bins.choose_grades(sketch, settings.n_weight_bins)
+            rounded = weight_bins.round_to_grades(examples, grades, len(features.vocabulary))
+            with _cached(rounded):
+                return cls(features, classes, _forest(settings).fit(rounded))
 
     @property
     def categories(self) -> list[str]:
@@ -199,27 +201,44 @@ class TextClassifier:
         return F.get(constant(self.categories, "array<string>"), class_index)
 
 
+def term_bins(
+    emails: DataFrame, stop_words: Sequence[str], settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """For each `term`, the `bin_edges` at which a forest trained on these emails could split."""
+    training = labeled_emails(emails).select("thread_id", "category", "full_text")
+    features = TextFeatures.fit(training, stop_words, settings.vocabulary_size)
+    sketch = weight_bins.sketch_weights(_examples(training, features, _classes_of(emails)))
+    edges = weight_bins.bin_edges(weight_bins.choose_grades(sketch, settings.n_weight_bins))
+    term = F.get(constant(features.vocabulary, "array<string>"), "term_index")
+    return edges.select(term.alias("term"), "*")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _classes_of(emails: DataFrame) -> list[TrainedClass]:
     weighed = collect_bounded(weigh_classes(emails), "categories", MAX_CLASSES)
     return sorted((TrainedClass(*row) for row in weighed), key=lambda each: each.class_index)
 
 
 def _examples(
-    training: DataFrame, features: TextFeatures, classes: list[TrainedClass], n_bins: int
+    training: DataFrame, features: TextFeatures, classes: list[TrainedClass]
 ) -> DataFrame:
     """The training vectors in a layout that depends only on the rows.
 
     MLlib draws its bootstrap samples per partition, so the layout decides the model. Rows of a
     class lie together because they update the same counters.
-
-    Nearly all weights of a term are 0, so MLlib's quantile bins would all lie just above 0. Weights
-    are therefore rounded to as many grades as there are bins. MLlib then splits halfway between
-    grades, where an unrounded weight falls on the same side.
     """
     n_emails = sum(each.n_emails for each in classes)
     n_tasks = max(
         min(math.ceil(n_emails / _MIN_EMAILS_PER_TASK), _TASKS_FOR_SMALL_STORES),
         math.ceil(n_emails / _MAX_EMAILS_PER_TASK),
+        1,
     )
     class_table = F.broadcast(local_table(training.sparkSession, classes, CLASS_SCHEMA))
     laid_out = (
@@ -228,14 +247,12 @@ def _examples(
         .sortWithinPartitions("class_index", "thread_id")
     )
     label_type = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    examples = features.vectorize(laid_out).select(
+    return features.vectorize(laid_out).select(
         "features",
         F.col("class_index").cast("double").alias("label", metadata=label_type),
         # Single-precision weights add up exactly, in whatever order the tasks finish.
         F.col("weight").cast("float").cast("double"),
     )
-    grades = np.append(0, np.linspace(1e-12, _HIGH_WEIGHT, n_bins - 1))
-    return round_vectors(examples, "features", grades)
 
 
 def _forest(settings: ForestSettings) -> ForestTrainer:

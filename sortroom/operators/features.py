@@ -99,6 +99,20 @@ def frequent_terms(
     )
 
 
+def vector_entries(vectors: str) -> Column:
+    """The stored entries of a vector column, as an array of `term_index` and `weight`."""
+    # A vector that is stored densely has no indices.
+    return bind(
+        F.unwrap_udt(vectors),
+        lambda vector: F.transform(
+            vector["values"],
+            lambda weight, at: F.struct(
+                F.coalesce(vector["indices"][at], at).alias("term_index"), weight.alias("weight")
+            ),
+        ),
+    )
+
+
 def _mentions(texts: DataFrame, occurrences: Column) -> DataFrame:
     """A text's occurrences followed by its distinct terms, so that one aggregation counts both."""
     return texts.select(occurrences.alias("terms")).select(
@@ -155,20 +169,9 @@ class TextFeatures:
     def term_weights(self, emails: DataFrame) -> DataFrame:
         """The entries of the vectors as rows: one per email and vocabulary term in it."""
         vectors = self.vectorize(spread(emails.select("thread_id", "full_text")))
-        # A vector that is stored densely has no indices.
-        entries = bind(
-            F.unwrap_udt("features"),
-            lambda vector: F.transform(
-                vector["values"],
-                lambda weight, at: F.struct(
-                    F.coalesce(vector["indices"][at], at).alias("term_index"),
-                    weight.alias("weight"),
-                ),
-            ),
-        )
         term = F.get(constant(self.vocabulary, "array<string>"), "term_index")
         return (
-            vectors.select("thread_id", F.inline(entries))
+            vectors.select("thread_id", F.inline(vector_entries("features")))
             .where(F.col("weight") > 0)
             .select("thread_id", term.alias("term"), "term_index", "weight")
         )

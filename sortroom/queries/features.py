@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sortroom.operators import features
-from sortroom.operators.classifier import weigh_classes
+from sortroom.operators.classifier import term_bins, weigh_classes
 from sortroom.operators.selection import labeled_emails
 from sortroom.sources.tables import read_emails, read_table
 
@@ -32,6 +32,11 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.term_weights(emails)
 
 
+def weight_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of each term at which the forest can split, from that term's own quantiles."""
+    return term_bins(read_emails(spark, data_dir), _stop_words(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes, weighed so that rare categories count as much as common ones in training."""
     return weigh_classes(read_emails(spark, data_dir))

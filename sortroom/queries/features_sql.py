@@ -48,3 +48,32 @@ GROUP BY category
 """
 
 CLASS_INDEXES = f"SELECT class_index, category FROM ({CLASS_WEIGHTS})"
+
+WEIGHT_BINS = f"""
+WITH sketch AS (
+    SELECT term, term_index, min(entry.weight) AS lowest,
+        sum(ceil(class.weight::FLOAT::DOUBLE * 65536)::BIGINT) AS mass
+    FROM ({TERM_WEIGHTS}) entry
+    JOIN {LABELED_EMAILS} USING (thread_id)
+    JOIN ({CLASS_WEIGHTS}) class USING (category)
+    GROUP BY term, term_index, floor(log2(entry.weight) * 32 + 0.5)
+), quartiles AS (
+    SELECT term, term_index, list(lowest ORDER BY lowest) AS weights, count(*) AS n_cells,
+        greatest(2, 1 + count(*) FILTER (4 * up_to < total)) AS lower_cell,
+        greatest(lower_cell + 1, 1 + count(*) FILTER (4 * up_to < 3 * total)) AS upper_cell
+    FROM (
+        SELECT *, sum(mass) OVER (PARTITION BY term ORDER BY lowest) AS up_to,
+            sum(mass) OVER (PARTITION BY term) AS total
+        FROM sketch
+    )
+    GROUP BY term, term_index
+), grades AS (
+    SELECT DISTINCT term, term_index, weights[cell] AS grade
+    FROM quartiles, unnest([1, least(lower_cell, n_cells - 1), least(upper_cell, n_cells)]) t(cell)
+    WHERE cell > 0
+)
+SELECT term, term_index, (row_number() OVER in_term)::INT AS bin_no,
+    (lag(grade, 1, 0) OVER in_term + grade) / 2 AS lower_edge, grade
+FROM grades
+WINDOW in_term AS (PARTITION BY term ORDER BY grade)
+"""

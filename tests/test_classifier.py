@@ -7,11 +7,12 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sortroom import schemas
 from sortroom.common.frames import local_table
-from sortroom.operators import scoring
+from sortroom.operators import scoring, weight_bins
 from sortroom.operators.classifier import (
     ForestSettings,
     NotEnoughLabelsError,
@@ -194,6 +195,44 @@ def test_a_term_counts_by_its_weight_and_not_only_by_being_there(spark):
     assert by_key(model.important_terms(spark), "term", "importance")["sale"] > 0
 
 
+@pytest.mark.parametrize("n_common", [20, 2000])
+def test_classes_that_differ_only_in_high_weights_are_told_apart(spark, n_common):
+    texts = {"Common": "aa aa bb", "Rare": "aa bb bb"}
+    sizes = {"Common": n_common, "Rare": 20}
+    rows = [
+        email(f"{name}{n}", full_text=texts[name], ai_category=name)
+        for name in texts
+        for n in range(sizes[name])
+    ]
+    emails = table(spark, "emails", rows)
+    model = TextClassifier.fit(emails, [], ForestSettings(n_trees=20, vocabulary_size=2))
+    weights = {round(row.weight, 2) for row in model.features.term_weights(emails).collect()}
+    assert weights == {0.45, 0.89}
+    assert by_key(scoring.fit_report(emails, model), "category", "n_correct") == sizes
+
+
+def test_grades_follow_each_terms_own_quantiles_however_the_rows_are_split(spark):
+    weights = [(n / 1000, 0.0 if n % 2 else 1e-3 * n / 1000, 0.5) for n in range(1, 1001)]
+    vectors = [Vectors.dense(row) for row in weights[:500]]
+    vectors += [Vectors.sparse(4, dict(enumerate(row))) for row in weights[500:]]
+    examples = spark.createDataFrame([(vector, 1.0) for vector in vectors], ["features", "weight"])
+    chosen = weight_bins.choose_grades(weight_bins.sketch_weights(examples), 7)
+    grades = by_key(chosen, "term_index", "grades")
+    assert grades[0] == pytest.approx([0.001, 0.1, 0.3, 0.5, 0.7, 0.9], rel=0.03)
+    assert grades[1] == pytest.approx([2e-6, 1e-4, 3e-4, 5e-4, 7e-4, 9e-4], rel=0.03)
+    assert grades[2] == [0.5]
+    again = weight_bins.choose_grades(weight_bins.sketch_weights(examples.repartition(3)), 7)
+    assert by_key(again, "term_index", "grades") == grades
+
+    def nearest(term, weight):
+        return min([0.0, *grades[term]], key=lambda grade: abs(grade - weight))
+
+    rounded = weight_bins.round_to_grades(examples, chosen, 4).collect()
+    for row, given in zip(rounded, weights, strict=True):
+        errors = [abs(row.features[term] - weight) for term, weight in enumerate(given)]
+        assert errors == pytest.approx([abs(nearest(*each) - each[1]) for each in enumerate(given)])
+
+
 def test_a_bounded_sample_keeps_rare_categories_whole(spark):
     sizes = {"huge": 2000, "large": 300, "rare": 7}
     rows = [email(f"{name}{n}", ai_category=name) for name in sizes for n in range(sizes[name])]
