@@ -11,6 +11,11 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    filesystem, target = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return filesystem.globStatus(target) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, target = _resolve(spark, path)
@@ -24,22 +29,35 @@ def literal(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match the glob pattern."""
-    filesystem, target = _resolve(spark, f"{literal(folder)}/{pattern}")
-    found = filesystem.globStatus(target) or []
-    return sorted(status.getPath().toString() for status in found)
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether `find` would find anything."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def n_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
 
 
-def files_below(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+def files_below(spark: SparkSession, path: str, top: str | None = None) -> tuple[str, list[str]]:
     """The folder that is or holds `path`, and the relative paths of the files at or below `path`.
 
-    Unlike Spark's own listing, this one includes names that start with `_` or `.`.
+    Unlike Spark's own listing, this one includes names that start with `_` or `.`. The glob pattern
+    `top` limits it to some entries of the folder.
     """
     filesystem, target = _resolve(spark, path)
     if not filesystem.exists(target):
         raise FileNotFoundError(f"There is no file or folder at {path}")
-    top = filesystem.getFileStatus(target)
-    folder = (top.getPath() if top.isDirectory() else top.getPath().getParent()).toString()
-    files, pending = [], [top]
+    root = filesystem.getFileStatus(target)
+    folder = (root.getPath() if root.isDirectory() else root.getPath().getParent()).toString()
+    files, pending = [], [root]
+    if top:
+        chosen = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(top)
+        pending = list(filesystem.listStatus(target, chosen))
     while pending:
         status = pending.pop()
         if status.isDirectory():
@@ -74,7 +92,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     if not filesystem.exists(target):
         return path
     modified = filesystem.getFileStatus(target).getModificationTime()
-    return f"{path}:{modified}:{filesystem.getContentSummary(target).getLength()}"
+    return f"{path}:{modified}:{n_bytes(spark, path)}"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -32,10 +32,12 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small input among the cores ahead of costly work on each row.
 
     A large input already has a split for every core and is returned as it is. The planner
-    overrates the result of a join, so that is `sized_like` the table that bounds it.
+    overrates the result of a join, so that is taken to be no larger than its inputs together, or
+    `sized_like` the one table that bounds it.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = estimated_bytes(rows if sized_like is None else sized_like)
+    measured = rows if sized_like is None else sized_like
+    n_bytes = min(estimated_bytes(measured), _input_bytes(measured))
     n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
     if n_tasks < 2 or n_bytes >= n_cores * _FULL_SPLIT_BYTES:
         return rows
@@ -110,3 +112,8 @@ def attach_salted(
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, which comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))

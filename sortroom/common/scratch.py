@@ -49,15 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows now and keep them for the length of a `with` block."""
+def staged(rows: DataFrame, part: str | None = None) -> Iterator[DataFrame]:
+    """Compute the rows now and keep them for a `with` block, partitioned by the column `part`."""
     folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "stage"))
     try:
-        yield _write_and_read(rows, folder.path)
+        yield _write_and_read(rows, folder.path, part)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, part: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=part)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -25,12 +25,14 @@ def assign(
 ) -> DataFrame:
     """Set `values` and `provenance` in the rows `where` holds, nulls included.
 
-    Adds `is_written` for those rows and `is_changed` where a value now differs. Only a change
-    moves `updated_at`, so writing the same values again leaves the table as it is.
+    Adds `is_written` for those rows, and `is_changed` and the sorted `changed_columns` where values
+    now differ. Only a change moves `updated_at`, so writing the same values again leaves the table
+    as it is.
     """
     is_written = F.coalesce(where, F.lit(False))
     new = F.struct(*(value.alias(name) for name, value in values.items()))
     is_changed = is_written & ~new.eqNullSafe(F.struct(*values))
+    differing = (F.when(~values[name].eqNullSafe(F.col(name)), name) for name in sorted(values))
     assignments = {
         name: F.when(is_written, value).otherwise(F.col(name))
         for name, value in (values | provenance).items()
@@ -41,6 +43,7 @@ def assign(
             "updated_at": F.when(is_changed, run.instant).otherwise(F.col("updated_at")),
             "is_written": is_written,
             "is_changed": is_changed,
+            "changed_columns": F.when(is_changed, F.split(F.concat_ws(" ", *differing), " ")),
         }
     )
 
@@ -69,30 +72,15 @@ def as_new_emails(content: DataFrame, run: Run) -> DataFrame:
     return content.withColumns(unknown | stamps)
 
 
-def upsert_threads(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
-    """Insert new threads and replace the content of stored ones, keeping their labels.
+def upserted_rows(stored: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
+    """The emails with the keys of `threads`: new ones, or stored ones with their content replaced.
 
-    `threads` has one row per key. It never replaces content from the same or a later fetch.
-    Adds `is_fetched` for the keys of `threads`, and `action`: inserted, updated or unchanged.
+    `threads` has one row per key. Labels stay, and so does content from the same or a later fetch.
+    Adds `action`: inserted, updated or unchanged.
     """
-    # Unlike a full outer join, these two leave the stored text in place when the batch is small.
-    incoming = _incoming(threads)
-    known = _marked(stored).join(incoming, "thread_id", "left")
-    new = incoming.join(stored.select("thread_id"), "thread_id", "left_anti")
-    return _take_content(known.unionByName(new, allowMissingColumns=True), run)
-
-
-def upserted_rows(affected: DataFrame, threads: DataFrame, run: Run) -> DataFrame:
-    """Just the rows of `upsert_threads` that have the keys of `threads`, given the stored ones."""
-    return _take_content(_incoming(threads).join(_marked(affected), "thread_id", "left"), run)
-
-
-def _incoming(threads: DataFrame) -> DataFrame:
-    return threads.select("thread_id", F.struct("fetch_id", *CONTENT_COLUMNS).alias("incoming"))
-
-
-def _marked(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("was_stored", F.lit(True))
+    incoming = threads.select("thread_id", F.struct("fetch_id", *CONTENT_COLUMNS).alias("incoming"))
+    known = stored.withColumn("was_stored", F.lit(True))
+    return _take_content(incoming.join(known, "thread_id", "left"), run)
 
 
 def _take_content(paired: DataFrame, run: Run) -> DataFrame:
@@ -110,8 +98,7 @@ def _take_content(paired: DataFrame, run: Run) -> DataFrame:
         run=run,
     )
     action = F.when(is_new, "inserted").when(F.col("is_changed"), "updated").otherwise("unchanged")
-    flags = {"is_fetched": incoming.isNotNull(), "action": action}
-    return merged.withColumns(flags).drop("incoming", "was_stored")
+    return merged.withColumn("action", action).drop("incoming", "was_stored")
 
 
 def latest_predictions(feed: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from sortroom.common.scratch import materialize, staged
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.mailbox import in_unread_inbox
-from sortroom.operators.selection import is_thin
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.run import Run
 from sortroom.sources import mbox
-from sortroom.sources.stored_table import look_up_together
+from sortroom.sources.archive_files import list_archives
+from sortroom.sources.stored_table import BatchKeys
 from sortroom.workspace import Workspace
 
 
@@ -33,11 +33,20 @@ def parsed_archives(workspace: Workspace, records: DataFrame, run: Run) -> Itera
         yield parsed
 
 
+def upserted(workspace: Workspace, fetched: DataFrame, keys: BatchKeys, run: Run) -> DataFrame:
+    """The emails of fetched threads, all among the `keys`, as upserting those leaves them.
+
+    The threads go to the store's buckets, so no stored text is shuffled however many they are.
+    """
+    store = workspace.emails
+    return merging.upserted_rows(store.read(keys), store.rows.aligned(fetched), run)
+
+
 def upserted_inbox(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
     """The emails of the unread inbox threads among `parsed`, as upserting those leaves them."""
-    messages, stored = look_up_together(parsed, workspace.mailbox, workspace.emails)
-    due = in_unread_inbox(threads.latest_threads(parsed), messages)
-    return merging.upserted_rows(stored, due, run)
+    keys = workspace.mailbox.keys_in(parsed)
+    due = in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.read(keys))
+    return upserted(workspace, due, keys, run)
 
 
 def insert_new_messages(workspace: Workspace, parsed: DataFrame, run: Run) -> DataFrame:
@@ -76,42 +85,48 @@ def validate_sources(
 
 
 def import_archives(workspace: Workspace, path: str, run: Run) -> JobReport:
-    """Add the messages of the mbox files at `path` whose keys are new. Reports those emails."""
-    run = run.step("import")
-    stored = workspace.emails.read()
-    with parsed_archives(workspace, mbox.scan_records(workspace.spark, path), run) as parsed:
-        new = merging.as_new_emails(archives.new_messages(parsed, stored), run)
-        written = workspace.emails.replace(stored.unionByName(new, allowMissingColumns=True), run)
+    """Add the messages of the mbox files at `path` whose keys are new. Reports those emails.
+
+    Markers and unfinished uploads are left out, and counted as `skipped_files`.
+    """
+    run, listing = run.step("import"), list_archives(workspace.spark, path)
+    with parsed_archives(workspace, mbox.scan_records(workspace.spark, listing), run) as parsed:
+        written = insert_new_messages(workspace, parsed, run)
         reason = F.col("reject_reason")
         counters = count_where(parsed, parsed=reason.isNull(), rejected=reason.isNotNull())
-    is_new = F.col("archive_name").isNotNull()
-    counters |= count_where(written, already_stored=~is_new, new=is_new)
-    return report(run, written.where(is_new), **counters)
+    n_new = written.count()
+    counters |= {"already_stored": workspace.emails.rows.read().count() - n_new, "new": n_new}
+    return report(run, written, **counters, skipped_files=len(listing.skipped))
 
 
 def upsert_threads(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
-    """Store each thread's latest sound fetch. Reports the whole table with each row's `action`."""
-    run = run.step("upsert")
+    """Store each thread's latest sound fetch. Reports the emails that it inserted or updated.
+
+    Where a fetch brings the stored content again, only its id is written, to keep out older ones.
+    """
+    run, store = run.step("upsert"), workspace.emails
     with parsed_fetches(workspace, fetches, run) as parsed:
-        latest = threads.latest_threads(parsed)
-        merged = merging.upsert_threads(workspace.emails.read(), latest, run)
-        written = workspace.emails.replace(merged, run)
+        latest, keys = threads.latest_threads(parsed), store.rows.keys_in(parsed)
+        with staged(upserted(workspace, latest, keys, run).where("is_written")) as merged:
+            store.update_labels(merged.where(~F.col("is_changed")), run.step("unchanged"))
+            written = store.upsert(merged.where("is_changed"), run)
     action = F.col("action")
     counters = count_where(written, inserted=action == "inserted", updated=action == "updated")
     return report(run, written, **counters)
 
 
 def backfill_text(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
-    """Rebuild thin texts from thread documents. Reports the thin emails with their `status`."""
-    run = run.step("backfill")
-    stored = workspace.emails.read()
+    """Rebuild thin texts from thread documents. Reports the thin emails with their `status`.
+
+    Only thin emails are read, and only those whose text changes are written.
+    """
+    run, store = run.step("backfill"), workspace.emails
     bodies = threads.latest_bodies(threads.parse_fetches(fetches, run))
-    whole = merging.rebuild_thin_text(stored, bodies, run).unionByName(
-        stored.where(~is_thin()), allowMissingColumns=True
-    )
-    status = F.col("status")
-    thin = workspace.emails.replace(whole, run).where(status.isNotNull())
-    by_status = {name: status == name for name in ("skipped", "no_document", "enriched")}
+    tried = materialize(merging.rebuild_thin_text(store.read_thin(), bodies, run))
+    written = store.upsert(tried.where("is_changed"), run)
+    # After a restart, the emails that were written before the stop are no longer all thin.
+    thin = written.unionByName(tried.join(written, "thread_id", "left_anti"))
+    by_status = {name: F.col("status") == name for name in ("skipped", "no_document", "enriched")}
     return report(run, thin, **count_where(thin, **by_status))
 
 
@@ -120,8 +135,8 @@ def refresh_store(
 ) -> JobReport:
     """Import archives, upsert the unread inbox threads, then backfill thin text.
 
-    Each stage commits only the rows it wrote, and the table is rewritten once, at the end.
-    Reports the whole table with `is_new` and the `last_stage` that wrote each row.
+    Each stage commits only the rows that it wrote. Reports the whole table with `is_new` and the
+    `last_stage` that wrote each row.
     """
     run = run.step("refresh")
     emails = workspace.emails
@@ -129,7 +144,7 @@ def refresh_store(
     importing, upserting, backfilling = stages.values()
 
     if not emails.is_written_by(importing):
-        records = mbox.scan_records(workspace.spark, archive_path)
+        records = mbox.scan_records(workspace.spark, list_archives(workspace.spark, archive_path))
         with parsed_archives(workspace, records, run) as parsed:
             insert_new_messages(workspace, parsed, importing)
     if not emails.is_written_by(backfilling):
@@ -137,13 +152,13 @@ def refresh_store(
             upserted = upserted_inbox(workspace, parsed, upserting)
             emails.upsert(upserted.where("is_written"), upserting)
             bodies = threads.latest_bodies(parsed)
-            rebuilt = merging.rebuild_thin_text(emails.read(), bodies, backfilling)
+            rebuilt = merging.rebuild_thin_text(emails.read_thin(), bodies, backfilling)
             emails.upsert(rebuilt.where("is_written"), backfilling)
 
     def stage_of(run_id: str) -> Column:
         return F.coalesce(*(F.when(F.col(run_id) == s.id, name) for name, s in stages.items()))
 
-    final = emails.compact(run).withColumns(
+    final = emails.read().withColumns(
         {
             "is_new": stage_of("inserted_by").isNotNull(),
             "last_stage": F.coalesce(stage_of("content_by"), F.lit("none")),

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from sortroom import schemas
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import number_rows
-from sortroom.common.scaling import spread
+from sortroom.common.scaling import broadcast_if_small, spread
+from sortroom.common.scratch import materialize
 from sortroom.functions.text import is_blank
-from sortroom.operators import catalog, mailbox, merging, scoring, threads
+from sortroom.operators import catalog, mailbox, scoring, threads
 from sortroom.operators.classifier import TextClassifier
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import is_manual
-from sortroom.plans.ingest import parsed_fetches
+from sortroom.plans.ingest import parsed_fetches, upserted, upserted_inbox
 from sortroom.plans.labeling import apply_labels, label_threads
 from sortroom.plans.report import JobReport, count_where, report
+from sortroom.plans.training import rescore_store
 from sortroom.run import Run
+from sortroom.sources.layout import bucket_order
 from sortroom.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -27,8 +30,7 @@ THREADS_PER_BATCH = 500_000
 
 def rescore_if_trained(workspace: Workspace, emails: DataFrame, run: Run) -> DataFrame:
     """The emails rescored by the saved model. Without one they keep their machine labels."""
-    if not workspace.models.exists():
-        logger.warning("No model has been trained yet, so stored categories stay as they are")
+    if not _has_model(workspace):
         return emails
     overrides = SenderOverrides.from_table(workspace.sender_overrides.read())
     return scoring.rescore(emails, workspace.models.load(), overrides, run)
@@ -53,13 +55,17 @@ def sync_once(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
     """
     run = run.step("sync")
     with parsed_fetches(workspace, fetches, run) as parsed:
-        batch = mailbox.in_unread_inbox(threads.latest_threads(parsed), workspace.mailbox.read())
-        merged = merging.upsert_threads(spread(workspace.emails.read()), batch, run)
-        written = workspace.emails.replace(rescore_if_trained(workspace, merged, run), run)
+        batch = workspace.emails.upsert(upserted_inbox(workspace, parsed, run), run)
     is_new = F.col("action") == "inserted"
-    synced = with_sync_outcome(workspace, written.where("is_fetched"), is_new)
-    counters = apply_labels(workspace, run, synced).counters
-    return report(run, synced, **count_where(synced, synced="is_fetched", new="is_new"), **counters)
+    counters = count_where(batch, synced=F.lit(True), new=is_new)
+    if _has_model(workspace):
+        keys = broadcast_if_small(batch.select("thread_id"))
+        labels = rescore_store(workspace, run.step("score")).join(keys, "thread_id", "left_semi")
+        labels = materialize(labels.select("thread_id", *schemas.LABEL_COLUMNS))
+        batch = batch.drop(*schemas.LABEL_COLUMNS).join(labels, "thread_id")
+    labeled = label_threads(workspace, batch, run)
+    synced = with_sync_outcome(workspace, batch, is_new)
+    return report(run, synced, **counters, messages_labeled=labeled.count())
 
 
 def drain_backlog(
@@ -90,17 +96,25 @@ def drain_backlog(
     return report(run, _backlog_outcomes(backlog, workspace.emails.read(), run), batches=n_batches)
 
 
+def _has_model(workspace: Workspace) -> bool:
+    if not (is_trained := workspace.models.exists()):
+        logger.warning("No model has been trained yet, so stored categories stay as they are")
+    return is_trained
+
+
 def _write_backlog(
     workspace: Workspace, fetches: DataFrame, threads_per_batch: int, run: Run
 ) -> DataFrame:
     """Every backlog thread with its `batch_no` and its latest content, if it has any.
 
-    Batches are ranges of keys, so each one reads only its own part of the other tables.
+    The table is partitioned by batch, and a batch is a run of buckets. So each one opens only its
+    own files here, and only its own part of the store and the mailbox.
     """
     unlabeled = mailbox.threads_without_user_labels(
         workspace.mailbox.read(), workspace.label_catalog.read()
     )
-    waiting = number_rows(unlabeled.select("thread_id"), ["thread_id"], "place")
+    order = [bucket_order("thread_id"), "thread_id"]
+    waiting = number_rows(unlabeled.select("thread_id"), order, "place")
     batch_no = F.ceil(F.col("place") / threads_per_batch)
     batched = waiting.select("thread_id", batch_no.alias("batch_no"))
     with parsed_fetches(workspace, fetches, run) as parsed:
@@ -115,12 +129,12 @@ def _drain_batch(
     overrides: SenderOverrides,
     run: Run,
 ) -> JobReport:
-    merged = merging.upserted_rows(workspace.emails.look_up(batch), batch, run)
+    merged = upserted(workspace, batch, workspace.emails.rows.keys_in(batch), run)
     shared = spread(merged, sized_like=batch)
     scored = scoring.rescore(shared, model, overrides, run, include_manual=True)
     written = workspace.emails.upsert(scored, run)
     label_threads(workspace, written, run)
-    counters = count_where(written, fetched="is_fetched", labeled=~is_blank("ai_category"))
+    counters = count_where(written, fetched=F.lit(True), labeled=~is_blank("ai_category"))
     return report(run, written, **counters)
 
 

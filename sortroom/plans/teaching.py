@@ -1,31 +1,28 @@
-"""Jobs that bootstrap labels from a language model that the caller supplies."""
+"""Jobs that bootstrap labels from a language model that the caller supplies.
 
-from dataclasses import dataclass
+Teaching and reclassifying each have one open *job* at a time, which owns the replies that it got.
+It ends when their answers are stored. Until then any run of that kind goes on with it, whatever
+its id, and no run of the other kind uses its replies.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom import schemas
 from sortroom.common.frames import local_table
-from sortroom.common.scaling import broadcast_if_small
-from sortroom.common.scratch import staged
-from sortroom.operators import merging, teacher_calls, teacher_replies, teacher_requests
-from sortroom.operators.selection import scorable_emails, waiting_emails
-from sortroom.operators.teacher_calls import BUSY_WAITS_SECONDS, MAX_ATTEMPTS, Teacher
+from sortroom.common.ranking import number_rows
+from sortroom.common.scratch import materialize, staged
+from sortroom.operators import merging, teacher_replies, teacher_requests
+from sortroom.operators.selection import waiting_emails
+from sortroom.operators.teacher_calls import Teacher
 from sortroom.plans.report import JobReport, count_where, report
+from sortroom.plans.teacher_waves import CallSettings, ask_in_waves, calls_of, log_stopped_waves
 from sortroom.run import Run
 from sortroom.workspace import Workspace
 
 _MERGE_STEP = "merge-replies"
 
 
-@dataclass(frozen=True)
-class CallSettings:
-    """How hard to press the teacher: the calls in flight, and the seconds to wait if it is busy."""
-
-    concurrency: int = 8
-    busy_waits: tuple[float, float, float] = BUSY_WAITS_SECONDS
-
-
 def teach(
     workspace: Workspace,
     teacher: Teacher,
@@ -36,13 +33,15 @@ def teach(
     """Ask about unlabeled emails until `target` emails have only a machine label.
 
     Each reply is kept in the workspace as it arrives. After a stop, the next run uses the kept
-    answers, whatever its id, and asks only about other emails. Reports the emails that were taught.
+    answers for the emails that are still unlabeled, and asks only about others. Answers beyond its
+    target stay kept for a later run. Reports the labels of the emails that were taught.
     """
     run = run.step("teach")
     emails = workspace.emails.read()
     n_to_ask = teacher_requests.budgets(emails, [target]).first().n_to_ask
-    written = _ask_and_store(workspace, waiting_emails(emails), n_to_ask, teacher, settings, run)
-    return _taught(written, run)
+    job = _Job(workspace, "teach", waiting_emails(emails), run)
+    job.ask(teacher, settings, n_to_ask)
+    return _taught(job.store(only="is_written"), run)
 
 
 def reclassify(
@@ -55,23 +54,30 @@ def reclassify(
     """
     run = run.step("reclassify")
     queue = waiting_emails(workspace.emails.read(), reclassify=True)
-    written = _ask_and_store(workspace, queue, None, teacher, settings, run)
+    job = _Job(workspace, "reclassify", queue, run)
+    job.ask(teacher, settings)
     outcome = (
         F.when(~F.col("is_written"), "kept")
         .when(F.isnull("old_category"), "labeled")
         .when(F.col("old_category") == F.col("ai_category"), "confirmed")
         .otherwise("changed")
     )
-    asked = scorable_emails(written).withColumn("outcome", outcome)
+    asked = job.store().withColumn("outcome", outcome)
     by_outcome = {name: outcome == name for name in ("labeled", "confirmed", "changed", "kept")}
     return report(run, asked, **count_where(asked, **by_outcome))
 
 
-def merge_replies(workspace: Workspace, calls: DataFrame, run: Run) -> JobReport:
-    """Store the valid answers in a call log without asking again. Reports the taught emails."""
-    run = run.step(_MERGE_STEP)
+def merge_replies(
+    workspace: Workspace, calls: DataFrame, run: Run, only_changes: bool = False
+) -> JobReport:
+    """Store the valid answers in a call log without asking again. Reports the taught labels.
+
+    With `only_changes`, an email that has the answer's values already is not among them.
+    """
+    run, only = run.step(_MERGE_STEP), "is_changed" if only_changes else "is_written"
     categories = teacher_requests.category_list(workspace.offered_categories.read())
-    return _taught(_store_replies(workspace, calls, categories, run), run)
+    emails = workspace.emails.read()
+    return _taught(_store_replies(workspace, emails, calls, categories, only, run), run)
 
 
 def keys_taught_by(workspace: Workspace, run: Run) -> DataFrame:
@@ -82,63 +88,63 @@ def keys_taught_by(workspace: Workspace, run: Run) -> DataFrame:
     return written.where("is_written").select("thread_id")
 
 
-def _ask_and_store(
-    workspace: Workspace,
-    queue: DataFrame,
-    n_to_ask: int | None,
-    teacher: Teacher,
-    settings: CallSettings,
-    run: Run,
-) -> DataFrame:
-    """Ask about the queue, store the answers and log the calls. Returns the written store.
-
-    The replies' folder is named after the end of the log, so it stays in use until they are logged.
-    """
-    log = workspace.teacher_log
-    if log.is_written_by(run):
-        return workspace.emails.rows_written_by(run)
-    categories = teacher_requests.category_list(workspace.offered_categories.read())
-    if not categories:
-        raise ValueError("The teacher needs offered_categories to choose from")
-    folder = workspace.replies_path(_last_ids(log.read())[0] + 1)
-
-    if not workspace.emails.is_written_by(run):
-        kept = teacher_calls.kept_calls(workspace.spark, folder)
-        answered = kept.where(teacher_replies.is_answered()).select(
-            F.explode("asked_ids").alias("thread_id")
-        )
-        if n_to_ask is not None:
-            n_to_ask -= queue.join(answered, "thread_id", "left_semi").count()
-        unanswered = queue.join(broadcast_if_small(answered), "thread_id", "left_anti")
-        last_call_id, last_batch_id = _last_ids(log.read().unionByName(kept))
-        requests = teacher_requests.prompt_batches(unanswered, categories, n_to_ask).select(
-            (F.col("batch_no") + last_batch_id).alias("batch_id"),
-            ((F.col("batch_no") - 1) * MAX_ATTEMPTS + last_call_id + 1).alias("first_call_id"),
-            F.col("thread_ids").alias("asked_ids"),
-            "prompt",
-        )
-        teacher_calls.call_teacher(
-            requests, teacher, folder, settings.concurrency, settings.busy_waits
-        )
-
-    with staged(teacher_calls.kept_calls(workspace.spark, folder).hint("rebalance")) as calls:
-        written = _store_replies(workspace, calls, categories, run)
-        log.upsert(calls, run)
-    return written
-
-
-def _last_ids(calls: DataFrame) -> tuple[int, int]:
-    return tuple(calls.agg(F.max("call_id"), F.max("batch_id")).fillna(0).first())
+class _Job:
+    """One run's work on the open job of a kind. Only emails in the `queue` are ever changed."""
+
+    def __init__(self, workspace: Workspace, kind: str, queue: DataFrame, run: Run):
+        self._categories = teacher_requests.category_list(workspace.offered_categories.read())
+        if not self._categories:
+            raise ValueError("The teacher needs offered_categories to choose from")
+        finished = workspace.teacher_jobs.read().where(F.col("kind") == kind).first()
+        self._entry = (kind, finished.n_finished + 1 if finished else 1)
+        self._name = "{}-{}".format(*self._entry)
+        self._workspace, self._queue, self._run = workspace, queue, run
+        self._has_spare_answers = False
+
+    def ask(self, teacher: Teacher, settings: CallSettings, n_to_ask: int | None = None) -> None:
+        """See to it that so many emails of the queue, or all, have been asked about in this job."""
+        workspace, unanswered = self._workspace, self._queue
+        near = workspace.emails.rows.brought_near
+        log_stopped_waves(workspace)
+        calls = calls_of(workspace, self._name)
+        if not calls.isEmpty():
+            asked = calls.where(teacher_replies.is_answered()).select(F.explode("asked_ids"))
+            answered = materialize(self._queue.select("thread_id").intersect(asked))
+            unanswered = self._queue.join(near(answered), "thread_id", "left_anti")
+            n_answered = answered.count()
+            if n_to_ask is not None and n_answered > n_to_ask:
+                due = number_rows(answered, ["thread_id"], "no").where(F.col("no") <= n_to_ask)
+                self._queue = self._queue.join(near(due), "thread_id", "left_semi")
+                self._has_spare_answers = True
+                return
+            n_to_ask = None if n_to_ask is None else n_to_ask - n_answered
+        if n_to_ask != 0 and not workspace.emails.is_written_by(self._run):
+            batches = teacher_requests.prompt_batches(unanswered, self._categories, n_to_ask)
+            ask_in_waves(workspace, self._name, batches, teacher, settings)
+
+    def store(self, only: str | None = None) -> DataFrame:
+        """Store the job's answers and end it. Returns the queue's labels, or `only` some."""
+        workspace, run = self._workspace, self._run
+        calls = calls_of(workspace, self._name)
+        written = _store_replies(workspace, self._queue, calls, self._categories, only, run)
+        entries = [] if self._has_spare_answers else [self._entry]
+        ended = local_table(workspace.spark, entries, schemas.TEACHER_JOBS)
+        workspace.teacher_jobs.upsert(ended, run)
+        return written
 
 
 def _store_replies(
-    workspace: Workspace, calls: DataFrame, categories: list[str], run: Run
+    workspace: Workspace,
+    emails: DataFrame,
+    calls: DataFrame,
+    categories: list[str],
+    only: str | None,
+    run: Run,
 ) -> DataFrame:
     with staged(teacher_replies.judge_replies(calls, categories)) as judged:
         workspace.quarantine.upsert(teacher_replies.rejected_answers(judged), run)
-        answers = teacher_replies.accepted_answers(judged)
-        merged = merging.store_answers(workspace.emails.read(), answers, run)
-        return workspace.emails.replace(merged, run)
+        merged = merging.store_answers(emails, teacher_replies.accepted_answers(judged), run)
+        return workspace.emails.update_labels(merged.where(only) if only else merged, run)
 
 
 def _taught(written: DataFrame, run: Run) -> JobReport:

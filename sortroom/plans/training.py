@@ -46,7 +46,7 @@ def train(
 def predict(workspace: Workspace, run: Run) -> JobReport:
     """Rescore every email without a manual label with the saved model. Reports those emails."""
     run = run.step("predict")
-    scored = _rescore_store(workspace, run).where("is_written")
+    scored = rescore_store(workspace, run).where("is_written")
     counters = count_where(
         scored,
         scored="is_written",
@@ -57,10 +57,13 @@ def predict(workspace: Workspace, run: Run) -> JobReport:
 
 
 def merge_predictions(workspace: Workspace, feed: DataFrame, run: Run) -> JobReport:
-    """Store each email's latest prediction in a feed, unchecked. Reports the whole table."""
-    run = run.step("merge-predictions")
-    attached = merging.attach_predictions(workspace.emails.read(), merging.latest_predictions(feed))
-    written = workspace.emails.replace(merging.store_predictions(attached, run), run)
+    """Store each email's latest prediction in a feed, unchecked. Reports those emails' labels.
+
+    No text is read or written.
+    """
+    run, store = run.step("merge-predictions"), workspace.emails
+    attached = merging.attach_predictions(store.read(), merging.latest_predictions(feed))
+    written = store.update_labels(merging.store_predictions(attached, run).where("is_written"), run)
     return report(run, written, **count_where(written, merged="is_written", changed="is_changed"))
 
 
@@ -74,7 +77,7 @@ def correct_labels(workspace: Workspace, corrections: DataFrame, run: Run) -> Jo
     named = workspace.emails.look_up(corrections)
     workspace.quarantine.upsert(merging.rejected_corrections(named, corrections), run)
     corrected = merging.store_corrections(named, corrections, run).where("is_written")
-    written = workspace.emails.upsert(corrected, run)
+    written = workspace.emails.update_labels(corrected, run)
     actions = ("set", "changed", "cleared", "unchanged")
     counters = count_where(written, **{name: F.col("action") == name for name in actions})
     return report(run, written, **counters)
@@ -109,7 +112,7 @@ def learn(
         .otherwise("none")
     )
     taught = broadcast_if_small(keys_taught_by(workspace, run).withColumn("is_taught", F.lit(True)))
-    rescored = _rescore_store(workspace, run.step("predict"))
+    rescored = rescore_store(workspace, run.step("predict"))
     final = rescored.join(taught, "thread_id", "left").withColumns(
         {
             "label_source": label_source,
@@ -136,7 +139,9 @@ def bootstrap(
     imported = import_archives(workspace, archive_path, run).counters
     try:
         learned = learn(workspace, calls, run, settings=settings)
-        emails, decided_by = learned.rows, scoring.rule_or_model()
+        taught = workspace.emails.rows.brought_near(learned.rows.select("thread_id", "trained_as"))
+        emails = workspace.emails.read().join(taught, "thread_id")
+        decided_by = scoring.rule_or_model()
     except NotEnoughLabelsError:
         learned, decided_by = learn(workspace, calls, run, ["teach"]), F.lit("no_model")
         emails = learned.rows.withColumn("trained_as", effective_category())
@@ -170,8 +175,9 @@ def retrain_until_settled(
     return report(run, workspace.training_history.read(), trainings=len(history))
 
 
-def _rescore_store(workspace: Workspace, run: Run) -> DataFrame:
+def rescore_store(workspace: Workspace, run: Run) -> DataFrame:
+    """Write fresh labels for the whole store, but none of its text, and return them."""
     model = workspace.models.load()
     overrides = SenderOverrides.from_table(workspace.sender_overrides.read())
     rescored = scoring.rescore(spread(workspace.emails.read()), model, overrides, run)
-    return workspace.emails.replace(rescored, run)
+    return workspace.emails.replace_labels(rescored, run)

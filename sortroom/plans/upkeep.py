@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from sortroom.plans.teacher_waves import logged_wave_folders
 from sortroom.run import Run
 from sortroom.sources.tables import table_path
 from sortroom.sources.versions import CHANGES
@@ -12,7 +13,8 @@ def compact_tables(workspace: Workspace, run: Run) -> list[str]:
     """Rewrite each table that has change sets as one whole version, and return their names."""
     compacted = []
     for name, table in workspace.tables.items():
-        if any(version.kind == CHANGES for version in table.versions.current()):
+        versions = (version for part in table.parts for version in part.versions.current())
+        if any(version.kind == CHANGES for version in versions):
             table.compact(run)
             compacted.append(name)
     return compacted
@@ -38,5 +40,10 @@ def superseded_folders(workspace: Workspace) -> list[str]:
 
     How long to keep old versions is the owner's decision, so nothing is deleted here.
     """
-    stores = [*workspace.tables.values(), workspace.models]
-    return [folder for store in stores for folder in store.versions.superseded()]
+    histories = [
+        *(part.versions for table in workspace.tables.values() for part in table.parts),
+        *map(workspace.parked_batches, workspace.streams_that_parked()),
+        workspace.models.versions,
+    ]
+    old_versions = [folder for history in histories for folder in history.superseded()]
+    return old_versions + logged_wave_folders(workspace)

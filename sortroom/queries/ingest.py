@@ -84,8 +84,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def emails_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after each thread's latest fetch is upserted, with what happened to each row."""
     fetches = read_table(spark, data_dir, "thread_fetches")
-    job = ingest.upsert_threads(trial_workspace(spark, data_dir), fetches, trial_run())
-    return job.rows.select(
+    workspace = trial_workspace(spark, data_dir)
+    job = ingest.upsert_threads(workspace, fetches, trial_run())
+    actions = workspace.emails.rows.brought_near(job.rows.select("thread_id", "action"))
+    stored = workspace.emails.read().join(actions, "thread_id", "left")
+    return stored.fillna({"action": "unchanged"}).select(
         "thread_id",
         "action",
         *CONTENT_COLUMNS,

@@ -86,8 +86,9 @@ def confidence_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's labels after an outside classifier's latest predictions are merged in."""
     feed = read_table(spark, data_dir, "prediction_feed")
-    job = training.merge_predictions(trial_workspace(spark, data_dir), feed, trial_run())
-    return job.rows.select(
+    workspace = trial_workspace(spark, data_dir)
+    training.merge_predictions(workspace, feed, trial_run())
+    return workspace.emails.read().select(
         "thread_id",
         "prediction_id",
         "ai_category",

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -55,6 +56,36 @@ PROVENANCE = _struct(
 )
 STORED_EMAILS = StructType(EMAILS.fields + PROVENANCE.fields)
 
+# What can be written without an email's text, and the two tables that the store is kept as.
+LABEL_COLUMNS = (
+    "ai_category",
+    "ai_confidence",
+    "manual_category",
+    "updated_at",
+    "fetch_id",
+    "prediction_id",
+    "decided_by",
+)
+EMAIL_ROWS = StructType(
+    [*STORED_EMAILS, *_struct(text_bytes=IntegerType(), has_text=BooleanType(), revision=LONG)]
+)
+EMAIL_LABELS = StructType([EMAIL_ROWS[name] for name in ("thread_id", *LABEL_COLUMNS, "revision")])
+
+# The columns whose changes are published. In `new_values`, those that did not change are null.
+TRACKED_COLUMNS = (*CONTENT_COLUMNS, "ai_category", "ai_confidence")
+CHANGE_LOG = _struct(
+    thread_id=TEXT,
+    job_no=LONG,
+    job=TEXT,
+    run_id=TEXT,
+    changed_at=INSTANT,
+    action=TEXT,
+    changed_columns=ArrayType(TEXT),
+    old_category=TEXT,
+    new_category=TEXT,
+    new_values=StructType([EMAILS[name] for name in TRACKED_COLUMNS]),
+)
+
 THREAD_FETCHES = _struct(fetch_id=LONG, thread_id=TEXT, fetched_at=INSTANT, thread_json=TEXT)
 MBOX_ENTRIES = _struct(entry_id=LONG, archive_name=TEXT, raw_message=BinaryType())
 MAILBOX = _struct(message_id=TEXT, thread_id=TEXT, label_ids=ArrayType(TEXT), received_at=INSTANT)
@@ -69,6 +100,8 @@ TEACHER_CALLS = _struct(
     error_text=TEXT,
     reply=TEXT,
 )
+TEACHER_LOG = StructType([*TEACHER_CALLS, *_struct(job=TEXT)])
+TEACHER_JOBS = _struct(kind=TEXT, n_finished=LONG)
 TEACHER_RESULTS = ArrayType(
     _struct(thread_id=TEXT, category=TEXT, confidence=DoubleType(), reason=TEXT, result_json=TEXT)
 )
@@ -125,6 +158,16 @@ TRAINING_HISTORY = _struct(
 )
 BACKLOG = _struct(thread_id=TEXT, fetch_id=LONG, batch_no=LONG)
 BACKLOG_LEDGER = _struct(run_id=TEXT, batch_no=LONG, n_fetched=LONG, n_labeled=LONG)
+SYNCED_THREADS = _struct(thread_id=TEXT)
+CYCLE_LOG = _struct(
+    run_id=TEXT,
+    service=TEXT,
+    cycle_no=LONG,
+    started_at=INSTANT,
+    status=TEXT,
+    error_text=TEXT,
+    counters=MapType(TEXT, LONG),
+)
 SENDER_RULES = _struct(category=TEXT, sender=TEXT, place=IntegerType(), n_emails=LONG, n_total=LONG)
 SENDER_COUNTS = _struct(sender=TEXT, category=TEXT, n_emails=LONG)
 PURE_SENDERS = _struct(sender=TEXT, category=TEXT, n_emails=LONG, n_total=LONG)

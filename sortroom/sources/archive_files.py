@@ -1,4 +1,4 @@
-"""Archive files whose names Spark would skip, refuse, or take for a sign of compression.
+"""Which files in a folder are archives, and those whose names Spark would skip or misread.
 
 An archive is named by its path below the input folder. Spark ignores names that start with `_` or
 `.`, cannot open some with a colon, and unpacks by suffix. So such a name has an *escaped* form,
@@ -8,6 +8,7 @@ percent-encoded and ending in `.escaped`, that stands for it in every reader and
 import re
 import shutil
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -24,12 +25,30 @@ ship_with_tasks(__name__)
 
 SEPARATOR = "From "
 ESCAPED = ".escaped"
+HIDDEN_NAMES = "[_.]*"
 
+_HIDDEN = re.compile(r"(\A|/)[_.]")
+# What Hadoop's shell, its output committers and this library call a file that is being written.
+_IN_FLIGHT = re.compile(rf"\._COPYING_(/|\Z)|(\A|/)_temporary/|{re.escape(UNFINISHED_SUFFIX)}\Z")
 _UNREADABLE = re.compile(r"(\A|/)[_.]|:|\._COPYING_(/|\Z)")
 # The suffixes of the codecs that Spark's text reader applies.
 _PACKED = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
 
 
+class Listing(NamedTuple):
+    """The files at or below a `path`, named by their paths below its `folder`.
+
+    Archives are `readable` by Spark or else `misread`. The `skipped` files are no archives, or not
+    yet: uploads in flight, and hidden files such as `_SUCCESS` that start with no separator.
+    """
+
+    path: str
+    folder: str
+    readable: list[str]
+    misread: list[str]
+    skipped: list[str]
+
+
 def escaped(name: str) -> str:
     """A path below a folder, with each part escaped that has to be."""
 
@@ -56,16 +75,26 @@ def archive_name(spark: SparkSession, folder: str) -> Column:
     return F.array_join(F.transform(F.split(below, "/"), unescaped), "/")
 
 
-def list_archives(spark: SparkSession, path: str) -> tuple[str, list[str], list[str]]:
-    """The folder of the files at or below `path`, those that Spark can read, and the others."""
-    folder, names = filesystem.files_below(spark, path)
-    readable, others = [], []
-    for name in (name for name in names if not name.endswith(UNFINISHED_SUFFIX)):
-        is_misread = _UNREADABLE.search(name) or (
-            _PACKED.search(name) and filesystem.starts_with(spark, f"{folder}/{name}", SEPARATOR)
-        )
-        (others if is_misread else readable).append(name)
-    return folder, readable, others
+def list_archives(spark: SparkSession, path: str, top: str | None = None) -> Listing:
+    """Sort the files at or below `path`, or only below its entries that match the pattern `top`."""
+    folder, names = filesystem.files_below(spark, path, top)
+    listing = Listing(path, folder, [], [], [])
+
+    def has_separator(name: str) -> bool:
+        return filesystem.starts_with(spark, f"{folder}/{name}", SEPARATOR)
+
+    for name in names:
+        if _IN_FLIGHT.search(name):
+            listing.skipped.append(name)
+        elif ":" in name:
+            listing.misread.append(name)
+        elif _HIDDEN.search(name):
+            (listing.misread if has_separator(name) else listing.skipped).append(name)
+        elif _PACKED.search(name) and has_separator(name):
+            listing.misread.append(name)
+        else:
+            listing.readable.append(name)
+    return listing
 
 
 def readable_copies(spark: SparkSession, folder: str, names: list[str]) -> str:

@@ -23,6 +23,7 @@ from sortroom.common.task_files import SharedFolder
 from sortroom.functions.expressions import ship_with_tasks
 from sortroom.sources.archive_files import (
     SEPARATOR,
+    Listing,
     archive_name,
     escaped,
     list_archives,
@@ -44,20 +45,20 @@ def read_mbox(spark: SparkSession, path: str) -> DataFrame:
     Columns: `archive_name` (the file's path below `path`), `entry_id` (the message's position in
     its file, from 1) and `raw_message`.
     """
-    return _entries(materialize(_in_reading_order(scan_records(spark, path))))
+    return _entries(materialize(_in_reading_order(scan_records(spark, list_archives(spark, path)))))
 
 
-def scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """The stretches between separators in the files at or below `path`, whatever their names."""
+def scan_records(spark: SparkSession, listing: Listing) -> DataFrame:
+    """The stretches between separators in the listed archives, whatever their names."""
 
     def scan(folder: str, paths: list[str]) -> DataFrame:
         reader = spark.read.options(**MBOX_OPTIONS)
         return located(reader.text([filesystem.literal(each) for each in paths]), folder)
 
-    folder, readable, others = list_archives(spark, path)
-    if not others:
+    path, folder, readable, misread, _ = listing
+    if not misread:
         return scan(folder, [path])
-    copies = readable_copies(spark, folder, others)
+    copies = readable_copies(spark, folder, misread)
     return scan(folder, [f"{folder}/{name}" for name in readable]).union(scan(copies, [copies]))
 
 

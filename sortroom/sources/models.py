@@ -42,12 +42,12 @@ class ModelStore:
         features = model.features
         description = (features.stop_words, features.vocabulary, features.idf, model.classes)
 
-        def write(folder: str) -> str:
+        def write(folder: str) -> tuple[str, int]:
             model.forest.save(f"{folder}/forest")
             local_table(self.spark, [description], _DESCRIPTION).write.parquet(
                 f"{folder}/description"
             )
-            return WHOLE
+            return WHOLE, 1
 
         self.versions.commit(write, run)
 

@@ -1,45 +1,67 @@
-"""A keyed Parquet table that jobs replace whole and that streams update by key."""
+"""A keyed Parquet table that jobs replace whole or update by key."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortroom.common import filesystem
+from sortroom.common import filesystem, scaling
 from sortroom.common.frames import local_table
-from sortroom.common.ranking import latest_per_key
-from sortroom.common.scaling import broadcast_if_small, may_have_key
 from sortroom.run import Run
+from sortroom.sources.layout import BUCKET, Layout, Sizing, bucket_of
 from sortroom.sources.versions import CHANGES, NO_CHANGES, WHOLE, Version, VersionedFolder
 
 MAX_CHANGE_SETS = 24
-
-_WRITE_OPTIONS = {
-    # Lets a lookup of a few threads skip nearly all row groups.
-    "parquet.bloom.filter.enabled#thread_id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    # Rows are sorted, so short pages let a lookup skip most of the row groups that remain.
-    "parquet.page.row.count.limit": "2000",
-    # A version has a marker of its own.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+# A table is laid out anew once it needs this many times its buckets, so hardly ever.
+GROWTH_FACTOR = 4
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed in the meantime, and this write would have undone its changes."""
 
 
+class BatchKeys:
+    """The keys in a batch, as filters for the tables that are looked up by them."""
+
+    def __init__(self, batch: DataFrame, key: str):
+        self.key = key
+        self.rows = batch.select(key)
+        self.condition, self.is_exact = scaling.may_have_key(batch, key)
+
+    @cached_property
+    def buckets(self) -> list[int]:
+        """Their buckets in a table with the most that there can be."""
+        return [bucket for (bucket,) in self.rows.select(bucket_of(self.key)).distinct().collect()]
+
+
+class WriteGuard:
+    """Remembers the versions that some tables had when one of them was last read."""
+
+    def __init__(self):
+        self.folders: list[VersionedFolder] = []
+        self.last_read: list[list[Version]] | None = None
+
+    def now(self) -> list[list[Version]]:
+        """The current versions of all the tables."""
+        return [folder.current() for folder in self.folders]
+
+
 class StoredTable:
     """One row per key: the latest whole version overlaid with the change sets after it.
 
     Until a whole version is written, the Parquet files at `seed_path` stand in for it; they
     are only ever read. Both kinds of write return the rows as committed, with any columns
     beyond the schema, so a job reports from its own output instead of computing it twice.
-    A write fails if another job has written the table since it was last read here.
+    A write fails if another job has written the table, or one that shares its `guard`, since it
+    was last read here.
 
-    Every file is sorted by `lookup_key`, by default the first key column. `compact` also gives
-    each file a range of its own, which jobs that rewrite the rows in place preserve.
+    The `layout` is by default that for lookups by the first key column. All current versions have
+    the same number of buckets, which follows the table's size. A write that finds it far too low,
+    as the first one to a large seed does, goes on to `compact` the table.
     """
 
     def __init__(
@@ -50,46 +72,91 @@ class StoredTable:
         key: Sequence[str],
         seed_path: str | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
-        lookup_key: str | None = None,
+        layout: Layout | None = None,
+        sizing: Sizing = Sizing(),
+        guard: WriteGuard | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
-        self.lookup_key = lookup_key or self.key[0]
+        self.layout = layout or Layout(self.key[0])
         self.versions = VersionedFolder(spark, path)
         self._seed_path = seed_path
         self._max_change_sets = max_change_sets
-        self._last_read: list[Version] | None = None
+        self._sizing = sizing
+        self._sizes: dict[str, int] = {}
+        self._guard = guard or WriteGuard()
+        self._guard.folders.append(self.versions)
+
+    @property
+    def parts(self) -> list[StoredTable]:
+        """The tables that hold this one's columns."""
+        return [self]
+
+    @property
+    def n_buckets(self) -> int:
+        """How many buckets the table has. A seed counts as one."""
+        if current := self.versions.current():
+            return current[0].n_buckets
+        return 1 if self._is_seeded() else self._buckets_needed()
 
     def exists(self) -> bool:
         """Whether the table has been written or seeded, if only with no rows."""
         return bool(self.versions.current()) or self._is_seeded()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned rows."""
-        return self._read(F.lit(True))
+    def read(self, keys: BatchKeys | None = None) -> DataFrame:
+        """The table as it is now, or its rows with these keys. Later writes do not affect them."""
+        self._guard.last_read = self._guard.now()
+        rows = self._overlay(self.versions.current(), self._rests_on_seed(), keys)
+        if keys is None or keys.is_exact:
+            return rows
+        return rows.join(self.brought_near(keys.rows.distinct()), keys.key, "left_semi")
 
     def look_up(self, batch: DataFrame) -> DataFrame:
-        """The rows whose `lookup_key` occurs in the batch, reading as little else as possible."""
-        (rows,) = look_up_together(batch, self)
-        return rows
+        """The rows whose lookup key occurs in the batch, reading as little else as possible."""
+        return self.read(self.keys_in(batch))
+
+    def keys_in(self, batch: DataFrame) -> BatchKeys:
+        """The batch's lookup keys, to `read` this table and any other that has the same key."""
+        field = self.schema[self.layout.lookup_key]
+        return BatchKeys(batch.select(F.col(field.name).cast(field.dataType)), field.name)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows with unique keys, partitioned so that a join to this table moves none of it."""
+        if not self._stays_in_joins():
+            return rows
+        return rows.repartition(self.n_buckets, self.layout.lookup_key)
+
+    def brought_near(self, narrow: DataFrame) -> DataFrame:
+        """Like `aligned` for narrow rows, which are broadcast if few. No stored row is sorted."""
+        if scaling.fits_broadcast(narrow):
+            return F.broadcast(narrow)
+        return self.aligned(narrow).hint("shuffle_hash") if self._stays_in_joins() else narrow
 
     def replace(self, rows: DataFrame, run: Run) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._commit(rows, run, WHOLE)
+        written = self._commit(rows, run, WHOLE)
+        self.grow(run)
+        return written
 
     def upsert(self, rows: DataFrame, run: Run) -> DataFrame:
         """Insert or replace the rows with these keys, without rewriting the others."""
         written = self._commit(rows, run, CHANGES)
+        self.grow(run)
         change_sets = [version for version in self.versions.current() if version.kind == CHANGES]
         if len(change_sets) > self._max_change_sets:
             self._merge_latest(change_sets, run.step("merge"))
         return written
 
     def compact(self, run: Run) -> DataFrame:
-        """Fold the change sets into one whole version, clustered by `lookup_key`."""
-        clustered = self.read().repartitionByRange(self.lookup_key, *self.key)
-        return self.replace(clustered, run.step("compact"))
+        """Fold the change sets into one whole version, with as many buckets as its size takes."""
+        return self._commit(self.read(), run.step("compact"), WHOLE)
+
+    def grow(self, run: Run) -> None:
+        """`compact` the table if it has outgrown its buckets."""
+        needed, n_buckets = self._buckets_needed(), self.n_buckets
+        if needed >= GROWTH_FACTOR * n_buckets or n_buckets < min(needed, self._sizing.min_buckets):
+            self.compact(run.step("grow"))
 
     def is_written_by(self, run: Run) -> bool:
         """Whether this run has already committed its write."""
@@ -98,25 +165,34 @@ class StoredTable:
     def rows_written_by(self, run: Run) -> DataFrame | None:
         """The rows that this run committed, with all their columns, or None if it has not."""
         version = self.versions.written_by(run)
-        return self.spark.read.parquet(filesystem.literal(version.path)) if version else None
-
-    def _read(self, condition: Column) -> DataFrame:
-        current = self._last_read = self.versions.current()
-        whole = [version.path for version in current if version.kind == WHOLE]
-        change_sets = [version.path for version in current if version.kind == CHANGES]
-        base = (self._scan(whole) if whole else self._seed()).where(condition)
-        if not change_sets:
-            return base
-        changed_keys = self._scan(change_sets).where(condition).select(self.key)
-        untouched = base.join(broadcast_if_small(changed_keys), self.key, "left_anti")
-        return untouched.unionByName(self._latest(change_sets, condition)).select(self.schema.names)
-
-    def _latest(self, change_sets: list[str], condition: Column) -> DataFrame:
-        changes = self._scan(change_sets).where(condition)
-        if len(change_sets) == 1:
-            return changes
-        dated = changes.withColumn("version", F.col("_metadata.file_path"))
-        return latest_per_key(dated, self.key, F.col("version")).drop("version")
+        return self._written(version.path) if version else None
+
+    def _overlay(self, versions: list[Version], on_seed: bool, keys: BatchKeys | None) -> DataFrame:
+        """The rows that no later change set replaces. Only the keys of those sets ever move."""
+        condition = keys.condition if keys else F.lit(True)
+        layers = [self._scan(versions, self.schema, keys)] if versions else []
+        if on_seed:
+            seed = self.spark.read.schema(self.schema).parquet(filesystem.literal(self._seed_path))
+            layers.append(seed.withColumn("folder", F.lit("")))
+        if not layers:
+            return local_table(self.spark, [], self.schema)
+        rows = (layers[0].union(layers[1]) if layers[1:] else layers[0]).where(condition)
+        if later_versions := versions if on_seed else versions[1:]:
+            names = dict.fromkeys([*self.key, self.layout.lookup_key])
+            later = self._scan(later_versions, StructType([self.schema[n] for n in names]), keys)
+            later = self.brought_near(later.where(condition).withColumnRenamed("folder", "later"))
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, F.col("folder") < F.col("later")], "left_anti")
+        return rows.drop("folder")
+
+    def _scan(
+        self, versions: list[Version], schema: StructType, keys: BatchKeys | None
+    ) -> DataFrame:
+        n_buckets, buckets = versions[0].n_buckets, None
+        if keys and n_buckets > 1:
+            buckets = frozenset(bucket % n_buckets for bucket in keys.buckets)
+        folders = [version.path for version in versions]
+        return self.layout.scan(self.spark, folders, schema, n_buckets, buckets)
 
     def _merge_latest(self, change_sets: list[Version], run: Run) -> None:
         """Merge the newest change sets, stopping at one that sums up more writes than they do.
@@ -126,47 +202,46 @@ class StoredTable:
         older, merged = change_sets[:-2], change_sets[-2:]
         while older and older[-1].number - older[-1].first <= merged[-1].number - merged[0].first:
             merged.insert(0, older.pop())
-        self._last_read = self.versions.current()
-        rows = self._latest([version.path for version in merged], F.lit(True))
-        self._commit(rows, run, CHANGES, merged[0].first)
+        self._guard.last_read = self._guard.now()
+        self._commit(self._overlay(merged, False, None), run, CHANGES, merged[0].first)
 
     def _commit(self, rows: DataFrame, run: Run, kind: str, first: int | None = None) -> DataFrame:
         types = dict(rows.dtypes)
         unfit = [f.name for f in self.schema if types.get(f.name) != f.dataType.simpleString()]
         if unfit:
             raise ValueError(f"Missing or mistyped columns for {self.versions.path}: {unfit}")
-        based_on, self._last_read = self._last_read, None
-
-        def written(folder: str) -> DataFrame:
-            return self.spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+        based_on, self._guard.last_read = self._guard.last_read, None
 
-        def write(folder: str) -> str:
-            ordered = rows.sortWithinPartitions(self.lookup_key)
-            ordered.write.options(**_WRITE_OPTIONS).parquet(folder)
-            if based_on is not None and based_on != self.versions.current():
+        def write(folder: str) -> tuple[str, int]:
+            n_buckets = self._buckets_needed() if kind == WHOLE else self.n_buckets
+            n_buckets = self.layout.write(rows, folder, n_buckets)
+            if based_on is not None and based_on != self._guard.now():
                 raise ConcurrentWriteError(f"{self.versions.path} changed since it was read")
-            return NO_CHANGES if kind == CHANGES and written(folder).isEmpty() else kind
+            is_void = kind == CHANGES and self._written(folder, rows.schema).isEmpty()
+            return NO_CHANGES if is_void else kind, n_buckets
 
-        return written(self.versions.commit(write, run, first).path)
+        return self._written(self.versions.commit(write, run, first).path, rows.schema)
 
-    def _is_seeded(self) -> bool:
-        return bool(self._seed_path) and filesystem.exists(self.spark, self._seed_path)
+    def _written(self, folder: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(filesystem.literal(folder)).drop(BUCKET)
 
-    def _seed(self) -> DataFrame:
-        if self._is_seeded():
-            return self._scan([self._seed_path])
-        return local_table(self.spark, [], self.schema)
+    def _buckets_needed(self) -> int:
+        if self.layout.part:
+            return 1
+        paths = [version.path for version in self.versions.current()]
+        paths += [self._seed_path] if self._rests_on_seed() else []
+        self._sizes = {
+            path: self._sizes.get(path) or filesystem.n_bytes(self.spark, path) for path in paths
+        }
+        return self._sizing.buckets_for(sum(self._sizes.values()))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, paths))
+    def _stays_in_joins(self) -> bool:
+        return self.layout.stays_in_joins and self.n_buckets > 1
 
+    def _is_seeded(self) -> bool:
+        return bool(self._seed_path) and filesystem.exists(self.spark, self._seed_path)
 
-def look_up_together(batch: DataFrame, *tables: StoredTable) -> list[DataFrame]:
-    """`look_up` in tables that share their `lookup_key`, finding the batch's keys only once."""
-    (key,) = {table.lookup_key for table in tables}
-    nearby, is_exact = may_have_key(batch, key)
-    found = [table._read(nearby) for table in tables]
-    if is_exact:
-        return found
-    keys = broadcast_if_small(batch.select(key).distinct())
-    return [rows.join(keys, key, "left_semi") for rows in found]
+    def _rests_on_seed(self) -> bool:
+        has_whole = any(version.kind == WHOLE for version in self.versions.current())
+        return not has_whole and self._is_seeded()

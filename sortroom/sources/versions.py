@@ -5,6 +5,7 @@ overwritten, so a stop during a write leaves the earlier versions as they were.
 names the run that wrote the version, which is how a restarted run knows what it has finished.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ NO_CHANGES = "nothing"
 
 _MARKER = "_COMMITTED"
 _FOLDERS = "v[0-9]*"
+_DESCRIPTION = re.compile(r"(?P<kind>[a-z]+?)(-(?P<first>\d+))?(x(?P<n_buckets>\d+))?")
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class Version:
     first: int
     kind: str
     run_id: str
+    n_buckets: int
 
 
 class VersionedFolder:
@@ -67,6 +70,11 @@ class VersionedFolder:
             number -= 1
         return versions[::-1]
 
+    def last_number(self) -> int:
+        """The number of the last folder, finished or not. It rises with every write."""
+        self._catch_up()
+        return self._last_number
+
     def superseded(self) -> list[str]:
         """The folders that a current version stands for, unfinished ones included."""
         covered = [range(version.first, version.number) for version in self.current()]
@@ -78,16 +86,20 @@ class VersionedFolder:
         self._catch_up()
         return self._by_run.get(run.id)
 
-    def commit(self, write: Callable[[str], str], run: Run, first: int | None = None) -> Version:
-        """Have `write` fill a new version and name its kind, unless this run has finished one.
+    def commit(
+        self, write: Callable[[str], tuple[str, int]], run: Run, first: int | None = None
+    ) -> Version:
+        """Have `write` fill a new version, unless this run has finished one.
 
-        Changes that sum up earlier ones give the number of the `first` of them.
+        It returns the version's kind and its number of buckets. Changes that sum up earlier ones
+        give the number of the `first` of them.
         """
         if finished := self.written_by(run):
             return finished
         folder = self._folder(self._last_number + 1)
-        kind = write(folder) + (f"-{first}" if first else "")
-        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}.{kind}.{run.id}")
+        kind, n_buckets = write(folder)
+        described = kind + (f"-{first}" if first else "") + f"x{n_buckets}"
+        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}.{described}.{run.id}")
         return self.written_by(run)
 
     def _catch_up(self) -> None:
@@ -115,6 +127,7 @@ def _number(folder: str) -> int:
 def _marked_by(marker: str) -> Version:
     folder, _, name = marker.rpartition("/")
     _, described, run_id = name.split(".", 2)
-    kind, _, first = described.partition("-")
+    kind, first, n_buckets = _DESCRIPTION.fullmatch(described).group("kind", "first", "n_buckets")
     number = _number(folder)
-    return Version(folder, number, 1 if kind == WHOLE else int(first or number), kind, run_id)
+    first = 1 if kind == WHOLE else int(first or number)
+    return Version(folder, number, first, kind, run_id, int(n_buckets or 1))

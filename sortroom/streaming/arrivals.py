@@ -1,7 +1,8 @@
 """Streams of the files that arrive in a folder or its subfolders, under declared schemas.
 
 A file must appear whole, for instance by being moved into the folder. `files_per_cycle` limits
-how many are taken at once.
+how many are taken at once. A stray file that cannot be decoded is skipped, and the executor logs a
+warning. To fail on it instead, set `spark.sql.files.ignoreCorruptFiles` to false.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,5 +36,6 @@ def arriving_archives(
 
 
 def _reader(spark: SparkSession, files_per_cycle: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    skips_strays = spark.conf.get("spark.sql.files.ignoreCorruptFiles", "true")
+    reader = spark.readStream.options(recursiveFileLookup=True, ignoreCorruptFiles=skips_strays)
     return reader.option("maxFilesPerTrigger", files_per_cycle) if files_per_cycle else reader

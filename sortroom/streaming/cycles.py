@@ -1,17 +1,33 @@
-"""Running a job once per micro-batch, with effects that happen exactly once."""
+"""Running a job once per micro-batch, with effects that happen exactly once.
 
+A service that keeps running also outlives a failed cycle. It logs the error and *parks* the cycle's
+input in the workspace. Every later cycle first goes through the parked batches, oldest first and
+under their own run ids, so they are finished in order and none of their writes is repeated.
+"""
+
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom import schemas
+from sortroom.common import filesystem
+from sortroom.common.frames import local_table
+from sortroom.functions.reply_text import storable
 from sortroom.plans.report import log_counters
 from sortroom.run import Run
+from sortroom.sources.versions import CHANGES, WHOLE
 from sortroom.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
+FAILED = "failed"
+MAX_ERROR_LENGTH = 2000
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -26,11 +42,26 @@ class Schedule:
     clock: Callable[[], datetime] = partial(datetime.now, UTC)
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """How a cycle ended, for the workspace's cycle log."""
+
+    status: str
+    error_text: str | None = None
+    counters: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of_error(cls, error: Exception, run: Run) -> "Outcome":
+        """Log the error, and describe it."""
+        logger.error("%s failed", run.id, exc_info=error)
+        return cls(FAILED, storable(f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]))
+
+
 def start_cycles(
     workspace: Workspace,
     name: str,
     stream: DataFrame,
-    cycle: Callable[[DataFrame, Run], None],
+    cycle: Callable[[DataFrame, Run], Outcome | None],
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -38,13 +69,48 @@ def start_cycles(
 
     After a stop Spark replays the last micro-batch under the same number. It gets the same
     run id, so the writes that it had committed are skipped and the others are made up.
+
+    Failures, and any outcome that `cycle` returns, go to the cycle log. An error ends the stream
+    only if that is merely draining its input, or if the batch cannot even be parked. The next start
+    then takes the batch up again.
     """
+    spark, parked = workspace.spark, workspace.parked_batches(name)
+
+    def finish_parked() -> None:
+        waiting = [version for version in parked.current() if version.kind == CHANGES]
+        for version in waiting:
+            batch = spark.read.schema(stream.schema).parquet(filesystem.literal(version.path))
+            cycle(batch, Run(version.run_id, schedule.clock()))
+        if waiting:
+            parked.commit(lambda folder: (WHOLE, 1), Run())
+
+    def park(batch: DataFrame, folder: str) -> tuple[str, int]:
+        batch.write.parquet(folder)
+        return CHANGES, 1
 
     def run_cycle(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         run = Run(f"{name}-{query_id}-{batch_no}", schedule.clock())
-        cycle(batch, run)
-        log_counters(run, cycle=batch_no)
+        try:
+            finish_parked()
+            outcome = cycle(batch, run)
+        except Exception as error:
+            if not schedule.interval:
+                raise
+            outcome = Outcome.of_error(error, run)
+            parked.commit(partial(park, batch), run)
+        if outcome:
+            entry = (run.id, name, batch_no + 1, run.time, *vars(outcome).values())
+            logged = local_table(spark, [entry], schemas.CYCLE_LOG)
+            workspace.cycle_log.upsert(logged, run.step(outcome.status))
+        log_counters(run, cycle=batch_no, **(outcome.counters if outcome else {}))
+
+    try:
+        finish_parked()
+    except Exception:
+        if not schedule.interval:
+            raise
+        logger.exception("The parked batches of %s still fail", name)
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (

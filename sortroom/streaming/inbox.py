@@ -11,7 +11,6 @@ from sortroom.plans.ingest import parsed_fetches, upserted_inbox
 from sortroom.plans.labeling import create_missing_labels, label_threads
 from sortroom.plans.sync import rescore_if_trained, with_sync_outcome
 from sortroom.run import Run
-from sortroom.sources.stored_table import look_up_together
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
@@ -58,11 +57,12 @@ def start_triage(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            messages, done = look_up_together(parsed, workspace.mailbox, workspace.triage_ledger)
+            keys = workspace.mailbox.keys_in(parsed)
+            messages, done = workspace.mailbox.read(keys), workspace.triage_ledger.read(keys)
             fresh = triage.first_matches(parsed, rule_list).join(done, "thread_id", "left_anti")
             decisions = workspace.triage_ledger.upsert(triage.decide(fresh, messages), run)
-        labels = create_missing_labels(workspace, decisions, run)
-        triaged = mailbox.add_labels(messages, decisions, labels).where("is_assigned")
-        workspace.mailbox.upsert(mailbox.mark_read(triaged), run)
+            labels = create_missing_labels(workspace, decisions, run)
+            triaged = mailbox.add_labels(messages, decisions, labels).where("is_assigned")
+            workspace.mailbox.upsert(mailbox.mark_read(triaged), run)
 
     return start_cycles(workspace, "triage", fetches, cycle, schedule)

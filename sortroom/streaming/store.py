@@ -1,19 +1,25 @@
 """Services that keep the email store current. A cycle writes only the rows that it changes."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sortroom.common.frames import local_table
 from sortroom.functions.expressions import pinned
 from sortroom.operators import archives, merging, threads
 from sortroom.operators.overrides import SenderOverrides
-from sortroom.plans.ingest import insert_new_messages, parsed_archives, parsed_fetches
+from sortroom.plans.ingest import insert_new_messages, parsed_archives, parsed_fetches, upserted
 from sortroom.run import Run
-from sortroom.sources import archive_files
+from sortroom.sources import mbox
+from sortroom.sources.archive_files import HIDDEN_NAMES, list_archives
 from sortroom.streaming.arrivals import arriving_archives
 from sortroom.streaming.cycles import Schedule, start_cycles
 from sortroom.workspace import Workspace
 
+_ARCHIVES = "archive-imports"
+
 
 def start_thread_upserts(
     workspace: Workspace, fetches: DataFrame, schedule: Schedule = Schedule()
@@ -22,8 +28,8 @@ def start_thread_upserts(
 
     def cycle(batch: DataFrame, run: Run) -> None:
         with parsed_fetches(workspace, batch, run) as parsed:
-            stored = workspace.emails.look_up(parsed)
-            merged = merging.upserted_rows(stored, threads.latest_threads(parsed), run)
+            keys = workspace.emails.rows.keys_in(parsed)
+            merged = upserted(workspace, threads.latest_threads(parsed), keys, run)
             workspace.emails.upsert(merged.where("is_written"), run)
 
     return start_cycles(workspace, "thread-upserts", fetches, cycle, schedule)
@@ -48,7 +54,7 @@ def start_prediction_merges(
             .withColumn("label", pinned(label))
         )
         merged = merging.store_predictions(predicted, run, F.col("label")).drop("label")
-        workspace.emails.upsert(merged.where("is_written"), run)
+        workspace.emails.update_labels(merged.where("is_written"), run)
 
     return start_cycles(workspace, "prediction-merges", feed, cycle, schedule)
 
@@ -61,20 +67,32 @@ def start_archive_imports(
 ) -> StreamingQuery:
     """Import each mbox file that arrives in the folder once, and note in a ledger what it added.
 
-    A stream cannot see a file whose name starts with `_` or `.`. Rather than pass over one, the
-    service stops, at its start or its next cycle, and says what to call the file.
+    Markers and uploads in flight are passed over. A stream cannot read archives with names such as
+    `_old.mbox` or with a colon, so the service imports those from a copy. It searches the whole
+    folder for them when it starts, and in each cycle only the hidden entries at the folder's top.
     """
+    spark, ledger, dealt_with = workspace.spark, workspace.import_ledger, set()
 
-    def refuse_unreadable_names() -> None:
-        if names := archive_files.list_archives(workspace.spark, folder)[2]:
-            raise ValueError(f"Deliver {names[0]!r} as {archive_files.escaped(names[0])!r}")
+    def import_records(records: DataFrame, run: Run) -> None:
+        with parsed_archives(workspace, records, run) as parsed:
+            inserted = insert_new_messages(workspace, parsed, run)
+            ledger.upsert(archives.import_ledger(parsed, inserted), run)
+
+    def import_misread(top: str | None) -> None:
+        listing = list_archives(spark, folder, top)
+        if not (found := set(listing.misread) - dealt_with):
+            return
+        names = local_table(spark, [(name,) for name in found], "archive_name string")
+        if new := sorted(found - {entry.archive_name for entry in ledger.look_up(names).collect()}):
+            digest = hashlib.sha256(repr(new).encode()).hexdigest()
+            records = mbox.scan_records(spark, listing._replace(readable=[], misread=new))
+            import_records(records, Run(f"{_ARCHIVES}-{digest}", schedule.clock()))
+        dealt_with.update(found)
 
     def cycle(batch: DataFrame, run: Run) -> None:
-        refuse_unreadable_names()
-        with parsed_archives(workspace, batch, run) as parsed:
-            inserted = insert_new_messages(workspace, parsed, run)
-            workspace.import_ledger.upsert(archives.import_ledger(parsed, inserted), run)
+        import_misread(HIDDEN_NAMES)
+        import_records(batch, run)
 
-    refuse_unreadable_names()
-    records = arriving_archives(workspace.spark, folder, files_per_cycle)
-    return start_cycles(workspace, "archive-imports", records, cycle, schedule)
+    import_misread(None)
+    records = arriving_archives(spark, folder, files_per_cycle)
+    return start_cycles(workspace, _ARCHIVES, records, cycle, schedule)

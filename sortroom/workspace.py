@@ -5,9 +5,12 @@ from pyspark.sql.types import StructType
 
 from sortroom import schemas
 from sortroom.common import filesystem
+from sortroom.sources.email_store import EmailStore
+from sortroom.sources.layout import Layout, Sizing
 from sortroom.sources.models import ModelStore
 from sortroom.sources.stored_table import StoredTable
 from sortroom.sources.tables import table_path
+from sortroom.sources.versions import VersionedFolder
 
 
 class Workspace:
@@ -15,7 +18,8 @@ class Workspace:
 
     A table that no job has written yet is read from `NAME.parquet` in `seed_dir`, or is empty.
     Nothing is ever written to `seed_dir`. Workspaces can share a model by being given the same
-    `models`.
+    `models`. The `sizing` decides into how many buckets each table is dealt; its minimum
+    holds for the tables that have rows per thread.
     """
 
     def __init__(
@@ -24,16 +28,19 @@ class Workspace:
         root: str,
         seed_dir: str | None = None,
         models: ModelStore | None = None,
+        sizing: Sizing = Sizing(),
     ):
         if seed_dir and not filesystem.exists(spark, str(seed_dir)):
             raise FileNotFoundError(f"There is no seed folder at {seed_dir}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._seed_dir = seed_dir
+        self._sizing = sizing
         self.models = models or ModelStore(spark, f"{self.root}/model")
 
-        self.emails = self._table("emails", schemas.STORED_EMAILS, "thread_id")
-        self.mailbox = self._table("mailbox", schemas.MAILBOX, "message_id", lookup_key="thread_id")
+        by_thread, by_batch = Layout("thread_id"), Layout("thread_id", part="batch_no")
+        self.emails = EmailStore(spark, self.root, self._seed_path("emails"), sizing)
+        self.mailbox = self._table("mailbox", schemas.MAILBOX, "message_id", layout=by_thread)
         self.label_catalog = self._table("label_catalog", schemas.LABEL_CATALOG, "label_id")
 
         self.sender_overrides = self._settings("sender_overrides")
@@ -48,10 +55,14 @@ class Workspace:
             "sender_counts", schemas.SENDER_COUNTS, "sender", "category"
         )
         self.pure_senders = self._table("pure_senders", schemas.PURE_SENDERS, "sender")
-        self.teacher_log = self._table("teacher_log", schemas.TEACHER_CALLS, "call_id")
+        self.teacher_log = self._table("teacher_log", schemas.TEACHER_LOG, "call_id")
+        self.teacher_jobs = self._table("teacher_jobs", schemas.TEACHER_JOBS, "kind")
+        self.change_log = self._table("change_log", schemas.CHANGE_LOG, "thread_id", "job_no")
+        self.cycle_log = self._table("cycle_log", schemas.CYCLE_LOG, "run_id")
+        self.synced_threads = self._table("synced_threads", schemas.SYNCED_THREADS, "thread_id")
         self.import_ledger = self._table("import_ledger", schemas.IMPORT_LEDGER, "archive_name")
         self.triage_ledger = self._table("triage_ledger", schemas.TRIAGE_LEDGER, "thread_id")
-        self.backlog = self._table("backlog", schemas.BACKLOG, "thread_id")
+        self.backlog = self._table("backlog", schemas.BACKLOG, "thread_id", layout=by_batch)
         self.backlog_ledger = self._table(
             "backlog_ledger", schemas.BACKLOG_LEDGER, "run_id", "batch_no"
         )
@@ -65,24 +76,38 @@ class Workspace:
         )
 
     @property
-    def tables(self) -> dict[str, StoredTable]:
+    def tables(self) -> dict[str, StoredTable | EmailStore]:
         """All tables by name."""
-        return {name: each for name, each in vars(self).items() if isinstance(each, StoredTable)}
+        kinds = StoredTable | EmailStore
+        return {name: each for name, each in vars(self).items() if isinstance(each, kinds)}
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables that it has written."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def replies_path(self, first_call_id: int) -> str:
-        """Where the teacher's replies from this call on are kept until they are in the log."""
-        return f"{self.root}/teacher_replies/{first_call_id}"
+    @property
+    def replies_path(self) -> str:
+        """Where each wave of the teacher's replies has a folder until it is in the log."""
+        return f"{self.root}/teacher_replies"
+
+    def parked_batches(self, stream_name: str) -> VersionedFolder:
+        """The input of a stream's failed cycles, which waits for a good one."""
+        return VersionedFolder(self.spark, f"{self.root}/parked/{stream_name}")
+
+    def streams_that_parked(self) -> list[str]:
+        """The names of the streams that have ever parked a batch."""
+        folders = filesystem.find(self.spark, f"{self.root}/parked", "*")
+        return [folder.rpartition("/")[2] for folder in folders]
 
     def _table(
-        self, name: str, schema: StructType, *key: str, lookup_key: str | None = None
+        self, name: str, schema: StructType, *key: str, layout: Layout | None = None
     ) -> StoredTable:
-        seed_path = table_path(self._seed_dir, name) if self._seed_dir else None
-        path = f"{self.root}/{name}"
-        return StoredTable(self.spark, path, schema, key, seed_path, lookup_key=lookup_key)
+        path, seed_path = f"{self.root}/{name}", self._seed_path(name)
+        sizing = self._sizing if "thread_id" in schema.names else Sizing(self._sizing.bucket_bytes)
+        return StoredTable(self.spark, path, schema, key, seed_path, layout=layout, sizing=sizing)
+
+    def _seed_path(self, name: str) -> str | None:
+        return table_path(self._seed_dir, name) if self._seed_dir else None
 
     def _settings(self, name: str) -> StoredTable:
         schema = schemas.INPUT_TABLES[name]

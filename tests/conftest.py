@@ -3,10 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from sortroom.common import scaling
+from sortroom.operators import mailbox
 from sortroom.plans.training import train
 from sortroom.session import build_session
 from sortroom.workspace import Workspace
-from tests.helpers import OVERRIDES, SMALL_FOREST, new_run, seed, topical_emails
+from tests.helpers import OVERRIDES, SMALL_FOREST, new_run, seed, settings, topical_emails
+
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +66,22 @@ def scoring_workspace(spark, tmp_path, topic_models):
     """Like `workspace`, but with that model and with sender overrides."""
     seed(tmp_path, sender_overrides=OVERRIDES)
     return Workspace(spark, str(tmp_path / "workspace"), str(tmp_path), topic_models)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Take the salted and shuffled joins that large tables take."""
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(scaling, "SURELY_SMALL_BYTES", -1)
+    monkeypatch.setattr(mailbox, "MAX_INLINE_LABELS", 0)
+    with settings(spark, NO_SHORTCUTS):
+        yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -5,6 +5,7 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -51,35 +52,62 @@ def settings(spark, changed):
 @contextmanager
 def stopping_at(stored_table, after_writes=0):
     """Expect the job in the block to be stopped as it is about to write to this table."""
-    commit, allowed = stored_table.versions.commit, iter(range(after_writes))
+    with failing_at(stored_table, after_writes), pytest.raises(Exception, match=STOP):
+        yield
+
+
+@contextmanager
+def failing_at(stored_table, after_writes=0):
+    """Have the writes to this table fail in the block."""
+    allowed = iter(range(after_writes))
 
-    def commit_or_stop(*arguments):
+    def commit_or_stop(commit, *arguments):
         if next(allowed, None) is None:
             raise InterruptedError(STOP)
         return commit(*arguments)
 
-    with _interrupted(stored_table, commit_or_stop):
+    with _around_commits(stored_table, commit_or_stop):
         yield
 
 
 @contextmanager
 def stopping_after(stored_table):
     """Expect the job in the block to be stopped right after it has written to this table."""
-    commit = stored_table.versions.commit
 
-    def commit_and_stop(*arguments):
+    def commit_and_stop(commit, *arguments):
         commit(*arguments)
         raise InterruptedError(STOP)
 
-    with _interrupted(stored_table, commit_and_stop):
+    with _around_commits(stored_table, commit_and_stop), pytest.raises(Exception, match=STOP):
+        yield
+
+
+@contextmanager
+def _around_commits(stored_table, around):
+    with pytest.MonkeyPatch.context() as patch:
+        for part in stored_table.parts:
+            patch.setattr(part.versions, "commit", partial(around, part.versions.commit))
         yield
 
 
 @contextmanager
-def _interrupted(stored_table, commit):
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
-        patch.setattr(stored_table.versions, "commit", commit)
+def unreadable(files):
+    """Overwrite these files with zeros for a block, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
         yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def files_of(stored_table):
+    """The Parquet files of a table's current versions."""
+    folders = (Path(each.path.removeprefix("file:")) for each in stored_table.versions.current())
+    return [file for folder in folders for file in folder.rglob("*.parquet")]
 
 
 def arrow_table(name, rows):

@@ -158,12 +158,22 @@ def test_upsert_replaces_content_keeps_labels_and_is_idempotent(spark, workspace
     columns = ("action", "raw_body", "manual_category", "created_at", "updated_at")
     assert by_key(first, "thread_id", *columns) == {
         "a": ("updated", "", "M", STORED_AT, NOW),
-        "b": ("unchanged", None, None, STORED_AT, STORED_AT),
         "B": ("inserted", "new", None, NOW, NOW),
     }
+    stored = workspace.emails.read()
+    expected = by_key(first, "thread_id", *columns[1:]) | {"b": (None, None, STORED_AT, STORED_AT)}
+    assert by_key(stored, "thread_id", *columns[1:]) == expected
     second = ingest.upsert_threads(workspace, fetches, new_run())
     assert second.counters == {"inserted": 0, "updated": 0}
-    assert_same_rows(workspace.emails.read(), first)
+    assert_same_rows(workspace.emails.read(), stored)
+
+
+def test_a_fetch_that_changes_nothing_still_keeps_out_an_older_one(spark, workspace):
+    for fetch_id, text in ((5, "same"), (9, "same"), (7, "late")):
+        fetches = table(spark, "thread_fetches", [fetch(fetch_id, "a", document(text_part(text)))])
+        ingest.upsert_threads(workspace, fetches, new_run())
+    assert by_key(workspace.emails.read(), "fetch_id", "raw_body") == {9: "same"}
+    assert len(workspace.emails.rows.versions.current()) == 1
 
 
 def test_backfill_counts_bytes_and_needs_no_headers(spark, workspace, tmp_path):
@@ -187,7 +197,8 @@ def test_import_takes_the_first_archive_and_its_last_message(workspace, tmp_path
     with stopping_at(workspace.emails):
         ingest.import_archives(workspace, str(folder), new_run())
     job = ingest.import_archives(workspace, str(folder), new_run())
-    assert job.counters == {"parsed": 5, "rejected": 1, "already_stored": 1, "new": 2}
+    counters = {"parsed": 5, "rejected": 1, "already_stored": 1, "new": 2, "skipped_files": 0}
+    assert job.counters == counters
     assert ingest.import_archives(workspace, str(folder), new_run()).counters["new"] == 0
     stored = by_key(workspace.emails.read(), "thread_id", "full_text")
     assert stored == {"<old>": "stored", "<k>": "last", "<K>": "a c"}
@@ -195,6 +206,22 @@ def test_import_takes_the_first_archive_and_its_last_message(workspace, tmp_path
     assert quarantined == {"B": (4, "no_message_id")}
 
 
+def test_markers_and_unfinished_uploads_are_counted_but_not_imported(workspace, tmp_path):
+    folder = tmp_path / "archives"
+    archive(folder / "_old.mbox", ("<old>", "kept"))
+    archive(folder / "a.mbox._COPYING_", ("<k>", "first half"))
+    archive(folder / "_temporary" / "0" / "b.mbox", ("<b>", "first half"))
+    (folder / "_SUCCESS").touch()
+    (folder / ".DS_Store").write_bytes(b"\0\1Bud1\nFrom x\nMessage-ID: <junk>\n\n")
+    job = ingest.import_archives(workspace, str(folder), new_run())
+    assert (job.counters["new"], job.counters["skipped_files"]) == (1, 4)
+    archive(folder / "a.mbox", ("<k>", "first half and second"))
+    ingest.import_archives(workspace, str(folder), new_run())
+    stored = by_key(workspace.emails.read(), "thread_id", "full_text")
+    assert stored == {"<old>": "kept", "<k>": "first half and second"}
+    assert {version.kind for version in workspace.emails.rows.versions.committed()} == {"changes"}
+
+
 def test_refresh_goes_on_after_its_last_finished_stage(spark, workspace, tmp_path):
     unread = message("m", "t", ["INBOX", "UNREAD"])
     seed(tmp_path, emails=[email(HEX_KEY), email("z")], mailbox=[unread])

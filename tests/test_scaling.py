@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from sortroom.common import scaling
 from sortroom.common.ranking import number_rows
-from sortroom.operators import merging
-from sortroom.operators import mailbox as mailbox_operators
 from sortroom.operators.features import fit_vocabulary
 from sortroom.queries import ingest, mailbox, mailbox_sql, rules, rules_sql, store, store_sql
-from sortroom.sources.stored_table import look_up_together
 from sortroom.workspace import Workspace
-from tests.helpers import assert_matches_sql, by_key, email, new_run, seed, settings, table
+from tests.helpers import assert_matches_sql, by_key, email, seed, table
 
-NO_SHORTCUTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 STATEMENTS = {
     mailbox.labels_apply: mailbox_sql.LABELED_MESSAGES,
     mailbox.label_cleanup: mailbox_sql.CLEANED_MESSAGES,
@@ -29,24 +22,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scaling, "SURELY_SMALL_BYTES", 0)
-    monkeypatch.setattr(mailbox_operators, "MAX_INLINE_LABELS", 0)
-    with settings(spark, NO_SHORTCUTS):
-        yield
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_results_do_not_depend_on_broadcasting(spark, small_data_dir, nothing_is_small, query):
     assert_matches_sql(query(spark, small_data_dir), small_data_dir, STATEMENTS[query])
@@ -96,8 +71,8 @@ def test_several_tables_share_one_lookup(spark, data_dir, tmp_path, monkeypatch,
     tables = (workspace.emails, workspace.mailbox)
     stored = [Counter(key for (key,) in t.read().select("thread_id").collect()) for t in tables]
     wanted = sorted(stored[0] & stored[1])[:50:10]
-    found = look_up_together(table(spark, "emails", [email(key) for key in wanted]), *tables)
-    for rows, counts in zip(found, stored):
+    keys = workspace.mailbox.keys_in(table(spark, "emails", [email(key) for key in wanted]))
+    for rows, counts in zip((each.read(keys) for each in tables), stored):
         assert Counter(row.thread_id for row in rows.collect()) == {k: counts[k] for k in wanted}
 
 
@@ -124,13 +99,6 @@ def test_a_triple_that_ties_at_the_cut_is_not_pruned(spark):
     assert set(by_key(fit_vocabulary(emails, [], 3), "term")) == {"aa", "aa zz", "aa zz yy"}
 
 
-def test_a_small_upsert_leaves_the_stored_text_in_place(spark, data_dir, tmp_path, plan_of):
-    stored = Workspace(spark, str(tmp_path), data_dir).emails.read()
-    batch = table(spark, "emails", [email("a")]).withColumn("fetch_id", F.lit(1))
-    plan = plan_of(merging.upsert_threads(stored, batch, new_run()))
-    assert "BroadcastHashJoin LeftOuter" in plan and "hashpartitioning" not in plan
-
-
 def test_sender_rules_read_no_text(spark, data_dir, plan_of):
     plan = plan_of(rules.sender_rules(spark, data_dir))
     assert "ReadSchema: struct<sender:string,ai_category:string,manual_category:string>" in plan

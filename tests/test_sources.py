@@ -17,6 +17,7 @@ from sortroom.operators import threads
 from sortroom.plans import upkeep
 from sortroom.run import Run
 from sortroom.sources import mbox, thread_export
+from sortroom.sources.layout import Layout, Sizing
 from sortroom.sources.stored_table import ConcurrentWriteError, StoredTable
 from sortroom.sources.tables import read_emails, read_table
 from tests.helpers import (
@@ -41,10 +42,17 @@ AWKWARD_NAMES = [
 ]
 
 
-@pytest.fixture
-def stored(spark, tmp_path):
-    path = str(tmp_path / "table [1]")
-    return StoredTable(spark, path, StructType.fromDDL(PAIRS), ["key"], max_change_sets=3)
+@pytest.fixture(params=["plain", "partitioned", "bucketed"])
+def stored(spark, tmp_path, request):
+    return StoredTable(
+        spark,
+        str(tmp_path / "Ann's table [1]"),
+        StructType.fromDDL(PAIRS),
+        ["key"],
+        max_change_sets=3,
+        layout=Layout("key", stays_in_joins=request.param == "bucketed"),
+        sizing=Sizing(min_buckets=1 if request.param == "plain" else 4),
+    )
 
 
 def pairs(spark, **values):
@@ -97,15 +105,6 @@ def test_the_history_is_listed_only_once(spark, stored, monkeypatch):
     assert set(listed) == {f"{stored.versions.path}/v000000002"}
 
 
-def test_compacting_gives_each_file_a_sorted_range_of_keys(spark, stored):
-    stored.upsert(spark.range(500).selectExpr("md5(string(id)) AS key", "1 AS value"), Run())
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = stored.compact(Run()).groupBy("_metadata.file_path").agg(F.collect_list("key"))
-    files = sorted(keys for _, keys in rows.collect())
-    in_turn = [key for keys in files for key in keys]
-    assert len(files) == 8 and in_turn == sorted(in_turn)
-
-
 def test_upkeep_leaves_the_content_and_deletes_nothing(spark, workspace, tmp_path):
     for key in "ab":
         workspace.mailbox.upsert(table(spark, "mailbox", [message(key, "t", [])]), Run())

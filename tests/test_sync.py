@@ -81,7 +81,7 @@ def test_the_backlog_resumes_without_redoing_finished_batches(scoring_workspace,
         "broken": ("skipped", False, None, None),
     }
     ledger = rows_of(workspace.backlog_ledger.read())
-    assert len(ledger) == len(workspace.emails.versions.committed()) == 2
+    assert len(ledger) == len(workspace.emails.rows.versions.committed()) == 2
     assert sum(entry["n_labeled"] for entry in ledger) == 3
     labeled = {key for key, names in label_names(workspace).items() if "Trips" in names}
     assert labeled == {"new1", "new2", "manual", "read"}

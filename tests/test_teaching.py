@@ -8,10 +8,14 @@ from pathlib import Path
 
 import pytest
 
+from sortroom import schemas
+from sortroom.common.frames import local_table
 from sortroom.functions.expressions import ship_with_tasks
 from sortroom.functions.reply_text import results_in
 from sortroom.operators import teacher_calls, teacher_replies, teacher_requests
-from sortroom.plans.teaching import CallSettings, reclassify, teach
+from sortroom.plans import training, upkeep
+from sortroom.plans.teacher_waves import CallSettings
+from sortroom.plans.teaching import reclassify, teach
 from sortroom.queries.teacher import teacher_batches, teacher_payload
 from tests.helpers import by_key, email, load, new_run, rows_of, seed, stopping_at, table
 
@@ -44,11 +48,16 @@ class ScriptedTeacher:
         return len(Path(self.folder, script).read_text())
 
 
-def seed_batches(folder, scripts):
-    emails = [email(f"{n}.{m}", subject=s) for n, s in enumerate(scripts) for m in range(10)]
+def seed_batches(folder, scripts, **labels):
+    keys = [(f"{n}.{m}", script) for n, script in enumerate(scripts) for m in range(10)]
+    emails = [email(key, subject=script, **labels) for key, script in keys]
     seed(folder, emails=emails, offered_categories=OFFERED)
 
 
+def stored_categories(workspace):
+    return Counter(by_key(workspace.emails.read(), "thread_id", "ai_category").values())
+
+
 def test_batches_hold_the_whole_queue_in_order(spark, data_dir):
     shown = [
         {
@@ -205,6 +214,62 @@ def test_reclassifying_keeps_manual_labels_and_those_of_failed_batches(workspace
     assert stored == {f"0.{n}": "A" for n in range(10)} | {"1": "B", "2": None}
 
 
+def test_a_stopped_jobs_replies_wait_for_it_and_reach_only_its_queue(spark, workspace, tmp_path):
+    scripts = ["answer first", "answer second", "crash answer"]
+    seed_batches(tmp_path, scripts, ai_category="Old")
+    seed(tmp_path, emails=[*load(tmp_path, "emails"), email("9", subject="answer unlabeled")])
+    teacher, one_at_a_time = ScriptedTeacher(tmp_path), CallSettings(concurrency=1)
+    with pytest.raises(Exception, match="went down"):
+        reclassify(workspace, teacher, new_run(), one_at_a_time)
+
+    assert teach(workspace, teacher, new_run(), target=0).counters == {"taught": 0}
+    assert teach(workspace, teacher, new_run(), target=31).counters == {"taught": 1}
+    assert stored_categories(workspace) == {"Old": 30, "A": 1}
+
+    by_hand = local_table(spark, [(1, "0.0", "Mine")], schemas.CORRECTIONS)
+    training.correct_labels(workspace, by_hand, new_run())
+    job = reclassify(workspace, teacher, new_run(), one_at_a_time)
+    assert job.counters == {"labeled": 0, "confirmed": 1, "changed": 29, "kept": 0}
+    labels = by_key(workspace.emails.read(), "thread_id", "manual_category", "ai_category")
+    assert labels["0.0"] == ("Mine", "Old")
+    assert [teacher.n_calls(script) for script in scripts] == [1, 1, 2]
+    jobs = Counter(by_key(workspace.teacher_log.read(), "call_id", "job").values())
+    assert jobs == {"reclassify-1": 4, "teach-2": 1}
+    (left_behind,) = Path(workspace.replies_path).iterdir()
+    assert f"file:{left_behind}" in upkeep.superseded_folders(workspace)
+
+    reclassify(workspace, teacher, new_run())
+    assert teacher.n_calls("answer first") == 2
+
+
+def test_answers_beyond_a_lowered_target_are_kept_for_later(workspace, tmp_path):
+    seed_batches(tmp_path, ["answer", "answer"])
+    teacher, one_at_a_time = ScriptedTeacher(tmp_path), CallSettings(concurrency=1)
+    with stopping_at(workspace.emails):
+        teach(workspace, teacher, new_run(), 20, one_at_a_time)
+    taught = teach(workspace, teacher, new_run(), target=3).rows
+    assert set(by_key(taught, "thread_id")) == {"0.0", "0.1", "0.2"}
+    assert teach(workspace, teacher, new_run(), target=20).counters == {"taught": 17}
+    assert teacher.n_calls("answer") == 2
+
+
+def test_loose_replies_never_exceed_one_wave(workspace, tmp_path):
+    seed_batches(tmp_path, ["answer"] * 7)
+    scripted, replies = ScriptedTeacher(tmp_path), Path(workspace.replies_path)
+
+    def counting_teacher(prompt):
+        with (tmp_path / "loose").open("a") as counts:
+            counts.write(str(len(list(replies.rglob("*.json")))))
+        return scripted(prompt)
+
+    in_threes = CallSettings(concurrency=1, batches_per_wave=3)
+    job = teach(workspace, counting_teacher, new_run(), settings=in_threes)
+    assert job.counters == {"taught": 70}
+    assert (tmp_path / "loose").read_text() == "0120120" and not list(replies.iterdir())
+    assert len(workspace.teacher_log.versions.current()) == 3
+    assert workspace.emails.rows.versions.committed() == []
+
+
 def test_a_reply_of_nothing_but_openers_takes_no_time():
     started = time.perf_counter()
     assert results_in("{" * 400_000) is results_in("[" * 400_000 + "]") is None
