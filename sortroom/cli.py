@@ -17,19 +17,22 @@ from sortroom import schemas
 from sortroom.operators.classifier import ForestSettings, NotEnoughLabelsError
 from sortroom.operators.teacher_calls import Teacher
 from sortroom.operators.teacher_requests import DEFAULT_TARGET
-from sortroom.plans import ingest, labeling, rules, sync, teaching, training, upkeep
+from sortroom.plans import change_log, ingest, labeling, rules, sync, teaching, training, upkeep
 from sortroom.plans.report import JobReport
+from sortroom.plans.teacher_waves import CallSettings
 from sortroom.queries.listing import all_queries
 from sortroom.run import Run
 from sortroom.session import build_session
+from sortroom.sources.layout import Sizing
 from sortroom.sources.thread_export import read_thread_export
-from sortroom.streaming import arrivals, inbox, monitoring, store
+from sortroom.streaming import arrivals, full_sync, inbox, monitoring, store
 from sortroom.streaming.cycles import Schedule
 from sortroom.workspace import Workspace
 
 OPTIONS = {
     "--workspace": {"required": True, "help": "folder of the tables and the model"},
     "--seed": {"help": "folder with a NAME.parquet for each table that no job has written yet"},
+    "--min-buckets": {"type": int, "default": 1, "help": "for tables that will soon be large"},
     "--run-id": {"help": "give the id of a stopped run to resume it"},
     "--threads": {"required": True, "help": "path of thread documents"},
     "--format": {"choices": ("json", "parquet"), "default": "json", "help": "of thread documents"},
@@ -39,9 +42,11 @@ OPTIONS = {
     "--emails": {"required": True, "help": "folder in which emails arrive, as Parquet"},
     "--teacher": {"required": True, "help": "module:function that turns a prompt into a reply"},
     "--target": {"type": int, "default": DEFAULT_TARGET, "help": "machine labels to aim for"},
-    "--concurrency": {"type": int, "default": teaching.CallSettings.concurrency},
+    "--concurrency": {"type": int, "default": CallSettings.concurrency},
+    "--batches-per-wave": {"type": int, "default": CallSettings.batches_per_wave},
     "--trees": {"type": int, "default": ForestSettings.n_trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--weight-bins": {"type": int, "default": ForestSettings.n_weight_bins},
     "--max-training-rows": {"type": int, "help": "sample the largest categories down to fit"},
     "--corrections": {"required": True, "help": "path of manual labels by key, as Parquet"},
     "--stage": {"choices": training.LEARNING_STAGES, "help": "run only this stage"},
@@ -56,7 +61,8 @@ OPTIONS = {
     "--output": {"help": "new folder for the result; without it, the first rows are shown"},
 }
 THREADS = ("--threads", "--format")
-FOREST = ("--trees", "--max-depth", "--max-training-rows")
+TEACHER = ("--teacher", "--concurrency", "--batches-per-wave")
+FOREST = ("--trees", "--max-depth", "--weight-bins", "--max-training-rows")
 
 
 @dataclass
@@ -68,7 +74,8 @@ class Invocation:
 
     @cached_property
     def workspace(self) -> Workspace:
-        return Workspace(self.spark, self.options.workspace, self.options.seed)
+        sizing = Sizing(min_buckets=self.options.min_buckets)
+        return Workspace(self.spark, self.options.workspace, self.options.seed, sizing=sizing)
 
     @cached_property
     def run(self) -> Run:
@@ -81,6 +88,7 @@ class Invocation:
         return ForestSettings(
             n_trees=self.options.trees,
             max_depth=self.options.max_depth,
+            n_weight_bins=self.options.weight_bins,
             max_training_rows=self.options.max_training_rows,
         )
 
@@ -89,8 +97,9 @@ class Invocation:
         return pkgutil.resolve_name(self.options.teacher)
 
     @property
-    def pressure(self) -> teaching.CallSettings:
-        return teaching.CallSettings(concurrency=self.options.concurrency)
+    def pressure(self) -> CallSettings:
+        per_wave = self.options.batches_per_wave
+        return CallSettings(self.options.concurrency, batches_per_wave=per_wave)
 
     @property
     def schedule(self) -> Schedule:
@@ -155,14 +164,21 @@ def _refresh(call: Invocation) -> JobReport:
     return ingest.refresh_store(call.workspace, call.options.archives, call.fetches(), call.run)
 
 
-@_command(JOBS, "teach", "--teacher", "--target", "--concurrency")
+@_command(JOBS, "update", "--archives", *THREADS, "--calls")
+def _update(call: Invocation) -> JobReport:
+    """Import, backfill, upsert and store teacher answers, and log what each job changed."""
+    sources = (call.options.archives, call.fetches(), call.calls())
+    return change_log.update_and_publish(call.workspace, *sources, call.run)
+
+
+@_command(JOBS, "teach", *TEACHER, "--target")
 def _teach(call: Invocation) -> JobReport:
     """Have a language model label emails, up to a target."""
     target = call.options.target
     return teaching.teach(call.workspace, call.teacher, call.run, target, call.pressure)
 
 
-@_command(JOBS, "reclassify", "--teacher", "--concurrency")
+@_command(JOBS, "reclassify", *TEACHER)
 def _reclassify(call: Invocation) -> JobReport:
     """Have a language model judge every email without a manual label afresh."""
     return teaching.reclassify(call.workspace, call.teacher, call.run, call.pressure)
@@ -265,7 +281,7 @@ def _relabel(call: Invocation) -> JobReport:
 
 @_command(JOBS, "compact")
 def _compact(call: Invocation) -> None:
-    """Fold the change sets that services wrote into whole tables."""
+    """Fold the change sets that jobs and services wrote into whole tables."""
     print(*upkeep.compact_tables(call.workspace, call.run), sep="\n")
 
 
@@ -293,6 +309,12 @@ def _watch_sync(call: Invocation) -> StreamingQuery:
     return inbox.start_sync(call.workspace, call.arriving_fetches(), call.schedule)
 
 
+@_command(SERVICES, "full-sync", *THREADS)
+def _watch_full_sync(call: Invocation) -> StreamingQuery:
+    """Like sync, but also keep the whole store scored by the latest model, and log every cycle."""
+    return full_sync.start_full_sync(call.workspace, call.arriving_fetches(), call.schedule)
+
+
 @_command(SERVICES, "triage", *THREADS, "--mined")
 def _watch_triage(call: Invocation) -> StreamingQuery:
     """Label arriving unread inbox threads by rules alone and mark them read."""
@@ -354,7 +376,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         command.set_defaults(**defaults)
 
-    tables = ("--workspace", "--seed")
+    tables = ("--workspace", "--seed", "--min-buckets")
     for name, (handler, options) in JOBS.items():
         add(commands, name, handler, (*tables, *options, "--run-id"), handler=handler)
 

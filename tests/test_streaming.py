@@ -1,15 +1,20 @@
 """Each service is stopped in the middle of a cycle and restarted. All input is made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
-from sortroom.plans import ingest
-from sortroom.streaming import arrivals, inbox, monitoring, store
+from sortroom.plans import ingest, upkeep
+from sortroom.streaming import arrivals, full_sync, inbox, monitoring, store
+from sortroom.streaming.cycles import Schedule
 from tests.helpers import (
     OVERRIDES,
+    STOP,
     STORED_AT,
     TOPICS,
     archive,
@@ -17,6 +22,7 @@ from tests.helpers import (
     by_key,
     document,
     email,
+    failing_at,
     fetch,
     label_names,
     message,
@@ -54,6 +60,39 @@ def little_state(spark):
         yield
 
 
+class Inbox:
+    """A watched folder. Each delivery brings two stray files along with its fetches."""
+
+    def __init__(self, spark, tmp_path):
+        self._folder, self._numbers = tmp_path / "watched", count()
+        self._folder.mkdir()
+        self.fetches = arrivals.arriving_rows(spark, str(self._folder), "thread_fetches")
+
+    def deliver(self, *rows):
+        waiting = self._folder.parent / f"delivery{next(self._numbers)}"
+        waiting.mkdir()
+        pq.write_table(arrow_table("thread_fetches", list(rows)), waiting / "fetches.parquet")
+        (waiting / "notes.txt").write_text("not a table")
+        (waiting / "cut off.parquet").write_text("PAR1")
+        waiting.rename(self._folder / waiting.name)
+
+
+@contextmanager
+def running(start):
+    """Keep a service running for a block, which gets a function that waits for its next cycle."""
+    query, numbers = start(Schedule("50 milliseconds")), count()
+
+    def await_cycle():
+        number = next(numbers)
+        while number not in (p.batchId for p in query.recentProgress if "addBatch" in p.durationMs):
+            query.processAllAvailable()
+
+    try:
+        yield await_cycle
+    finally:
+        query.stop()
+
+
 def saying(fetch_id, thread_id, text, **headers):
     return fetch(fetch_id, thread_id, document(text_part(text), **headers))
 
@@ -157,14 +196,83 @@ def test_the_import_ledger_survives_a_stop_after_the_insert(spark, workspace, tm
     assert stored == {"<old>": None, "<k>": "3", "<new>": "7"}
 
 
-def test_an_archive_that_a_stream_cannot_see_stops_the_service(workspace, tmp_path):
+def test_no_file_stops_the_archive_service_and_only_archives_enter(workspace, tmp_path):
     folder = tmp_path / "archives"
-    archive(folder / "_old", ("<k>", "1"))
-    with pytest.raises(ValueError, match="%5Fold.escaped"):
-        store.start_archive_imports(workspace, str(folder))
-    (folder / "_old").rename(folder / "%5Fold.escaped")
+    odd_names = ["_old.mbox", "10:00.mbox", "plain.gz", "2023/.Sent"]
+    for name in [*odd_names, "a.mbox._COPYING_", "_temporary/0/b"]:
+        archive(folder / name, (f"<{name}>", "text"))
+    (folder / "_SUCCESS").touch()
+    (folder / ".DS_Store").write_bytes(b"\0\1Bud1")
+    with running(partial(store.start_archive_imports, workspace, str(folder))) as await_cycle:
+        await_cycle()
+        archive(folder / "_later", ("<later>", "text"))
+        archive(tmp_path / "visible", ("<visible>", "text"))
+        (tmp_path / "visible").rename(folder / "visible")
+        await_cycle()
     store.start_archive_imports(workspace, str(folder)).awaitTermination()
-    assert by_key(workspace.import_ledger.read(), "archive_name", "n_inserted") == {"_old": 1}
+    imported = by_key(workspace.import_ledger.read(), "archive_name", "n_inserted")
+    assert imported == dict.fromkeys([*odd_names, "_later", "visible"], 1)
+    assert workspace.emails.read().count() == 6 and not workspace.cycle_log.exists()
+
+
+def test_a_failed_cycle_is_parked_and_finished_before_later_ones(spark, workspace, tmp_path):
+    seed(tmp_path, mailbox=[message(key, key, ["INBOX", "UNREAD"]) for key in "abc"])
+    listed = [
+        {"priority": number, "match_on": "body", "pattern": word, "category": word}
+        for number, word in enumerate(["early", "late"])
+    ]
+    inbox_folder = Inbox(spark, tmp_path)
+    rules = table(spark, "triage_rules", listed)
+    start = partial(inbox.start_triage, workspace, inbox_folder.fetches, rules)
+    with running(start) as await_cycle:
+        with failing_at(workspace.triage_ledger):
+            inbox_folder.deliver(saying(1, "a", "early"))
+            await_cycle()
+        inbox_folder.deliver(saying(2, "a", "late"), saying(3, "b", "late"))
+        await_cycle()
+        with failing_at(workspace.mailbox):
+            inbox_folder.deliver(saying(4, "c", "early"))
+            await_cycle()
+    assert "UNREAD" in label_names(workspace)["c"]
+    start().awaitTermination()
+
+    expected = {"a": "AI/early", "b": "AI/late", "c": "AI/early"}
+    assert label_names(workspace) == {key: [name, "INBOX"] for key, name in expected.items()}
+    log = by_key(workspace.cycle_log.read(), "cycle_no", "status", "error_text")
+    assert log == dict.fromkeys([1, 3], ("failed", f"InterruptedError: {STOP}"))
+    *done, _ = workspace.parked_batches("triage").committed()
+    assert {version.path for version in done} <= set(upkeep.superseded_folders(workspace))
+
+
+def test_full_sync_catches_up_once_a_model_works(spark, workspace, topic_models, tmp_path):
+    waiting = [message(key, key, ["INBOX", "UNREAD"]) for key in "abcd"]
+    stored = [email(key, ai_category="Old") for key in "ab"]
+    seed(tmp_path, mailbox=waiting, emails=[*stored, email("other", full_text=TOPICS["Trips"])])
+    inbox_folder, models = Inbox(spark, tmp_path), workspace.models
+    start = partial(full_sync.start_full_sync, workspace, inbox_folder.fetches)
+    with running(start) as await_cycle:
+        for number, key in enumerate(["read", *"abcd"]):
+            if key == "b":
+                # A version with none of a model's parts.
+                models.versions.commit(lambda folder: ("whole", 1), new_run())
+            if key == "c":
+                models.save(topic_models.load(), new_run())
+            inbox_folder.deliver(saying(number, key, TOPICS["Bank"]), fetch(99, key, "{"))
+            await_cycle()
+
+    history = full_sync.cycle_history(workspace)
+    assert by_key(history, "cycle_no", "status", *full_sync.COUNTERS) == {
+        1: ("idle", 0, 0, 1, 0),
+        2: ("no_model", 1, 0, 1, 0),
+        3: ("failed", 2, 0, 1, 1),
+        4: ("ok", 3, 1, 0, 0),
+        5: ("ok", 4, 1, 0, 0),
+    }
+    assert set(by_key(history.dropna(subset="error_text"), "cycle_no")) == {3}
+    assert all("Bank" in names for names in label_names(workspace).values())
+    assert by_key(workspace.emails.read(), "thread_id", "ai_category")["other"] == "Trips"
+    scorings = workspace.emails.labels.versions.current()
+    assert [version.kind for version in scorings] == ["whole", "changes"]
 
 
 def test_a_sender_rule_is_withdrawn_and_comes_back(serve, workspace):
