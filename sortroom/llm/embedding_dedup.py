@@ -110,7 +110,7 @@ def drop_near_copies(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> D
 
 
 def _digest() -> Column:
-    """128 bits that stand for a vector. Spark's hashes skip nulls, so a vector with one has none."""
+    """128 bits that stand for a vector, or null if it has a null, which Spark's hashes skip."""
     is_whole = (F.size("embedding") > 0) & ~F.exists("embedding", F.isnull)
     halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))
     return F.when(is_whole, F.struct(*halves)).alias("digest")

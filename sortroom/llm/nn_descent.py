@@ -117,10 +117,10 @@ class NeighbourGraph:
                 yield from rule.propose(batch, np.flatnonzero(places % leaf_size == 0))
 
         return (
-            self._codes.mapInArrow(find_paths, "node bigint, code binary, tree bigint, path bigint")
+            self._codes.mapInArrow(find_paths, "node long, code binary, tree long, path long")
             .repartitionByRange("tree", "path", F.hash("node", "tree"))
             .sortWithinPartitions("tree", "path", F.hash("node", "tree"), "node")
-            .select("tree", "node", "code", F.lit(True).alias("is_new"), F.lit(-np.inf).alias("bar"))
+            .withColumns({"is_new": F.lit(True), "bar": F.lit(-np.inf)})
             .mapInArrow(propose, LISTS)
         )
 
