@@ -1,14 +1,15 @@
 """Prepare a text corpus for training a language model: clean, deduplicate, score and pack it.
 
-Every operator takes a DataFrame of documents with an integer `doc_id` and a `text`. Unless its
-docstring says otherwise:
+Every operator on text takes a DataFrame of documents with an integer `doc_id` and a `text`. Unless
+its docstring says otherwise:
 
 - a null text is an empty text, and a text of any length is processed whole;
 - a null `doc_id` is an id like any other, and rows that share an id but differ in text are
   different documents;
 - rows that repeat both id and text are one document, and each of them gets its result;
 - an empty table gives an empty result;
-- other columns are never read, whatever their names. Filters return them unchanged.
+- other columns are never read, whatever their names. Filters return them unchanged, except that
+  those which cut lines keep a column `n_chars` equal to the length of the text.
 
 Nothing else in the library imports this package.
 """

@@ -43,7 +43,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     A sequence holds at most `capacity` of `length`, without gaps from offset 0, and no shard takes
     more sequences than best-fit decreasing would. Every row is placed once, repeated or not, and
     columns already named like the two new ones are replaced. A length that is null, below 1 or
-    above the capacity raises a `ValueError`.
+    above the capacity raises a `ValueError`. Which of several equally long pieces goes where, and
+    so the layout, depends on how the input is partitioned.
     """
     length = F.col("length")
     numbered = materialize(
