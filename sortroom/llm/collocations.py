@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.common.scaling import attach_salted
+from sortroom.common.scaling import attach_per_key, attach_salted
 from sortroom.common.scratch import materialize
 from sortroom.llm.frequent_phrases import Mining, mine_phrases, n_words
 from sortroom.llm.staging import Staging
@@ -42,40 +42,45 @@ def score_phrases(counts: DataFrame, nested_percent: int = NESTED_PERCENT) -> Da
     """
     count, words = F.col("count"), F.split("phrase", " ")
     phrases = counts.where(n_words() > 1)
+    longest = phrases.agg(F.max(n_words())).first()[0] or 2
 
     # No phrase is more frequent than its parts, so only extensions by one word need a look.
     shortened = (_part(words, first, n_words() - 1) for first in (1, 2))
     extensions = (
-        phrases.select("lang", F.explode(F.array(*shortened)).alias("phrase"), count)
+        phrases.where(n_words() > 2)
+        .select("lang", F.explode(F.array(*shortened)).alias("phrase"), count)
         .groupBy("lang", "phrase")
         .agg(F.max(count).alias("longer_count"))
     )
     is_nested = (100 * F.col("longer_count") >= nested_percent * count).eqNullSafe(True)
-    cuts = (
-        phrases.join(extensions, ["lang", "phrase"], "left")
-        .where(~is_nested)
-        .drop("longer_count")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), n_words() - 1)))
+    candidates = phrases.join(extensions, ["lang", "phrase"], "left").where(~is_nested)
+
+    # Part k is a phrase's first k words, and part -k the words after those.
+    cuts, number = range(1, longest), F.col("part_no")
+    part = F.when(number > 0, _part(words, 1, number)).otherwise(_part(words, 1 - number, longest))
+    asked = (
+        candidates.withColumn("part_no", F.explode(F.sequence(1 - n_words(), n_words() - 1)))
+        .where(number != 0)
+        .select("lang", "phrase", count, number, _key(part))
     )
-
-    # A common word is part of very many phrases, and the empty phrase of all, hence the salt.
-    cut = F.col("cut")
-    sides = F.array(_part(words, 1, cut), _part(words, cut + 1, n_words()), F.lit(""))
-    asked = cuts.select("*", F.posexplode(sides).alias("side", "part"))
-    known = counts.select(_key("phrase"), count.alias("part_count"))
-    answered = attach_salted(asked.select("*", _key("part")), known, "key", "phrase", "inner")
-    names = ("left_count", "right_count", "n_lang_words")
-    by_side = (F.max(F.when(F.col("side") == side, F.col("part_count"))) for side in range(3))
-    together = count.cast(_ANY_LONG) * count * SCORE_SCALE
-    apart = F.col("left_count").cast(_ANY_LONG) * F.col("right_count")
-    score = F.call_function("div", together, apart)
-    return (
-        answered.groupBy("lang", "phrase", "count", "cut")
-        .agg(*(value.alias(name) for name, value in zip(names, by_side)))
+    known = counts.where(n_words() < longest).select(_key("phrase"), count.alias("part_count"))
+
+    def cut_after(cut: int) -> Column:
+        left, right = (F.max(F.when(number == k, F.col("part_count"))) for k in (cut, -cut))
+        together, apart = count.cast(_ANY_LONG) * count * SCORE_SCALE, left.cast(_ANY_LONG) * right
+        score = F.call_function("div", together, apart).alias("score")
+        sides = (left.alias("left_count"), right.alias("right_count"))
+        return F.when(left.isNotNull(), F.struct(score, F.lit(cut).alias("cut"), *sides))
+
+    # A common word is part of very many phrases, hence the salt.
+    scored = (
+        attach_salted(asked, known, "key", "phrase", "inner")
         .groupBy("lang", "phrase", "count")
-        .agg(F.min(F.struct(score.alias("score"), "cut", *names)).alias("weakest"))
+        .agg(F.array_min(F.array(*map(cut_after, cuts))).alias("weakest"))
         .select("lang", "phrase", "count", "weakest.*")
     )
+    sizes = counts.where(F.col("phrase") == "").select("lang", count.alias("n_lang_words"))
+    return attach_per_key(scored, sizes, "lang", "phrase")
 
 
 def strongest(collocations: DataFrame, n_best: int) -> DataFrame:
@@ -94,9 +99,9 @@ def strongest(collocations: DataFrame, n_best: int) -> DataFrame:
     return leading(leading(collocations, "lang", F.pmod(F.hash("phrase"), F.lit(n_shares))), "lang")
 
 
-def _part(words: Column, first: Column | int, length: Column) -> Column:
+def _part(words: Column, first: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice(words, first, length), " ")
 
 
-def _key(phrase: str) -> Column:
-    return F.struct("lang", F.col(phrase).alias("phrase")).alias("key")
+def _key(phrase: Column | str) -> Column:
+    return F.concat_ws("\n", phrase, "lang").alias("key")

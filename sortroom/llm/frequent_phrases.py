@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from sortroom.common.scaling import estimated_bytes
 from sortroom.llm import batches
 from sortroom.llm.documents import over_all_cores, whole_text
-from sortroom.llm.phrase_scan import COUNTS, PhraseSet, Words, fingerprints_of
+from sortroom.llm.phrase_scan import PhraseSet, Words, fingerprints_of, split_keys
 from sortroom.llm.staging import Staging
 
 UNDETERMINED = "und"
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _INPUT_BYTES_PER_SUM = 4 << 20
 _MAX_SUMMING_TASKS = 200_000
 
@@ -137,11 +137,11 @@ def _count(docs: DataFrame, choose: Choice, n_tasks: int) -> DataFrame:
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = docs.select(*map(F.make_valid_utf8, (lang, whole_text()))).toDF("lang", "text")
-    return (
+    return split_keys(
         over_all_cores(texts)
-        .mapInArrow(count_batches, COUNTS)
-        .repartition(n_tasks, "lang", "phrase")
-        .groupBy("lang", "phrase")
+        .mapInArrow(count_batches, "key string, count bigint")
+        .repartition(n_tasks, "key")
+        .groupBy("key")
         .agg(F.sum("count").alias("count"))
     )
 

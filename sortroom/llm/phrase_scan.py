@@ -23,6 +23,10 @@ _PIECE_BYTES = batches.bytes_except(PIECE_ENDS)
 _WORD_BYTES = batches.bytes_except(PIECE_ENDS + WORD_ENDS)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PHRASES_PER_SLOT = 4
+_LOOKUPS_AT_ONCE = 1 << 15
+_BIT_PATTERNS = np.bitwise_or.reduce(
+    np.uint64(1) << np.random.default_rng(0).integers(64, size=(3, 4096), dtype=np.uint64)
+)
 
 
 class Words:
@@ -38,7 +42,7 @@ class Words:
 
         langs = batch["lang"].dictionary_encode()
         text_of_piece = np.searchsorted(text_starts[:-1], cuts[:-1], "right") - 1
-        self._langs = langs.dictionary
+        self._langs = langs.dictionary.cast(pa.binary())
         self._lang = np.repeat(langs.indices.to_numpy()[text_of_piece], piece_words)
 
     def starts(self, n_words: int) -> np.ndarray:
@@ -49,22 +53,31 @@ class Words:
         """For each length from 1, a hash of the language and the phrase at each word."""
         prints, hashes = _hashes(self._langs)[self._lang], _hashes(self._spellings)[self._word]
         for step in range(max_words):
-            prints = (prints + np.roll(hashes, -step)) * _ODD_MULTIPLIER
-            prints ^= prints >> np.uint64(32)
+            prints = prints + np.roll(hashes, -step)
+            prints *= _ODD_MULTIPLIER
+            prints ^= prints >> 32
             yield prints
 
     def count(self, chosen: np.ndarray, n_words: int) -> pa.Table:
-        """Rows of `COUNTS` for the phrases of this length at the chosen words, spelled out."""
+        """The `count` of each phrase of this length at the chosen words.
+
+        Its `key` is spelled out: each word and a space, then a line feed and the language.
+        """
         starts = np.flatnonzero(chosen)
-        keys = {f"word {step}": self._word[starts + step] for step in range(n_words)}
-        table = pa.table({"lang": self._lang[starts], **keys})
+        names = [f"word {step}" for step in range(n_words)]
+        columns = (self._word[starts + step] for step in range(n_words))
+        table = pa.table([self._lang[starts], *columns], ["lang", *names])
         grouped = table.group_by(table.column_names, use_threads=False)
-        counted = grouped.aggregate([([], "count_all")])
-        words = [self._spellings.take(counted[name]) for name in keys]
-        phrases = pc.binary_join_element_wise(*words, b" ") if words else [b""] * len(counted)
-        langs = self._langs.take(counted["lang"])
-        rows = pa.table({"lang": langs, "phrase": phrases, "count": counted["count_all"]})
-        return rows.cast(pa.schema({"lang": "string", "phrase": "string", "count": "int64"}))
+        lang, *words, counts = grouped.aggregate([([], "count_all")])
+        endings = pc.binary_join_element_wise(b"", self._langs, b"\n").take(lang)
+        keys = pc.binary_join_element_wise(*map(self._spellings.take, words), endings, b" ")
+        return pa.table({"key": keys.cast(pa.string()), "count": counts})
+
+
+def split_keys(counts: DataFrame) -> DataFrame:
+    """Rows of `COUNTS` from those of `key` and `count`."""
+    halves = F.split("key", "\n", 2)
+    return counts.select(halves[1].alias("lang"), F.rtrim(halves[0]).alias("phrase"), "count")
 
 
 @dataclass(frozen=True)
@@ -95,8 +108,12 @@ class PhraseSet:
 
     def holds(self, fingerprints: np.ndarray) -> np.ndarray:
         """Whether each of these phrases is in the set."""
-        slots, bits = _bits(fingerprints, len(self.slots))
-        return self.slots[slots] & bits == bits
+        held = np.empty(len(fingerprints), bool)
+        for first in range(0, len(held), _LOOKUPS_AT_ONCE):
+            some = slice(first, first + _LOOKUPS_AT_ONCE)
+            slots, bits = _bits(fingerprints[some], len(self.slots))
+            held[some] = self.slots[slots] & bits == bits
+        return held
 
 
 def fingerprints_of(phrases: pa.RecordBatch, max_words: int) -> np.ndarray:
@@ -108,11 +125,10 @@ def fingerprints_of(phrases: pa.RecordBatch, max_words: int) -> np.ndarray:
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
-    spellings = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    spellings = values.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(values))
 
 
 def _bits(fingerprints: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     slots = ((fingerprints >> 32) * n_slots >> 32).view(np.int64)
-    first, second, third = (np.uint64(1) << (fingerprints >> shift & 63) for shift in (0, 6, 12))
-    return slots, first | second | third
+    return slots, _BIT_PATTERNS[fingerprints.view(np.int64) & len(_BIT_PATTERNS) - 1]
