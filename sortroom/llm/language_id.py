@@ -10,19 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import collect_bounded
-from sortroom.common.scratch import staged
-from sortroom.functions.expressions import pinned
+from sortroom.common.scratch import materialize, staged
 from sortroom.llm import batches, cross_parsing
 from sortroom.llm.documents import over_all_cores, whole_text
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 250
+SCORED_BYTES = 2
 
 _BATCH_BYTES = 8 << 20
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
@@ -38,28 +39,33 @@ class LanguageModels:
 
 
 def fit_languages(
-    docs: DataFrame, n_passages: int = 400, passage_chars: int = 256
+    docs: DataFrame, n_documents: int = 400, sample_bytes: int = 128 << 10
 ) -> LanguageModels:
-    """Learn from the `text` and `lang` of the rows that have a language and a letter.
+    """Learn from the whole `text` and the `lang` of some rows that have a language and a letter.
 
-    The sample is bounded: for each language, at most `n_passages` of `passage_chars` characters.
-    A text's hash picks a passage anywhere in it and one of the slots, which the lowest hash wins.
-    More than `MAX_LANGUAGES` languages raise an error.
+    The sample is bounded: for each language, at most `n_documents` distinct texts are drawn by
+    their hashes, and taken while they fit into `sample_bytes`. Texts of over an eighth of that come
+    last, so that no one of them crowds out the rest. A text is never cut: if none fits, the
+    shortest is taken whole. More than `MAX_LANGUAGES` languages raise an error.
     """
     text = F.make_valid_utf8(whole_text())
-    n_places = F.greatest(F.lit(1), F.length(text) - passage_chars + 1)
-    place = (1 + F.pmod(F.xxhash64(text), n_places)).cast("int")
-    passage = F.substring(text, place, passage_chars)
-    sample = (
-        docs.where(F.col("lang").isNotNull())
-        .select(F.col("lang").cast("string"), pinned(passage).alias("text"))
-        .where(F.col("text").rlike(LETTER))
-        .groupBy("lang", F.pmod(F.hash("text"), F.lit(n_passages)).alias("slot"))
-        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    bulk = F.greatest(F.octet_length("text"), F.lit(sample_bytes // 8))
+    labelled = (
+        docs.where(F.col("lang").isNotNull() & whole_text().rlike(LETTER))
+        .select(F.col("lang").cast("string"), text.alias("text"))
+        .withColumns({"bulk": bulk, "draw": F.xxhash64("text")})
     )
+    entries = labelled.select("lang", "bulk", "draw", F.octet_length("text").alias("n_bytes"))
+    drawn = materialize(
+        first_per_group(entries.distinct(), "lang", ["bulk", "draw"], n_documents)
+        .withColumn("up_to", F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("place")))
+        .where((F.col("up_to") <= sample_bytes) | (F.col("place") == 1))
+    )
+    collect_bounded(drawn.select("lang").distinct(), "languages", MAX_LANGUAGES)
+    sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "semi").distinct()
     built = sample.groupBy("lang").applyInArrow(_build, "lang string, n_bytes bigint, edges binary")
     with staged(built) as stored:
-        rows = sorted(collect_bounded(stored, "languages", MAX_LANGUAGES))
+        rows = sorted(stored.collect())
     return LanguageModels(
         [row.lang for row in rows],
         [np.frombuffer(row.edges, "<i4").reshape(-1, 3) for row in rows],
@@ -70,9 +76,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Per row: `doc_id`, the cheapest language `lang_pred`, its `score` and `bits_per_byte`.
 
-    The score is that language's share of the probabilities that the costs imply. A tie goes to the
-    language that sorts first. A text that is null or has no letter is `und` with score 0, and so is
-    every text if no language was learned.
+    The score is that language's share of the probabilities that the costs per byte imply for
+    `SCORED_BYTES`, so a mixed text scores low however long it is. A tie goes to the language that
+    sorts first. A text that is null or has no letter is `und` with score 0, and so is every text if
+    no language was learned.
     """
     languages, bits_per_phrase = pa.array(models.languages), models.bits_per_phrase
     automata = docs.sparkSession.sparkContext.broadcast(models.automata)
@@ -83,13 +90,15 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             n_bytes = np.diff(batches.text_bytes(texts)[1])
             blank = n_bytes == 0
             bits = cross_parsing.count_phrases(texts, automata.value) * bits_per_phrase[:, None]
+            bits /= np.maximum(n_bytes, 1)
             fewest = bits.min(axis=0)
+            odds = np.exp2(SCORED_BYTES * (fewest - bits))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "lang_pred": languages.take(pa.array(bits.argmin(axis=0), mask=blank)),
-                    "score": pa.array(1 / np.exp2(fewest - bits).sum(axis=0), mask=blank),
-                    "bits_per_byte": pa.array(fewest / np.maximum(n_bytes, 1), mask=blank),
+                    "score": pa.array(1 / odds.sum(axis=0), mask=blank),
+                    "bits_per_byte": pa.array(fewest, mask=blank),
                 }
             )
 
@@ -102,9 +111,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return predictions.fillna({"lang_pred": UNDETERMINED, "score": 0.0})
 
 
-def _build(passages: pa.Table) -> pa.Table:
-    texts = cross_parsing.normalise(passages.sort_by("slot")["text"].combine_chunks())
-    # No normalised text holds a zero byte, so no phrase runs from one passage into the next.
-    sample = b"\0".join(texts.to_pylist())
-    edges = cross_parsing.suffix_automaton(sample).astype("<i4").tobytes()
-    return pa.table({"lang": passages["lang"][:1], "n_bytes": [len(sample)], "edges": [edges]})
+def _build(sample: pa.Table) -> pa.Table:
+    texts = cross_parsing.normalise(sample.sort_by("draw")["text"].combine_chunks())
+    # No normalised text holds a zero byte, so no phrase runs from one text into the next.
+    joined = b"\0".join(texts.to_pylist())
+    edges = cross_parsing.suffix_automaton(joined).astype("<i4").tobytes()
+    return pa.table({"lang": sample["lang"][:1], "n_bytes": [len(joined)], "edges": [edges]})

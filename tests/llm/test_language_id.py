@@ -1,7 +1,10 @@
 """Cross-parsing against plain substring search, and accuracy on held-out documents."""
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -59,8 +62,42 @@ def test_the_whole_text_decides_and_ties_go_to_the_first_language(spark):
     models = fit_languages(documents(spark, known))
     rows = [(1, f"{GERMAN} " * 100 + f"{ENGLISH} " * 300, "a", "de"), (2, GERMAN), (3, "12 – ¾ !")]
     result = identify_languages(documents(spark, rows), models)
-    expected = Counter([(1, "en", 1.0), (2, "at", 0.5), (3, "und", 0.0)])
-    assert tally(result, "doc_id", "lang_pred", "score") == expected
+    assert tally(result, "doc_id", "lang_pred") == Counter([(1, "en"), (2, "at"), (3, "und")])
+    scores = [row.score for row in sorted(result.collect())]
+    assert scores == pytest.approx([1, 0.5, 0], abs=0.05)
+
+
+def test_a_language_is_learned_from_a_text_that_is_mostly_digits(spark):
+    digits = "0123456789 " * 3000
+    known = [(1, ENGLISH, "a", "en"), (2, f"{digits}{GERMAN} {digits}", "a", "de")]
+    models = fit_languages(documents(spark, known), sample_bytes=1000)
+    result = identify_languages(documents(spark, [(1, "die mutter ging durch den wald")]), models)
+    assert tally(result, "lang_pred") == {("de",): 1}
+
+
+def test_the_report_equals_parsing_by_plain_search(spark, corpus, tmp_path):
+    short = (row for row in corpus if row["n_chars"] < 600)
+    rows = [(row["doc_id"], row["text"], "a", row["lang"]) for row in short]
+    documents(spark, rows[:24]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def normalised(text):
+        return re.sub(rb"[\x00-\x60\x7b-\x7f]+", b" ", text.lower().encode()).lstrip(b" ")
+
+    learned = sorted({(lang, text) for n, text, _, lang in rows[:24] if remainder(n, 5)})
+    samples = {
+        lang: b"\0".join(normalised(text) for _, text in texts)
+        for lang, texts in groupby(learned, key=lambda each: each[0])
+    }
+    found = {row.doc_id: row for row in queries.predicted_languages(spark, str(tmp_path)).collect()}
+    for doc_id, text, *_ in rows[:24]:
+        text = normalised(text)
+        bits = {
+            lang: phrases_by_search(text, sample) * math.log2(len(sample) + 256) / len(text)
+            for lang, sample in samples.items()
+        }
+        best = min(bits, key=bits.get)
+        score = 1 / sum(4 ** (bits[best] - cost) for cost in bits.values())
+        assert found[doc_id][2:] == pytest.approx((best, score, bits[best]))
 
 
 def test_odd_rows(spark):
