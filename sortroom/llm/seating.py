@@ -7,7 +7,9 @@ the model. Predictions need only these table counts, not who sits where.
 
 import numpy as np
 
-MAX_EXACT_CUSTOMERS = 256
+from sortroom.llm.stirling import log_stirling
+
+MAX_TABULATED = 256
 
 _BISECTIONS = 40
 
@@ -25,18 +27,18 @@ def table_rates(
 def draw_tables(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """The number of tables for each dish.
+    """The number of tables for each dish, drawn from its true distribution at every size.
 
-    Up to `MAX_EXACT_CUSTOMERS` the draw is exact. Beyond, where Stirling numbers would take
-    quadratic room, it is normal, with the mean and variance of the saddle-point expansion.
+    Up to `MAX_TABULATED` customers, all the chances are listed. Larger dishes are drawn by
+    rejection, which takes about five Stirling numbers each.
     """
     tables = np.minimum(customers, 1)
     rates = np.maximum(np.broadcast_to(rates, customers.shape), 1e-100)
-    order = np.argsort(np.minimum(customers, MAX_EXACT_CUSTOMERS + 1).astype("u2"), kind="stable")
-    bounds = np.cumsum(np.bincount(np.minimum(customers, MAX_EXACT_CUSTOMERS + 1)))
+    order = np.argsort(np.minimum(customers, MAX_TABULATED + 1).astype("u2"), kind="stable")
+    bounds = np.cumsum(np.bincount(np.minimum(customers, MAX_TABULATED + 1)))
 
     log_stirling = np.zeros(1)
-    for n_customers in range(2, min(len(bounds), MAX_EXACT_CUSTOMERS + 1)):
+    for n_customers in range(2, min(len(bounds), MAX_TABULATED + 1)):
         joining = log_stirling + np.log(n_customers - 1 - discount * np.arange(1, n_customers))
         log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
         dishes = order[bounds[n_customers - 1] : bounds[n_customers]]
@@ -44,7 +46,7 @@ def draw_tables(
         running = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
         tables[dishes] = 1 + (running < running[-1] * random.random(len(dishes))).sum(axis=0)
 
-    crowded = customers > MAX_EXACT_CUSTOMERS
+    crowded = customers > MAX_TABULATED
     tables[crowded] = _draw_for_crowds(customers[crowded], rates[crowded], discount, random)
     return tables
 
@@ -52,6 +54,42 @@ def draw_tables(
 def _draw_for_crowds(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
+    """The chances are log-concave, so the line through any two adjacent ones lies above them all.
+
+    One such line on either side of the mean makes an envelope of two geometric pieces.
+    """
+
+    def log_chance(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_stirling(customers[dishes], tables, discount) + tables * np.log(rates[dishes])
+
+    pending, (mean, spread) = np.arange(len(customers)), _rough_moments(customers, rates, discount)
+    anchor = np.clip(np.floor(mean + [[-1], [1]] * np.maximum(spread, 0.5)), 1, customers - 1)
+    height = np.array([log_chance(pending, side) for side in anchor])
+    slope = np.array([log_chance(pending, side + 1) for side in anchor]) - height
+    slope = np.where(slope == 0, 1e-300, slope)
+
+    middle = np.clip(np.floor(mean), 1, customers - 1)
+    first, last = np.array([np.ones_like(middle), middle + 1]), np.array([middle, customers])
+    top, fall = np.where(slope > 0, last, first), -np.abs(slope)
+    filled = np.expm1(fall * (last - first + 1))
+    log_mass = height + slope * (top - anchor) + np.log(filled / np.expm1(fall))
+    upper_share = np.exp(log_mass[1] - np.logaddexp(*log_mass))
+
+    tables = np.empty(len(customers), np.int64)
+    while len(pending):
+        for_side, for_place, for_test = random.random((3, len(pending)))
+        at = (for_side < upper_share[pending]).astype(int), pending
+        steps = np.floor(np.log1p(for_place * filled[at]) / fall[at])
+        tables[pending] = tried = np.clip(top[at] - np.sign(slope[at]) * steps, first[at], last[at])
+        envelope = height[at] + slope[at] * (tried - anchor[at])
+        pending = pending[np.log1p(-for_test) > log_chance(pending, tried) - envelope]
+    return tables
+
+
+def _rough_moments(
+    customers: np.ndarray, rates: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """About the mean and deviation of the tables. Errors here only cost more rejections."""
     # The saddle point 1 - gap solves customers = rate * (1 - gap) * gap^(discount - 1).
     target = np.log(customers / rates)
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
@@ -63,5 +101,4 @@ def _draw_for_crowds(
 
     mean = np.minimum(customers, -np.expm1(discount * low) * rates / discount)
     variance = np.maximum(0, mean - customers * gap / (gap + (1 - discount) * (1 - gap)))
-    further_tables = random.normal(mean * (customers - 1) / customers, np.sqrt(variance))
-    return np.clip(np.rint(1 + further_tables), 1, customers).astype(np.int64)
+    return 1 + mean * (customers - 1) / customers, np.sqrt(variance)

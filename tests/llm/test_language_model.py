@@ -13,6 +13,7 @@ from sortroom.llm.perplexity import score_texts
 from sortroom.llm.pitman_yor import Settings, fit_model
 from sortroom.llm.seating import draw_tables
 from sortroom.llm.staging import Staging
+from sortroom.llm.stirling import log_stirling
 from tests.llm.helpers import (
     documents,
     lower_ascii,
@@ -120,13 +121,25 @@ def test_small_dishes_are_drawn_exactly(discount):
 
 @pytest.mark.parametrize("discount", [0.5, 0.9])
 @pytest.mark.parametrize("rate", [0.01, 5, 100, 1500, 1e6])
-def test_crowded_dishes_have_the_right_mean_and_spread(discount, rate):
-    chances, counts = table_distribution(1000, rate, discount), np.arange(1001)
-    mean = chances @ counts
-    drawn = draw_tables(np.full(5000, 1000), rate, discount, np.random.default_rng(0))
-    assert drawn.mean() == pytest.approx(mean, rel=0.05, abs=1)
-    spread = math.sqrt(chances @ (counts - mean) ** 2)
-    assert drawn.std() == pytest.approx(spread, rel=0.15, abs=0.5)
+def test_crowded_dishes_follow_their_exact_distribution(discount, rate):
+    drawn = draw_tables(np.full(50_000, 1000), rate, discount, np.random.default_rng(0))
+    found = np.bincount(drawn, minlength=1001).cumsum() / len(drawn)
+    assert found == pytest.approx(table_distribution(1000, rate, discount).cumsum(), abs=0.008)
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.6, 0.9])
+def test_stirling_numbers_keep_their_recurrence_at_any_size(discount):
+    for n in (300, 10**4, 10**6, 10**8):
+        tables = np.unique(np.geomspace(2, n, 60).astype(np.int64))
+        joining, opening, after = (
+            log_stirling(np.full(len(tables), n + more), tables - fewer, discount)
+            for more, fewer in ((0, 0), (0, 1), (1, 0))
+        )
+        expected = np.logaddexp(joining + np.log(n - discount * tables), opening) - math.log(n + 1)
+        assert after == pytest.approx(expected, rel=0, abs=1e-5)
+        (alone,) = log_stirling(np.array([n]), np.array([1]), discount)
+        expected = math.lgamma(n - discount) - math.lgamma(1 - discount) - math.lgamma(n + 1)
+        assert alone == pytest.approx(expected, rel=0, abs=1e-5)
 
 
 def test_sharded_sampling_agrees_with_sequential_sampling(spark):
