@@ -1,11 +1,9 @@
 """Finding the training documents that quote a benchmark, so that it stays a fair test."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.common.scaling import broadcast_if_small
+from sortroom.common.scaling import attach_salted, broadcast_if_small
 from sortroom.common.scratch import materialize
 from sortroom.functions.expressions import bind
 from sortroom.llm import phrase_index
@@ -25,8 +23,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - window + 1))
         return F.transform(starts, lambda start: F.array_join(F.slice(words, start, window), " "))
 
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(phrase_index.INDEX_WORD), 0)
+    words = phrase_index.index_words(whole_text())
     return (
         benchmark.select("item_id", F.explode_outer(bind(words, phrases)).alias("phrase"))
         .where(F.col("phrase") != "")
@@ -48,7 +45,7 @@ def find_contamination(
     """
     with Staging(docs.sparkSession) as staging:
         index = staging.write(phrase_index.build_index(docs))
-        hits = _hits(index, staging.write(benchmark_windows(benchmark, window)), slop)
+        hits = _hits(index, staging.write(benchmark_windows(benchmark, window)), slop, staging)
         return materialize(
             phrase_index.indexed_documents(index)
             .join(hits, "doc_key", "left")
@@ -71,15 +68,22 @@ def drop_contaminated(
     return docs.select(doc_key(), whole_row()).join(leaks, "doc_key", "anti").select("document.*")
 
 
-def _hits(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
-    def union(arrays: Column) -> Column:
+def _hits(index: DataFrame, windows: DataFrame, slop: int, staging: Staging) -> DataFrame:
+    """A match names its list of items by a digest, and each document gets each list only once."""
+
+    def union(arrays: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
-    return (
-        phrase_index.search(index, windows, slop)
+    windows = windows.withColumn("listing", F.unhex(F.md5(F.to_json("item_ids"))))
+    hits = staging.write(
+        phrase_index.search(index, windows.drop("item_ids"), slop)
         .groupBy("doc_key")
         .agg(
             union(F.sequence("start", F.col("end") - 1)).alias("hit_words"),
-            union(F.col("query.item_ids")).alias("item_ids"),
+            F.collect_set("query.listing").alias("listings"),
         )
     )
+    listings = windows.select("listing", "item_ids").dropDuplicates(["listing"])
+    named = hits.select("doc_key", F.explode("listings").alias("listing"))
+    items = attach_salted(named, listings, "listing", "doc_key").groupBy("doc_key")
+    return hits.drop("listings").join(items.agg(union("item_ids").alias("item_ids")), "doc_key")

@@ -5,17 +5,18 @@ positions of every one of its words. So building and searching shuffle nothing,
 word's list is as evenly spread as the corpus is.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sortroom.common.scaling import attach_per_key, attach_salted, broadcast_if_small
+from sortroom.common.scratch import materialize
 from sortroom.llm import batches
 from sortroom.llm.documents import KEY_TYPE, keyed_texts
 
@@ -73,37 +74,73 @@ def search(
     other words in between, and ends as early as it can. Positions count a document's words from 0,
     the end exclusive. A phrase that is null or has no words matches nothing.
 
-    The distinct rows of `phrases` are broadcast in blocks of about `block_bytes`, and each block is
-    one pass over the index.
+    The distinct rows of `phrases` are broadcast if they fit into `block_bytes`. Otherwise each is
+    joined to just the segments that hold its rarest word, which take them a block at a time.
     """
     queries = phrases.where(F.col("phrase").isNotNull()).select(F.struct("*").alias("query"))
-    queries = queries.distinct()
-    n_bytes = queries.agg(F.sum(F.octet_length(F.to_json("query")))).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    block_no = F.pmod(F.xxhash64("query"), F.lit(n_blocks))
-    blocks = (queries.where(block_no == number) for number in range(n_blocks))
-    passes = (_search_block(index, block, slop) for block in blocks)
-    return reduce(lambda found, more: found.union(more), passes)
+    queries = queries.distinct().withColumn("n_bytes", F.octet_length(F.to_json("query")))
+    schema = StructType.fromDDL(_MATCH).add(queries.schema["query"])
+    if (queries.agg(F.sum("n_bytes")).first()[0] or 0) > block_bytes:
+        return _search_by_joins(index, queries, slop, block_bytes, schema)
+    shared = index.sparkSession.sparkContext.broadcast(queries.toArrow())
 
+    def match(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _matches(rows, shared.value, slop)
 
-def _search_block(index: DataFrame, queries: DataFrame, slop: int) -> DataFrame:
-    block = index.sparkSession.sparkContext.broadcast(queries.toArrow())
+    return index.mapInArrow(match, schema)
 
-    def match(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = block.value["query"].combine_chunks()
-        if not len(asked):
-            return
-        words, sequence, phrase_starts = _words(asked.field("phrase"))
-        for row in (row for batch in rows for row in batch.to_struct_array()):
-            segment = _Segment(row)
-            terms = segment.term_numbers(words)[sequence]
-            for phrase, doc, start, end in segment.matches(terms, phrase_starts, slop):
-                keys = row["doc_keys"].values.take(doc)
-                yield pa.record_batch(
-                    {"doc_key": keys, "start": start, "end": end, "query": asked.take(phrase)}
-                )
-
-    return index.mapInArrow(match, StructType.fromDDL(_MATCH).add(queries.schema["query"]))
+
+def index_words(text: Column) -> Column:
+    """A text's words as the index has them."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(INDEX_WORD), 0)
+
+
+def _search_by_joins(
+    index: DataFrame, queries: DataFrame, slop: int, block_bytes: int, schema: StructType
+) -> DataFrame:
+    segments = index.withColumn("segment", F.xxhash64("doc_keys"))
+    holdings = segments.select("segment", F.explode("terms").alias("term"))
+    terms = F.array_distinct(index_words(F.col("query.phrase"))).cast("array<binary>")
+    asked = queries.withColumn("term", F.explode(terms))
+    wanted = broadcast_if_small(asked.select(F.xxhash64("term").alias("hash")).distinct())
+    holdings = holdings.join(wanted, F.xxhash64("term") == F.col("hash"), "semi")
+    rarest = (
+        attach_salted(asked, holdings.groupBy("term").count(), "term", "query")
+        .groupBy("query", "n_bytes")
+        .agg(F.min(F.struct("count", "term"))["term"].alias("term"))
+    )
+    routed = materialize(attach_salted(rarest, holdings.distinct(), "term", "query", "inner"))
+    loads = routed.groupBy("segment").agg(F.ceil(F.sum("n_bytes") / block_bytes).alias("n_blocks"))
+    loads = materialize(loads)
+    block = F.pmod(F.xxhash64("query"), "n_blocks").alias("block")
+    routed = attach_per_key(routed, loads, "segment", "query").select("segment", block, "query")
+    blocks = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    segments = segments.join(broadcast_if_small(loads), "segment").withColumn("block", blocks)
+
+    def match(some_segments: pa.Table, some_queries: pa.Table) -> pa.Table:
+        found = list(_matches(some_segments.to_batches(), some_queries, slop))
+        return pa.Table.from_batches(found) if found else pa.table({})
+
+    key = ("segment", "block")
+    return segments.groupBy(*key).cogroup(routed.groupBy(*key)).applyInArrow(match, schema)
+
+
+def _matches(
+    segments: Iterable[pa.RecordBatch], queries: pa.Table, slop: int
+) -> Iterator[pa.RecordBatch]:
+    asked = queries["query"].combine_chunks()
+    if not len(asked):
+        return
+    words, sequence, phrase_starts = _words(asked.field("phrase"))
+    for row in (row for batch in segments for row in batch.to_struct_array()):
+        segment = _Segment(row)
+        terms = segment.term_numbers(words)[sequence]
+        for phrase, doc, start, end in segment.matches(terms, phrase_starts, slop):
+            keys = row["doc_keys"].values.take(doc)
+            yield pa.record_batch(
+                {"doc_key": keys, "start": start, "end": end, "query": asked.take(phrase)}
+            )
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

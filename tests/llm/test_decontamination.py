@@ -107,3 +107,12 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), items).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a b")]), no_items).count() == 1
     assert drop_contaminated(documents(spark, [(1, None), (2, "!")]), items).count() == 2
+
+
+def test_ten_thousand_items_may_share_an_instruction(spark):
+    instruction = prose(1, 40)
+    text = f"concat('{instruction} ', id) AS text"
+    benchmark = spark.range(10_000).selectExpr("id AS item_id", text)
+    docs = documents(spark, [(n, f"{instruction} and " * 20) for n in range(10)])
+    found = find_contamination(docs, benchmark).selectExpr("size(hit_words)", "size(item_ids)")
+    assert tally(found, "*") == {(800, 10_000): 10}
