@@ -136,14 +136,17 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document recurs elsewhere, and a digest of what is unique to it."""
+    """Whether and how much of each document recurs elsewhere, and a digest of the rest."""
     cut = substring_dedup.remove_repeats(_documents(spark, sf_dir), keep_first=False)
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
     return cut.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (n_removed > 0).alias("has_repeats"),
+        (n_removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 
 

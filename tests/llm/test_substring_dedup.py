@@ -53,7 +53,10 @@ def test_the_report_matches_brute_force(spark, data_dir, corpus):
         n_bytes = len(row["text"].encode())
         digest = hashlib.sha256(kept).hexdigest()
         expected[row["doc_id"], n_bytes, n_bytes - len(kept), len(spans), digest] += 1
-    assert tally(queries.repeated_passages(spark, data_dir), "*") == expected
+    result = queries.repeated_passages(spark, data_dir)
+    assert tally(result, "*") == Counter(
+        (*row, row[2] > 0, row[2] / max(row[1], 1)) for row in expected.elements()
+    )
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
