@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns that they were given, extra ones included. An empty table stays empty.
+return the columns that they were given, extra ones included. A text of any length is judged whole,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sortroom.common.scratch import materialize
-from sortroom.llm import decontamination, line_dedup, near_dedup, quality_rules, queries
+from sortroom.llm import decontamination, line_dedup, near_dedup, packing, quality_rules, queries
 from sortroom.llm.documents import read_corpus_table
 from sortroom.llm.staging import Staging
 
@@ -37,8 +38,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences, one row per piece. A null text is its end token."""
-    return queries.packing_plan(docs)
+    """Place every row's tokens in sequences: one row per piece, with its token `ids`.
+
+    `packing.assemble_sequences` makes the sequences from these rows alone. A null text is its end
+    token, and a long one is cut into several pieces.
+    """
+    return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -99,18 +99,18 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(_documents(spark, sf_dir))
+    """Where each piece of each document goes, with a checksum in place of its token ids."""
+    return packing.pack(training_pieces(_documents(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids.
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents cut into pieces that fit a sequence, with their `ids` and a checksum of those.
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
