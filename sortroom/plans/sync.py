@@ -16,7 +16,7 @@ from sortroom.operators.classifier import TextClassifier
 from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import is_manual
 from sortroom.plans.ingest import parsed_fetches, upserted, upserted_inbox
-from sortroom.plans.labeling import apply_labels, label_threads
+from sortroom.plans.labeling import label_threads
 from sortroom.plans.report import JobReport, count_where, report
 from sortroom.plans.training import rescore_store
 from sortroom.run import Run
