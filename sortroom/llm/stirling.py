@@ -21,13 +21,12 @@ _RAY = np.exp(_RAY_PLACES - np.exp(-_RAY_PLACES) + 5j * np.pi / 8)
 _RAY_WEIGHTS = _RAY * (1 + np.exp(-_RAY_PLACES)) * _RAY_STEP / np.pi
 
 _AT_ONCE = 2048
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def log_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
     """ln(S(customers, tables) / customers!), for some hundreds of customers or more."""
     pairs, places = np.unique(customers + 1j * tables, return_inverse=True)
-    values = -_log_gamma(pairs.imag + 1) - pairs.imag * math.log(discount)
+    values = -np.fromiter(map(math.lgamma, pairs.imag + 1), float) - pairs.imag * math.log(discount)
     for first in range(0, len(pairs), _AT_ONCE):
         some = pairs[first : first + _AT_ONCE, None]
         values[first : first + _AT_ONCE] += _log_coefficient(some.real, some.imag, discount)
