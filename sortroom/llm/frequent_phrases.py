@@ -84,9 +84,8 @@ def mine_phrases(docs: DataFrame, staging: Staging, mining: Mining = Mining()) -
     n_tasks = max(n_tasks, context.defaultParallelism)
 
     def count(rows: DataFrame, choose: Choice, min_count: int) -> DataFrame:
-        counts = staging.write(_count(rows, choose, n_tasks).where(F.col("count") >= min_count))
         staging.release_shuffles()
-        return counts
+        return staging.write(_count(rows, choose, n_tasks).where(F.col("count") >= min_count))
 
     def parts_among(counts: DataFrame) -> DataFrame:
         return counts.where((F.col("phrase") != "") & (n_words() <= longest_part))
@@ -108,6 +107,7 @@ def mine_phrases(docs: DataFrame, staging: Staging, mining: Mining = Mining()) -
         proposed = parts_among(found)
     for proposal in proposals:
         proposal.destroy()
+    staging.release_shuffles()
     return FrequentPhrases(found, n_failures)
 
 
