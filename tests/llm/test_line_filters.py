@@ -1,5 +1,6 @@
 """Quality rules and boilerplate removal, against plain Python, SQL and cases worked by hand."""
 
+import re
 from collections import Counter
 
 import duckdb
@@ -30,6 +31,16 @@ def measures(text):
     )
 
 
+def lines_with_pages(corpus, form):
+    """Each row, its host's pages, and its lines, each with the pages that hold it in that form."""
+    held = [{(row["source"], form(line)) for line in row["text"].split("\n")} for row in corpus]
+    n_pages = Counter(key for keys in held for key in keys if key[1])
+    hosts = Counter(row["source"] for row in corpus)
+    for row in corpus:
+        lines = [(line, n_pages[row["source"], form(line)]) for line in row["text"].split("\n")]
+        yield row, hosts[row["source"]], lines
+
+
 def texts_by_id(result):
     return dict(result.select("doc_id", "text").collect())
 
@@ -38,7 +49,26 @@ def test_the_quality_report_matches_brute_force(spark, data_dir, corpus):
     report = queries.quality_verdicts(spark, data_dir)
     expected = Counter((row["doc_id"], *measures(row["text"])) for row in corpus)
     assert tally(report, "doc_id", *MEASURES) == expected
-    assert report.where("kept <> NOT (base_failed OR depleted)").count() == 0
+
+    def normalised(line):
+        return re.sub(r"[\x00-\x60\x7B-\x7F]", "", line.lower())
+
+    verdicts = Counter()
+    for row, n_host_pages, lines in lines_with_pages(corpus, normalised):
+        limit = min(200, max(5, 0.1 * n_host_pages))
+        limits = {line: limit * (4 if len(normalised(line)) < 12 else 1) for line, _ in lines}
+        removed = [line for line, n_pages in lines if n_pages > limits[line]]
+        depleted = 2 * sum(map(len, removed)) > sum(len(line) for line, _ in lines)
+        verdicts[row["doc_id"], len(removed), not (depleted or measures(row["text"])[-1])] += 1
+    assert tally(report, "doc_id", "n_removed_lines", "kept") == verdicts
+
+
+def test_the_boilerplate_report_matches_brute_force(spark, data_dir, corpus):
+    expected = Counter()
+    for row, n_host_pages, lines in lines_with_pages(corpus, lambda line: line.encode().strip()):
+        kept = [line for line, n_pages in lines if n_pages < 4 or 100 * n_pages <= n_host_pages]
+        expected[row["doc_id"], len(lines), len(lines) - len(kept), "\n".join(kept)] += 1
+    assert tally(queries.texts_without_boilerplate(spark, data_dir), "*") == expected
 
 
 def test_measures_at_their_limits(spark):
