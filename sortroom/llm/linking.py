@@ -5,9 +5,9 @@ full sets and returns a spanning forest. Most neighbourhoods are one block, and
 
 The others are *crowds*: masses of near copies, or of texts that quote one passage. Their most
 central members join every block, which is usually enough to link all true copies. To lose no link,
-the crowds are then grouped anew by their rarest shingles, an exact filter that sets mere quoters
-apart. Wherever such a group still spans several components, those outside its largest one are
-compared with all the rest, two blocks at a time.
+the crowds are then grouped anew by `crowd_splitting`, an exact filter that sets quoters and form
+letters apart. Wherever such a group still spans several components, those outside its largest one
+are compared with all the rest, two blocks at a time.
 """
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sortroom.common.ranking import first_per_group
 from sortroom.common.scaling import attach_per_key, broadcast_if_small
 from sortroom.llm.components import connected_components, merge_components, with_components
+from sortroom.llm.crowd_splitting import split_crowds
 from sortroom.llm.minhash import linked_groups
 from sortroom.llm.staging import Staging
 
@@ -33,6 +34,7 @@ class Linker:
     def __init__(self, sets: DataFrame, percent: int, block_nodes: int, staging: Staging):
         self._sets = sets
         self._percent = percent
+        self._block_nodes = block_nodes
         self._staging = staging
         room = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_NODE) / block_nodes
         self._n_blocks_filled = F.sum(F.least(F.lit(1), room)).alias("filled")
@@ -53,46 +55,10 @@ class Linker:
         write = self._staging.write
         crowded = write(with_components(crowds.select("node", "n_shingles").distinct(), components))
         sets = write(self._sets.join(broadcast_if_small(crowded), "node"))
-        block_pairs = self._block_pairs(write(self._by_rare_shingles(sets)))
-        links = self._confirm(block_pairs, "block_pair", sets)
+        neighbourhoods = write(split_crowds(sets, self._percent, self._block_nodes, self._staging))
+        links = self._confirm(self._block_pairs(neighbourhoods), "block_pair", sets)
         return merge_components(components, links, self._staging)
 
-    def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
-        """Neighbourhoods by prefix and position filtering (Xiao and others, 2008).
-
-        With shingles in order of rarity, two sets can share only what is left of each from their
-        first common shingle on. So a set joins a shingle's bucket only if enough of it is left.
-        """
-        write, percent, size = self._staging.write, self._percent, F.col("n_shingles")
-        node = ["node", "n_shingles", "component"]
-        holdings = sets.select(*node, F.explode("shingles").alias("shingle"))
-        counts = write(holdings.groupBy("shingle").count().where("count > 1"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        n_rare = F.greatest(F.lit(0), F.size("shared") - F.floor(percent * size / 100) + 1)
-        rare = F.posexplode(F.slice("shared", 1, n_rare.cast("int"))).alias("place", "shingle")
-        entries = write(
-            attach_per_key(holdings, counts, "shingle", "node", "inner")
-            .groupBy(*node)
-            .agg(by_rarity.alias("shared"))
-            .select(*node, F.size("shared").cast("long").alias("n_shared"), rare)
-        )
-        buckets = write(
-            entries.groupBy("shingle")
-            .agg(
-                F.min("node").alias("leader"),
-                F.min(size).alias("smallest"),
-                (F.min("component") < F.max("component")).alias("is_mixed"),
-            )
-            .where("is_mixed")
-        )
-        n_left = F.col("n_shared") - F.col("place")
-        return (
-            attach_per_key(entries, buckets, "shingle", "node", "inner")
-            .where((100 + percent) * n_left >= percent * (size + F.col("smallest")))
-            .select("leader", *node)
-            .distinct()
-        )
-
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Pairs of blocks in which each stray, a node outside the largest component, meets all."""
         layouts = self._staging.write(
