@@ -5,12 +5,12 @@ inherits groups that are known to fit well together.
 """
 
 from bisect import bisect_left, insort
+from functools import cached_property
 
 import numpy as np
 
 UNPLACED = -1
 MAX_INJECTED_BINS = 8
-MAX_MUTATED_BINS = 4
 
 # A gap is its size and its bin in one integer, so that a sorted list of gaps is ordered by size.
 _BIN_BITS = 32
@@ -24,6 +24,21 @@ class Island:
         self._capacity = capacity
         self._random = random
 
+    @cached_property
+    def lower_bound(self) -> int:
+        """No packing has fewer bins (Martello and Toth, 1990).
+
+        Each item over half the capacity needs a bin of its own. And if all items below some size
+        are left out, an item that leaves less room than that size uses up a whole bin.
+        """
+        lengths, capacity = np.sort(self._lengths), self._capacity
+        totals = np.append(0, np.cumsum(lengths))
+        sizes = np.unique(np.append(0, lengths[2 * lengths <= capacity]))
+        first = np.searchsorted(lengths, sizes)
+        end = np.searchsorted(lengths, capacity - sizes, "right")
+        bounds = len(lengths) - end - (totals[first] - totals[end]) // capacity
+        return int(max(bounds.max(), np.sum(2 * lengths > capacity)))
+
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Lower is fitter: fewer bins, then free space that is gathered in few of them."""
         loads = self._loads(packing)
@@ -38,10 +53,12 @@ class Island:
         ]
 
     def evolve(self, packings: list[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
-        """The `size` fittest packings, best first, after breeding so many children."""
+        """The `size` fittest packings, best first, after so many children or at the lower bound."""
         population = {self.cost(packing): packing for packing in packings}
         for _ in range(n_children):
             ranked = sorted(population)[:size]
+            if ranked[0][0] == self.lower_bound:
+                break
             population = {cost: population[cost] for cost in ranked}
             first, second, donor = self._random.integers(len(ranked), size=3)
             child = self.cross(population[ranked[min(first, second)]], population[ranked[donor]])
@@ -57,22 +74,26 @@ class Island:
         """
         loads = self._loads(donor)
         well_filled = np.flatnonzero(loads >= np.median(loads))
-        injected = np.isin(donor, self._some_of(well_filled, MAX_INJECTED_BINS))
+        n_injected = self._random.integers(1, MAX_INJECTED_BINS + 1)
+        injected = np.isin(donor, self._random.choice(well_filled, n_injected))
         child = np.where(np.isin(receiver, receiver[injected]), UNPLACED, receiver)
         child[injected] = receiver.max() + 1 + np.unique(donor[injected], return_inverse=True)[1]
         return self._best_fit(child, self._lengths)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """The packing with its emptiest bin and a few other loose ones packed anew."""
+        """The packing with its emptiest bin and some other loose ones packed anew.
+
+        A bin's chance follows its free space. Their number is drawn on a logarithmic scale, so a
+        large packing also takes large steps.
+        """
         loads = self._loads(packing)
-        loose = np.flatnonzero(loads <= np.median(loads))
-        emptied = np.append(self._some_of(loose, MAX_MUTATED_BINS), loads.argmin())
+        loose = np.flatnonzero(loads < self._capacity)
+        loose = loose[np.argsort(self._random.exponential(1 / (self._capacity - loads[loose])))]
+        n_emptied = round(len(loose) ** self._random.random())
+        emptied = np.append(loose[:n_emptied], loads.argmin())
         opened = np.where(np.isin(packing, emptied), UNPLACED, packing)
         return self._best_fit(opened, self._lengths * self._random.uniform(0.4, 1, len(packing)))
 
-    def _some_of(self, bins: np.ndarray, most: int) -> np.ndarray:
-        return self._random.choice(bins, self._random.integers(1, most + 1))
-
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing + 1, self._lengths)[1:].astype(np.int64)
 

@@ -3,37 +3,49 @@
 The pieces are dealt at random into shards. Each is a fair sample of all lengths, so packing them
 apart costs about half a sequence per shard. Every shard is packed by several islands of a genetic
 algorithm, each a Spark group of its own. Between epochs a shuffle moves each island's best packing
-to the next island in a ring.
+to the next island in a ring. A shard evolves for as long as that saves sequences, so hard shards
+get a long search and easy ones a short one.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.common.scaling import broadcast_if_small
 from sortroom.common.scratch import materialize
 from sortroom.llm.grouping_ga import Island
+from sortroom.llm.staging import Staging
 
 _TASKS_PER_CORE = 32
 _ISLANDS_PER_TASK = 128
 _INDIVIDUALS = (
-    "shard bigint, island int, lengths array<int>, packing array<int>, cost array<bigint>"
+    "shard bigint, island int, lengths array<int>, packing array<int>, cost array<bigint>, "
+    "lower_bound bigint, last_gain bigint"
 )
 
 
 @dataclass(frozen=True)
 class Evolution:
-    """The size of the search. `n_children` are bred per island and epoch."""
+    """The size of the search.
+
+    A shard is done when it reaches the lower bound, after `n_epochs` epochs in a row that save no
+    sequence, or after `max_epochs` in all. An island breeds `n_children` per epoch at first, and
+    twice as many for each epoch up to its last gain, but never over `max_children`.
+    """
 
     shard_pieces: int = 16_384
     n_islands: int = 3
     population: int = 5
     n_epochs: int = 3
+    max_epochs: int = 40
     n_children: int = 20
+    max_children: int = 160
     seed: int = 0
 
 
@@ -110,14 +122,35 @@ def _fittest_packings(
     n_cores = shards.sparkSession.sparkContext.defaultParallelism
     n_islands = n_shards * evolution.n_islands
     n_tasks = max(min(n_islands, n_cores * _TASKS_PER_CORE), n_islands // _ISLANDS_PER_TASK)
-    for epoch in range(evolution.n_epochs):
-        individuals = (
-            individuals.repartition(n_tasks, "shard", "island")
-            .groupBy("shard", "island")
-            .applyInArrow(_epoch(epoch, capacity, evolution), _INDIVIDUALS)
-        )
-    best = F.min(F.struct("cost", "packing"))["packing"]
-    return individuals.groupBy("shard").agg(best.alias("packing"))
+    finished = []
+    with Staging(shards.sparkSession) as staging:
+        for epoch in range(evolution.max_epochs):
+            individuals = staging.write(
+                individuals.repartition(n_tasks, "shard", "island")
+                .groupBy("shard", "island")
+                .applyInArrow(_epoch(epoch, capacity, evolution), _INDIVIDUALS)
+            )
+            evolving = staging.write(_still_gaining(individuals, epoch - evolution.n_epochs))
+            if evolving.isEmpty():
+                break
+            evolving = broadcast_if_small(evolving)
+            finished.append(individuals.join(evolving, "shard", "anti"))
+            individuals = individuals.join(evolving, "shard", "semi")
+        individuals = reduce(lambda some, more: some.union(more), finished, individuals)
+        best = F.min(F.struct("cost", "packing"))["packing"]
+        return materialize(individuals.groupBy("shard").agg(best.alias("packing")))
+
+
+def _still_gaining(individuals: DataFrame, since: int) -> DataFrame:
+    """The shards above their lower bound that last saved a sequence after the epoch `since`."""
+    record = F.min(F.struct(F.col("cost")[0].alias("n_bins"), "last_gain")).alias("record")
+    return (
+        individuals.groupBy("shard", "lower_bound")
+        .agg(record)
+        .where(F.col("record.n_bins") > F.col("lower_bound"))
+        .where(F.col("record.last_gain") > since)
+        .select("shard")
+    )
 
 
 def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[..., pa.Table]:
@@ -132,11 +165,16 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[..., pa.
         random = np.random.default_rng([evolution.seed, shard, island_no, epoch])
         island = Island(lengths, capacity, random)
         if epoch == 0:
-            packings = island.founders(evolution.population)
+            packings, last_gain = island.founders(evolution.population), -1
         else:
             arrived = (packing.values.to_numpy() for packing in individuals["packing"])
             packings = sorted(arrived, key=np.ndarray.tobytes)
-        survivors = island.evolve(packings, evolution.population, evolution.n_children)
+            n_bins = (cost[0] for cost in individuals["cost"].to_pylist())
+            _, last_gain = min(zip(n_bins, individuals["last_gain"].to_pylist()))
+        n_children = min(evolution.max_children, evolution.n_children << (last_gain + 1))
+        survivors = island.evolve(packings, evolution.population, n_children)
+        if survivors[0].max() < min(packing.max() for packing in packings):
+            last_gain = epoch
         packings = [*survivors, survivors[0]]
         homes = [island_no] * len(survivors) + [(island_no + 1) % evolution.n_islands]
         return pa.table(
@@ -146,6 +184,8 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[..., pa.
                 "lengths": pa.array([lengths] + [None] * len(survivors), pa.list_(pa.int32())),
                 "packing": pa.array([packing.astype(np.int32) for packing in packings]),
                 "cost": [island.cost(packing) for packing in packings],
+                "lower_bound": [island.lower_bound] * len(packings),
+                "last_gain": [last_gain] * len(packings),
             }
         )
 

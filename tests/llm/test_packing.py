@@ -89,6 +89,28 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert count_sequences(pack(pieces, 10).collect(), 10) == 12
 
 
+def test_a_hard_shard_evolves_until_it_is_nearly_perfect(spark):
+    lengths = HARD_LENGTHS * 100
+    pieces = local_table(spark, [(length,) for length in lengths], "length int").coalesce(1)
+    assert count_sequences(pack(pieces, 10).collect(), 10) <= 1.005 * sum(lengths) / 10
+
+
+def test_no_packing_beats_the_lower_bound():
+    def fewest_bins(lengths, loads):
+        if not lengths:
+            return len(loads)
+        first, *rest = lengths
+        fitting = (at for at, load in enumerate(loads) if load + first <= 10)
+        choices = [[*loads[:at], loads[at] + first, *loads[at + 1 :]] for at in fitting]
+        return min(fewest_bins(rest, choice) for choice in [*choices, [*loads, first]])
+
+    random = np.random.default_rng(0)
+    for lengths in random.integers(1, 10, (200, 7)):
+        bound = Island(lengths, 10, random).lower_bound
+        assert math.ceil(lengths.sum() / 10) <= bound <= fewest_bins(list(lengths), [])
+    assert Island(np.array([7, 7, 7, 4, 4]), 10, random).lower_bound == 4
+
+
 def test_shards_of_equal_rows_and_clashing_names(spark):
     rows = [(length, "mine", "mine", -1) for length in [10, 7, 3, 5] * 150]
     pieces = local_table(spark, rows, "length long, shard string, piece_no string, offset int")
@@ -114,4 +136,4 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_plan(documents(spark, [])).collect() == []
+    assert pack(queries.training_pieces(documents(spark, [])), 2048).collect() == []
