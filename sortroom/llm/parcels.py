@@ -4,11 +4,13 @@ A table with a row for every token would be many times the size of the corpus. L
 MLlib's ALS, a *parcel* is one row with all the values that one block has for another, at a few
 bytes each. Spark groups the parcels by address, and a task opens those of one address at a time.
 
-More addresses make for smaller parcels. Small ones are plain slices of bytes that are neither
-compressed nor handled one by one, so at worst a value costs what an ordinary row does.
+If every block sent a parcel to every address, their number would grow with the square of the corpus
+until each held a single value. So with many addresses, `Routes` takes two shuffles instead of one.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,11 +29,15 @@ from sortroom.llm import batches
 Values = np.ndarray | pa.Array
 
 _UNSIGNED = pa.schema({"kind": "string", "address": "int64", "arrays": pa.list_(pa.binary())})
-SCHEMA = from_arrow_schema(_UNSIGNED).add("sender", "long")
+# A parcel from a relay mixes the values of several senders, and lists each value's in `origins`.
+SCHEMA = from_arrow_schema(_UNSIGNED).add("sender", "long").add("origins", "binary")
 
 # A packed array starts with its type: one of these, or NumPy's code for a float.
 _INTEGERS, _WORDS, _COMPRESSED = b"q", b"w", b"z"
 _MAX_PLAIN_BYTES = 1024
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Spark numbers a shuffle's partitions with 24 bits, and tracks each of them for every map task.
+_MAX_TASKS = 1 << 20
 
 
 class Inbox:
@@ -44,13 +50,18 @@ class Inbox:
     def joined(self, kind: str, n_arrays: int) -> list[Values]:
         """The first arrays of all parcels of a kind, end to end. They are empty if none came."""
         rows = self._of_kind(kind)
-        return [_unpack(rows, number)[0] for number in range(n_arrays)]
+        arrays = _arrays(rows, n_arrays)
+        if not _is_relayed(rows):
+            return arrays
+        order = np.argsort(_unpack(rows["origins"])[0], kind="stable")
+        return [array.take(order) for array in arrays]
 
     def questions(self, kind: str) -> tuple[np.ndarray, Values]:
         """The sender of each value in the first arrays of all parcels of a kind, and the values."""
         rows = self._of_kind(kind)
-        values, sizes = _unpack(rows, 0)
-        return np.repeat(rows["sender"].to_numpy(), sizes), values
+        if _is_relayed(rows):
+            return np.sort(_unpack(rows["origins"])[0]), self.joined(kind, 1)[0]
+        return _with_senders(rows, 0)
 
     def answers(self, kind: str, n_arrays: int, addresses: np.ndarray) -> list[Values]:
         """The replies to what was dealt to these addresses, in the order before the dealing."""
@@ -62,6 +73,9 @@ class Inbox:
         return self._rows.filter(pc.equal(self._rows["kind"], kind))
 
 
+Reply = Callable[[Inbox], Iterable[pa.Table]]
+
+
 def parcel(kind: str, address: int, *arrays: Values) -> pa.Table:
     """One parcel with whole arrays."""
     return _parcels(kind, [address], [_pack(array, np.array([0, len(array)])) for array in arrays])
@@ -79,7 +93,8 @@ def deal(kind: str, addresses: np.ndarray, *arrays: Values) -> pa.Table:
 def sent_by(sender: int, parcels: Iterable[pa.Table]) -> pa.Table:
     """Parcels as rows of `SCHEMA`."""
     rows = pa.concat_tables([_UNSIGNED.empty_table(), *parcels])
-    return rows.append_column("sender", pa.array(np.full(len(rows), sender))).combine_chunks()
+    rows = rows.append_column("sender", pa.array(np.full(len(rows), sender)))
+    return rows.append_column("origins", pa.nulls(len(rows), pa.binary())).combine_chunks()
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
@@ -87,27 +102,67 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def receive(
-    read: Callable[[Inbox], pa.Table], schema: StructType | str, *tables: DataFrame
-) -> DataFrame:
-    """Bring the parcels of all tables together by address, and make rows of each inbox."""
-    parcels = reduce(lambda some, more: some.union(more), tables)
-    return parcels.groupBy("address").applyInArrow(lambda rows: read(Inbox(rows)), schema)
-
-
-def exchange(reply: Callable[[Inbox], Iterable[pa.Table]], *tables: DataFrame) -> DataFrame:
-    """Like `receive`, for a function that sends new parcels."""
-    return receive(lambda inbox: sent_by(inbox.address, reply(inbox)), SCHEMA, *tables)
-
-
-def consult(
-    reply: Callable[[Inbox], Iterable[pa.Table]], asked: DataFrame, known: DataFrame, n_copies: int
-) -> DataFrame:
-    """Like `exchange`, with the askers shared among copies of what each address knows."""
-    first_copy = F.col("address") * n_copies
-    asked = asked.withColumn("address", first_copy + F.pmod(F.xxhash64("sender"), F.lit(n_copies)))
-    copies = F.explode(F.sequence(first_copy, first_copy + n_copies - 1))
-    return exchange(reply, asked, known.withColumn("address", copies))
+@dataclass(frozen=True)
+class Routes:
+    """How parcels travel between `n_shards` shards, in `n_copies` each, and as many blocks.
+
+    Up to `max_direct` shards, parcels go straight to their addresses. Beyond that, addresses are
+    hashed into *districts*, as many as the square root of the shards. A sender makes one parcel per
+    district, and a relay sorts those of as many senders by address. Each relay handles about one
+    block's worth of values, and an inbox reads the same either way.
+    """
+
+    n_shards: int
+    max_direct: int
+    n_copies: int = 1
+
+    @property
+    def _n_districts(self) -> int:
+        return math.isqrt(self.n_shards - 1) + 1
+
+    @property
+    def _are_direct(self) -> bool:
+        return self.n_shards <= self.max_direct
+
+    def deal(self, kind: str, addresses: np.ndarray, *arrays: Values) -> pa.Table:
+        """Like the function `deal`, for parcels that are `relayed` before they are received."""
+        if self._are_direct:
+            return deal(kind, addresses, *arrays)
+        mixed = (addresses.astype(np.uint64) * _ODD_MULTIPLIER >> np.uint64(32)).astype(np.int64)
+        return deal(kind, mixed % self._n_districts, *arrays, addresses)
+
+    def relayed(self, dealt: DataFrame) -> DataFrame:
+        """The parcels that `deal` made, with their final addresses."""
+        if self._are_direct:
+            return dealt
+        relay = F.pmod(F.xxhash64("sender"), F.lit(self._n_districts * self.n_copies))
+        at_relays = self._grouped(dealt.withColumn("relay", relay), "kind", "address", "relay")
+        return at_relays.applyInArrow(_forward, SCHEMA)
+
+    def receive(
+        self, read: Callable[[Inbox], pa.Table], schema: StructType | str, *tables: DataFrame
+    ) -> DataFrame:
+        """Bring the parcels of all tables together by address, and make rows of each inbox."""
+        inboxes = self._grouped(reduce(lambda some, more: some.union(more), tables), "address")
+        return inboxes.applyInArrow(lambda rows: read(Inbox(rows)), schema)
+
+    def exchange(self, reply: Reply, *tables: DataFrame) -> DataFrame:
+        """Like `receive`, for a function that sends new parcels."""
+        return self.receive(lambda inbox: sent_by(inbox.address, reply(inbox)), SCHEMA, *tables)
+
+    def consult(self, reply: Reply, asked: DataFrame, known: DataFrame) -> DataFrame:
+        """The replies to dealt questions, which are shared among copies of what shards know."""
+        first_copy = F.col("address") * self.n_copies
+        copy = first_copy + F.pmod(F.xxhash64("sender"), F.lit(self.n_copies))
+        copies = F.explode(F.sequence(first_copy, first_copy + self.n_copies - 1))
+        asked = self.relayed(asked).withColumn("address", copy)
+        return self.relayed(self.exchange(reply, asked, known.withColumn("address", copies)))
+
+    def _grouped(self, parcels: DataFrame, *keys: str) -> GroupedData:
+        """Tasks grow in number with the corpus, whatever the session's shuffle partitions."""
+        n_cores = parcels.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(_MAX_TASKS, max(n_cores, self.n_shards * self.n_copies))
+        return parcels.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def open_each(
@@ -123,11 +178,36 @@ def open_each(
     return parcels.mapInArrow(read_all, schema)
 
 
-def send_from_each(send: Callable[[Inbox], Iterable[pa.Table]], parcels: DataFrame) -> DataFrame:
+def send_from_each(send: Reply, parcels: DataFrame) -> DataFrame:
     """Like `open_each`, for a function that sends new parcels."""
     return open_each(lambda inbox: sent_by(inbox.address, send(inbox)), SCHEMA, parcels)
 
 
+def _forward(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """A relay's work: deal the values of its parcels to the addresses in their last arrays."""
+    kind, _, relay = (part.as_py() for part in key)
+    n_arrays = len(rows["arrays"][0]) - 1
+    origins, addresses = _with_senders(rows, n_arrays)
+    dealt = sent_by(relay, [deal(kind, addresses, *_arrays(rows, n_arrays), origins)])
+    arrays = pc.list_slice(dealt["arrays"], 0, n_arrays)
+    origins = pc.list_element(dealt["arrays"], n_arrays)
+    columns = [dealt["kind"], dealt["address"], arrays, dealt["sender"], origins]
+    return pa.table(columns, SCHEMA.names)
+
+
+def _is_relayed(rows: pa.Table) -> bool:
+    return rows["origins"].null_count < len(rows)
+
+
+def _arrays(rows: pa.Table, n_arrays: int) -> list[Values]:
+    return [_unpack(pc.list_element(rows["arrays"], number))[0] for number in range(n_arrays)]
+
+
+def _with_senders(rows: pa.Table, number: int) -> tuple[np.ndarray, Values]:
+    values, sizes = _unpack(pc.list_element(rows["arrays"], number))
+    return np.repeat(rows["sender"].to_numpy(), sizes), values
+
+
 def _parcels(kind: str, addresses: Iterable[int], packed: list[list[bytes]]) -> pa.Table:
     contents = list(zip(*packed))
     return pa.table([[kind] * len(contents), addresses, contents], schema=_UNSIGNED)
@@ -147,10 +227,9 @@ def _pack(values: Values, offsets: np.ndarray) -> list[bytes]:
     return [_compress(code, raw) if len(raw) > _MAX_PLAIN_BYTES else code + raw for raw in parts]
 
 
-def _unpack(rows: pa.Table, number: int) -> tuple[Values, np.ndarray]:
-    """One of the arrays of all the rows, end to end, and how many values came from each row."""
-    packed = pc.list_element(rows["arrays"], number).to_numpy()
-    parts = [_expand(part) if part.startswith(_COMPRESSED) else part for part in packed]
+def _unpack(packed: pa.ChunkedArray) -> tuple[Values, np.ndarray]:
+    """Packed arrays laid end to end, and how many values came from each."""
+    parts = [_expand(part) if part.startswith(_COMPRESSED) else part for part in packed.to_numpy()]
     code, data = parts[0][:1] if parts else _INTEGERS, b"".join(part[1:] for part in parts)
     if code == _WORDS:
         words = pc.split_pattern(pa.scalar(data), b"\n").values[:-1]

@@ -6,6 +6,7 @@ each shard, so no task gets more questions for it.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +34,35 @@ def score_texts(model: Model, docs: DataFrame | None = None) -> DataFrame:
     Without `docs`, all rows that the model was given are scored, learned from or not.
     """
     with Staging(model.blocks.sparkSession) as staging:
-        blocks, n_bytes = model.blocks, model.n_bytes
-        if docs is not None:
-            blocks = _encode(docs, model, staging)
-            n_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-        n_copies = max(1, n_bytes // (model.layout.n_bigram_shards * model.settings.shard_bytes))
+        model = _with_copies_for(docs, model)
+        blocks = model.blocks if docs is None else _encode(docs, model, staging)
         staging.release_shuffles()
-        about_bigrams = staging.write(_look_up_bigrams(blocks, model, n_copies))
+        about_bigrams = staging.write(_look_up_bigrams(blocks, model))
         staging.release_shuffles()
-        about_words = _look_up_words(blocks, model, n_copies)
+        about_words = _look_up_words(blocks, model)
         scores = materialize(_combine(model, blocks, about_bigrams, about_words))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _with_copies_for(docs: DataFrame | None, model: Model) -> Model:
+    layout, n_bytes = model.layout, model.n_bytes
+    if docs is not None:
+        n_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    n_copies = max(1, n_bytes // (layout.n_bigram_shards * model.settings.shard_bytes))
+    return replace(model, layout=replace(layout, routes=replace(layout.routes, n_copies=n_copies)))
+
+
 def _encode(docs: DataFrame, model: Model, staging: Staging) -> DataFrame:
-    n_shards = model.layout.n_word_shards
-    tokenized = word_ids.tokenize(docs, n_shards, F.lit(False), model.settings.shard_bytes)
+    n_shards, routes = model.layout.n_word_shards, model.layout.routes
+    tokenized = word_ids.tokenize(docs, n_shards, routes, F.lit(False), model.settings.shard_bytes)
     with Staging(docs.sparkSession) as encoding:
-        return staging.write(word_ids.encode(encoding.write(tokenized), model.words, n_shards))
+        tokenized = encoding.write(tokenized)
+        return staging.write(word_ids.encode(tokenized, model.words, n_shards, routes))
 
 
-def _look_up_bigrams(blocks: DataFrame, model: Model, n_copies: int) -> DataFrame:
+def _look_up_bigrams(blocks: DataFrame, model: Model) -> DataFrame:
     """For each block, the counts of its sorted bigrams, and the tables of those seen repeatedly."""
-    layout, n_samples = model.layout, model.settings.n_samples
+    layout, routes, n_samples = model.layout, model.layout.routes, model.settings.n_samples
 
     def ask(inbox: Inbox) -> Iterator[pa.Table]:
         bigrams = np.sort(layout.bigrams(Block.read(inbox)))
@@ -66,17 +73,17 @@ def _look_up_bigrams(blocks: DataFrame, model: Model, n_copies: int) -> DataFram
         blocks, asked = inbox.questions("asked")
         at = np.searchsorted(known, asked)
         found = np.append(counts, 0)[at] * (np.append(known, 0)[at] == asked)
-        yield parcels.deal("counts", blocks, found)
+        yield routes.deal("counts", blocks, found)
         repeated = (np.cumsum(counts > 1) - 1)[at[found > 1]]
         seatings = (inbox.joined(f"seating {sample}", 1)[0] for sample in range(n_samples))
-        yield parcels.deal("tables", blocks[found > 1], *(tables[repeated] for tables in seatings))
+        yield routes.deal("tables", blocks[found > 1], *(tables[repeated] for tables in seatings))
 
-    return parcels.consult(answer, parcels.send_from_each(ask, blocks), model.bigrams, n_copies)
+    return routes.consult(answer, parcels.send_from_each(ask, blocks), model.bigrams)
 
 
-def _look_up_words(blocks: DataFrame, model: Model, n_copies: int) -> DataFrame:
+def _look_up_words(blocks: DataFrame, model: Model) -> DataFrame:
     """For each block, its words' counts and then their three seating figures in each sample."""
-    layout = model.layout
+    layout, routes = model.layout, model.layout.routes
     seatings = [f"seating {sample}" for sample in range(model.settings.n_samples)]
 
     def ask(inbox: Inbox) -> Iterator[pa.Table]:
@@ -86,10 +93,10 @@ def _look_up_words(blocks: DataFrame, model: Model, n_copies: int) -> DataFrame:
         figures = inbox.joined("counts", 1)
         figures += [figure for kind in seatings for figure in inbox.joined(kind, 3)]
         blocks, places = inbox.questions("asked")
-        yield parcels.deal("words", blocks, *(np.append(figure, 0)[places] for figure in figures))
+        yield routes.deal("words", blocks, *(np.append(figure, 0)[places] for figure in figures))
 
     known = parcels.of_kind(model.words, "counts", *seatings)
-    return parcels.consult(answer, parcels.send_from_each(ask, blocks), known, n_copies)
+    return routes.consult(answer, parcels.send_from_each(ask, blocks), known)
 
 
 def _combine(model: Model, *tables: DataFrame) -> DataFrame:
@@ -132,4 +139,4 @@ def _combine(model: Model, *tables: DataFrame) -> DataFrame:
             }
         )
 
-    return parcels.receive(score, _SCORES, *tables)
+    return layout.routes.receive(score, _SCORES, *tables)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sortroom.llm import parcels, word_ids
 from sortroom.llm.batches import sums
 from sortroom.llm.documents import whole_text
-from sortroom.llm.parcels import Inbox, parcel
+from sortroom.llm.parcels import Inbox, Routes, parcel
 from sortroom.llm.seating import draw_tables, table_rates
 from sortroom.llm.staging import Staging
 from sortroom.llm.word_ids import Block
@@ -40,7 +40,8 @@ class Settings:
 
     After `burn_in` sweeps, each of the next `n_samples` is kept. A bigram shard stands for
     `shard_bytes` of training text, and a word shard for twice as much. Texts are handled in
-    blocks of that size too.
+    blocks of that size too. Over `max_direct_shards` bigram shards, values reach them through
+    relays, which changes no result.
     """
 
     discount: float = 0.9
@@ -50,6 +51,7 @@ class Settings:
     burn_in: int = 5
     n_samples: int = 3
     shard_bytes: int = 8 << 20
+    max_direct_shards: int = 1024
     seed: int = 0
 
 
@@ -60,6 +62,7 @@ class Layout:
     n_word_shards: int
     n_bigram_shards: int
     n_ids: int
+    routes: Routes
 
     @property
     def _span(self) -> int:
@@ -80,12 +83,12 @@ class Layout:
 
     def to_bigrams(self, kind: str, bigrams: np.ndarray, *arrays: np.ndarray) -> pa.Table:
         """Parcels for the shards of bigrams."""
-        return parcels.deal(kind, bigrams // (self.n_ids * self._span), bigrams, *arrays)
+        return self.routes.deal(kind, bigrams // (self.n_ids * self._span), bigrams, *arrays)
 
     def to_words(self, kind: str, ids: np.ndarray, *arrays: np.ndarray) -> pa.Table:
         """Parcels for the shards of words, which travel as their places there."""
         places, shards = np.divmod(ids, self.n_word_shards)
-        return parcels.deal(kind, shards, places, *arrays)
+        return self.routes.deal(kind, shards, places, *arrays)
 
 
 @dataclass(frozen=True)
@@ -127,17 +130,19 @@ def fit_model(
     n_bytes, n_learned = docs.agg(F.sum(length), F.sum(F.when(learn_from, length))).first()
     n_bigram_shards = math.ceil((n_learned or 1) / settings.shard_bytes)
     n_word_shards = math.ceil(n_bigram_shards / 2)
+    routes = Routes(n_bigram_shards, settings.max_direct_shards)
 
     with Staging(docs.sparkSession) as counting:
-        tokenized = word_ids.tokenize(docs, n_word_shards, learn_from, settings.shard_bytes)
+        tokenized = word_ids.tokenize(docs, n_word_shards, routes, learn_from, settings.shard_bytes)
         tokenized = counting.write(tokenized)
-        words = staging.write(word_ids.build_vocabulary(tokenized))
+        words = staging.write(word_ids.build_vocabulary(tokenized, routes))
         size = _vocabulary_size(words)
-        layout = Layout(n_word_shards, n_bigram_shards, (size.largest_shard + 1) * n_word_shards)
+        n_ids = (size.largest_shard + 1) * n_word_shards
+        layout = Layout(n_word_shards, n_bigram_shards, n_ids, routes)
         if layout.n_ids > MAX_WORD_IDS:
             raise ValueError(f"Expected at most {MAX_WORD_IDS} distinct words")
         counting.release_shuffles()
-        blocks = staging.write(word_ids.encode(tokenized, words, n_word_shards))
+        blocks = staging.write(word_ids.encode(tokenized, words, n_word_shards, routes))
     staging.release_shuffles()
     bigrams = staging.write(_count_bigrams(blocks, layout))
 
@@ -185,7 +190,8 @@ def _count_bigrams(blocks: DataFrame, layout: Layout) -> DataFrame:
         bigrams, place = np.unique(counted, return_inverse=True)
         yield parcel("bigrams", inbox.address, bigrams, sums(place, counts))
 
-    return parcels.exchange(add_up, parcels.send_from_each(count, blocks))
+    routes = layout.routes
+    return routes.exchange(add_up, routes.relayed(parcels.send_from_each(count, blocks)))
 
 
 def _seating(swept: DataFrame, sample: int) -> DataFrame:
@@ -198,8 +204,9 @@ def _sweeps(
     """The endless Gibbs chain: the parcels of both halves of each sweep, and the root's totals."""
     # A bigram seen once has one table for good, so only the others take part in the sweeps.
     parts = staging.write(parcels.send_from_each(partial(_set_apart, layout=layout), bigrams))
-    repeated = parcels.of_kind(parts, "repeated")
-    fixed = staging.write(parcels.exchange(_add_singles, parcels.of_kind(parts, "single")))
+    routes, repeated = layout.routes, parcels.of_kind(parts, "repeated")
+    singles = routes.relayed(parcels.of_kind(parts, "single"))
+    fixed = staging.write(routes.exchange(_add_singles, singles))
 
     random, uniform = np.random.default_rng(settings.seed), 1 / (n_words + 1)
     discount, strength = settings.root_discount, settings.root_strength
@@ -209,10 +216,10 @@ def _sweeps(
         root_rate = table_rates(root.tables, discount, strength, random) * uniform
         total_mass = spare_mass + root.mass
         sweep = _Sweep(layout, settings, number, spare_mass * uniform, total_mass, root_rate)
-        in_contexts = staging.write(parcels.exchange(sweep.reseat_contexts, repeated, draws))
-        tables = parcels.of_kind(in_contexts, "tables")
-        in_root = staging.write(parcels.exchange(sweep.reseat_root, fixed, tables))
-        draws, root = parcels.of_kind(in_root, "draws"), _root_totals(in_root)
+        in_contexts = staging.write(routes.exchange(sweep.reseat_contexts, repeated, draws))
+        tables = routes.relayed(parcels.of_kind(in_contexts, "tables"))
+        in_root = staging.write(routes.exchange(sweep.reseat_root, fixed, tables))
+        draws, root = routes.relayed(parcels.of_kind(in_root, "draws")), _root_totals(in_root)
         yield in_contexts, in_root, root
 
 
@@ -261,7 +268,7 @@ class _Sweep:
         totals = (figure.sum(keepdims=True) for figure in (customers, tables, mass))
         yield parcel("totals", inbox.address, *totals)
         draws = (draw.astype(np.float32)[places] for draw in (rate, mass))
-        yield parcels.deal("draws", inbox.questions("tables")[0], *draws)
+        yield self.layout.routes.deal("draws", inbox.questions("tables")[0], *draws)
 
     def _random(self, half: int, inbox: Inbox) -> np.random.Generator:
         return np.random.default_rng([self.settings.seed, self.number, half, inbox.address])

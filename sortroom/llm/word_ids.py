@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sortroom.llm import batches, parcels
 from sortroom.llm.documents import WHITE_SPACE, over_all_cores, whole_text
-from sortroom.llm.parcels import Inbox, parcel
+from sortroom.llm.parcels import Inbox, Routes, parcel
 
 # The token that ends each text. No word is empty, so none can be mistaken for it.
 _END = pa.array([b""])
@@ -41,7 +41,9 @@ class Block:
         return cls(doc_ids, is_learned > 0, *tokens)
 
 
-def tokenize(docs: DataFrame, n_shards: int, learn_from: Column, block_bytes: int) -> DataFrame:
+def tokenize(
+    docs: DataFrame, n_shards: int, routes: Routes, learn_from: Column, block_bytes: int
+) -> DataFrame:
     """Parcels with the `text` of each block, and with its `words` for each shard.
 
     The words are counted in the rows for which `learn_from` holds. Store the parcels before use:
@@ -51,14 +53,15 @@ def tokenize(docs: DataFrame, n_shards: int, learn_from: Column, block_bytes: in
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(batches.text_batches(rows, block_bytes), first_block):
-            yield from parcels.sent_by(block, _tokenize(batch, block, n_shards)).to_batches()
+            sent = _tokenize(batch, block, n_shards, routes)
+            yield from parcels.sent_by(block, sent).to_batches()
 
     is_learned = learn_from.eqNullSafe(True).alias("is_learned")
     texts = docs.select(F.col("doc_id").cast("long"), is_learned, whole_text().alias("text"))
     return over_all_cores(texts).mapInArrow(cut, parcels.SCHEMA)
 
 
-def build_vocabulary(tokenized: DataFrame) -> DataFrame:
+def build_vocabulary(tokenized: DataFrame, routes: Routes) -> DataFrame:
     """For each shard, a parcel with its sorted `vocabulary` and one with the words' `counts`."""
 
     def merge(inbox: Inbox) -> Iterator[pa.Table]:
@@ -68,10 +71,10 @@ def build_vocabulary(tokenized: DataFrame) -> DataFrame:
         yield parcel("vocabulary", inbox.address, words.dictionary.take(order))
         yield parcel("counts", inbox.address, batches.sums(words.indices, counts)[order])
 
-    return parcels.exchange(merge, parcels.of_kind(tokenized, "words"))
+    return routes.exchange(merge, routes.relayed(parcels.of_kind(tokenized, "words")))
 
 
-def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFrame:
+def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int, routes: Routes) -> DataFrame:
     """One parcel for each `Block`. An id is a place in a shard times `n_shards`, plus the shard.
 
     The words that a shard lacks share the place after its last word.
@@ -83,7 +86,7 @@ def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFr
         places = np.zeros_like(blocks)
         if len(asked) and len(known):
             places = pc.index_in(asked, known).fill_null(len(known)).to_numpy()
-        yield parcels.deal("places", blocks, places)
+        yield routes.deal("places", blocks, places)
 
     def number(inbox: Inbox) -> Iterator[pa.Table]:
         *texts, shards = inbox.joined("text", 6)
@@ -91,11 +94,13 @@ def encode(tokenized: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFr
         yield parcel("block", inbox.address, *texts, places * n_shards + shards)
 
     asked, known = parcels.of_kind(tokenized, "words"), parcels.of_kind(vocabulary, "vocabulary")
-    places = parcels.exchange(look_up, asked, known)
-    return parcels.exchange(number, parcels.of_kind(tokenized, "text"), places)
+    places = routes.relayed(routes.exchange(look_up, routes.relayed(asked), known))
+    return routes.exchange(number, parcels.of_kind(tokenized, "text"), places)
 
 
-def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[pa.Table]:
+def _tokenize(
+    batch: pa.RecordBatch, block: int, n_shards: int, routes: Routes
+) -> Iterator[pa.Table]:
     words, sequence, text_starts = batches.split_words(pc.ascii_lower(batch["text"]), _WORD_BYTES)
     sequence = np.insert(sequence, text_starts[1:], len(words))
     words = pa.concat_arrays([words, _END])
@@ -111,4 +116,4 @@ def _tokenize(batch: pa.RecordBatch, block: int, n_shards: int) -> Iterator[pa.T
     id_bytes = batch["doc_id"].fill_null(0).to_numpy().view(np.uint8)
     id_is_null = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
     yield parcel("text", block, id_bytes, id_is_null, is_learned, n_tokens, sequence, shards)
-    yield parcels.deal("words", shards, words, counts)
+    yield routes.deal("words", shards, words, counts)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -154,6 +155,17 @@ def test_sharded_sampling_agrees_with_sequential_sampling(spark):
     assert min(scores[:10]) > max(scores[10:20])
 
 
+def test_relays_change_no_score(spark):
+    docs = documents(spark, [*enumerate(markov_texts(1, 40)), (40, None)])
+    many = documents(spark, enumerate([*markov_texts(1, 120), "unheard words", ""]))
+    direct = Settings(burn_in=1, n_samples=1, shard_bytes=600)
+    one, other = (
+        sorted(fit_and_score(spark, docs, many, settings).collect())
+        for settings in (direct, replace(direct, max_direct_shards=1))
+    )
+    assert one == other and len(one) == 122
+
+
 def test_scores_depend_neither_on_partitioning_nor_on_what_else_is_scored(spark):
     docs = documents(spark, enumerate(markov_texts(1, 40)))
     many = documents(spark, enumerate(markov_texts(1, 200)))

@@ -33,3 +33,29 @@ def test_a_question_and_its_answer_survive_the_round_trip(size):
     replies = pa.concat_tables(echo(inbox(asked, address)) for address in (2, 0, 1))
     answers = inbox(replies, 7).answers("answer", len(arrays), addresses)
     assert [answer.tolist() for answer in answers] == [array.tolist() for array in arrays]
+
+
+def test_relays_deliver_the_same_values_in_far_fewer_parcels(spark):
+    n_shards = 144
+    addresses = np.tile(np.arange(n_shards), 2)
+
+    def delivered(routes):
+        sent = (
+            parcels.sent_by(sender, [routes.deal("n", addresses, sender + np.arange(2 * n_shards))])
+            for sender in range(n_shards)
+        )
+        dealt = spark.createDataFrame(pa.concat_tables(sent), parcels.SCHEMA).coalesce(2)
+        relayed = routes.relayed(dealt)
+
+        def read(box):
+            senders, values = box.questions("n")
+            return pa.table({"address": [box.address], "senders": [senders], "values": [values]})
+
+        schema = "address long, senders array<long>, values array<long>"
+        inboxes = sorted(routes.receive(read, schema, relayed).collect())
+        return inboxes, max(dealt.count(), relayed.count())
+
+    direct, n_direct = delivered(parcels.Routes(n_shards, max_direct=n_shards))
+    relayed, n_relayed = delivered(parcels.Routes(n_shards, max_direct=10))
+    assert relayed == direct and len(direct) == n_shards
+    assert n_direct == n_shards**2 and n_relayed <= n_shards**1.5
