@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sortroom.common.frames import local_table
-from sortroom.llm import queries
+from sortroom.llm import quality_classifier, queries
 from sortroom.llm.byte_network import CHUNK_WINDOWS, FILTER_BYTES, ForwardPass, initial_weights
 from sortroom.llm.quality_classifier import Training, fit_classifier, score_quality
 from tests.llm.helpers import documents, odd_documents, odd_rows, prose, remainder, tally
@@ -69,6 +69,21 @@ def test_held_out_documents_get_their_label(spark, data_dir, corpus):
         assert sum(right) / len(right) > 0.85
 
 
+def test_the_report_scores_like_a_direct_convolution(spark, small_data_dir, weights, monkeypatch):
+    learned_ids = []
+
+    def fit(docs, labels):
+        learned_ids.extend(row.doc_id for row in labels.collect())
+        return weights
+
+    monkeypatch.setattr(quality_classifier, "fit_classifier", fit)
+    rows = queries.quality_scores(spark, small_data_dir).collect()
+    texts = pq.read_table(f"{small_data_dir}/documents.parquet").to_pylist()
+    expected = {row["doc_id"]: direct_probability(weights, row["text"] or "") for row in texts}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, abs=1e-5)
+    assert learned_ids and all(remainder(doc_id, 5) for doc_id in learned_ids)
+
+
 def test_a_flaw_at_the_far_end_of_a_text_is_learned_alike_under_any_partitioning(spark):
     rows = [(n, prose(n, 60) + " $$$ ### " * (n % 2)) for n in range(60)]
     labels = local_table(spark, [(n, 1 - n % 2) for n in range(60)], LABELS)

@@ -2,11 +2,11 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from sortroom.common.frames import local_table
 from sortroom.llm import queries
-from sortroom.llm.secret_scan import find_secrets
+from sortroom.llm.secret_scan import PLACEHOLDER, find_secrets
 from tests.llm.helpers import documents, odd_documents, odd_rows, tally
 
 # All credentials in this file are made up for the test.
@@ -20,6 +20,10 @@ PLAIN = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
+SPECULATIVE = {
+    "url": (r"(?a)://[^\s/:@]+:([^\s/@]+)@", 1, 8),
+    "opaque": ("[A-Za-z0-9+/_-]+", 0, 24),
+}
 
 
 def plain_spans(text):
@@ -43,6 +47,42 @@ def test_the_report_matches_brute_force(spark, data_dir, corpus):
     assert report.where("n_live > 0").count() > 0
 
 
+def test_all_spans_and_verdicts_of_the_report_match_brute_force(spark, tmp_path, corpus):
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in corpus]
+    rows += [(-n, f"{HEX_KEY} {OPAQUE_KEY[::-1]}", f"owner{n}") for n in (1, 2, 3)]
+    rows += [(-10 - n, ACCESS_KEY, f"owner{n % 2}") for n in range(10)]
+    rows.append((-4, f"é {OPAQUE_KEY} db://admin:h7Tq92mZp@host token=changeme12345", None))
+    candidates, holders = defaultdict(list), defaultdict(set)
+    for doc_id, text, source in rows:
+        for kind, (pattern, group, min_chars) in (PLAIN | SPECULATIVE).items():
+            for match in re.finditer(pattern, text or ""):
+                if len(match[group]) >= min_chars:
+                    candidates[doc_id].append((kind, *match.span(), match[group]))
+                    holders[match[group]].add((source, doc_id))
+
+    def verdict(secret):
+        n_owners = len({source for source, _ in holders[secret]})
+        if n_owners >= 3 or (n_owners == 2 and len(holders[secret]) >= 10):
+            return "example"
+        is_mixed = re.search("[A-Za-z]", secret) and re.search("[0-9]", secret)
+        is_random = is_mixed and len(set(secret)) >= 7 and not re.search(PLACEHOLDER, secret)
+        return "live" if is_random else "inert"
+
+    expected = Counter()
+    for doc_id, *_ in rows:
+        judged = [
+            (kind, f"{kind}:{start}:{end}", verdict(secret))
+            for kind, start, end, secret in sorted(candidates[doc_id], key=lambda found: found[1])
+        ]
+        kept = [(span, said) for kind, span, said in judged if kind in PLAIN or said == "live"]
+        live = ",".join(span for span, said in kept if said == "live")
+        n_examples = sum(said == "example" for _, said in kept)
+        expected[doc_id, ",".join(span for span, _ in kept), live, n_examples] += 1
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_findings(spark, str(tmp_path))
+    assert tally(report, "doc_id", "spans", "live_spans", "n_examples") == expected
+
+
 def test_spans_at_the_length_limits_and_beyond_the_basic_plane(spark):
     texts = [
         f"𝒳é PassWord = '{HEX_KEY}' 𝒳 {ACCESS_KEY}",
