@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortroom import schemas
 from sortroom.operators.classifier import ForestSettings, NotEnoughLabelsError
+from sortroom.operators.doubts import DoubtBudget
 from sortroom.operators.teacher_calls import Teacher
 from sortroom.operators.teacher_requests import DEFAULT_TARGET
 from sortroom.plans import change_log, ingest, labeling, rules, sync, teaching, training, upkeep
@@ -42,6 +43,8 @@ OPTIONS = {
     "--emails": {"required": True, "help": "folder in which emails arrive, as Parquet"},
     "--teacher": {"required": True, "help": "module:function that turns a prompt into a reply"},
     "--target": {"type": int, "default": DEFAULT_TARGET, "help": "machine labels to aim for"},
+    "--budget": {"type": int, "default": DoubtBudget.n_emails, "help": "emails to ask about"},
+    "--per-sender": {"type": int, "default": DoubtBudget.per_sender, "help": "of those, at most"},
     "--concurrency": {"type": int, "default": CallSettings.concurrency},
     "--batches-per-wave": {"type": int, "default": CallSettings.batches_per_wave},
     "--trees": {"type": int, "default": ForestSettings.n_trees},
@@ -184,6 +187,13 @@ def _reclassify(call: Invocation) -> JobReport:
     return teaching.reclassify(call.workspace, call.teacher, call.run, call.pressure)
 
 
+@_command(JOBS, "settle-doubts", *TEACHER, "--budget", "--per-sender")
+def _settle_doubts(call: Invocation) -> JobReport:
+    """Have a language model judge the emails that the saved model is least sure of."""
+    budget = DoubtBudget(call.options.budget, call.options.per_sender)
+    return teaching.settle_doubts(call.workspace, call.teacher, call.run, budget, call.pressure)
+
+
 @_command(JOBS, "correct", "--corrections")
 def _correct(call: Invocation) -> JobReport:
     """Set, change or remove manual labels by key."""

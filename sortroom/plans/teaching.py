@@ -1,8 +1,8 @@
 """Jobs that bootstrap labels from a language model that the caller supplies.
 
-Teaching and reclassifying each have one open *job* at a time, which owns the replies that it got.
-It ends when their answers are stored. Until then any run of that kind goes on with it, whatever
-its id, and no run of the other kind uses its replies.
+Teaching, reclassifying and settling doubts each have one open *job* at a time, which owns the
+replies that it got. It ends when their answers are stored. Until then any run of that kind goes on
+with it, whatever its id, and no run of another kind uses its replies.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from sortroom import schemas
 from sortroom.common.frames import local_table
 from sortroom.common.ranking import number_rows
 from sortroom.common.scratch import materialize, staged
-from sortroom.operators import merging, teacher_replies, teacher_requests
+from sortroom.operators import doubts, merging, teacher_replies, teacher_requests
+from sortroom.operators.overrides import SenderOverrides
 from sortroom.operators.selection import waiting_emails
 from sortroom.operators.teacher_calls import Teacher
 from sortroom.plans.report import JobReport, count_where, report
@@ -21,6 +22,7 @@ from sortroom.run import Run
 from sortroom.workspace import Workspace
 
 _MERGE_STEP = "merge-replies"
+_DOUBTS = "doubts"
 
 
 def teach(
@@ -56,15 +58,31 @@ def reclassify(
     queue = waiting_emails(workspace.emails.read(), reclassify=True)
     job = _Job(workspace, "reclassify", queue, run)
     job.ask(teacher, settings)
-    outcome = (
-        F.when(~F.col("is_written"), "kept")
-        .when(F.isnull("old_category"), "labeled")
-        .when(F.col("old_category") == F.col("ai_category"), "confirmed")
-        .otherwise("changed")
-    )
-    asked = job.store().withColumn("outcome", outcome)
-    by_outcome = {name: outcome == name for name in ("labeled", "confirmed", "changed", "kept")}
-    return report(run, asked, **count_where(asked, **by_outcome))
+    return _outcomes(job.store(), run)
+
+
+def settle_doubts(
+    workspace: Workspace,
+    teacher: Teacher,
+    run: Run,
+    budget: doubts.DoubtBudget = doubts.DoubtBudget(),
+    settings: CallSettings = CallSettings(),
+) -> JobReport:
+    """Like `reclassify`, for just the emails that the saved model is least sure of.
+
+    A text that an earlier job of this kind got a reply for is passed over, so each job moves on to
+    new ones. Train before the next scoring, which replaces all machine labels.
+    """
+    run = run.step("settle-doubts")
+    emails = workspace.emails.read()
+    overrides = SenderOverrides.from_table(workspace.sender_overrides.read())
+    scored = doubts.margins(emails, workspace.models.load(), overrides)
+    owner, open_job = F.col("job"), _job_name(*_open_job(workspace, _DOUBTS))
+    earlier = workspace.teacher_log.read().where(owner.startswith(_DOUBTS) & (owner != open_job))
+    chosen = materialize(doubts.most_doubtful(scored, budget, _answered_keys(earlier)))
+    job = _Job(workspace, _DOUBTS, workspace.emails.look_up(chosen), run)
+    job.ask(teacher, settings)
+    return _outcomes(job.store(), run)
 
 
 def merge_replies(
@@ -95,9 +113,8 @@ class _Job:
         self._categories = teacher_requests.category_list(workspace.offered_categories.read())
         if not self._categories:
             raise ValueError("The teacher needs offered_categories to choose from")
-        finished = workspace.teacher_jobs.read().where(F.col("kind") == kind).first()
-        self._entry = (kind, finished.n_finished + 1 if finished else 1)
-        self._name = "{}-{}".format(*self._entry)
+        self._entry = _open_job(workspace, kind)
+        self._name = _job_name(*self._entry)
         self._workspace, self._queue, self._run = workspace, queue, run
         self._has_spare_answers = False
 
@@ -108,8 +125,7 @@ class _Job:
         log_stopped_waves(workspace)
         calls = calls_of(workspace, self._name)
         if not calls.isEmpty():
-            asked = calls.where(teacher_replies.is_answered()).select(F.explode("asked_ids"))
-            answered = materialize(self._queue.select("thread_id").intersect(asked))
+            answered = materialize(self._queue.select("thread_id").intersect(_answered_keys(calls)))
             unanswered = self._queue.join(near(answered), "thread_id", "left_anti")
             n_answered = answered.count()
             if n_to_ask is not None and n_answered > n_to_ask:
@@ -133,6 +149,20 @@ class _Job:
         return written
 
 
+def _open_job(workspace: Workspace, kind: str) -> tuple[str, int]:
+    finished = workspace.teacher_jobs.read().where(F.col("kind") == kind).first()
+    return kind, finished.n_finished + 1 if finished else 1
+
+
+def _job_name(kind: str, number: int) -> str:
+    return f"{kind}-{number}"
+
+
+def _answered_keys(calls: DataFrame) -> DataFrame:
+    answered = calls.where(teacher_replies.is_answered())
+    return answered.select(F.explode("asked_ids").alias("thread_id"))
+
+
 def _store_replies(
     workspace: Workspace,
     emails: DataFrame,
@@ -147,6 +177,18 @@ def _store_replies(
         return workspace.emails.update_labels(merged.where(only) if only else merged, run)
 
 
+def _outcomes(written: DataFrame, run: Run) -> JobReport:
+    outcome = (
+        F.when(~F.col("is_written"), "kept")
+        .when(F.isnull("old_category"), "labeled")
+        .when(F.col("old_category") == F.col("ai_category"), "confirmed")
+        .otherwise("changed")
+    )
+    asked = written.withColumn("outcome", outcome)
+    by_outcome = {name: outcome == name for name in ("labeled", "confirmed", "changed", "kept")}
+    return report(run, asked, **count_where(asked, **by_outcome))
+
+
 def _taught(written: DataFrame, run: Run) -> JobReport:
     taught = written.where("is_written")
     return report(run, taught, taught=taught.count())

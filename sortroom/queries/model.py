@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sortroom.common.frames import local_table
 from sortroom.common.scaling import spread
-from sortroom.operators import scoring, threads
+from sortroom.operators import calibration, doubts, scoring, threads
 from sortroom.operators.classifier import NotEnoughLabelsError
 from sortroom.operators.features import stop_word_list
 from sortroom.operators.overrides import SenderOverrides
@@ -70,6 +70,19 @@ def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_table(spark, [], scoring.CLASS_REPORT_SCHEMA)
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the model is right on the newer mail at each confidence, and above it."""
+    return calibration.calibrate(classifier_holdout(spark, data_dir))
+
+
+def doubtful_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 distinct texts that the saved model is least sure of, five per sender at most."""
+    workspace = trained_workspace(spark, data_dir)
+    overrides = SenderOverrides.from_table(workspace.sender_overrides.read())
+    scored = doubts.margins(workspace.emails.read(), workspace.models.load(), overrides)
+    return doubts.most_doubtful(scored)
+
+
 def predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email without a manual label: the model's view, and what was stored after overrides."""
     return training.predict(trained_workspace(spark, data_dir), trial_run()).rows.select(

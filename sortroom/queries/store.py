@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroom.operators import category_reports, selection
+from sortroom.operators import calibration, category_reports, selection
 from sortroom.plans import training
 from sortroom.plans.summary import summarize_jobs
 from sortroom.queries.trial import trial_run, trial_workspace
@@ -73,6 +73,11 @@ def machine_manual_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_reports.confusion(read_emails(spark, data_dir))
 
 
+def stored_label_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often people agreed with the stored machine label at each confidence, and above it."""
+    return calibration.calibrate(calibration.checked_machine_labels(read_emails(spark, data_dir)))
+
+
 def sender_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many senders each category has, to see where twenty sender rules can do."""
     return category_reports.sender_reach(read_emails(spark, data_dir))

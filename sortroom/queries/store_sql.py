@@ -104,3 +104,29 @@ SELECT thread_id, correction_id,
     if(differs, TIMESTAMPTZ '2026-01-01 00:00:00+00', updated_at) AS updated_at
 FROM paired
 """
+
+# An isotonic fit at a step is the largest, over the starts of runs that hold the step, of the
+# smallest mean over their ends.
+CALIBRATED_CONFIDENCES = """
+WITH steps AS (
+    SELECT floor(ai_confidence * 200) / 200 AS min_confidence, count(*) AS n_emails,
+        count(*) FILTER (ai_category = manual_category) AS n_correct
+    FROM emails
+    WHERE ai_confidence BETWEEN 0 AND 1 AND ai_category IS NOT NULL AND manual_category IS NOT NULL
+    GROUP BY ALL
+), runs AS (
+    SELECT opening.min_confidence AS low, steps.min_confidence AS high,
+        sum(steps.n_correct) OVER so_far / sum(steps.n_emails) OVER so_far AS rate
+    FROM steps AS opening JOIN steps ON opening.min_confidence <= steps.min_confidence
+    WINDOW so_far AS (PARTITION BY opening.min_confidence ORDER BY steps.min_confidence)
+), chances AS (
+    SELECT high AS min_confidence, max(least_rate) AS chance_correct
+    FROM (SELECT high, min(rate) OVER (PARTITION BY low ORDER BY high DESC) AS least_rate FROM runs)
+    GROUP BY high
+)
+SELECT min_confidence, n_emails, n_correct, chance_correct,
+    sum(n_emails) OVER above / sum(n_emails) OVER () AS coverage,
+    sum(n_correct) OVER above / sum(n_emails) OVER above AS "precision"
+FROM steps JOIN chances USING (min_confidence)
+WINDOW above AS (ORDER BY min_confidence DESC)
+"""
