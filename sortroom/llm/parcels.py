@@ -38,6 +38,8 @@ _MAX_PLAIN_BYTES = 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Spark numbers a shuffle's partitions with 24 bits, and tracks each of them for every map task.
 _MAX_TASKS = 1 << 20
+# One inbox is too little work for a task and its output file. Inboxes are opened one at a time.
+_INBOXES_PER_TASK = 4
 
 
 class Inbox:
@@ -161,7 +163,8 @@ class Routes:
     def _grouped(self, parcels: DataFrame, *keys: str) -> GroupedData:
         """Tasks grow in number with the corpus, whatever the session's shuffle partitions."""
         n_cores = parcels.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(_MAX_TASKS, max(n_cores, self.n_shards * self.n_copies))
+        n_full_tasks = math.ceil(self.n_shards * self.n_copies / _INBOXES_PER_TASK)
+        n_tasks = min(_MAX_TASKS, max(n_cores, n_full_tasks))
         return parcels.repartition(n_tasks, *keys).groupBy(*keys)
 
 
