@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 
 from sortroom.functions import term_batches
-from sortroom.functions.terms import terms
+from sortroom.functions.terms import terms, with_ascii_gaps
 from sortroom.operators.features import TextFeatures, fit_vocabulary, term_counts
 from tests.helpers import by_key, email, table
 
@@ -49,3 +49,20 @@ def test_vectors_equal_mllibs_to_the_last_bit(emails):
     ours = features.vectorize(emails).withColumn("terms", terms("full_text", STOP_WORDS))
     rows = PipelineModel(stages).transform(ours).collect()
     assert [row.features for row in rows] == [row.expected for row in rows]
+
+
+def test_batches_find_the_tokens_of_every_script_without_a_regex_match_for_each(spark, plan_of):
+    points = [*range(0x3100), *range(0x3100, 0xD800, 97), *range(0xE000, 0x32000, 41)]
+    texts = [" ".join(f"a{c}b {c}" for c in map(chr, points[at::50])) for at in range(50)]
+    texts += [None, "", "ab", "cd", " ! ", "THE İSTANBUL ΟΔΟΣ snake_case"]
+    emails = table(spark, "emails", [email(str(n), full_text=t) for n, t in enumerate(texts)])
+    by_row = [row[0] for row in emails.select(terms("full_text", STOP_WORDS)).collect()]
+    totals = Counter(term for own in by_row for term in own)
+    n_emails = Counter(term for own in by_row for term in set(own))
+    prepared = emails.select(with_ascii_gaps("full_text").alias("text"))
+    counts = term_batches.count_terms(prepared, STOP_WORDS, range(1, 4))
+    assert by_key(counts, "term", "total_count", "n_emails") == {
+        term: (total, n_emails[term]) for term, total in totals.items()
+    }
+    features = TextFeatures(STOP_WORDS, ["ab"], [1.0])
+    assert "regexp_extract_all" not in plan_of(features.vectorize(emails))
