@@ -11,7 +11,16 @@ from sortroom.operators import classifier, scoring, sparse_forest, weight_bins
 from sortroom.operators.classifier import ForestSettings, TextClassifier
 from sortroom.plans import training
 from sortroom.sources.models import ModelStore
-from tests.helpers import SMALL_FOREST, TOPICS, email, new_run, seed, table, topical_emails
+from tests.helpers import (
+    SMALL_FOREST,
+    TOPICS,
+    email,
+    new_run,
+    seed,
+    settings,
+    table,
+    topical_emails,
+)
 
 
 @pytest.fixture
@@ -77,3 +86,27 @@ def test_one_class_without_text_gives_a_model(spark, no_store_is_small):
     emails = table(spark, "emails", [email(str(n), ai_category="") for n in range(5)])
     scored = TextClassifier.fit(emails, [], ForestSettings()).score(emails)
     assert scored.select("model_category", "probabilities").collect() == [("", [1.0])] * 5
+
+
+def test_examples_are_read_once_and_blocks_do_not_change_the_trees(spark, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    cells = "filter(sequence(0, 3), bit -> getbit(id, bit) = 1) cells"
+    rows = spark.range(0, 640, 1, 2).selectExpr("xxhash64(id) row_key", "int(id % 16) label", cells)
+    growth = sparse_forest.Growth(np.full((4, 1), 0.5), np.ones(16), 5, 3, 1, seed=1)
+
+    def outline(node):
+        return node.feature, node.mass.tolist(), [outline(child) for child in node.children]
+
+    whole = sparse_forest.grow_trees(rows.mapInArrow(counted, rows.schema), growth)
+    assert n_read.value == 640
+    assert all(child.children for root in whole for child in root.children)
+    monkeypatch.setattr(sparse_forest, "_ENTRIES_PER_BLOCK", 100)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        in_blocks = sparse_forest.grow_trees(rows, growth)
+    assert list(map(outline, in_blocks)) == list(map(outline, whole))
