@@ -1,10 +1,13 @@
 """Scoring by batch, against MLlib's scoring row by row."""
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sortroom.common.mllib import Forest
+from sortroom.operators import forest_votes
 from tests.helpers import TOPICS, by_key, email, table
 
 
@@ -25,3 +28,23 @@ def test_batches_get_mllibs_probabilities_without_its_walk_per_row(
         assert by_key(some, "thread_id", "probabilities") == {
             key: shares if key.endswith(ending) else None for key, shares in expected.items()
         }
+
+
+def test_a_long_batch_needs_little_more_memory_than_its_result(spark, topic_models, monkeypatch):
+    model = topic_models.load()
+    emails = table(spark, "emails", [email(c, full_text=text) for c, text in TOPICS.items()])
+    vectorized = model.features.vectorize(emails)
+    expected = np.array([row.probability for row in model.forest.transform(vectorized).collect()])
+    picks = np.random.default_rng(1).integers(len(TOPICS), size=300_000)
+    vectors = vectorized.select(F.unwrap_udt("features")).toArrow()[0].combine_chunks().take(picks)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+    vote = forest_votes.class_probabilities(model.forest)
+    tracemalloc.start()
+    try:
+        shares = vote(vectors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(shares.flatten(), expected[picks].ravel())
+    assert peak < 3 * shares.nbytes
