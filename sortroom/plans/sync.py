@@ -58,12 +58,13 @@ def sync_once(workspace: Workspace, fetches: DataFrame, run: Run) -> JobReport:
         batch = workspace.emails.upsert(upserted_inbox(workspace, parsed, run), run)
     is_new = F.col("action") == "inserted"
     counters = count_where(batch, synced=F.lit(True), new=is_new)
+    labels = batch
     if _has_model(workspace):
         keys = broadcast_if_small(batch.select("thread_id"))
         labels = rescore_store(workspace, run.step("score")).join(keys, "thread_id", "left_semi")
         labels = materialize(labels.select("thread_id", *schemas.LABEL_COLUMNS))
         batch = batch.drop(*schemas.LABEL_COLUMNS).join(labels, "thread_id")
-    labeled = label_threads(workspace, batch, run)
+    labeled = label_threads(workspace, labels, run)
     synced = with_sync_outcome(workspace, batch, is_new)
     return report(run, synced, **counters, messages_labeled=labeled.count())
 

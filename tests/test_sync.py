@@ -92,3 +92,19 @@ def test_a_long_backlog_keeps_the_batch_size(spark, scoring_workspace, tmp_path)
     with stopping_at(scoring_workspace.emails):
         sync.drain_backlog(scoring_workspace, table(spark, "thread_fetches", []), new_run(), 1)
     assert set(by_key(scoring_workspace.backlog.read(), "batch_no")) == set(range(1, 41))
+
+
+def test_threads_are_labeled_from_written_labels_without_a_join(
+    scoring_workspace, fetches, monkeypatch, plan_of
+):
+    plans, label_threads = [], sync.label_threads
+
+    def watched(workspace, emails, run):
+        plans.append(plan_of(emails))
+        return label_threads(workspace, emails, run)
+
+    monkeypatch.setattr(sync, "label_threads", watched)
+    job = sync.sync_once(scoring_workspace, fetches, new_run())
+    assert by_key(job.rows, "thread_id", "label_name") == {"new": "Trips", "manual": "Old"}
+    assert job.counters["messages_labeled"] == 3
+    assert ["Join" in plan for plan in plans] == [False]
