@@ -115,3 +115,14 @@ def test_filters_do_not_repeat_the_parsing(spark, data_dir, plan_of):
     # One reading, and two more in the same expression for documents that fail it.
     assert [step.count("from_json(") for step in steps if "from_json(" in step] == [3]
     assert plan_of(ingest.html_to_text(spark, data_dir)).count(") ArrowEvalPython") == 1
+
+
+def test_a_lookup_of_many_keys_does_not_shuffle_them(
+    spark, workspace, tmp_path, monkeypatch, plan_of
+):
+    monkeypatch.setattr(scaling, "MAX_PUSHED_KEYS", 1)
+    seed(tmp_path, emails=[email(key) for key in "abcde"])
+    batch = table(spark, "emails", [email(key) for key in "aacez"])
+    found = workspace.emails.look_up(batch)
+    assert "hashpartitioning" not in plan_of(found)
+    assert sorted(row.thread_id for row in found.collect()) == ["a", "c", "e"]
