@@ -126,3 +126,14 @@ def test_a_lookup_of_many_keys_does_not_shuffle_them(
     found = workspace.emails.look_up(batch)
     assert "hashpartitioning" not in plan_of(found)
     assert sorted(row.thread_id for row in found.collect()) == ["a", "c", "e"]
+
+
+def test_texts_that_have_a_split_for_every_core_are_not_shuffled(
+    spark, workspace, tmp_path, monkeypatch, plan_of
+):
+    seed(tmp_path, emails=[email(str(n), full_text=f"word{n} and more") for n in range(200)])
+    emails = workspace.emails.read()
+    per_core = scaling.estimated_bytes(emails) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(scaling, "_FULL_SPLIT_BYTES", per_core // 2)
+    monkeypatch.setattr(scaling, "_MIN_BYTES_PER_TASK", 1)
+    assert "RoundRobinPartitioning" not in plan_of(fit_vocabulary(emails, [], 10))
