@@ -66,3 +66,17 @@ def test_batches_find_the_tokens_of_every_script_without_a_regex_match_for_each(
     }
     features = TextFeatures(STOP_WORDS, ["ab"], [1.0])
     assert "regexp_extract_all" not in plan_of(features.vectorize(emails))
+
+
+def test_triples_with_a_rare_last_pair_are_not_counted(spark):
+    texts = spark.createDataFrame([("aa bb cc aa bb dd aa bb",), ("cc",)], "text string")
+    counts = term_batches.count_terms(texts, [], range(3, 4), ["aa bb", "bb cc"], at_both_ends=True)
+    assert by_key(counts, "term", "total_count") == {"aa bb cc": 1}
+
+
+@pytest.mark.parametrize("text", ["aa xx yy", "aa xx yy bb cc dd ee ff gg"])
+def test_a_triple_is_chosen_though_its_last_pair_loses_a_tie(spark, text):
+    emails = table(spark, "emails", [email("1", full_text=text)])
+    expected = sorted(row.term for row in term_counts(emails, []).collect())[:4]
+    assert "aa xx yy" in expected and "xx yy" not in expected
+    assert TextFeatures.fit(emails, [], 4).vocabulary == expected
