@@ -110,3 +110,14 @@ def test_examples_are_read_once_and_blocks_do_not_change_the_trees(spark, monkey
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         in_blocks = sparse_forest.grow_trees(rows, growth)
     assert list(map(outline, in_blocks)) == list(map(outline, whole))
+
+
+def test_below_the_root_only_rows_with_a_tried_term_are_counted(spark):
+    cells = "array(if(id < 50, 0, 1)) cells"
+    rows = spark.range(0, 100, 1, 1).selectExpr("xxhash64(id) row_key", "int(id % 2) label", cells)
+    (block,) = sparse_forest._indexed_blocks(rows, 3).collect()
+    growth = sparse_forest.Growth(np.full((3, 1), 0.5), np.ones(2), 2, 2, 1, seed=1)
+    root = sparse_forest._Step(np.uint64(3), [], [0], terms=np.array([2]))
+    below = root._replace(splits=[(0, 0, 1)], open_nodes=[0, 1], totals=np.full((2, 2), 25))
+    counts = sparse_forest._count_block(block.asDict(), [root, below], growth)
+    assert counts["n_keys"].to_pylist() == [2, 0]
