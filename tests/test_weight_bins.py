@@ -30,3 +30,14 @@ def test_the_sketch_is_exact_and_makes_no_row_per_entry(spark, monkeypatch, plan
         sketch = weight_bins.sketch_weights(examples)
         assert sorted(sketch.collect()) == sorted(expected.collect())
     assert "Generate" not in plan_of(sketch)
+
+
+def test_a_task_adds_batches_up_in_place_as_their_range_widens(spark, monkeypatch):
+    monkeypatch.setattr(weight_bins, "_by_cell", None)
+    entries = [{0: 0.5}, {2: 0.125}, {0: 0.501, 1: 4.0}, {}]
+    rows = [(Vectors.sparse(3, own), 1.0) for own in entries]
+    examples = spark.createDataFrame(rows, ["features", "weight"]).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        sketch = sorted(weight_bins.sketch_weights(examples).collect())
+    one = weight_bins.MASS_PER_WEIGHT
+    assert sketch == [(0, -32, 2 * one, 0.5), (1, 64, one, 4.0), (2, -96, one, 0.125)]
