@@ -4,9 +4,10 @@ import random
 import tracemalloc
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from sortroom.common.mllib import Forest
+from sortroom.common.mllib import Forest, ForestTrainer, TreeNode
 from sortroom.operators import forest_votes
 from tests.helpers import TOPICS, by_key, email, table
 
@@ -48,3 +49,23 @@ def test_a_long_batch_needs_little_more_memory_than_its_result(spark, topic_mode
         tracemalloc.stop()
     assert np.array_equal(shares.flatten(), expected[picks].ravel())
     assert peak < 3 * shares.nbytes
+
+
+def test_a_tree_of_many_leaves_takes_one_step_per_level(spark):
+    chance = np.random.default_rng(1)
+
+    def grown(depth):
+        node = TreeNode(chance.random(3), 1)
+        if not depth:
+            return node
+        split = int(chance.integers(30)), float(chance.choice([0.25, 0.5, 0.75])), 0.1
+        return TreeNode(node.mass, 1, *split, (grown(depth - 1), grown(depth - 1)))
+
+    forest = Forest.from_trees(spark, [grown(9), grown(0), grown(2)], 40, ForestTrainer())
+    trees, _ = forest_votes._trees_of(forest.node_table())
+    assert [len(tree.levels) for tree in trees] == [9, 0, 2]
+    vectors = [(Vectors.dense(chance.integers(5, size=40) / 4),) for _ in range(301)]
+    ours = forest_votes.class_probabilities(forest)(F.unwrap_udt("features"))
+    scored = forest.transform(spark.createDataFrame(vectors, ["features"]).coalesce(1))
+    rows = scored.select("probability", ours.alias("ours")).collect()
+    assert [row.ours for row in rows] == [list(row.probability) for row in rows]
