@@ -67,12 +67,19 @@ class _Service:
             keys = synced.keys_in(synced.read())
         self._n_synced = keys.rows.count() if is_behind else self._n_synced + first_seen.count()
 
+        # A replayed cycle may have more to do than when it first ran, so these writes never resume.
+        afresh = Run(time=run.time)
         try:
-            outcome = Outcome(self._score_and_label(keys, is_behind, arrived, run))
+            outcome = Outcome(self._score(keys, is_behind, arrived, afresh))
         except Exception as error:
             outcome = Outcome.of_error(error, run)
 
         with self._categories(keys) as due:
+            if outcome.status in ("ok", "no_model"):
+                try:
+                    label_threads(self._workspace, due, afresh)
+                except Exception as error:
+                    outcome = Outcome.of_error(error, run)
             counts = (
                 self._n_synced,
                 arrived.where(F.col("action") == "inserted").count(),
@@ -83,23 +90,17 @@ class _Service:
             self._in_step_at = self._versions()
         return replace(outcome, counters=dict(zip(COUNTERS, counts)))
 
-    def _score_and_label(
-        self, keys: BatchKeys, is_behind: bool, arrived: DataFrame, run: Run
-    ) -> str:
-        """Score the emails with these keys, or all if behind, and label the keys' threads."""
+    def _score(self, keys: BatchKeys, is_behind: bool, arrived: DataFrame, run: Run) -> str:
+        """Score the emails with these keys, or all if behind."""
         workspace = self._workspace
         if not self._n_synced:
             return "idle"
-        # A replayed cycle may have more to do than when it first ran, so these writes never resume.
-        run = Run(time=run.time)
         has_model = workspace.models.exists()
         if has_model and is_behind:
             rescore_store(workspace, run)
         elif has_model:
             emails = spread(workspace.emails.read(keys), sized_like=arrived)
             workspace.emails.update_labels(rescore_if_trained(workspace, emails, run), run)
-        with self._categories(keys) as due:
-            label_threads(workspace, due, run)
         return "ok" if has_model else "no_model"
 
     def _categories(self, keys: BatchKeys) -> AbstractContextManager[DataFrame]:

@@ -5,6 +5,7 @@ import pytest
 from sortroom.plans import sync
 from sortroom.run import Run
 from sortroom.sources.models import ModelNotFoundError
+from sortroom.streaming import full_sync
 from tests.helpers import (
     TOPICS,
     assert_same_rows,
@@ -108,3 +109,15 @@ def test_threads_are_labeled_from_written_labels_without_a_join(
     assert by_key(job.rows, "thread_id", "label_name") == {"new": "Trips", "manual": "Old"}
     assert job.counters["messages_labeled"] == 3
     assert ["Join" in plan for plan in plans] == [False]
+
+
+@pytest.mark.parametrize(("status", "n_pending"), [("ok", 0), ("failed", 2)])
+def test_a_full_cycle_reads_categories_once_to_label_and_to_count(
+    scoring_workspace, fetches, monkeypatch, status, n_pending
+):
+    reads, staged = [], full_sync.staged
+    monkeypatch.setattr(full_sync, "staged", lambda rows: reads.append(rows) or staged(rows))
+    if status == "failed":
+        monkeypatch.setattr(full_sync, "label_threads", None)
+    outcome = full_sync._Service(scoring_workspace).cycle(fetches, new_run())
+    assert (outcome.status, outcome.counters["n_pending"], len(reads)) == (status, n_pending, 1)
