@@ -137,3 +137,12 @@ def test_texts_that_have_a_split_for_every_core_are_not_shuffled(
     monkeypatch.setattr(scaling, "_FULL_SPLIT_BYTES", per_core // 2)
     monkeypatch.setattr(scaling, "_MIN_BYTES_PER_TASK", 1)
     assert "RoundRobinPartitioning" not in plan_of(fit_vocabulary(emails, [], 10))
+
+
+def test_a_large_batch_gives_its_range_without_listing_distinct_keys(spark, monkeypatch):
+    batch = spark.range(5, 500_000)
+    condition, is_exact = scaling.may_have_key(batch.select((batch.id % 2 * 7).alias("id")), "id")
+    assert is_exact and [row.id for row in spark.range(9).where(condition).collect()] == [0, 7]
+    monkeypatch.setattr(type(batch), "distinct", None)
+    condition, is_exact = scaling.may_have_key(batch, "id")
+    assert not is_exact and spark.range(600_000).where(condition).count() == batch.count()
