@@ -80,3 +80,12 @@ def test_a_triple_is_chosen_though_its_last_pair_loses_a_tie(spark, text):
     expected = sorted(row.term for row in term_counts(emails, []).collect())[:4]
     assert "aa xx yy" in expected and "xx yy" not in expected
     assert TextFeatures.fit(emails, [], 4).vocabulary == expected
+
+
+def test_vectors_are_made_without_spelling_out_the_runs_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(term_batches, "_runs", None)
+    expected = {"aa the bb cc": [0, 1], "aa other bb cc": [1], "aa bb": [], "cc zz": [1], "": []}
+    emails = table(spark, "emails", [email(f"k{text}", full_text=text) for text in expected])
+    features = TextFeatures(STOP_WORDS, ["aa bb cc", "cc"], [1.0, 1.0])
+    rows = features.vectorize(emails.coalesce(1)).collect()
+    assert {row.full_text: row.features.indices.tolist() for row in rows} == expected
