@@ -89,3 +89,12 @@ def test_vectors_are_made_without_spelling_out_the_runs_of_a_text(spark, monkeyp
     features = TextFeatures(STOP_WORDS, ["aa bb cc", "cc"], [1.0, 1.0])
     rows = features.vectorize(emails.coalesce(1)).collect()
     assert {row.full_text: row.features.indices.tolist() for row in rows} == expected
+
+
+def test_ascii_text_is_lower_cased_in_the_batch_and_needs_no_lambda(spark, plan_of):
+    # The stray byte is made up for the test.
+    raw = spark.createDataFrame([(b"AB-Cd",), (b"AB\x80CD",), ("ÄB".encode(),)], "raw binary")
+    prepared = raw.select(with_ascii_gaps(raw.raw.cast("string")).alias("text"))
+    assert "lambdafunction" not in plan_of(prepared)
+    counts = term_batches.count_terms(prepared, [], range(1, 2))
+    assert by_key(counts, "term", "total_count") == {"ab": 2, "cd": 2, "äb": 1}
